@@ -15,6 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MB = 1024 * 1024
+UNKNOWN_SIZE = 2**63 - 1
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PARALLEL_JOBS = 8
 
@@ -27,6 +28,10 @@ def start_session(app_name: str = "tablewright", settings: dict | None = None) -
         "spark.sql.session.timeZone": "UTC",
         # Recording a Python call site for every Column costs more than small builds do.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Every run of a model has the same plan, so its generated code is worth keeping.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Buckets are stored sorted by key; this lets merges use that order instead of sorting.
+        "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     }
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map=suited | (settings or {})).getOrCreate()
@@ -41,7 +46,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything that ``rows`` reads, found without running a job.
 
-    An input of unknown size counts as larger than any real one.
+    An input of unknown size counts as ``UNKNOWN_SIZE``, which is larger than any real one.
     """
     leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
@@ -91,6 +96,13 @@ class Folder:
             raise OSError(f"cannot move {self.uri} to {destination.uri}")
 
 
+def materialized(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once into a scratch folder, for a plan that reads them several times."""
+    path = f"{Folder.scratch(rows.sparkSession).uri}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

@@ -50,10 +50,9 @@ def _finite(text: Column) -> Column:
 
 
 def _in_utc(text: Column) -> Column:
-    # The cast keeps the clock reading and drops the zone, whose offset is then taken off.
     offset = F.regexp_extract(F.substring(text, -6, 6), r"\A[+-]..:..\z", 0)
     ahead = F.when(offset != "", offset).otherwise("00:00").try_cast("interval hour to minute")
-    return text.try_cast("timestamp_ntz") - ahead
+    return F.replace(text, offset).try_cast("timestamp_ntz") - ahead
 
 
 def exact_decimal(precision: int, scale: int) -> Form:

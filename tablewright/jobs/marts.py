@@ -12,7 +12,7 @@ from tablewright.sources.loads import load_times
 from tablewright.tables import KeyedTable, Sizing, Warehouse
 
 # For marts with a row per calendar period, which stay small however much they read.
-CALENDAR_SIZED = Sizing(min_partitions=2, max_partitions=8)
+CALENDAR_SIZED = Sizing(max_partitions=2)
 
 
 def mart_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +73,11 @@ def shop_build_gated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_orders_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every load, rebuild the orders mart and record the orders that differ in a history."""
-    data = ShopData(spark, data_dir)
-    history = KeyedTable(Warehouse.scratch(spark), "orders_snapshot", "scd_id")
+    data, warehouse = ShopData(spark, data_dir), Warehouse.scratch(spark)
+    mart = KeyedTable(warehouse, "orders", "order_id")
+    history = KeyedTable(warehouse, "orders_snapshot", "scd_id")
     for loaded_at in load_times(data.log("raw_orders"), data.log("raw_payments")):
         known = data.as_of(loaded_at)
-        mart = models.orders_mart(STG_ORDERS.read(known), STG_PAYMENTS.read(known))
-        run_snapshot(history, mart, ORDER_HISTORY, loaded_at)
+        mart.write(models.orders_mart(STG_ORDERS.read(known), STG_PAYMENTS.read(known)))
+        run_snapshot(history, mart.read(), ORDER_HISTORY, loaded_at)
     return history.read()

@@ -73,7 +73,8 @@ def join_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the customer's name on every order, keeping orders whose customer is unknown."""
     data = ShopData(spark, data_dir)
     orders, customers = STG_ORDERS.read(data), STG_CUSTOMERS.read(data)
-    named = lookup_join(orders, customers, "customer_id", sample_from=data.table("raw_orders"))
+    logged = data.table("raw_orders", "user_id AS customer_id")
+    named = lookup_join(orders, customers, "customer_id", sample_from=logged)
     return named.select(*orders.columns, "first_name", "last_name")
 
 

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. Nothing in this package writes."""
+"""Transformations from DataFrames to DataFrames. Nothing in this package touches a table."""

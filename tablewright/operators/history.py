@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.cluster import materialized
 from tablewright.functions.times import MICROS_IN, epoch_micros, interval_micros
 from tablewright.operators.keys import latest_per_key, with_key
 from tablewright.operators.ordered import KeyOrder, following, greatest_before, last_known, previous
@@ -147,7 +148,10 @@ def point_in_time_join(
     )
     timeline = starts.unionByName(asked, allowMissingColumns=True)
     in_time = KeyOrder(rule.key, ["_at", "_kind", "_id", "_tie"], like=timeline)
-    timeline = timeline.unionByName(_resumptions(spans, rule.key), allowMissingColumns=True)
+    resumptions = _resumptions(spans, rule.key)
+    if in_time.hot:
+        resumptions = materialized(resumptions)
+    timeline = timeline.unionByName(resumptions, allowMissingColumns=True)
 
     seen = in_time.scan(timeline, _newest=last_known("_started"), _older=last_known("_resumed"))
     valid = "CASE WHEN _newest._to > _at THEN _newest WHEN _older._to > _at THEN _older END"

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.schemas import type_sql
-from tablewright.operators.skew import LoadSample
+from tablewright.operators.skew import HotKeys
 from tablewright.sqltext import Names, listed, matching, names, quote, quoted
 
+_SAMPLED_ROWS_PER_SLICE = 25
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -76,18 +77,21 @@ class KeyOrder:
 
     def __init__(self, key: Names, order_by: Names, like: DataFrame):
         self.key, self.order_by = names(key), names(order_by)
-        self._key_hash = f"xxhash64({listed(self.key)})"
-        self._position = f"struct({self._key_hash} AS _key_hash, {listed(self.order_by)})"
-        self._cuts = self._find_cuts(like)
+        key_hash = f"xxhash64({listed(self.key)})"
+        self._position = f"struct({key_hash} AS _key_hash, {listed(self.order_by)})"
+        self.hot = HotKeys.find(like, key_hash)
+        self._cuts = self._find_cuts(like) if self.hot else []
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """``rows`` with one more column for each named scan."""
+        """``rows`` with one more column for each named scan.
+
+        The rows of hot keys are read twice, so they must be the same each time.
+        """
         if not self._cuts:
             return self._within(rows, self.key, scans)
 
         placed = rows.selectExpr("*", f"{self._position} AS _position")
-        hot_hashes = ", ".join(sorted({f"{cut.key_hash}L" for cut in self._cuts}))
-        is_hot = F.expr(f"{self._key_hash} IN ({hot_hashes})")
+        is_hot = F.expr(self.hot.is_hot_sql)
         slice_no = self._slice_number(type_sql(placed.schema["_position"].dataType))
         slice_key = (*self.key, "_slice")
 
@@ -122,25 +126,22 @@ class KeyOrder:
             *(f"{scan.over(window, quote(name))} AS {quote(name)}" for name, scan in scans.items()),
         )
 
-    def _find_cuts(self, like: DataFrame) -> list:
-        sample = LoadSample.of(like.selectExpr(f"{self._position} AS position"))
-        if sample is None:
-            return []
+    def _find_cuts(self, like: DataFrame) -> list[str]:
+        """Every so many positions of a sample whose size is fixed by the number of slices."""
+        per_slice = min(_SAMPLED_ROWS_PER_SLICE, int(self.hot.slice_rows))
+        positions = like.where(self.hot.is_hot_sql).selectExpr(f"{self._position} AS position")
         row_no = "row_number() OVER (PARTITION BY position._key_hash ORDER BY position)"
-        return (
-            sample.rows.selectExpr("position", f"{row_no} AS row_no")
-            .where(f"row_no % {sample.per_slice} = 0")
-            .select(
-                F.expr("position._key_hash AS key_hash"),
-                F.to_json("position", _EXACT_TIMES).alias("position"),
-            )
-            .distinct()
-            .collect()
+        cuts = (
+            positions.sample(per_slice / self.hot.slice_rows, seed=0)
+            .selectExpr("position", f"{row_no} AS row_no")
+            .where(f"row_no % {per_slice} = 0")
+            .select(F.to_json("position", _EXACT_TIMES))
         )
+        return sorted({cut for (cut,) in cuts.collect()})
 
     def _slice_number(self, position_type: str) -> Column:
         """The number of cuts at or before a row, by binary search in a constant array."""
-        text = "[" + ",".join(cut.position for cut in self._cuts) + "]"
+        text = "[" + ",".join(self._cuts) + "]"
         cuts = F.sort_array(F.from_json(F.lit(text), f"array<{position_type}>", _EXACT_TIMES))
         strides = [1 << bit for bit in reversed(range(len(self._cuts).bit_length()))]
 

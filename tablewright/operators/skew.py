@@ -8,45 +8,72 @@ A sample decides how the work is divided and nothing else: results never depend
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.cluster import MB, broadcast_limit, input_bytes, shuffle_partitions
+from tablewright.cluster import MB, UNKNOWN_SIZE, broadcast_limit, input_bytes, shuffle_partitions
 from tablewright.operators.schemas import is_comparable, type_sql
 from tablewright.sqltext import Names, listed, names, one_of, quote, quoted
 
 MIN_INPUT_SETTING = "spark.tablewright.skew.minInputBytes"
 DEFAULT_MIN_INPUT_BYTES = 4 * MB
 
+SAMPLE_BYTES = 32 * MB
 SLICES_PER_TASK = 4
 MAX_SLICES = 40_000
-SAMPLED_ROWS_PER_SLICE = 25
+_TRACKED_KEYS_PER_SLICE = 24
 
 
 @dataclass(frozen=True)
-class LoadSample:
-    """A sample in which ``per_slice`` rows stand for one slice: a fraction of a task's share.
+class HotKeys:
+    """The keys that hold more rows than a *slice*, which is a fraction of a task's fair share.
 
-    It holds about a million rows at most, however large the input is.
+    Attributes:
+        key_hash: The expression by which keys are recognized.
+        slices: For the hash of each hot key, how many slices its rows fill.
+        slice_rows: About how many rows a slice has.
     """
 
-    rows: DataFrame
-    per_slice: int
+    key_hash: str
+    slices: dict[int, int]
+    slice_rows: float
 
     @classmethod
-    def of(cls, rows: DataFrame) -> LoadSample | None:
-        """A sample of ``rows``, or None if the whole input is too small to overload a task."""
-        spark = rows.sparkSession
-        if input_bytes(rows) < int(spark.conf.get(MIN_INPUT_SETTING, str(DEFAULT_MIN_INPUT_BYTES))):
+    def find(cls, rows: DataFrame, key_hash: str) -> HotKeys | None:
+        """Sketch a sample of the key column. None if no key is hot, or the input too small to matter."""
+        spark, size = rows.sparkSession, input_bytes(rows)
+        if size < int(spark.conf.get(MIN_INPUT_SETTING, str(DEFAULT_MIN_INPUT_BYTES))):
             return None
-        slices = min(SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
-        slice_rows = max(math.ceil(rows.count() / slices), 2)
-        per_slice = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
-        return cls(rows.sample(per_slice / slice_rows, seed=0), per_slice)
+        wanted = min(SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
+        fraction = SAMPLE_BYTES / size if SAMPLE_BYTES < size < UNKNOWN_SIZE else 1.0
+        sample = rows.selectExpr(f"{key_hash} AS key").sample(fraction, seed=0)
+        most_frequent = f"approx_top_k(key, {wanted}, {wanted * _TRACKED_KEYS_PER_SLICE})"
+        ((sampled, frequent),) = sample.selectExpr("count(*)", most_frequent).collect()
+
+        per_slice = max(sampled / wanted, 2)
+        slices = {key: math.ceil(count / per_slice) for key, count in frequent if count > per_slice}
+        return cls(key_hash, slices, per_slice / fraction) if slices else None
+
+    @property
+    def is_hot_sql(self) -> str:
+        return self._among(self.slices)
+
+    @property
+    def salts_sql(self) -> str:
+        """The number of salts for a row's key: its slices, rounded up to a power of two."""
+        classes = defaultdict(list)
+        for key, slices in self.slices.items():
+            classes[1 << slices.bit_length()].append(key)
+        cases = (f"WHEN {self._among(keys)} THEN {salts}" for salts, keys in classes.items())
+        return f"CASE {' '.join(cases)} ELSE 1 END"
+
+    def _among(self, keys: Iterable[int]) -> str:
+        return f"{self.key_hash} IN ({', '.join(f'{key}L' for key in keys)})"
 
 
 def row_hash(rows: DataFrame) -> str:
@@ -71,30 +98,30 @@ def lookup_join(
 
     Args:
         how: ``inner``, ``left``, ``semi``, ``anti`` or ``full``.
-        sample_from: Rows with about the same spread of keys that are cheaper to read than
-            ``rows``, such as the log that ``rows`` was reduced from.
-        may_broadcast: Turn this off for a lookup that can be larger than the files it is read from.
+        sample_from: Rows with the columns ``on`` and about the same spread of keys that are
+            cheaper to read than ``rows``, such as the log that ``rows`` was reduced from.
+        may_broadcast: Turn this off for a lookup that can outgrow the files it is read from.
     """
     one_of(how, ("inner", "left", "semi", "anti", "full"), "how")
     on = list(names(on))
+    keys = rows if sample_from is None else sample_from.selectExpr(*quoted(on))
     may_broadcast = may_broadcast and how != "full"
     if may_broadcast and input_bytes(lookup) <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), on, how)
 
     typed_key = (f"try_cast({quote(c)} AS {type_sql(rows.schema[c].dataType)})" for c in on)
-    key_hash = f"xxhash64({', '.join(typed_key)})"
-    salts = _salts_per_key(rows if sample_from is None else sample_from, key_hash)
-    if salts is None:
+    hot = HotKeys.find(keys, f"xxhash64({', '.join(typed_key)})")
+    if hot is None:
         return rows.join(lookup, on, how)
 
     # The task number spreads identical rows; unlike a random number it survives a retry.
-    salt = f"pmod(xxhash64({row_hash(rows)}, spark_partition_id()), {salts})"
+    salt = f"pmod(xxhash64({row_hash(rows)}, spark_partition_id()), {hot.salts_sql})"
     dealt = rows.selectExpr("*", f"{salt} AS _salt")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
+    repeated = lookup.selectExpr("*", f"explode(sequence(0L, {hot.salts_sql} - 1)) AS _salt")
     if how != "full":
         return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
     matched = dealt.join(repeated, [*on, "_salt"], "left").drop("_salt")
-    unmatched = lookup.join(rows.select(*quoted(on)).distinct(), on, "anti")
+    unmatched = lookup.join(rows.selectExpr(*quoted(on)).distinct(), on, "anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
@@ -112,21 +139,3 @@ def measured(lookup: DataFrame) -> Iterator[DataFrame]:
         yield lookup.select("*")
     finally:
         lookup.unpersist()
-
-
-def _salts_per_key(rows: DataFrame, key_hash: str) -> str | None:
-    """An expression for the number of slices that a row's key needs; None if no key is hot."""
-    sample = LoadSample.of(rows.selectExpr(f"{key_hash} AS key_hash"))
-    if sample is None:
-        return None
-    next_power_of_two = f"shiftleft(2, CAST(log2(count / {sample.per_slice}) AS INT))"
-    classes = (
-        sample.rows.groupBy("key_hash")
-        .count()
-        .where(f"count >= {sample.per_slice}")
-        .groupBy(F.expr(f"{next_power_of_two} AS salts"))
-        .agg(F.expr("array_join(collect_list(concat(key_hash, 'L')), ', ') AS hashes"))
-        .collect()
-    )
-    cases = " ".join(f"WHEN {key_hash} IN ({hashes}) THEN {salts}" for salts, hashes in classes)
-    return f"CASE {cases} ELSE 1 END" if classes else None

@@ -73,11 +73,14 @@ def upsert_tested(
     There they carry ``failed_tests``. Key it by a column that identifies a delivered row; then
     repeating a run adds nothing to either table.
     """
-    tested = flag_rows(delta, checks)
+    tested = flag_rows(delta, checks).persist()
     passing = tested.where(f"size({FAILED_TESTS}) = 0").drop(FAILED_TESTS)
     failing = tested.where(f"size({FAILED_TESTS}) > 0")
     jobs = [lambda: table.upsert(passing, rule), lambda: quarantine.upsert(failing)]
-    in_parallel(table.warehouse.spark, jobs)
+    try:
+        in_parallel(table.warehouse.spark, jobs)
+    finally:
+        tested.unpersist()
     return table
 
 

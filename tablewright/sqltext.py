@@ -43,7 +43,7 @@ def matching(columns: Iterable[str], left: str, right: str, operator: str = "=")
 
 
 def literal(value: object) -> str:
-    """A constant. Datetimes become ``TIMESTAMP_NTZ`` in UTC, and tuples become structs."""
+    """A constant. Datetimes become ``TIMESTAMP_NTZ`` in UTC."""
     if value is None:
         return "NULL"
     if isinstance(value, int):
@@ -60,8 +60,6 @@ def literal(value: object) -> str:
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    if isinstance(value, tuple):
-        return f"struct({', '.join(map(literal, value))})"
     raise TypeError(f"no SQL constant for a value of type {type(value).__name__}")
 
 

@@ -15,6 +15,10 @@ from tablewright.cluster import MB
 from tablewright.operators.profiles import balanced_boundaries
 from tablewright.sqltext import Names, listed, literal, names, one_of, quote, quoted
 
+# A table far below the target size still gets a few buckets, so that its merges run in parallel.
+SMALL_BUCKET_BYTES = 2 * MB
+MAX_SMALL_BUCKETS = 32
+
 
 @dataclass(frozen=True)
 class Sizing:
@@ -27,7 +31,7 @@ class Sizing:
     """
 
     target_mb: float = 256
-    min_partitions: int = 8
+    min_partitions: int = 2
     max_partitions: int = 100_000
     defer_from_mb: float | None = 1024
     max_deferred_share: float = 0.1
@@ -37,10 +41,15 @@ class Sizing:
             raise ValueError(f"sizes must be positive, and the minimum within the maximum: {self}")
 
     def pieces(self, size_bytes: float) -> int:
-        """The number of buckets or ranges for this much data."""
+        """The number of pieces of the target size for this much data, within the limits."""
         wanted = math.ceil(size_bytes / (self.target_mb * MB))
         return min(max(wanted, self.min_partitions), self.max_partitions)
 
+    def buckets(self, size_bytes: float, tasks: int) -> int:
+        """The number of buckets for this much data, in a session that shuffles into ``tasks``."""
+        small = min(math.ceil(size_bytes / SMALL_BUCKET_BYTES), MAX_SMALL_BUCKETS, tasks)
+        return max(self.pieces(size_bytes), min(small, self.max_partitions))
+
     def defers(self, size_bytes: int) -> bool:
         return self.defer_from_mb is not None and size_bytes >= self.defer_from_mb * MB
 
@@ -164,16 +173,22 @@ class KeyRanges(Layout):
         return self.columns
 
     def partition_sql(self) -> str:
-        value = listed(self.columns)
-        return self._search(value if len(self.columns) == 1 else f"struct({value})", 0, None)
+        return self._search(0, len(self.boundaries))
 
-    def _search(self, value: str, first: int, last: int | None) -> str:
-        last = len(self.boundaries) if last is None else last
+    def _search(self, first: int, last: int) -> str:
+        """A binary search among the folders ``first`` to ``last``."""
         if first == last:
             return str(first)
         middle = (first + last) // 2
-        above, below = self._search(value, middle + 1, last), self._search(value, first, middle)
-        return f"IF({value} >= {literal(self.boundaries[middle])}, {above}, {below})"
+        above, below = self._search(middle + 1, last), self._search(first, middle)
+        return f"IF({self._reaches(self.boundaries[middle])}, {above}, {below})"
+
+    def _reaches(self, boundary: object) -> str:
+        parts = boundary if isinstance(boundary, tuple) else (boundary,)
+        condition = "true"
+        for column, part in reversed([*zip(quoted(self.columns), map(literal, parts), strict=True)]):
+            condition = f"({column} > {part} OR {column} = {part} AND {condition})"
+        return condition
 
 
 @dataclass(frozen=True)

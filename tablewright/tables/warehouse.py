@@ -29,10 +29,12 @@ STAGE = "__stage"  # a batch that was frozen before its merge
 BASE = "__base"  # the bulk of a table with deferred upserts
 DEFERRED = "__deferred"  # the rows of those upserts
 
-_KEY_PROPERTY = "tablewright.primary_key"
+# The key is recorded by column position, because Spark masks properties that mention a "token".
+_KEY_PROPERTY = "tablewright.key_positions"
 _LAYOUT_PROPERTY = "tablewright.layout"
 _OVERLAY_PROPERTY = "tablewright.overlay"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_NEEDS_URI_ESCAPES = re.compile(r'[\s%?#\[\]{}<>"^`|\\]')
 _REFERENCE = re.compile(r"\{\{\s*(\w+)\s*\}\}")
 
 log = logging.getLogger(__name__)
@@ -48,7 +50,7 @@ class Storage:
     """The physical shape of a keyed table."""
 
     key: tuple[str, ...]
-    layout: str = ""
+    layout: str = "none"
     partition_column: str | None = None
     buckets: int | None = None
 
@@ -125,6 +127,8 @@ class Warehouse:
 
     def recover(self, name: str) -> Relation | None:
         """Finish or undo whatever a stopped run was doing to a relation, and describe it."""
+        if self.exists(name + BASE):
+            self.recover(name + DEFERRED)
         sides = [side for side in (PREVIOUS, BASE, NEXT, DEFERRED) if self.exists(name + side)]
         if sides and sides[0] in (PREVIOUS, BASE) and not self.exists(name):
             former = name + sides.pop(0)
@@ -154,14 +158,14 @@ class Warehouse:
             self.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
         else:
             self.sql(f"CREATE VIEW {self.qualified(name + NEXT)} AS {query}")
-            self._swap_in(name, "view")
+            self._swap_in(name + NEXT, name, "view")
 
     def replace_table(self, name: str, rows: DataFrame, storage: Storage) -> None:
         """Store ``rows``, as they are distributed, in place of any table or view of that name."""
         self.write_side(name + NEXT, rows, storage)
         if storage.partition_column:
             self._measure(name + NEXT)
-        self._swap_in(name, "table")
+        self._swap_in(name + NEXT, name)
 
     def replace_partitions(
         self, name: str, rows: DataFrame, storage: Storage, partitions: Iterable
@@ -181,7 +185,8 @@ class Warehouse:
 
     def replace_deferred_rows(self, name: str, rows: DataFrame, storage: Storage) -> None:
         """Let ``rows`` stand in for the table's rows with the same keys, without rewriting it."""
-        self.replace_table(name + DEFERRED, rows, storage)
+        self.write_side(name + NEXT, rows, storage)
+        self._swap_in(name + NEXT, name + DEFERRED)
         if self.exists(name + BASE):
             return
         self._rename(name, name + BASE)
@@ -204,7 +209,7 @@ class Warehouse:
         if _KEY_PROPERTY not in properties:
             return Relation("table", entry.get("location"))
         storage = Storage(
-            key=tuple(json.loads(properties[_KEY_PROPERTY])),
+            key=tuple(entry["columns"][at]["name"] for at in json.loads(properties[_KEY_PROPERTY])),
             layout=properties[_LAYOUT_PROPERTY],
             partition_column=entry.get("partition_columns", [None])[0],
             buckets=entry.get("num_buckets"),
@@ -219,12 +224,16 @@ class Warehouse:
         columns = (f"{quote(field.name)} {type_sql(field.dataType)}" for field in rows.schema)
         clauses = [f"CREATE TABLE {self.qualified(side)} ({', '.join(columns)}) USING parquet"]
         if storage.partition_column:
+            # Spark loses track of a table's partitions when it renames it under such a path.
+            if _NEEDS_URI_ESCAPES.search(self.location):
+                raise ValueError(f"partitioned tables need a plainer path than {self.location}")
             clauses.append(f"PARTITIONED BY ({quote(storage.partition_column)})")
         if storage.buckets:
             key = listed(storage.key)
             clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {storage.buckets} BUCKETS")
+        key_positions = [rows.columns.index(part) for part in storage.key]
         clauses.append(
-            f"TBLPROPERTIES ('{_KEY_PROPERTY}' = {literal(json.dumps(storage.key))}, "
+            f"TBLPROPERTIES ('{_KEY_PROPERTY}' = '{json.dumps(key_positions)}', "
             f"'{_LAYOUT_PROPERTY}' = {literal(storage.layout)})"
         )
         self.spark.sql(" ".join(clauses))
@@ -239,11 +248,11 @@ class Warehouse:
             self._discard(side)
             raise
 
-    def _swap_in(self, name: str, kind: str) -> None:
+    def _swap_in(self, side: str, name: str, kind: str = "table") -> None:
         former = self._entry(name)
         if former:
             self._rename(name, name + PREVIOUS, former.kind)
-        self._rename(name + NEXT, name, kind)
+        self._rename(side, name, kind)
         if former:
             self._discard(name + PREVIOUS, former)
         if former and former.has_deferred_rows:

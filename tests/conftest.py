@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from tablewright import Warehouse, start_session
+from tests.odd_shop import odd_tables, write_shop
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -11,6 +13,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.enabled": "false",
@@ -26,6 +29,17 @@ def warehouse(spark):
     return Warehouse.scratch(spark)
 
 
+@pytest.fixture
+def as_if_large(spark):
+    with settings(spark, AS_IF_LARGE):
+        yield
+
+
+@pytest.fixture(scope="session")
+def odd_shop_dir(spark, tmp_path_factory):
+    return write_shop(tmp_path_factory.mktemp("odd_shop"), odd_tables())
+
+
 @pytest.fixture(scope="session")
 def shop_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

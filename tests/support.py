@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -88,6 +89,17 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+def in_background(function, arguments):
+    """A finished future for each argument. Tiny Spark jobs mostly wait, so they share the time."""
+    with ThreadPoolExecutor(6) as pool:
+        return {argument: pool.submit(function, argument) for argument in arguments}
+
+
+def files_of(table):
+    """The paths of the data files that hold a table's rows."""
+    return set(table.read().inputFiles())
+
+
 def plan_of(rows):
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
