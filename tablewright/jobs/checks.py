@@ -84,7 +84,12 @@ def check_singular(spark: SparkSession, data_dir: str) -> DataFrame:
     def order_after_load(orders: DataFrame) -> DataFrame:
         return orders.where("order_date > date(loaded_at)")
 
-    rules = (payment_before_order, negative_order_total, completed_without_payment, order_after_load)
+    rules = [
+        payment_before_order,
+        negative_order_total,
+        completed_without_payment,
+        order_after_load,
+    ]
     checks = [Singular(rule.__name__, rule) for rule in rules]
     verdicts = run_checks([Suite("orders", orders.withColumnRenamed("id", "order_id"), checks)])
     return verdicts.select("test_name", "failures", "status")
@@ -93,7 +98,9 @@ def check_singular(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_key_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different ids each load of each raw table brings."""
     data = ShopData(spark, data_dir)
-    logs = (data.table(raw, f"{literal(raw)} AS table_name", "loaded_at", "id") for raw in RAW_TABLES)
+    logs = (
+        data.table(name, f"{literal(name)} AS table_name", "loaded_at", "id") for name in RAW_TABLES
+    )
     return key_estimate(reduce(DataFrame.union, logs), "id", per="table_name, loaded_at")
 
 

@@ -91,7 +91,9 @@ def fn_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
         data_dir,
         charges=fn.array_construct(["quoted_cents", "billed_cents"], "bigint"),
         tags_checked=fn.array_append("tags", "checked"),
-        all_labels=fn.array_concat(tags, fn.array_construct(["carrier", "tracking_code"], "string")),
+        all_labels=fn.array_concat(
+            tags, fn.array_construct(["carrier", "tracking_code"], "string")
+        ),
     )
 
 

@@ -21,8 +21,9 @@ FROM shipments
 ROUTE_HUBS = """
 SELECT shipment_id, hubs[1] AS first_hub, hubs[2] AS second_hub, hubs[3] AS third_hub,
        hubs[-1] AS last_hub
-FROM (SELECT *, CASE WHEN route_sep <> '' THEN string_split(route, route_sep) ELSE [route] END AS hubs
-      FROM shipments)
+FROM (
+    SELECT *, CASE WHEN route_sep <> '' THEN string_split(route, route_sep) ELSE [route] END AS hubs
+    FROM shipments)
 """
 
 CUSTOMER_DIGESTS = f"""

@@ -23,7 +23,8 @@ def history_as_of(
     spark: SparkSession, data_dir: str, times: Sequence[datetime] = MONTH_STARTS
 ) -> DataFrame:
     """Show the catalogue as it was at the start of each month."""
-    versions = ShopData(spark, data_dir).table("product_history").drop("updated_at", "scd_updated_at")
+    stored = ShopData(spark, data_dir).table("product_history")
+    versions = stored.drop("updated_at", "scd_updated_at")
     valid = history.versions_as_of(versions, PRODUCT_HISTORY, times)
     return valid.select("as_of", "product_id", "scd_id", "product_name", "category", "price_cents")
 

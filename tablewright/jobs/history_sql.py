@@ -22,7 +22,8 @@ QUALIFY row_number() OVER (PARTITION BY shipment_id {_BEST_VERSION}) = 1
 STATUS_DURATIONS = f"""
 WITH starts AS (
     SELECT * FROM {DATED_ORDER_CHANGES}
-    QUALIFY row(status) IS DISTINCT FROM lag(row(status)) OVER (PARTITION BY id ORDER BY updated_at)),
+    QUALIFY row(status) IS DISTINCT FROM
+            lag(row(status)) OVER (PARTITION BY id ORDER BY updated_at)),
 stays AS (
     SELECT status, date_diff('microsecond', updated_at,
                              lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at)) AS micros

@@ -59,7 +59,8 @@ def incremental_newer_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = ShopData(spark, data_dir).log("raw_orders")
     table = KeyedTable(Warehouse.scratch(spark), "orders", "id")
     for loaded_at in load_times(orders):
-        table.upsert(with_key(orders.at(loaded_at), table.key), newer_wins(["updated_at", *ARRIVAL]))
+        delivered = with_key(orders.at(loaded_at), table.key)
+        table.upsert(delivered, newer_wins(["updated_at", *ARRIVAL]))
     return table.read().drop("row_seq")
 
 
@@ -189,7 +190,7 @@ def recent_daily_revenue(
     payments: DataFrame, computed_at: datetime, stored: DataFrame | None
 ) -> DataFrame:
     """The number and sum of payments for the days that are new or may still get late ones."""
-    dated = with_key(payments, "created_at").selectExpr("date(created_at) AS payment_date", "amount")
+    dated = with_key(payments, "created_at").selectExpr("*", "date(created_at) AS payment_date")
     last_day = high_water_mark(stored, "payment_date")
     if last_day is not None:
         dated = dated.where(f"payment_date >= {literal(last_day)} - {LOOK_BACK_DAYS}")

@@ -50,7 +50,8 @@ FROM (SELECT DISTINCT * FROM raw_orders) WHERE user_id IS NOT NULL GROUP BY user
 
 ACCOUNTS_SINCE_REFRESH = """
 SELECT customer_id, email, tier, city, extracted_at FROM account_extracts
-WHERE extracted_at >= '2024-02-01' OR (SELECT max(extracted_at) FROM account_extracts) < '2024-02-01'
+WHERE extracted_at >= '2024-02-01'
+   OR (SELECT max(extracted_at) FROM account_extracts) < '2024-02-01'
 QUALIFY extracted_at = max(extracted_at) OVER (PARTITION BY customer_id)
 """
 
@@ -107,7 +108,8 @@ days AS (
     FROM {current_at_each_run("raw_payments")} WHERE created_at IS NOT NULL GROUP BY ALL)
 SELECT * FROM days d
 WHERE NOT EXISTS (
-    SELECT 1 FROM days e WHERE e.computed_at < d.computed_at AND e.payment_date - 3 > d.payment_date)
+    SELECT 1 FROM days e
+    WHERE e.computed_at < d.computed_at AND e.payment_date - 3 > d.payment_date)
 QUALIFY computed_at = max(computed_at) OVER (PARTITION BY payment_date)
 """
 

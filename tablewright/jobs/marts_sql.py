@@ -80,7 +80,7 @@ def _test(model: str, column: str, name: str, failing: str) -> str:
 
 
 _TESTS = [
-    *(_test(model, key, "unique", "GROUP BY 1 HAVING count(*) > 1") for model, key in _KEYS.items()),
+    *(_test(name, key, "unique", "GROUP BY 1 HAVING count(*) > 1") for name, key in _KEYS.items()),
     *(_test(model, key, "not_null", f"WHERE {key} IS NULL") for model, key in _KEYS.items()),
     *(
         _test("orders", column, "not_null", f"WHERE {column} IS NULL")

@@ -126,11 +126,13 @@ def agg_any_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the shipments to each postcode, labelled with one of its cities."""
     destinations = ShopData(spark, data_dir).table("shipments", "destination.*")
     per_postcode = with_key(destinations, "postcode").groupBy("postcode")
-    return per_postcode.agg(fn.any_value("city").alias("city"), F.count("*").alias("shipment_count"))
+    return per_postcode.agg(
+        fn.any_value("city").alias("city"), F.count("*").alias("shipment_count")
+    )
 
 
 def set_union_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack the shipments and their newer feed by column name, with null where one lacks a column."""
+    """Stack the shipments and their newer feed by column name, with null in missing columns."""
     data = ShopData(spark, data_dir)
 
     def feed(name: str, own_column: str) -> DataFrame:
@@ -149,4 +151,5 @@ def set_except(spark: SparkSession, data_dir: str) -> DataFrame:
 def set_intersect(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the distinct rows that shipments and the mirror both hold."""
     data = ShopData(spark, data_dir)
-    return data.table("shipments", *SHARED_SHIPMENT_COLUMNS).intersect(data.table("shipment_mirror"))
+    shipments = data.table("shipments", *SHARED_SHIPMENT_COLUMNS)
+    return shipments.intersect(data.table("shipment_mirror"))

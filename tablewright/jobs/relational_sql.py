@@ -7,7 +7,8 @@ STAGED_ORDERS = f"WITH {marts()} SELECT * FROM stg_orders"
 
 DELIVERY_STATES = """
 SELECT shipment_id,
-       CASE WHEN delivered_at IS NULL THEN 'in_transit' WHEN delivered_at < created_at THEN 'suspect'
+       CASE WHEN delivered_at IS NULL THEN 'in_transit'
+            WHEN delivered_at < created_at THEN 'suspect'
             WHEN is_signed THEN 'signed' ELSE 'delivered' END AS delivery_state,
        coalesce(billed_cents, quoted_cents, 0) AS charge_cents,
        coalesce(carrier, 'unknown') AS carrier_label

@@ -9,6 +9,7 @@ from tablewright.shop.data import ShopData
 from tablewright.sources.inference import infer_types
 from tablewright.sources.records import parse_records
 from tablewright.sources.seeds import Seed
+from tablewright.sqltext import names
 from tablewright.tables import Warehouse
 
 VOUCHERS = Seed.declared(
@@ -22,7 +23,7 @@ VOUCHERS = Seed.declared(
     }
 )
 LOYALTY_CARDS = Seed(
-    ["card_id", "card_code", "opted_in", "batch_label", "points", "discount", "pickup_day", "spare"],
+    names("card_id, card_code, opted_in, batch_label, points, discount, pickup_day, spare"),
     column_types={
         "card_id": forms.INTEGER,
         "card_code": forms.TEXT,
@@ -49,7 +50,7 @@ def records_of(lines: DataFrame, file_name: str) -> DataFrame:
 
 
 def seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every file into a typed, keyed table, and count its read, rejected and stored records."""
+    """Load every file into a typed, keyed table, and count its rejected and stored records."""
     data = ShopData(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
     return load_seed_catalog(warehouse, data.table("csv_files"), data.table("csv_records"))
@@ -69,11 +70,12 @@ def seed_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seed_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the loyalty cards, keeping as text the codes that look like numbers, flags or dates."""
-    return _load(spark, data_dir, "loyalty_cards", LOYALTY_CARDS).select(*LOYALTY_CARDS.column_types)
+    cards = _load(spark, data_dir, "loyalty_cards", LOYALTY_CARDS)
+    return cards.select(*LOYALTY_CARDS.column_types)
 
 
 def seed_normalize_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the support calls with times in UTC and durations as intervals, shown in microseconds."""
+    """Load the support calls with UTC times and interval durations, shown in microseconds."""
     calls = _load(spark, data_dir, "support_calls", SUPPORT_CALLS)
     duration = interval_micros("duration").alias("duration_micros")
     return calls.select("call_id", "started_at", duration, "remark")

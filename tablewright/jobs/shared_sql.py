@@ -7,7 +7,8 @@ SHIPMENT_COLUMNS = "shipment_id, order_id, carrier, delivered_at, billed_cents"
 
 def last_arrival(key: str) -> str:
     """A clause that keeps the last delivered row of each key."""
-    return f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY loaded_at DESC, row_seq DESC) = 1"
+    latest_first = "ORDER BY loaded_at DESC, row_seq DESC"
+    return f"QUALIFY row_number() OVER (PARTITION BY {key} {latest_first}) = 1"
 
 
 def current(table: str) -> str:

@@ -70,7 +70,7 @@ def _states(table: str, key: str, columns: str) -> str:
                lead(extracted_at) OVER ({in_order}) AS scd_valid_to
         FROM (
             SELECT *, CASE WHEN present THEN row({columns}) END AS state
-            FROM (SELECT *, unnest((SELECT list(DISTINCT extracted_at) FROM {table})) AS extracted_at
+            FROM (SELECT *, unnest((SELECT list(DISTINCT extracted_at) FROM {table})) extracted_at
                   FROM (SELECT DISTINCT {key} FROM {table}))
             LEFT JOIN (SELECT DISTINCT *, true AS present FROM {table}) USING ({key}, extracted_at)
             QUALIFY state IS DISTINCT FROM lag(state) OVER ({in_order})))"""

@@ -26,7 +26,8 @@ def table_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     key = ("shipment_id", "created_at")
     shipments = data.table("shipments", *key, "order_id", "tags", "destination", "product_id")
     products = data.table("products", "product_id", "product_name")
-    model = lookup_join(with_key(shipments, "created_at"), products, "product_id").drop("product_id")
+    dated = with_key(shipments, "created_at")
+    model = lookup_join(dated, products, "product_id").drop("product_id")
     stored = KeyedTable(Warehouse.scratch(spark), "shipped_products", key).write(model).read()
     return stored.selectExpr(
         *key, "order_id", "product_name", "destination.*", "array_size(tags) AS tag_count"
@@ -42,7 +43,8 @@ def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts.warehouse.create_view(
         accounts.name,
         f"SELECT {', '.join(extracts.rows.columns)} "
-        f"FROM parquet.{quote(data.path('account_extracts'))} WHERE extracted_at = {literal(first)}",
+        f"FROM parquet.{quote(data.path('account_extracts'))} "
+        f"WHERE extracted_at = {literal(first)}",
     )
     for extracted_at in later:
         accounts.write(extracts.at(extracted_at))
@@ -100,6 +102,7 @@ def table_ttl_expire(
     """Store the shipments by month, then remove those that are 30 days old or older."""
     shipments = ShopData(spark, data_dir).table("shipments")
     layout = ByPeriod(SHIPMENT_TTL.column, "month")
-    table = KeyedTable(Warehouse.scratch(spark), "shipments", "shipment_id", layout, ttl=SHIPMENT_TTL)
+    warehouse = Warehouse.scratch(spark)
+    table = KeyedTable(warehouse, "shipments", "shipment_id", layout, ttl=SHIPMENT_TTL)
     alive = table.write(shipments).expire(as_of).read()
     return alive.select("shipment_id", "order_id", "carrier", "created_at")

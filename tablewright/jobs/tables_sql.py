@@ -26,7 +26,7 @@ SHIPMENTS_BY_ID_RANGE = """
 SELECT shipment_id, order_id, carrier, created_at,
        ((shipment_id - low) * 16 // (high - low + 1))::INT AS partition_no
 FROM (
-    SELECT *, (min(shipment_id) OVER ())::HUGEINT AS low, (max(shipment_id) OVER ())::HUGEINT AS high
+    SELECT *, (min(shipment_id) OVER ())::HUGEINT AS low, max(shipment_id) OVER () AS high
     FROM shipments)
 """
 

@@ -103,7 +103,7 @@ class Unique(Check):
 
 @dataclass(frozen=True)
 class PrimaryKey(Check):
-    """Fails once per key that has a null part or is repeated, with ``n_records`` and ``problem``."""
+    """Fails once per key that is partly null or repeated, with ``n_records`` and ``problem``."""
 
     key: Names
     name: ClassVar[str] = "primary_key"

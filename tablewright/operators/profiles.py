@@ -49,7 +49,8 @@ def key_estimate(rows: DataFrame, key: Names, per: Names = ()) -> DataFrame:
     """
     key = names(key)
     lacks_key = " OR ".join(f"{part} IS NULL" for part in quoted(key))
-    sketch = f"hll_sketch_agg(IF({lacks_key}, NULL, xxhash64({listed(key)})), {DISTINCT_SKETCH_BITS})"
+    key_hash = f"IF({lacks_key}, NULL, xxhash64({listed(key)}))"
+    sketch = f"hll_sketch_agg({key_hash}, {DISTINCT_SKETCH_BITS})"
     return rows.groupBy(*quoted(names(per))).agg(
         F.expr("count(*) AS row_count"),
         F.expr(f"count_if({lacks_key}) AS null_keys"),

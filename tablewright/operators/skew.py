@@ -45,7 +45,7 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key_hash: str) -> HotKeys | None:
-        """Sketch a sample of the key column. None if no key is hot, or the input too small to matter."""
+        """Sketch a sample of the keys. None if none is hot, or the input is too small to matter."""
         spark, size = rows.sparkSession, input_bytes(rows)
         if size < int(spark.conf.get(MIN_INPUT_SETTING, str(DEFAULT_MIN_INPUT_BYTES))):
             return None

@@ -110,7 +110,8 @@ class SnapshotRule:
         key = [_text(prefix + quote(part), source[part].dataType) for part in self.key]
         values = {name: prefix + quote(name) for name in source.names}
         flag = {self.columns.is_deleted: NOT_DELETED} if self.hard_deletes == "new_record" else {}
-        return {self.columns.id: version_id_sql(key, start)} | values | self.period_sql(start) | flag
+        version_id = {self.columns.id: version_id_sql(key, start)}
+        return version_id | values | self.period_sql(start) | flag
 
     def period_sql(self, start: str) -> dict[str, str]:
         """The time columns of a version that is open since ``start``."""

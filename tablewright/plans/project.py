@@ -126,7 +126,9 @@ class Incremental(Model):
     def store(self, run: Run) -> None:
         table = KeyedTable(run.warehouse, self.name, self.key, **self.settings)
         model = partial(self._rows, self.query, run.warehouse)
-        run_incremental(table, model, self.rule, staging=self.staging, full_refresh=run.full_refresh)
+        run_incremental(
+            table, model, self.rule, staging=self.staging, full_refresh=run.full_refresh
+        )
         _expire(table, run)
 
 
@@ -171,7 +173,7 @@ class BuildResult:
             return self.warehouse.spark.sql(f"SELECT {', '.join(title + unknown)}")
         failed = {(v.model_name, v.column_name, v.test_name) for v in self.verdicts if v.failures}
         suite = _suite(self.warehouse, model)
-        failing = [check for check in suite.checks if (model.name, check.column, check.name) in failed]
+        failing = [test for test in suite.checks if (model.name, test.column, test.name) in failed]
         return flag_rows(suite.rows, [check for check in failing if check.flags_rows]).selectExpr(
             *title, "count(*) AS row_count", f"count_if(size({FAILED_TESTS}) > 0) AS bad_rows"
         )

@@ -65,7 +65,8 @@ def update_orders_mart(
 ) -> KeyedTable:
     """Apply raw rows that may come in any order. ``run`` must differ from call to call."""
     orders, payments = _track(mart, {STG_ORDERS: orders, STG_PAYMENTS: payments}, run)
-    affected = _changed(orders, run, "id").union(_changed(payments, run, "order_id", "former_parent"))
+    repaid = _changed(payments, run, "order_id", "former_parent")
+    affected = _changed(orders, run, "id").union(repaid)
     with measured(affected.toDF("order_id").distinct()) as keys:
         rows = orders_mart(
             lookup_join(STG_ORDERS.of(orders), keys, "order_id", "semi"),

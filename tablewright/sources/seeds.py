@@ -64,7 +64,7 @@ class Seed:
     def __post_init__(self) -> None:
         columns = tuple(self.columns)
         if not columns or not all(columns) or len({c.lower() for c in columns}) < len(columns):
-            raise InvalidSeed(f"a header needs names that are neither empty nor repeated: {columns}")
+            raise InvalidSeed(f"a header's names may be neither empty nor repeated: {columns}")
         key = columns[:1] if self.key is None else names(self.key)
         unknown = [name for name in (*key, *self.column_types) if name not in columns]
         if unknown or not key:

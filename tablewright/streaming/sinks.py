@@ -59,7 +59,8 @@ def count_failures(
     a second table that is split by day, so a batch reads and writes only those of its own loads.
     """
     (load,) = counts.key
-    seen = KeyedTable(counts.warehouse, f"{counts.name}_seen", [load, row_id], ByPeriod(load, "day"))
+    by_day = ByPeriod(load, "day")
+    seen = KeyedTable(counts.warehouse, f"{counts.name}_seen", [load, row_id], by_day)
     totals = ["row_count", *checks, "repeated_rows"]
     add_once = MergeRule(
         replace_if="incoming.batch_id > stored.batch_id",

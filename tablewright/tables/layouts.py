@@ -186,7 +186,8 @@ class KeyRanges(Layout):
     def _reaches(self, boundary: object) -> str:
         parts = boundary if isinstance(boundary, tuple) else (boundary,)
         condition = "true"
-        for column, part in reversed([*zip(quoted(self.columns), map(literal, parts), strict=True)]):
+        limits = list(zip(quoted(self.columns), map(literal, parts), strict=True))
+        for column, part in reversed(limits):
             condition = f"({column} > {part} OR {column} = {part} AND {condition})"
         return condition
 

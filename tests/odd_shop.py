@@ -26,8 +26,8 @@ TIMES = [
 DATES = [None, date(1970, 1, 1), date(2023, 12, 1), date(2024, 1, 15), date(2024, 3, 31)]
 AMOUNTS = [None, 0, 99, 199, -199, -5000, 12_300, 5_000_000_000]
 
-INTEGER_TEXTS = ["1", "01", "+1", "2", "3", "-4", "5.0", "9223372036854775807", "9223372036854775808"]
-NUMBER_TEXTS = ["1.5", "1.50", "-0.1234567895", "9999999999999.9999999995", "1e3", "1e999", ".5", "7"]
+INTEGER_TEXTS = ["1", "01", "+1", "2", "3", "-4", "5.0", str(2**63 - 1), str(2**63)]
+NUMBER_TEXTS = ["1.5", "1.50", "-0.1234567895", "9" * 13 + ".9999999995", "1e3", "1e999", ".5", "7"]
 DATE_TEXTS = ["2024-02-29", "2023-02-29", "0000-01-01", "0001-01-01", "2024-1-2", "2024-03-10"]
 TIME_TEXTS = [
     "2024-03-10T02:30:00",
@@ -55,7 +55,7 @@ CSV_FILES = {
     "loyalty_cards": (
         "card_id,card_code,opted_in,batch_label,points,discount,pickup_day,spare",
         None,
-        [INTEGER_TEXTS, ["007"], ["TRUE"], ["2024-01-02"], ["12.0"], ["1", "0.5"], FREE_TEXTS, [""]],
+        [INTEGER_TEXTS, ["007"], ["TRUE"], DATE_TEXTS, ["12.0"], ["1", "0.5"], FREE_TEXTS, [""]],
     ),
     "support_calls": (
         "call_id,started_at,duration,remark",
@@ -161,11 +161,15 @@ def odd_tables(seed=0, only_listed_values=False):
             150, lambda: (some_id(70), some_id(45), pick(methods), pick(AMOUNTS), some_time())
         ),
         "account_extracts": extracted([(number,) for number in range(80)], account),
-        "stock_extracts": with_copies(extracted(pairs, lambda: (pick([None, -1]), pick([None, ""])))),
+        "stock_extracts": with_copies(
+            extracted(pairs, lambda: (pick([None, -1]), pick([None, ""])))
+        ),
         "products": products,
         "product_history": list(versions.values()),
         "shipments": shipments,
-        "shipment_updates": with_copies([(*row, pick(TEXTS[:2]), n) for n, row in enumerate(strays)]),
+        "shipment_updates": with_copies(
+            [(*row, pick(TEXTS[:2]), number) for number, row in enumerate(strays)]
+        ),
         "shipment_mirror": with_copies(mirrored + strays),
         "csv_files": [(name, header, key) for name, (header, key, _) in CSV_FILES.items()],
         "csv_records": [(number, *row) for number, row in enumerate(_csv_records(chance))],

@@ -17,6 +17,10 @@ from tablewright.shop.data import SCHEMAS
 
 # Settings under which small inputs are planned like large ones.
 AS_IF_LARGE = {MIN_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+UNUSUAL_SESSION = {
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.sql.ansi.enabled": "false",
+}
 
 
 def at(text):

@@ -79,7 +79,8 @@ def test_relation_diff_counts_copies_only_when_they_are_unmatched(spark):
 
 def test_diff_by_key_gives_the_first_verdict_that_applies(spark):
     source = frame(spark, PAIRS, (1, "a"), (2, None), (3, "c"), (4, "d"))
-    mirror = frame(spark, PAIRS, (1, "a"), *[(2, None)] * 2, (3, "c"), (3, None), (5, ""), (None, ""))
+    copies = [(1, "a"), (2, None), (2, None), (3, "c"), (3, None), (5, ""), (None, "")]
+    mirror = frame(spark, PAIRS, *copies)
     assert_rows(
         diff_by_key(source, mirror, "id"),
         (2, "repeated", 2, None),

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tablewright import functions as fn
 from tablewright.functions.times import MICROS_IN, MONTHS_IN, PERIODS, UNITS
-from tests.support import assert_rows, at, frame, settings
+from tests.support import UNUSUAL_SESSION, assert_rows, at, frame, settings
 
 SESSIONS = {
     "utc_ansi": {"spark.sql.session.timeZone": "UTC", "spark.sql.ansi.enabled": "true"},
-    "new_york": {"spark.sql.session.timeZone": "America/New_York", "spark.sql.ansi.enabled": "false"},
+    "unusual": UNUSUAL_SESSION,
 }
 
 
@@ -116,7 +116,10 @@ def test_safe_cast_gives_null_for_what_does_not_fit(check):
         ("date", {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024", "0000-01-01"]),
         (
             "timestamp",
-            {"2024-03-10T02:30:00.25Z": at("2024-03-10 02:30:00.250"), "2024-01-02": at("2024-01-02")},
+            {
+                "2024-03-10T02:30:00.25Z": at("2024-03-10 02:30:00.250"),
+                "2024-01-02": at("2024-01-02"),
+            },
             ["2024-01-02 24:00:00", "2024-01-02T03:04", "2024-01-02T03:04:05+01:00"],
         ),
     ],
@@ -177,7 +180,8 @@ def test_dateadd_with_a_unit_per_row(check):
         for time in sample_times()
     ]
     cases += [("Days", None, start, start), ("day", 2**31, start, start), ("day ", 1, start, None)]
-    cases += [("week", 2**31 - 1, start, None), ("year", -2024, start, None), ("day", 1, None, None)]
+    cases += [("week", 2**31 - 1, start, None), ("year", -2024, start, None)]
+    cases += [("day", 1, None, None)]
     check(fn.dateadd(F.col("u"), F.col("n"), "t"), "u string, n bigint, t timestamp_ntz", *cases)
 
 
@@ -189,7 +193,8 @@ def test_adding_constants(check):
 
 def test_last_day(check):
     for unit, month, day in (("month", 2, 29), ("quarter", 3, 31), ("year", 12, 31)):
-        check(fn.last_day("d", unit), "d date", (date(2024, 2, 2), date(2024, month, day)), (None, None))
+        cases = [(date(2024, 2, 2), date(2024, month, day)), (None, None)]
+        check(fn.last_day("d", unit), "d date", *cases)
 
 
 def test_current_time_is_utc_in_any_session_zone(spark):

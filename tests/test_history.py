@@ -55,7 +55,7 @@ def test_point_in_time_join_agrees_with_brute_force(spark, tangle):
 def test_reading_as_of_agrees_with_brute_force(spark, tangle):
     versions, times = tangle
     found = versions_as_of(frame(spark, HISTORY, *versions), RULE, times[::17])
-    expected = [(time, key, best_at(versions, key, time)) for time in times[::17] for key in range(5)]
+    expected = [(time, k, best_at(versions, k, time)) for time in times[::17] for k in range(5)]
     assert_rows(found.select("as_of", "k", "scd_id"), *(row for row in expected if row[2]))
 
 

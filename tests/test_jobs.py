@@ -21,9 +21,14 @@ from tablewright.jobs import (
 )
 from tests.expected_results import EXPECTED
 from tests.odd_shop import odd_tables, write_shop
-from tests.support import AS_IF_LARGE, assert_matches_sql, in_background, run_sql, settings
-
-UNUSUAL_SESSION = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.ansi.enabled": "false"}
+from tests.support import (
+    AS_IF_LARGE,
+    UNUSUAL_SESSION,
+    assert_matches_sql,
+    in_background,
+    run_sql,
+    settings,
+)
 
 
 @pytest.fixture(scope="module", params=["shop", "odd_shop"])

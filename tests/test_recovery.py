@@ -94,7 +94,8 @@ def test_a_stopped_write_is_all_or_nothing_and_can_be_repeated(spark, process, s
         table.warehouse.recover("t")
         assert bag(table.read()) in (bag(BEFORE), bag(AFTER))
         assert bag(operation(table, rows).read()) == bag(AFTER)
-        parts = {f"t{BASE}", f"t{DEFERRED}"} if table.warehouse.describe("t").has_deferred_rows else ()
+        is_overlaid = table.warehouse.describe("t").has_deferred_rows
+        parts = {f"t{BASE}", f"t{DEFERRED}"} if is_overlaid else ()
         assert set(table.warehouse.names()) - {"source"} == {"t", *parts}
 
     operation(prepared(100), rows)

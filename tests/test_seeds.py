@@ -119,6 +119,7 @@ def test_loading_a_catalog_again_leaves_the_same_tables(spark, warehouse):
 def test_exports_are_read_back_unchanged(spark, tmp_path):
     ddl = "id bigint, name string, day date, moment timestamp_ntz"
     names = [None, "", " a ", 'b,"c"', '"', "d\ne", "f\r\ng\r", "\\", '\\"', "#h", "\\N"]
-    rows = [(n, name, date(1, 1, 1), at("2024-03-10 02:30:00.000001")) for n, name in enumerate(names)]
+    moment = at("2024-03-10 02:30:00.000001")
+    rows = [(number, name, date(1, 1, 1), moment) for number, name in enumerate(names)]
     write_csv(frame(spark, ddl, *rows), str(tmp_path / "export"))
     assert_rows(read_csv(spark, str(tmp_path / "export"), ddl), *rows)

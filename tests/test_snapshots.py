@@ -25,7 +25,8 @@ def version_id(*parts):
 
 def snapshot_by_hand(history, source, rule, now):
     """One run over a dictionary of versions, for source rows of (id, part, v, updated_at)."""
-    is_open = {key: row for key, row in history.items() if row["to"] in (None, rule.valid_to_current)}
+    open_ends = (None, rule.valid_to_current)
+    is_open = {scd_id: row for scd_id, row in history.items() if row["to"] in open_ends}
     current = {row["values"][:2]: (scd_id, row) for scd_id, row in is_open.items()}
 
     def open_version(scd_id, values, start, deleted):

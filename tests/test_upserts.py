@@ -94,7 +94,8 @@ def test_dropping_a_table_takes_its_deferred_rows_along(spark, warehouse):
 @pytest.mark.parametrize("storage", ["buckets", "deferred", "key_ranges"])
 @pytest.mark.parametrize("batch", [[(None, "x")], [(2, "x"), (2, None)]])
 def test_a_batch_with_a_null_or_ambiguous_key_changes_nothing(spark, warehouse, storage, batch):
-    table = KeyedTable(warehouse, "t", "id", **STORAGE[storage]).write(frame(spark, PAIRS, (1, "a")))
+    table = KeyedTable(warehouse, "t", "id", **STORAGE[storage])
+    table.write(frame(spark, PAIRS, (1, "a")))
     with pytest.raises(KeyViolation):
         table.upsert(frame(spark, PAIRS, (1, "b"), *batch))
     assert_rows(table.read(), (1, "a"))
@@ -180,7 +181,8 @@ def test_a_model_is_built_whole_at_first_for_a_view_and_on_request(spark, wareho
 
 
 @pytest.mark.parametrize(
-    "staging, contract, frozen", [("view", None, False), ("table", None, True), ("view", PAIRS, True)]
+    "staging, contract, frozen",
+    [("view", None, False), ("table", None, True), ("view", PAIRS, True)],
 )
 def test_staging_kinds_and_leftovers(spark, warehouse, monkeypatch, staging, contract, frozen):
     rows, seen = frame(spark, PAIRS, (1, "a")), []
@@ -189,7 +191,7 @@ def test_staging_kinds_and_leftovers(spark, warehouse, monkeypatch, staging, con
         warehouse.create_view(f"t{STAGE}", "SELECT 'stale' AS leftover")
     else:
         warehouse.write_side(f"t{STAGE}", rows, Storage(key=()))
-    monkeypatch.setattr(KeyedTable, "upsert", lambda _, delta, rule: seen.extend(delta.inputFiles()))
+    monkeypatch.setattr(KeyedTable, "upsert", lambda _, rows, rule: seen.extend(rows.inputFiles()))
     run_incremental(table, rows, staging=staging)
     assert any(STAGE in path for path in seen) == frozen
     assert [found.name for found in spark.catalog.listTables(warehouse.database)] == ["t"]
