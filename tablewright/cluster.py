@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -48,8 +49,14 @@ def input_bytes(rows: DataFrame) -> int:
 
     An input of unknown size counts as ``UNKNOWN_SIZE``, which is larger than any real one.
     """
-    leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
-    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+
+    def total(plan) -> int:
+        leaves = plan.collectLeaves()
+        return sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
+
+    # A cached input has an exact size once it is filled, and only a loose estimate before.
+    execution = rows._jdf.queryExecution()
+    return min(total(execution.analyzed()), total(execution.withCachedData()))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -72,9 +79,14 @@ class Folder:
     """A folder on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self.uri = uri
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(uri)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+        self._spark = spark
+        self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(path)
+        self.uri = self._path.toString()
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self._spark, f"{self.uri}/{name}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Folder:
@@ -82,7 +94,7 @@ class Folder:
         folder = cls(spark, f"{_shared_root(spark)}/tablewright-{uuid.uuid4().hex}")
         folder._files.mkdirs(folder._path)
         folder._files.deleteOnExit(folder._path)
-        return cls(spark, folder._files.makeQualified(folder._path).toString())
+        return folder
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -90,6 +102,22 @@ class Folder:
     def is_empty(self) -> bool:
         return not self._files.listStatusIterator(self._path).hasNext()
 
+    def subfolders(self) -> list[str]:
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file in this folder."""
+        with closing(self._files.create((self / name)._path, False)) as file:
+            file.write(text.encode())
+
+    def read_text(self, name: str) -> str | None:
+        """The contents of a small file in this folder; None if there is no such file."""
+        if not (self / name).exists():
+            return None
+        with closing(self._files.open((self / name)._path)) as file:
+            return file.readAllBytes().decode()
+
     def move_to(self, destination: Folder) -> None:
         """Rename this folder. Nothing may be at the destination yet."""
         if destination.exists() or not self._files.rename(self._path, destination._path):

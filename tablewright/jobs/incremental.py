@@ -11,7 +11,7 @@ from tablewright.errors import SchemaChanged
 from tablewright.jobs.marts import CALENDAR_SIZED
 from tablewright.jobs.tables import HASH_PARTITIONS
 from tablewright.operators.checks import AcceptedValues, NotNull, Relationship
-from tablewright.operators.keys import with_key
+from tablewright.operators.keys import latest_per_key, with_key
 from tablewright.operators.upsert import MergeRule, newer_wins
 from tablewright.plans.incremental import (
     high_water_mark,
@@ -24,7 +24,7 @@ from tablewright.shop.live_marts import update_customers_mart
 from tablewright.shop.project import RAW_TABLES
 from tablewright.sources.loads import load_times
 from tablewright.sqltext import literal
-from tablewright.tables import ByPeriod, Hashed, KeyedTable, Warehouse
+from tablewright.tables import ByPeriod, Hashed, KeyedTable, Sizing, Warehouse
 
 LAST_ARRIVAL_WINS = MergeRule(order_by=ARRIVAL, transient="row_seq")
 LOOK_BACK_DAYS = 3
@@ -77,6 +77,16 @@ def incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.write(target, rule).upsert(delta, rule).read()
 
 
+def incremental_deferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert each load of customers by writing only the changed rows, as large tables always do."""
+    customers = ShopData(spark, data_dir).log("raw_customers")
+    sizing = Sizing(defer_from_mb=0, max_deferred_share=0.5)
+    table = KeyedTable(Warehouse.scratch(spark), "customers", "id", sizing=sizing)
+    for loaded_at in load_times(customers):
+        table.upsert(with_key(customers.at(loaded_at), table.key), LAST_ARRIVAL_WINS)
+    return table.read()
+
+
 def incremental_staging(spark: SparkSession, data_dir: str, staging: str = "view") -> DataFrame:
     """Keep running totals of order changes per customer with a model that reads its own table."""
     orders = ShopData(spark, data_dir).log("raw_orders", "user_id", "status")
@@ -131,7 +141,7 @@ def incremental_hash_partitioned(spark: SparkSession, data_dir: str) -> DataFram
     """Upsert each stock extract into a table that stays hash-partitioned by product."""
     key = ("product_id", "warehouse")
     extracts = ShopData(spark, data_dir).extracts("stock_extracts", *key, "on_hand", "shelf")
-    layout = Hashed("product_id", HASH_PARTITIONS, bucketed=True)
+    layout = Hashed("product_id", HASH_PARTITIONS)
     table = KeyedTable(Warehouse.scratch(spark), "stock", key, layout)
     for extracted_at in load_times(extracts):
         table.upsert(extracts.at(extracted_at))
@@ -141,7 +151,7 @@ def incremental_hash_partitioned(spark: SparkSession, data_dir: str) -> DataFram
 def incremental_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each load into orders stored by month, rewriting only the months that it touches."""
     orders = ShopData(spark, data_dir).log("raw_orders", "id", "user_id", "order_date", "status")
-    layout = ByPeriod("order_date", "month", partition_column="order_month", bucketed=True)
+    layout = ByPeriod("order_date", "month", partition_column="order_month")
     table = KeyedTable(Warehouse.scratch(spark), "orders", "id", layout)
     rule = MergeRule(order_by=ARRIVAL, transient=ARRIVAL)
     for loaded_at in load_times(orders):
@@ -178,23 +188,25 @@ def incremental_mart_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep revenue per day, recomputing only from three days before the last stored one."""
-    data, warehouse = ShopData(spark, data_dir), Warehouse.scratch(spark)
-    table = KeyedTable(warehouse, "daily_revenue", "payment_date", sizing=CALENDAR_SIZED)
-    for loaded_at in load_times(data.log("raw_payments")):
-        payments = data.as_of(loaded_at).current("raw_payments", "amount", "created_at")
-        run_incremental(table, partial(recent_daily_revenue, payments, loaded_at))
+    payments = ShopData(spark, data_dir).log("raw_payments", "id", "amount", "created_at")
+    table = KeyedTable(Warehouse.scratch(spark), "revenue", "payment_date", sizing=CALENDAR_SIZED)
+    for loaded_at in load_times(payments):
+        run_incremental(table, partial(recent_daily_revenue, payments.until(loaded_at), loaded_at))
     return table.read()
 
 
 def recent_daily_revenue(
-    payments: DataFrame, computed_at: datetime, stored: DataFrame | None
+    delivered: DataFrame, computed_at: datetime, stored: DataFrame | None
 ) -> DataFrame:
     """The number and sum of payments for the days that are new or may still get late ones."""
-    dated = with_key(payments, "created_at").selectExpr("*", "date(created_at) AS payment_date")
-    last_day = high_water_mark(stored, "payment_date")
+    is_recent, last_day = "created_at IS NOT NULL", high_water_mark(stored, "payment_date")
     if last_day is not None:
-        dated = dated.where(f"payment_date >= {literal(last_day)} - {LOOK_BACK_DAYS}")
-    return dated.groupBy("payment_date").agg(
+        is_recent = f"created_at >= {literal(last_day)} - {LOOK_BACK_DAYS}"
+        # Loads before the first one with a recent payment can neither add nor correct one.
+        ((first_load,),) = delivered.where(is_recent).selectExpr("min(loaded_at)").collect()
+        delivered = delivered.where(f"loaded_at >= {literal(first_load)}")
+    payments = latest_per_key(with_key(delivered, "id"), "id", ARRIVAL).where(is_recent)
+    return payments.groupBy(F.expr("date(created_at) AS payment_date")).agg(
         F.expr("count(*) AS payment_count"),
         F.expr("sum(amount) AS amount_cents"),
         F.expr(f"{literal(computed_at)} AS computed_at"),

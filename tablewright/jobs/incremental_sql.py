@@ -12,6 +12,8 @@ _ORDER_COLUMNS = "id, user_id, order_date, status, updated_at, loaded_at"
 
 LAST_DELIVERED_ORDERS = f"SELECT {_ORDER_COLUMNS} FROM {current('raw_orders')}"
 
+LAST_DELIVERED_CUSTOMERS = f"SELECT * EXCLUDE (row_seq) FROM {current('raw_customers')}"
+
 ORDERS_BEYOND_EACH_MARK = f"""
 WITH RECURSIVE delivered AS (
     SELECT *, dense_rank() OVER (ORDER BY loaded_at) AS run FROM raw_orders WHERE id IS NOT NULL),

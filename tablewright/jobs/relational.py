@@ -145,11 +145,15 @@ def set_union_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def set_except(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the distinct rows of the mirror that shipments does not hold."""
     data = ShopData(spark, data_dir)
-    return data.table("shipment_mirror").subtract(data.table("shipments", *SHARED_SHIPMENT_COLUMNS))
+    return _distinct_mirror(data).subtract(data.table("shipments", *SHARED_SHIPMENT_COLUMNS))
 
 
 def set_intersect(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the distinct rows that shipments and the mirror both hold."""
     data = ShopData(spark, data_dir)
-    shipments = data.table("shipments", *SHARED_SHIPMENT_COLUMNS)
-    return shipments.intersect(data.table("shipment_mirror"))
+    return data.table("shipments", *SHARED_SHIPMENT_COLUMNS).intersect(_distinct_mirror(data))
+
+
+def _distinct_mirror(data: ShopData) -> DataFrame:
+    """Spark joins before it removes repeats, which would send all copies of a row to one task."""
+    return data.table("shipment_mirror").distinct()

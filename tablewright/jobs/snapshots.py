@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.history import versions_from_changes
+from tablewright.operators.keys import latest_per_key, with_key
 from tablewright.operators.snapshots import CHANGE_TYPE, HistoryColumns, SnapshotRule, list_changes
 from tablewright.plans.snapshot import run_snapshot
 from tablewright.shop.data import ARRIVAL, ShopData
@@ -35,6 +36,16 @@ def snapshot_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir, "account_extracts", rule, *columns).drop("updated_at")
 
 
+def snapshot_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep account history by update time, closing the versions of accounts that leave.
+
+    An account that returns with its former update time has that version opened again.
+    """
+    rule = SnapshotRule("customer_id", "timestamp", "updated_at", hard_deletes="invalidate")
+    history = _replay(spark, data_dir, "account_extracts", rule, "tier", "city", "updated_at")
+    return history.drop("updated_at")
+
+
 def snapshot_check_cols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep account history by comparing tier and city; a new email alone is no change."""
     return _replay(spark, data_dir, "account_extracts", BY_TIER_AND_CITY, "email", "tier", "city")
@@ -96,16 +107,27 @@ def snapshot_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_meta_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the history of customer names under the team's own names for the history columns."""
-    data = ShopData(spark, data_dir)
+    """Keep the history of customer names under the team's own names for the history columns.
+
+    A customer that a load does not mention cannot have changed, so each run reads only its load.
+    """
+    log = ShopData(spark, data_dir).log("raw_customers")
     columns = HistoryColumns("version_id", "changed_at", "starts_at", "ends_at")
     history = KeyedTable(Warehouse.scratch(spark), "name_history", columns.id)
-    for loaded_at in load_times(data.log("raw_customers")):
-        customers = data.as_of(loaded_at).current("raw_customers", "first_name", "last_name")
+    for loaded_at in load_times(log):
+        customers = latest_per_key(with_key(log.at(loaded_at), "id"), "id", ARRIVAL).drop(*ARRIVAL)
         run_snapshot(history, customers, SnapshotRule("id", columns=columns), loaded_at)
     return history.read()
 
 
+def snapshot_scd_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute the id of each stored product version, to see if later runs will recognize it."""
+    versions = ShopData(spark, data_dir).table("product_history")
+    computed = PRODUCT_HISTORY.id_sql(versions.schema, "scd_updated_at")
+    identified = versions.selectExpr("scd_id", "product_id", f"{computed} AS computed_id")
+    return identified.selectExpr("*", "scd_id = computed_id AS is_reproducible")
+
+
 def snapshot_changes(
     spark: SparkSession, data_dir: str, run_at: datetime = CATALOGUE_READ_AT
 ) -> DataFrame:

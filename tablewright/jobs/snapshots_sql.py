@@ -38,6 +38,27 @@ ACCOUNTS_BY_UPDATE_TIME = _account_history(
     "updated_at",
 )
 
+ACCOUNTS_BY_UPDATE_TIME_AND_PRESENCE = f"""
+WITH runs AS (
+    SELECT extracted_at, row_number() OVER in_order AS run, lead(extracted_at) OVER in_order AS next
+    FROM (SELECT DISTINCT extracted_at FROM account_extracts)
+    WINDOW in_order AS (ORDER BY extracted_at)),
+stays AS (
+    SELECT *, run - row_number() OVER ({_PER_ACCOUNT}) AS stay
+    FROM account_extracts JOIN runs USING (extracted_at)),
+opening AS (
+    SELECT *, arg_max_null(next, run) OVER (PARTITION BY customer_id, stay) AS left_at
+    FROM stays WINDOW so_far AS (PARTITION BY customer_id, stay ORDER BY run)
+    QUALIFY row_number() OVER so_far = 1 OR first_value(updated_at) OVER so_far IS NOT NULL
+        AND updated_at > max(updated_at) OVER (
+            so_far ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT {version_id("customer_id", "updated_at")} AS scd_id, customer_id, tier, city,
+       updated_at AS scd_updated_at, updated_at AS scd_valid_from,
+       coalesce(lead(updated_at) OVER (PARTITION BY customer_id, stay ORDER BY run), left_at)
+           AS scd_valid_to
+FROM opening QUALIFY run = max(run) OVER (PARTITION BY customer_id, updated_at)
+"""
+
 ACCOUNTS_BY_TIER_AND_CITY = _account_history("email, tier, city", _differs("tier, city"))
 
 _BUSINESS_COLUMNS = "email, tier, city, credit_cents, is_subscribed, locale"
@@ -110,6 +131,12 @@ SELECT {version_id("id", "run_at")} AS version_id, id, first_name, last_name, ru
 FROM changed
 """
 
+RECOMPUTED_VERSION_IDS = f"""
+SELECT scd_id, product_id, {version_id("product_id", "scd_updated_at")} AS computed_id,
+       scd_id = computed_id AS is_reproducible
+FROM product_history
+"""
+
 PRODUCT_CHANGES = f"""
 WITH open_versions AS (SELECT * FROM product_history WHERE scd_valid_to IS NULL),
 outdated AS (

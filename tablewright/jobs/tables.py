@@ -8,6 +8,7 @@ from tablewright.operators.keys import with_key
 from tablewright.operators.profiles import balanced_boundaries
 from tablewright.operators.skew import lookup_join
 from tablewright.operators.upsert import MergeRule
+from tablewright.plans.project import Source, View, build
 from tablewright.shop.data import ARRIVAL, ShopData
 from tablewright.shop.models import STG_CUSTOMERS
 from tablewright.sources.loads import load_times
@@ -20,6 +21,15 @@ ORDER_DATE_BOUNDARIES = (date(2023, 12, 1), date(2024, 1, 15), date(2024, 3, 1))
 SHIPMENT_TTL = Ttl("created_at", timedelta(days=30))
 
 
+def scan_relation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare the catalogue's files as a source, and read its prices by name without copying it."""
+    warehouse = Warehouse.scratch(spark)
+    prices = "SELECT product_id, category, price_cents FROM {{products}}"
+    source = Source("products", ShopData(spark, data_dir).path("products"))
+    build(warehouse, [source, View("prices", prices)])
+    return warehouse.read("prices")
+
+
 def table_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store dated shipments with their product's name under a composite key, nested columns too."""
     data = ShopData(spark, data_dir)

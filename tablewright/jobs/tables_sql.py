@@ -2,6 +2,8 @@
 
 from tablewright.jobs.shared_sql import current
 
+PRODUCT_PRICES = "SELECT product_id, category, price_cents FROM products"
+
 SHIPPED_PRODUCTS = """
 SELECT shipment_id, created_at, order_id, product_name, destination.city, destination.postcode,
        len(tags)::INT AS tag_count

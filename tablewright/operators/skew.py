@@ -81,6 +81,11 @@ def row_hash(rows: DataFrame) -> str:
     return f"xxhash64(0, {listed(f.name for f in rows.schema if is_comparable(f.dataType))})"
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` reads is within the session's limit for broadcasts."""
+    return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -105,8 +110,7 @@ def lookup_join(
     one_of(how, ("inner", "left", "semi", "anti", "full"), "how")
     on = list(names(on))
     keys = rows if sample_from is None else sample_from.selectExpr(*quoted(on))
-    may_broadcast = may_broadcast and how != "full"
-    if may_broadcast and input_bytes(lookup) <= broadcast_limit(rows.sparkSession):
+    if may_broadcast and how != "full" and fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
 
     typed_key = (f"try_cast({quote(c)} AS {type_sql(rows.schema[c].dataType)})" for c in on)
@@ -125,13 +129,21 @@ def lookup_join(
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` less those that match none of a few ``keys``; all of them if the keys are many.
+
+    Use it ahead of an aggregate, where a shuffle just to filter would cost more than it saves.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "semi") if fits_broadcast(keys) else rows
+
+
 @contextmanager
 def measured(lookup: DataFrame) -> Iterator[DataFrame]:
-    """A lookup that :func:`lookup_join` judges by its own size rather than by that of its inputs.
+    """A lookup that joins judge by its own size rather than by that of its inputs.
 
     Use it for a few keys that are picked from a large table. They are cached within the block.
     """
-    if input_bytes(lookup) <= broadcast_limit(lookup.sparkSession):
+    if fits_broadcast(lookup):
         yield lookup
         return
     try:

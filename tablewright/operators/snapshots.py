@@ -102,15 +102,19 @@ class SnapshotRule:
         falls_back = self.strategy == "check" and run_at
         return f"coalesce({own_time}, {literal(run_at)})" if falls_back else own_time
 
+    def id_sql(self, source: StructType, start: str, prefix: str = "") -> str:
+        """The id of the version that a source row opens at ``start``."""
+        key = [_text(prefix + quote(part), source[part].dataType) for part in self.key]
+        return version_id_sql(key, start)
+
     def version_sql(self, source: StructType, start: str, prefix: str = "") -> dict[str, str]:
         """An expression for each column of the version that a source row opens at ``start``."""
         taken = [name for name in source.names if name in self.columns.all]
         if taken:
             raise ValueError(f"the source has columns named like history columns: {taken}")
-        key = [_text(prefix + quote(part), source[part].dataType) for part in self.key]
         values = {name: prefix + quote(name) for name in source.names}
         flag = {self.columns.is_deleted: NOT_DELETED} if self.hard_deletes == "new_record" else {}
-        version_id = {self.columns.id: version_id_sql(key, start)}
+        version_id = {self.columns.id: self.id_sql(source, start, prefix)}
         return version_id | values | self.period_sql(start) | flag
 
     def period_sql(self, start: str) -> dict[str, str]:

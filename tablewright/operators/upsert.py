@@ -101,6 +101,9 @@ class Batch:
 
         def merged(name: str) -> str:
             stored, incoming = f"stored.{quote(name)}", f"incoming.{quote(name)}"
+            if how == "right" and name in self.key:
+                # Left as it is, the key tells Spark that the rows are still in their buckets.
+                return incoming
             inserted = incoming if name in offered else stored
             replaced = self.rule.updates.get(name, inserted)
             return (

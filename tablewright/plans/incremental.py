@@ -6,13 +6,15 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-from tablewright.cluster import in_parallel
 from tablewright.operators.checks import FAILED_TESTS, Check, flag_rows
 from tablewright.operators.upsert import MergeRule
 from tablewright.sqltext import literal, one_of, quote
 from tablewright.tables import KeyedTable
-from tablewright.tables.warehouse import STAGE, Storage
+from tablewright.tables.catalog import Storage
+from tablewright.tables.publishing import STAGE
 
 IncrementalModel = DataFrame | Callable[[DataFrame | None], DataFrame]
 
@@ -58,7 +60,11 @@ def newer_than_stored(rows: DataFrame, stored: DataFrame | None, column: str) ->
     The mark is fetched first and used as a constant, so the scan skips older files.
     """
     mark = high_water_mark(stored, column)
-    return rows if mark is None else rows.where(f"{quote(column)} > {literal(mark)}")
+    if mark is None:
+        return rows
+    is_zoned = isinstance(stored.schema[column].dataType, TimestampType)
+    limit = F.lit(mark.astimezone()) if is_zoned else F.expr(literal(mark))
+    return rows.where(F.col(quote(column)) > limit)
 
 
 def upsert_tested(
@@ -74,14 +80,12 @@ def upsert_tested(
     repeating a run adds nothing to either table.
     """
     tested = flag_rows(delta, checks).persist()
-    passing = tested.where(f"size({FAILED_TESTS}) = 0").drop(FAILED_TESTS)
-    failing = tested.where(f"size({FAILED_TESTS}) > 0")
-    jobs = [lambda: table.upsert(passing, rule), lambda: quarantine.upsert(failing)]
     try:
-        in_parallel(table.warehouse.spark, jobs)
+        # Quarantine comes first: once the table has the batch, a restart may not offer it again.
+        quarantine.upsert(tested.where(f"size({FAILED_TESTS}) > 0"))
+        return table.upsert(tested.where(f"size({FAILED_TESTS}) = 0").drop(FAILED_TESTS), rule)
     finally:
         tested.unpersist()
-    return table
 
 
 @contextmanager
@@ -93,7 +97,7 @@ def staged(table: KeyedTable, rows: DataFrame, kind: str) -> Iterator[DataFrame]
             rows.createOrReplaceTempView(_staging_view(table))
             yield rows.sparkSession.table(_staging_view(table))
         else:
-            warehouse.write_side(table.name + STAGE, rows, Storage(key=()))
+            warehouse.catalog.create_table(table.name + STAGE, rows, Storage())
             yield warehouse.read(table.name + STAGE)
     finally:
         drop_staging(table)
@@ -102,8 +106,8 @@ def staged(table: KeyedTable, rows: DataFrame, kind: str) -> Iterator[DataFrame]
 def drop_staging(table: KeyedTable) -> None:
     """Remove the table's staging relations of either kind, also those of a stopped run."""
     table.warehouse.spark.catalog.dropTempView(_staging_view(table))
-    table.warehouse.drop(table.name + STAGE)
+    table.warehouse.catalog.discard(table.name + STAGE)
 
 
 def _staging_view(table: KeyedTable) -> str:
-    return f"{table.warehouse.database}__{table.name}{STAGE}"
+    return f"{table.warehouse.catalog.database}__{table.name}{STAGE}"

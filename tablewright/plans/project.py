@@ -24,9 +24,9 @@ from tablewright.operators.upsert import MergeRule
 from tablewright.plans.incremental import run_incremental
 from tablewright.plans.seed import load_seed_file
 from tablewright.plans.snapshot import run_snapshot
-from tablewright.sqltext import Names, literal, one_of
+from tablewright.sqltext import Names, literal, one_of, quote
 from tablewright.tables import KeyedTable, Warehouse
-from tablewright.tables.warehouse import references
+from tablewright.tables.warehouse import named_relations
 
 Query = str | Callable[..., DataFrame]
 
@@ -65,7 +65,7 @@ class Model:
     def inputs(self) -> list[str]:
         """The models that must be stored before this one."""
         query = getattr(self, "query", None)
-        return [*self.needs, *(references(query) if isinstance(query, str) else ())]
+        return [*self.needs, *(named_relations(query) if isinstance(query, str) else ())]
 
     @property
     def parents(self) -> list[str]:
@@ -78,6 +78,18 @@ class Model:
         return query(*first, *map(warehouse.read, self.needs))
 
 
+@dataclass(frozen=True)
+class Source(Model):
+    """Files that something else maintains, under a name that models and tests can use."""
+
+    path: str
+    file_format: str = "parquet"
+
+    def store(self, run: Run) -> None:
+        files = f"{quote(self.file_format)}.{quote(self.path)}"
+        run.warehouse.create_view(self.name, f"SELECT * FROM {files}")
+
+
 @dataclass(frozen=True)
 class SeedFile(Model):
     """A table loaded from CSV, with inferred types where none are declared."""

@@ -8,6 +8,7 @@ too. The affected keys follow from stored rows alone, so a stopped run can be re
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from datetime import datetime
 from functools import partial
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.cluster import in_parallel
-from tablewright.operators.skew import lookup_join, measured
+from tablewright.operators.skew import fits_broadcast, measured, narrowed
 from tablewright.operators.upsert import newer_wins, when_changed
 from tablewright.shop.data import ARRIVAL
 from tablewright.shop.models import (
@@ -44,18 +45,20 @@ def update_customers_mart(
     load = {STG_CUSTOMERS: customers, STG_ORDERS: orders, STG_PAYMENTS: payments}
     customers, orders, payments = _track(mart, load, loaded_at)
 
-    repaid = orders.join(_changed(payments, loaded_at, "order_id", "former_parent"), "id", "semi")
+    repaid_ids = _changed(payments, loaded_at, "order_id", "former_parent").distinct()
+    repaid = orders.join(repaid_ids, "id", "semi")
     affected = (
         _changed(customers, loaded_at, "id")
         .union(_changed(orders, loaded_at, "user_id", "former_parent"))
         .union(repaid.select("user_id"))
     )
-    with measured(affected.toDF("customer_id").distinct()) as keys:
-        rows = customers_mart(
-            lookup_join(STG_CUSTOMERS.of(customers), keys, "customer_id", "semi"),
-            lookup_join(STG_ORDERS.of(orders), keys, "customer_id", "semi"),
-            STG_PAYMENTS.of(payments),
-        )
+    with ExitStack() as cached:
+        keys = cached.enter_context(measured(affected.toDF("customer_id").distinct()))
+        customers = STG_CUSTOMERS.of(customers).join(keys, "customer_id", "semi")
+        orders, payments = narrowed(STG_ORDERS.of(orders), keys), STG_PAYMENTS.of(payments)
+        if fits_broadcast(keys):
+            payments = narrowed(payments, cached.enter_context(measured(orders.select("order_id"))))
+        rows = customers_mart(customers, orders, payments)
         stamped = rows.selectExpr("*", f"{literal(loaded_at)} AS changed_at")
         return mart.upsert(stamped, when_changed(rows.columns))
 
@@ -68,11 +71,8 @@ def update_orders_mart(
     repaid = _changed(payments, run, "order_id", "former_parent")
     affected = _changed(orders, run, "id").union(repaid)
     with measured(affected.toDF("order_id").distinct()) as keys:
-        rows = orders_mart(
-            lookup_join(STG_ORDERS.of(orders), keys, "order_id", "semi"),
-            lookup_join(STG_PAYMENTS.of(payments), keys, "order_id", "semi"),
-        )
-        return mart.upsert(rows)
+        orders = STG_ORDERS.of(orders).join(keys, "order_id", "semi")
+        return mart.upsert(orders_mart(orders, narrowed(STG_PAYMENTS.of(payments), keys)))
 
 
 def stream_orders_mart(
@@ -119,4 +119,4 @@ def _changed(tracked: DataFrame, run: object, *columns: str) -> DataFrame:
     """The values that the rows written in ``run`` have in any of the columns, as ``id``."""
     written = tracked.where(f"written_in = {literal(run)}")
     values = written.selectExpr(f"explode(array({', '.join(columns)})) AS id")
-    return values.where("id IS NOT NULL").distinct()
+    return values.where("id IS NOT NULL")

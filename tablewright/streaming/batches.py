@@ -24,13 +24,13 @@ def write_batches(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # A stream has a session of its own, and each session caches what it knows about tables.
         session = batch.sparkSession
-        local = [replace(t, warehouse=replace(t.warehouse, spark=session)) for t in tables]
+        local = [replace(table, warehouse=table.warehouse.in_session(session)) for table in tables]
         try:
             apply(batch, batch_id, *local)
         finally:
             for table in tables:
                 table.warehouse.refresh(table.name)
 
-    progress = f"{tables[0].warehouse.location}/_streams/{tables[0].name}"
+    progress = f"{tables[0].warehouse.catalog.location}/_streams/{tables[0].name}"
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

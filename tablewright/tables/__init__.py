@@ -1,5 +1,6 @@
 """Keyed Parquet tables and views in Spark's catalog."""
 
+from tablewright.tables.catalog import Relation
 from tablewright.tables.keyed import KeyedTable, Ttl
 from tablewright.tables.layouts import (
     ByPeriod,
@@ -10,7 +11,7 @@ from tablewright.tables.layouts import (
     SizedRanges,
     Sizing,
 )
-from tablewright.tables.warehouse import Relation, Warehouse
+from tablewright.tables.warehouse import Warehouse
 
 __all__ = [
     "ByPeriod",

@@ -14,8 +14,10 @@ from tablewright.operators.keys import key_violations_raised, one_row_per_key
 from tablewright.operators.schemas import enforce_contract
 from tablewright.operators.upsert import Batch, MergeRule
 from tablewright.sqltext import Names, literal, names, quote, quoted
+from tablewright.tables.catalog import Relation, Storage
 from tablewright.tables.layouts import KeyBuckets, Layout, SizedRanges, Sizing
-from tablewright.tables.warehouse import BASE, DEFERRED, Relation, Storage, Warehouse
+from tablewright.tables.publishing import Publisher
+from tablewright.tables.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -60,19 +62,14 @@ class KeyedTable:
     def read(self, with_partition: bool = False) -> DataFrame:
         """The stored rows, on request with the column that names their partition."""
         rows = self.warehouse.read(self.name)
-        hidden = None if with_partition else self.layout.partition_column
-        return rows.drop(hidden) if hidden else rows
-
-    def size_bytes(self) -> int:
-        """The size of the table's files."""
-        return input_bytes(self.warehouse.read(self.name))
+        return rows if with_partition else _unlabelled(rows, self.warehouse.describe(self.name))
 
     def write(self, rows: DataFrame, rule: MergeRule | None = None) -> KeyedTable:
         """Store ``rows`` in place of any table or view of this name.
 
         A repeated key is refused, unless a ``rule`` says how a batch is reduced to one row per key.
         """
-        self.warehouse.recover(self.name)
+        self._publisher.recover()
         return self._create(rows, rule)
 
     def upsert(self, delta: DataFrame, rule: MergeRule = MergeRule()) -> KeyedTable:
@@ -82,7 +79,7 @@ class KeyedTable:
         period or key range, and only recent changes for a large table without partitions. A change
         of columns or layout rewrites everything.
         """
-        stored = self.warehouse.recover(self.name)
+        stored = self._publisher.recover()
         if stored is None:
             return self._create(delta, rule)
         target = self._rows_of(stored)
@@ -103,7 +100,7 @@ class KeyedTable:
             else:
                 in_buckets = storage.buckets == stored.storage.buckets
                 merged = self._arranged(batch.merged_into(target), storage, size, in_buckets)
-                self.warehouse.replace_table(self.name, merged, storage)
+                self._publisher.replace_by_table(merged, storage)
         return self
 
     def expire(self, as_of: datetime) -> KeyedTable:
@@ -113,16 +110,16 @@ class KeyedTable:
         """
         if self.ttl is None:
             raise ValueError(f"table {self.name} has no time to live")
-        stored = self.warehouse.recover(self.name)
+        stored = self._publisher.recover()
         rows, alive = self._rows_of(stored), self.ttl.alive_sql(as_of)
         expired = self.warehouse.read(self.name).where(self.ttl.expired_sql(as_of))
         if self.layout.localizes_changes and stored.storage.layout == self.layout.signature:
             partitions = self._distinct_partitions(expired)
             if partitions:
                 kept = self._arranged(self._rows_in(partitions).where(alive), stored.storage)
-                self.warehouse.replace_partitions(self.name, kept, stored.storage, partitions)
+                self._publisher.replace_partitions(kept, stored.storage, partitions)
         elif not expired.isEmpty():
-            self._rewrite(rows.where(alive), stored)
+            self._rewrite(rows.where(alive), stored.storage)
         return self
 
     def compact(self, sizing: Sizing | None = None) -> KeyedTable:
@@ -135,10 +132,14 @@ class KeyedTable:
 
     def rewrite(self) -> KeyedTable:
         """Write the stored rows afresh under this layout and sizing, with any deferred upserts."""
-        stored = self.warehouse.recover(self.name)
-        self._rewrite(self._rows_of(stored), stored)
+        stored = self._publisher.recover()
+        self._rewrite(self._rows_of(stored))
         return self
 
+    @property
+    def _publisher(self) -> Publisher:
+        return self.warehouse.publisher(self.name)
+
     def _create(self, rows: DataFrame, rule: MergeRule | None) -> KeyedTable:
         allow_copies, rule = rule is not None, rule or MergeRule()
         self._check_contract(rows, rule)
@@ -149,13 +150,13 @@ class KeyedTable:
         size = self._expected_bytes(input_bytes(rows))
         storage = self._storage(size)
         with key_violations_raised(self.name):
-            self.warehouse.replace_table(self.name, self._arranged(keyed, storage, size), storage)
+            self._publisher.replace_by_table(self._arranged(keyed, storage, size), storage)
         return self
 
-    def _rewrite(self, rows: DataFrame, stored: Relation) -> None:
+    def _rewrite(self, rows: DataFrame, stored: Storage | None = None) -> None:
         size = input_bytes(rows)
-        storage = self._storage(0, size, stored.storage)
-        self.warehouse.replace_table(self.name, self._arranged(rows, storage, size), storage)
+        storage = self._storage(0, size, stored)
+        self._publisher.replace_by_table(self._arranged(rows, storage, size), storage)
 
     def _check_contract(self, rows: DataFrame, rule: MergeRule) -> None:
         if self.contract:
@@ -164,8 +165,7 @@ class KeyedTable:
     def _rows_of(self, stored: Relation | None) -> DataFrame:
         if stored is None or stored.storage is None or stored.storage.key != self.key:
             raise UnfitTarget(f"{self.name} is not a stored table keyed by {', '.join(self.key)}")
-        rows, hidden = self.warehouse.read(self.name), stored.storage.partition_column
-        return rows.drop(hidden) if hidden else rows
+        return _unlabelled(self.warehouse.read(self.name), stored)
 
     def _expected_bytes(self, bytes_read: int) -> float:
         """A model may shrink its input a lot, so it gets no more pieces than a shuffle would."""
@@ -210,7 +210,7 @@ class KeyedTable:
         if partitions:
             merged = batch.merged_into(self._rows_in(partitions))
             rows = self._arranged(merged, storage, in_buckets=True)
-            self.warehouse.replace_partitions(self.name, rows, storage, partitions)
+            self._publisher.replace_partitions(rows, storage, partitions)
 
     def _distinct_partitions(self, labelled: DataFrame) -> list:
         found = labelled.select(quote(self.layout.partition_column)).distinct().collect()
@@ -227,15 +227,17 @@ class KeyedTable:
     def _can_defer(self, stored: Relation, size: int) -> bool:
         if self.layout.partition_column or not self.sizing.defers(size):
             return False
-        if not stored.has_deferred_rows:
-            return True
-        base_size = input_bytes(self.warehouse.read(self.name + BASE))
-        deferred_size = input_bytes(self.warehouse.read(self.name + DEFERRED))
-        return deferred_size <= self.sizing.max_deferred_share * base_size
+        share = self._publisher.deferred_share() if stored.has_deferred_rows else 0
+        return share <= self.sizing.max_deferred_share
 
     def _defer(self, batch: Batch, target: DataFrame, stored: Relation) -> None:
         rows = batch.outcome_against(target)
         if stored.has_deferred_rows:
             outcome = replace(batch, rows=rows, rule=MergeRule())
-            rows = outcome.merged_into(self.warehouse.read(self.name + DEFERRED))
-        self.warehouse.replace_deferred_rows(self.name, rows, stored.storage)
+            rows = outcome.merged_into(self.warehouse.read(self._publisher.deferred))
+        self._publisher.replace_deferred_rows(rows, stored.storage)
+
+
+def _unlabelled(rows: DataFrame, stored: Relation) -> DataFrame:
+    partition_column = stored.storage and stored.storage.partition_column
+    return rows.drop(partition_column) if partition_column else rows

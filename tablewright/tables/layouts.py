@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -60,13 +60,14 @@ class Layout:
 
     Attributes:
         partition_column: The derived column that names a row's folder; None for no folders.
-        bucketed: Whether files are also hash buckets of the primary key. Upserts then never
-            shuffle stored rows, at the price of one file per folder and bucket.
+        bucketed: Whether files are also hash buckets of the primary key. Writes are then even
+            whatever the folders' sizes, and upserts never shuffle stored rows. As it takes a file
+            per folder and bucket, turn it off where a write fills hundreds of folders.
         localizes_changes: Whether a batch usually touches only some of the folders.
     """
 
     partition_column: str | None = "partition_no"
-    bucketed: bool = False
+    bucketed: bool = True
     localizes_changes: ClassVar[bool] = False
 
     @property
@@ -101,7 +102,6 @@ class KeyBuckets(Layout):
     """The default: no folders, and one sorted file for each hash bucket of the primary key."""
 
     partition_column: None = None
-    bucketed: bool = True
 
     def label(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -216,9 +216,7 @@ class ByPeriod(Layout):
 class SizedRanges(Layout):
     """Sorted ranges of the whole primary key, cut afresh at every write to be of similar size."""
 
-    def __post_init__(self) -> None:
-        if self.bucketed:
-            raise ValueError("sized ranges are single files and cannot be bucketed")
+    bucketed: bool = field(default=False, init=False)
 
     def cluster(self, rows: DataFrame, key: tuple[str, ...], pieces: int) -> DataFrame:
         ranges = rows.repartitionByRange(pieces, *quoted(key))

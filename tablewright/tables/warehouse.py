@@ -1,303 +1,124 @@
-"""A database in Spark's catalog whose relations are replaced without ever being lost.
-
-New contents are always completed under a side name before anything that readers use is touched,
-so a failed job changes nothing. Publishing them takes a few catalog calls; if the process dies
-between those, :meth:`Warehouse.recover` puts things right. Each name may have one writer at a time.
-"""
+"""A database of tables and views, addressed by their short names."""
 
 from __future__ import annotations
 
-import json
-import logging
+import atexit
 import re
 import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.cluster import Folder
-from tablewright.operators.schemas import type_sql
-from tablewright.sqltext import listed, literal, matching, quote
-
-# Suffixes of the side relations of a name.
-NEXT = "__next"  # new contents, still being written
-PREVIOUS = "__previous"  # the former relation, during a swap
-READY = "__ready"  # finished partitions, waiting to be moved in
-STAGE = "__stage"  # a batch that was frozen before its merge
-BASE = "__base"  # the bulk of a table with deferred upserts
-DEFERRED = "__deferred"  # the rows of those upserts
+from tablewright.sqltext import quote
+from tablewright.tables.catalog import Catalog, Relation, name_for_keeping
+from tablewright.tables.publishing import BASE, DEFERRED, SIDES, Publisher
 
-# The key is recorded by column position, because Spark masks properties that mention a "token".
-_KEY_PROPERTY = "tablewright.key_positions"
-_LAYOUT_PROPERTY = "tablewright.layout"
-_OVERLAY_PROPERTY = "tablewright.overlay"
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_NEEDS_URI_ESCAPES = re.compile(r'[\s%?#\[\]{}<>"^`|\\]')
-_REFERENCE = re.compile(r"\{\{\s*(\w+)\s*\}\}")
+_PLACEHOLDER = re.compile(r"\{\{\s*(\w+)\s*\}\}")
 
-log = logging.getLogger(__name__)
 
-
-def references(query: str) -> list[str]:
+def named_relations(query: str) -> list[str]:
     """The relations that a query names as ``{{name}}``."""
-    return _REFERENCE.findall(query)
-
-
-@dataclass(frozen=True)
-class Storage:
-    """The physical shape of a keyed table."""
-
-    key: tuple[str, ...]
-    layout: str = "none"
-    partition_column: str | None = None
-    buckets: int | None = None
-
-
-@dataclass(frozen=True)
-class Relation:
-    """What the catalog holds under a name.
-
-    Attributes:
-        kind: ``table`` or ``view``.
-        storage: Set for tables that this library wrote.
-        has_deferred_rows: The table is for now a view that lays recent upserts over its bulk.
-    """
-
-    kind: str
-    location: str | None = None
-    storage: Storage | None = None
-    has_deferred_rows: bool = False
+    return _PLACEHOLDER.findall(query)
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables and views of one database, addressed by their short names."""
+    """Where tables and views live. Get one from :meth:`open` or :meth:`scratch`."""
 
-    spark: SparkSession
-    database: str
+    catalog: Catalog
 
     @classmethod
     def open(cls, spark: SparkSession, database: str, location: str | None = None) -> Warehouse:
-        """The named database, created at ``location`` if the catalog does not have it."""
-        where = f"LOCATION {literal(location)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)} {where}")
-        return cls(spark, database)
+        """The named database, created at ``location`` if the catalog does not have it.
+
+        Without a metastore, the tables that earlier applications left there are found again. Views
+        hold no rows and are not: they come back with the next build.
+        """
+        catalog = Catalog(spark, database, saves_definitions=not _has_metastore(spark))
+        if not spark.catalog.databaseExists(quote(database)):
+            default = f"{spark.conf.get('spark.sql.warehouse.dir')}/{database}.db"
+            folder = Folder(spark, location or default)
+            if catalog.saves_definitions and folder.exists():
+                _reopen(catalog, folder)
+            else:
+                catalog.create(folder)
+        return cls(catalog)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new database under ``spark.checkpoint.dir``, whose files end with the application."""
-        return cls.open(spark, f"scratch_{uuid.uuid4().hex}", Folder.scratch(spark).uri)
+        """A new database under ``spark.checkpoint.dir``, which ends with the application."""
+        catalog = Catalog(spark, f"scratch_{uuid.uuid4().hex}")
+        catalog.create(Folder.scratch(spark))
+        if _has_metastore(spark):
+            atexit.register(_drop_scratch_database, catalog)
+        return cls(catalog)
 
     @property
-    def location(self) -> str:
-        return self.spark.catalog.getDatabase(quote(self.database)).locationUri
+    def spark(self) -> SparkSession:
+        return self.catalog.spark
 
-    def qualified(self, name: str) -> str:
-        return f"{quote(self.database)}.{quote(name)}"
+    def in_session(self, spark: SparkSession) -> Warehouse:
+        """The same warehouse as seen from another session of the application."""
+        return Warehouse(replace(self.catalog, spark=spark))
 
     def names(self) -> list[str]:
         """The stored relations, side relations included."""
-        found = self.spark.sql(f"SHOW TABLES IN {quote(self.database)}").collect()
-        return sorted(row.tableName for row in found if not row.isTemporary)
+        return self.catalog.names()
 
-    def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(name))
+    def describe(self, name: str) -> Relation | None:
+        """What is stored under a name, if anything."""
+        return self.publisher(name).describe()
 
     def read(self, name: str) -> DataFrame:
         """The relation's rows. Read it again after it has been written to."""
-        return self.spark.table(self.qualified(name))
+        return self.catalog.read(name)
 
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL in which ``{{name}}`` stands for a relation of this warehouse."""
-        return self.spark.sql(_REFERENCE.sub(lambda found: self.qualified(found[1]), query))
-
-    def describe(self, name: str) -> Relation | None:
-        entry = self._entry(name)
-        if entry and entry.has_deferred_rows:
-            return replace(self._entry(name + BASE), has_deferred_rows=True)
-        return entry
-
-    def refresh(self, name: str) -> None:
-        """Forget what this session knows about a relation that another session wrote to."""
-        for part in (name + BASE, name + DEFERRED, name):
-            if self.exists(part):
-                self.spark.catalog.refreshTable(self.qualified(part))
-
-    def recover(self, name: str) -> Relation | None:
-        """Finish or undo whatever a stopped run was doing to a relation, and describe it."""
-        if self.exists(name + BASE):
-            self.recover(name + DEFERRED)
-        sides = [side for side in (PREVIOUS, BASE, NEXT, DEFERRED) if self.exists(name + side)]
-        if sides and sides[0] in (PREVIOUS, BASE) and not self.exists(name):
-            former = name + sides.pop(0)
-            self._rename(former, name, self._entry(former).kind)
-        if self.exists(name + READY):
-            self._move_partitions_in(name)
-        relation = self.describe(name)
-        in_use = (BASE, DEFERRED) if relation and relation.has_deferred_rows else ()
-        for side in sides:
-            if side not in in_use:
-                self._discard(name + side)
-        return relation
-
-    def drop(self, name: str) -> None:
-        """Remove a relation, if it exists. A table that others wrote is only renamed."""
-        entry = self._entry(name)
-        if entry:
-            self._discard(name, entry)
-        if entry and entry.has_deferred_rows:
-            self._discard(name + BASE)
-            self._discard(name + DEFERRED)
+        return self.spark.sql(self._resolved(query))
 
     def create_view(self, name: str, query: str) -> None:
         """Store a query, written as for :meth:`sql`, in place of any table or view of that name."""
-        existing = self.recover(name)
-        if existing is None or existing.kind == "view":
-            self.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
-        else:
-            self.sql(f"CREATE VIEW {self.qualified(name + NEXT)} AS {query}")
-            self._swap_in(name + NEXT, name, "view")
+        self.recover(name)
+        self.publisher(name).replace_by_view(self._resolved(query))
 
-    def replace_table(self, name: str, rows: DataFrame, storage: Storage) -> None:
-        """Store ``rows``, as they are distributed, in place of any table or view of that name."""
-        self.write_side(name + NEXT, rows, storage)
-        if storage.partition_column:
-            self._measure(name + NEXT)
-        self._swap_in(name + NEXT, name)
-
-    def replace_partitions(
-        self, name: str, rows: DataFrame, storage: Storage, partitions: Iterable
-    ) -> None:
-        """Make ``rows`` the contents of the listed partitions, and leave all others alone."""
-        column, side = storage.partition_column, name + NEXT
-        folders = {f"{column}={_NULL_FOLDER if value is None else value}" for value in partitions}
-        self.write_side(side, rows, storage)
-        with self._discarded_on_failure(side):
-            strays = set(self._folders(side)) - folders
-            if strays:
-                raise RuntimeError(f"the input of {name} changed while it was read: {strays}")
-            # An empty folder marks a partition that has lost all its rows.
-            self._alter_partitions(side, "ADD IF NOT EXISTS", folders, " ")
-        self._rename(side, name + READY)
-        self._move_partitions_in(name)
-
-    def replace_deferred_rows(self, name: str, rows: DataFrame, storage: Storage) -> None:
-        """Let ``rows`` stand in for the table's rows with the same keys, without rewriting it."""
-        self.write_side(name + NEXT, rows, storage)
-        self._swap_in(name + NEXT, name + DEFERRED)
-        if self.exists(name + BASE):
-            return
-        self._rename(name, name + BASE)
-        base, deferred = self.qualified(name + BASE), self.qualified(name + DEFERRED)
-        self.spark.sql(f"""
-            CREATE VIEW {self.qualified(name)} TBLPROPERTIES ('{_OVERLAY_PROPERTY}' = 'true') AS
-            SELECT * FROM {base} old
-            LEFT ANTI JOIN {deferred} new ON {matching(storage.key, "old", "new")}
-            UNION ALL SELECT * FROM {deferred}
-        """)
-
-    def _entry(self, name: str) -> Relation | None:
-        if not self.exists(name):
-            return None
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON")
-        entry = json.loads(described.collect()[0][0])
-        properties = entry.get("table_properties", {})
-        if entry["type"] == "VIEW":
-            return Relation("view", has_deferred_rows=_OVERLAY_PROPERTY in properties)
-        if _KEY_PROPERTY not in properties:
-            return Relation("table", entry.get("location"))
-        storage = Storage(
-            key=tuple(entry["columns"][at]["name"] for at in json.loads(properties[_KEY_PROPERTY])),
-            layout=properties[_LAYOUT_PROPERTY],
-            partition_column=entry.get("partition_columns", [None])[0],
-            buckets=entry.get("num_buckets"),
-        )
-        return Relation("table", entry["location"], storage)
-
-    def write_side(self, side: str, rows: DataFrame, storage: Storage) -> None:
-        """Store ``rows`` under a side name that is not in use.
+    def recover(self, name: str) -> Relation | None:
+        """Finish or undo whatever a stopped run was doing to a relation, and describe it.
 
-        The table is created empty first, so every file ever written belongs to a catalog entry.
+        Every write starts with this, so it is only needed to read before the next write.
         """
-        columns = (f"{quote(field.name)} {type_sql(field.dataType)}" for field in rows.schema)
-        clauses = [f"CREATE TABLE {self.qualified(side)} ({', '.join(columns)}) USING parquet"]
-        if storage.partition_column:
-            # Spark loses track of a table's partitions when it renames it under such a path.
-            if _NEEDS_URI_ESCAPES.search(self.location):
-                raise ValueError(f"partitioned tables need a plainer path than {self.location}")
-            clauses.append(f"PARTITIONED BY ({quote(storage.partition_column)})")
-        if storage.buckets:
-            key = listed(storage.key)
-            clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {storage.buckets} BUCKETS")
-        key_positions = [rows.columns.index(part) for part in storage.key]
-        clauses.append(
-            f"TBLPROPERTIES ('{_KEY_PROPERTY}' = '{json.dumps(key_positions)}', "
-            f"'{_LAYOUT_PROPERTY}' = {literal(storage.layout)})"
-        )
-        self.spark.sql(" ".join(clauses))
-        with self._discarded_on_failure(side):
-            rows.write.insertInto(self.qualified(side))
+        return self.publisher(name).recover()
 
-    @contextmanager
-    def _discarded_on_failure(self, side: str) -> Iterator[None]:
-        try:
-            yield
-        except Exception:
-            self._discard(side)
-            raise
+    def refresh(self, name: str) -> None:
+        """Forget what this session knows about a relation that another session wrote to."""
+        for part in (name + BASE, name + DEFERRED, name):
+            if self.catalog.exists(part):
+                self.spark.catalog.refreshTable(self.catalog.qualified(part))
 
-    def _swap_in(self, side: str, name: str, kind: str = "table") -> None:
-        former = self._entry(name)
-        if former:
-            self._rename(name, name + PREVIOUS, former.kind)
-        self._rename(side, name, kind)
-        if former:
-            self._discard(name + PREVIOUS, former)
-        if former and former.has_deferred_rows:
-            self._discard(name + BASE)
-            self._discard(name + DEFERRED)
+    def publisher(self, name: str) -> Publisher:
+        if name.lower().endswith(SIDES):
+            raise ValueError(f"the name {name} has an ending that is reserved for side relations")
+        return Publisher(self.catalog, name)
 
-    def _move_partitions_in(self, name: str) -> None:
-        """Safe to repeat: a folder that has left the side table is already in place."""
-        source, target = self._entry(name + READY), self._entry(name)
-        folders = self._folders(name + READY)
-        at_side = {folder: Folder(self.spark, f"{source.location}/{folder}") for folder in folders}
-        waiting = {folder for folder in folders if at_side[folder].exists()}
-        emptied = {folder for folder in waiting if at_side[folder].is_empty()}
+    def _resolved(self, query: str) -> str:
+        return _PLACEHOLDER.sub(lambda found: self.catalog.qualified(found[1]), query)
 
-        self._alter_partitions(name, "DROP IF EXISTS", waiting, ", ")
-        for folder in waiting - emptied:
-            at_side[folder].move_to(Folder(self.spark, f"{target.location}/{folder}"))
-        self._alter_partitions(name, "ADD IF NOT EXISTS", set(folders) - emptied, " ")
-        self._measure(name)
-        self._discard(name + READY, source)
 
-    def _folders(self, name: str) -> list[str]:
-        found = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
-        return [row.partition for row in found]
+def _has_metastore(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
 
-    def _alter_partitions(self, name: str, action: str, folders: set[str], separator: str) -> None:
-        specs = [
-            f"PARTITION ({quote(column)} = {literal(None if value == _NULL_FOLDER else value)})"
-            for column, _, value in (folder.partition("=") for folder in sorted(folders))
-        ]
-        if specs:
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} {action} {separator.join(specs)}")
 
-    def _measure(self, name: str) -> None:
-        """Record a partitioned table's size, which Spark would otherwise take to be unknown."""
-        self.spark.sql(f"ANALYZE TABLE {self.qualified(name)} COMPUTE STATISTICS NOSCAN")
+def _reopen(catalog: Catalog, folder: Folder) -> None:
+    catalog.restore(folder)
+    for name in folder.subfolders():
+        if name.endswith(SIDES) and not catalog.exists(name):
+            # Most likely the rest of a side table whose removal was cut short.
+            (folder / name).move_to(folder / name_for_keeping(name))
+        elif name.endswith(DEFERRED):
+            Publisher(catalog, name.removesuffix(DEFERRED)).restore_overlay()
 
-    def _rename(self, old: str, new: str, kind: str = "table") -> None:
-        self.spark.sql(f"ALTER {kind} {self.qualified(old)} RENAME TO {self.qualified(new)}")
 
-    def _discard(self, name: str, entry: Relation | None = None) -> None:
-        entry = entry or self._entry(name)
-        if entry.kind == "view" or entry.storage:
-            self.spark.sql(f"DROP {entry.kind} {self.qualified(name)}")
-            return
-        kept = f"{name.removesuffix(PREVIOUS)}__kept_{uuid.uuid4().hex[:8]}"
-        self._rename(name, kept)
-        log.warning("%s was not written by this library, so it is kept as %s", name, kept)
+def _drop_scratch_database(catalog: Catalog) -> None:
+    if SparkSession.getActiveSession():
+        catalog.spark.sql(f"DROP DATABASE IF EXISTS {quote(catalog.database)} CASCADE")

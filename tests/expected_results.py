@@ -39,6 +39,7 @@ EXPECTED = {
     seeds.seed_normalize_values: seeds_sql.SUPPORT_CALLS,
     seeds.seed_primary_key: seeds_sql.PRICES,
     seeds.seed_rejected_records: seeds_sql.REJECTED_PRICES,
+    tables.scan_relation: tables_sql.PRODUCT_PRICES,
     tables.table_materialize: tables_sql.SHIPPED_PRODUCTS,
     tables.table_replace: tables_sql.LAST_ACCOUNT_EXTRACT,
     tables.view_materialize: tables_sql.CUSTOMER_NAMES,
@@ -49,6 +50,7 @@ EXPECTED = {
     incremental.incremental_high_water_mark: incremental_sql.ORDERS_BEYOND_EACH_MARK,
     incremental.incremental_newer_wins: incremental_sql.LAST_UPDATED_ORDERS,
     incremental.incremental_upsert: incremental_sql.MERGED_PAYMENTS,
+    incremental.incremental_deferred: incremental_sql.LAST_DELIVERED_CUSTOMERS,
     incremental.incremental_staging: incremental_sql.CUSTOMER_ACTIVITY,
     incremental.incremental_full_refresh: incremental_sql.ACCOUNTS_SINCE_REFRESH,
     incremental.incremental_partitioned: incremental_sql.ORDERS_BY_MONTH,
@@ -61,6 +63,7 @@ EXPECTED = {
     incremental.incremental_schema_fail: incremental_sql.SHIPMENTS_WITHOUT_LOCKER_UPDATES,
     snapshots.snapshot_initial: snapshots_sql.FIRST_ORDER_VERSIONS,
     snapshots.snapshot_run: snapshots_sql.ACCOUNTS_BY_UPDATE_TIME,
+    snapshots.snapshot_timestamp: snapshots_sql.ACCOUNTS_BY_UPDATE_TIME_AND_PRESENCE,
     snapshots.snapshot_check_cols: snapshots_sql.ACCOUNTS_BY_TIER_AND_CITY,
     snapshots.snapshot_check_all: snapshots_sql.ACCOUNTS_BY_ALL_COLUMNS,
     snapshots.snapshot_check_updated_at: snapshots_sql.ACCOUNTS_DATED_BY_SOURCE,
@@ -70,6 +73,7 @@ EXPECTED = {
     snapshots.snapshot_valid_to_current: snapshots_sql.ACCOUNTS_OPEN_UNTIL_FAR_FUTURE,
     snapshots.snapshot_add_columns: snapshots_sql.ACCOUNTS_GAINING_LOCALE,
     snapshots.snapshot_meta_names: snapshots_sql.NAME_HISTORY,
+    snapshots.snapshot_scd_id: snapshots_sql.RECOMPUTED_VERSION_IDS,
     snapshots.snapshot_changes: snapshots_sql.PRODUCT_CHANGES,
     snapshots.snapshot_merge: snapshots_sql.MERGED_PRODUCT_HISTORY,
     snapshots.snapshot_backfill: snapshots_sql.ORDER_STATUS_HISTORY,

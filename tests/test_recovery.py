@@ -2,6 +2,7 @@
 
 import math
 import threading
+import uuid
 from datetime import date
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import SparkSession
 from tablewright import KeyedTable, Warehouse
 from tablewright.cluster import Folder
 from tablewright.tables import ByPeriod, Sizing
-from tablewright.tables.warehouse import BASE, DEFERRED
+from tablewright.tables.publishing import BASE, DEFERRED
 from tests.support import bag, frame, in_background
 
 DATED = "id int, day date"
@@ -75,13 +76,20 @@ SCENARIOS = {
 }
 
 
+@pytest.mark.parametrize("catalog", ["kept", "forgotten"])
 @pytest.mark.parametrize("scenario", SCENARIOS)
-def test_a_stopped_write_is_all_or_nothing_and_can_be_repeated(spark, process, scenario):
+def test_a_stopped_write_is_all_or_nothing_and_can_be_repeated(
+    spark, tmp_path, process, scenario, catalog
+):
     settings, prepare, operation, given = SCENARIOS[scenario]
     before, rows = frame(spark, DATED, *BEFORE), frame(spark, DATED, *given)
 
+    def opened(folder):
+        warehouse = Warehouse.open(spark, f"shop_{uuid.uuid4().hex}", f"{tmp_path}/{folder}")
+        return KeyedTable(warehouse, "t", "id", **settings)
+
     def prepared(steps_left):
-        table = KeyedTable(Warehouse.scratch(spark), "t", "id", **settings)
+        table = opened(steps_left)
         prepare(table, before)
         process.steps_left = steps_left
         return table
@@ -91,8 +99,10 @@ def test_a_stopped_write_is_all_or_nothing_and_can_be_repeated(spark, process, s
         with pytest.raises(Stopped):
             operation(table, rows)
         process.steps_left = math.inf
+        table = opened(steps) if catalog == "forgotten" else table
         table.warehouse.recover("t")
-        assert bag(table.read()) in (bag(BEFORE), bag(AFTER))
+        if (catalog, prepare) != ("forgotten", as_view):
+            assert bag(table.read()) in (bag(BEFORE), bag(AFTER))
         assert bag(operation(table, rows).read()) == bag(AFTER)
         is_overlaid = table.warehouse.describe("t").has_deferred_rows
         parts = {f"t{BASE}", f"t{DEFERRED}"} if is_overlaid else ()
@@ -115,3 +125,18 @@ def test_a_failing_model_leaves_everything_as_it_was(spark, warehouse, scenario)
     with pytest.raises(Exception, match="broken model"):
         operation(table, failing)
     assert (bag(table.read()), warehouse.names()) == (bag(BEFORE), relations)
+
+
+@pytest.mark.parametrize("scenario", ["partitions", "later_deferral"])
+def test_a_new_application_finds_the_tables_and_steps_around_debris(spark, tmp_path, scenario):
+    settings, prepare, operation, given = SCENARIOS[scenario]
+    first = Warehouse.open(spark, f"first_{scenario}", str(tmp_path))
+    prepare(KeyedTable(first, "t", "id", **settings), frame(spark, DATED, *BEFORE))
+    (tmp_path / "t__next").mkdir()
+    (tmp_path / "t__next" / "leftover").touch()
+
+    second = Warehouse.open(spark, f"second_{scenario}", str(tmp_path))
+    table = KeyedTable(second, "t", "id", **settings)
+    assert bag(table.read()) == bag(BEFORE)
+    assert bag(operation(table, frame(spark, DATED, *given)).read()) == bag(AFTER)
+    assert len(list(tmp_path.glob("*/leftover"))) == 1

@@ -54,6 +54,11 @@ def test_a_name_switches_between_view_and_table(spark, warehouse):
     assert_rows(warehouse.read("t"), ("x",))
 
 
+def test_the_names_of_side_relations_are_reserved(warehouse):
+    with pytest.raises(ValueError, match="reserved"):
+        warehouse.create_view("orders__base", "SELECT 1 AS one")
+
+
 def test_a_view_follows_its_table(spark, warehouse):
     table = KeyedTable(warehouse, "t", "id").write(frame(spark, PAIRS, (1, "a")))
     warehouse.create_view("shouted", "SELECT upper(v) AS v FROM {{ t }}")
@@ -63,7 +68,7 @@ def test_a_view_follows_its_table(spark, warehouse):
 
 
 def test_a_table_that_others_wrote_is_replaced_but_never_deleted(spark, warehouse):
-    frame(spark, PAIRS, (1, "theirs")).write.saveAsTable(warehouse.qualified("t"))
+    frame(spark, PAIRS, (1, "theirs")).write.saveAsTable(warehouse.catalog.qualified("t"))
     warehouse.create_view("t", "SELECT 1 AS one")
     replacement, kept = warehouse.names()
     assert_rows(warehouse.read(replacement), (1,))
@@ -90,7 +95,8 @@ def test_a_contract_orders_columns_and_refuses_others(spark, warehouse, model, f
 
 def test_a_row_on_a_boundary_belongs_to_the_range_that_starts_there(spark, warehouse):
     rows = frame(spark, PAIRS, (1, "z"), (2, "a"), (2, "m"), (3, "a"), (9, "a"))
-    table = KeyedTable(warehouse, "t", "id, v", KeyRanges("id, v", [(2, "m"), (9, "a")]))
+    layout = KeyRanges("id, v", [(2, "m"), (9, "a")], bucketed=False)
+    table = KeyedTable(warehouse, "t", "id, v", layout)
     stored = table.write(rows).read(with_partition=True)
     assert_rows(stored, (1, "z", 0), (2, "a", 0), (2, "m", 1), (3, "a", 1), (9, "a", 2))
     assert sorted(path.split("/")[-2] for path in files_of(table)) == [
@@ -136,7 +142,7 @@ def test_impossible_layouts_are_refused(make):
 )
 def test_compaction_leaves_one_sorted_file_per_range(spark, warehouse, sizing, ranges):
     rows = spark.range(3000).selectExpr("id", "string(id) AS v")
-    fragmented = KeyedTable(warehouse, "t", "id", Hashed("v", 12, bucketed=True)).write(rows)
+    fragmented = KeyedTable(warehouse, "t", "id", Hashed("v", 12)).write(rows)
     assert len(files_of(fragmented)) == 24
     compacted = fragmented.compact(sizing)
     numbers = [row.partition_no for row in sorted(compacted.read(with_partition=True).collect())]

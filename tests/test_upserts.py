@@ -12,7 +12,8 @@ from tablewright.operators.checks import AcceptedValues, NotNull
 from tablewright.operators.upsert import upsert
 from tablewright.plans.incremental import newer_than_stored, upsert_tested
 from tablewright.tables import ByPeriod, Hashed, KeyRanges, SizedRanges, Sizing
-from tablewright.tables.warehouse import STAGE, Storage
+from tablewright.tables.catalog import Storage
+from tablewright.tables.publishing import STAGE
 from tests.support import assert_rows, at, files_of, frame
 
 PAIRS = "id bigint, v string"
@@ -25,7 +26,7 @@ STORAGE = {
     "hashed": {"layout": Hashed("day", 3)},
     "key_ranges": {"layout": KeyRanges("id", [4, 8])},
     "months": {"layout": ByPeriod("day")},
-    "bucketed_months": {"layout": ByPeriod("day", bucketed=True)},
+    "unbucketed_days": {"layout": ByPeriod("day", "day", bucketed=False)},
     "sized_ranges": {"layout": SizedRanges()},
 }
 
@@ -84,11 +85,11 @@ def test_deferred_upserts_leave_the_bulk_alone_until_it_is_rewritten(spark, ware
     assert_rows(warehouse.read("v"), (1, "a"), (2, None), (3, "c"))
 
 
-def test_dropping_a_table_takes_its_deferred_rows_along(spark, warehouse):
+def test_replacing_a_table_takes_its_deferred_rows_along(spark, warehouse):
     rows = frame(spark, PAIRS, (1, "a"))
     KeyedTable(warehouse, "t", "id", sizing=ALWAYS_DEFER).write(rows).upsert(rows)
-    warehouse.drop("t")
-    assert warehouse.names() == []
+    warehouse.create_view("t", "SELECT 1 AS one")
+    assert warehouse.names() == ["t"]
 
 
 @pytest.mark.parametrize("storage", ["buckets", "deferred", "key_ranges"])
@@ -159,7 +160,7 @@ def test_forbidden_schema_changes_are_named(spark, warehouse, policy, offered, f
     with pytest.raises(SchemaChanged, match=fault):
         run_incremental(table, delta, MergeRule(on_schema_change=policy), staging="table")
     assert_rows(table.read(), (1, "a"))
-    assert [found.name for found in spark.catalog.listTables(warehouse.database)] == ["t"]
+    assert [found.name for found in spark.catalog.listTables(warehouse.catalog.database)] == ["t"]
 
 
 def test_a_model_is_built_whole_at_first_for_a_view_and_on_request(spark, warehouse):
@@ -188,13 +189,13 @@ def test_staging_kinds_and_leftovers(spark, warehouse, monkeypatch, staging, con
     rows, seen = frame(spark, PAIRS, (1, "a")), []
     table = KeyedTable(warehouse, "t", "id", contract=contract).write(rows)
     if frozen:
-        warehouse.create_view(f"t{STAGE}", "SELECT 'stale' AS leftover")
+        warehouse.catalog.create_view(f"t{STAGE}", "SELECT 'stale' AS leftover")
     else:
-        warehouse.write_side(f"t{STAGE}", rows, Storage(key=()))
+        warehouse.catalog.create_table(f"t{STAGE}", rows, Storage())
     monkeypatch.setattr(KeyedTable, "upsert", lambda _, rows, rule: seen.extend(rows.inputFiles()))
     run_incremental(table, rows, staging=staging)
     assert any(STAGE in path for path in seen) == frozen
-    assert [found.name for found in spark.catalog.listTables(warehouse.database)] == ["t"]
+    assert [found.name for found in spark.catalog.listTables(warehouse.catalog.database)] == ["t"]
 
 
 def test_unknown_staging_and_policies_are_refused(spark, warehouse):
