@@ -64,6 +64,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of a splittable file that the session gives to one task."""
+    return spark._jconf.filesMaxPartitionBytes()
+
+
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side, and return their results in order.
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import ClassVar
@@ -17,36 +18,45 @@ from tablewright.sqltext import Names, literal, names, quote, quoted
 FAILED_TESTS = "failed_tests"
 
 
-class Check:
-    """A data test. Subclass it for a test of your own.
-
-    A test that judges each row by itself needs only :meth:`failure_sql`. One whose failures
-    cannot be traced to single rows overrides :meth:`failures` and turns ``flags_rows`` off.
-    """
+class Check(ABC):
+    """A data test. For one of your own, subclass this or :class:`RowCheck`."""
 
     name: str
     column: str | None
-    flags_rows: ClassVar[bool] = True
 
     @property
     def label(self) -> str:
         return f"{self.name}:{self.column}" if self.column else self.name
 
+    @abstractmethod
+    def failures(self, rows: DataFrame) -> DataFrame:
+        """One row per failure."""
+
+
+class TraceableCheck(Check):
+    """A test whose failures can be traced to single rows."""
+
+    @abstractmethod
+    def flag(self, rows: DataFrame, flag: str) -> DataFrame:
+        """All of ``rows``, with a column ``flag`` that is true where a row fails."""
+
+
+class RowCheck(TraceableCheck):
+    """A test that judges each row by itself, and counts each failing row."""
+
+    @abstractmethod
     def failure_sql(self) -> str:
         """The condition under which a row fails."""
-        raise NotImplementedError(f"the test {self.label} does not judge single rows")
 
     def failures(self, rows: DataFrame) -> DataFrame:
-        """One row per failure."""
         return rows.where(self.failure_sql())
 
     def flag(self, rows: DataFrame, flag: str) -> DataFrame:
-        """All of ``rows``, with a column ``flag`` that is true where a row fails."""
-        return rows.selectExpr("*", f"({self.failure_sql()}) IS TRUE AS {quote(flag)}")
+        return _flag_where(rows, self.failure_sql(), flag)
 
 
 @dataclass(frozen=True)
-class NotNull(Check):
+class NotNull(RowCheck):
     """Fails each row in which the column is null."""
 
     column: str
@@ -57,7 +67,7 @@ class NotNull(Check):
 
 
 @dataclass(frozen=True)
-class AssertEqual(Check):
+class AssertEqual(RowCheck):
     """Fails each row in which the column differs from the ``expected`` one; null equals null."""
 
     column: str
@@ -69,24 +79,27 @@ class AssertEqual(Check):
 
 
 @dataclass(frozen=True)
-class AcceptedValues(Check):
+class AcceptedValues(TraceableCheck):
     """Fails once per non-null value outside the list, as ``value_field`` and ``n_records``."""
 
     column: str
     values: Sequence
     name: ClassVar[str] = "accepted_values"
 
-    def failure_sql(self) -> str:
-        accepted = ", ".join(literal(value) for value in self.values if value is not None)
-        return quote(self.column) + (f" NOT IN ({accepted})" if accepted else " IS NOT NULL")
-
     def failures(self, rows: DataFrame) -> DataFrame:
-        unlisted = rows.where(self.failure_sql())
+        unlisted = rows.where(self._is_unlisted())
         return _counted(unlisted, [self.column]).toDF("value_field", "n_records")
 
+    def flag(self, rows: DataFrame, flag: str) -> DataFrame:
+        return _flag_where(rows, self._is_unlisted(), flag)
+
+    def _is_unlisted(self) -> str:
+        accepted = ", ".join(literal(value) for value in self.values if value is not None)
+        return quote(self.column) + (f" NOT IN ({accepted})" if accepted else " IS NOT NULL")
+
 
 @dataclass(frozen=True)
-class Unique(Check):
+class Unique(TraceableCheck):
     """Fails once per non-null value that is repeated, as ``unique_field`` and ``n_records``."""
 
     column: str
@@ -107,7 +120,6 @@ class PrimaryKey(Check):
 
     key: Names
     name: ClassVar[str] = "primary_key"
-    flags_rows: ClassVar[bool] = False
 
     @property
     def column(self) -> str:
@@ -121,7 +133,7 @@ class PrimaryKey(Check):
 
 
 @dataclass(frozen=True)
-class Relationship(Check):
+class Relationship(TraceableCheck):
     """Fails each row whose non-null value is not in ``field`` of the parent, as ``from_field``.
 
     In a project, ``to`` may be the name of a model instead of its rows.
@@ -151,7 +163,6 @@ class Singular(Check):
     name: str
     query: Callable[[DataFrame], DataFrame]
     column: str | None = None
-    flags_rows: ClassVar[bool] = False
 
     def failures(self, rows: DataFrame) -> DataFrame:
         return self.query(rows)
@@ -169,31 +180,31 @@ class Suite:
 def run_checks(suites: Iterable[Suite]) -> DataFrame:
     """The verdict of every test, computed in one job in which no failure stops another.
 
-    Columns: ``model_name``, ``column_name``, ``test_name``, ``failures`` and ``status``. Each test
-    scans only its own columns, and Parquet's statistics let it skip data that cannot fail.
+    Columns: ``model_name``, ``column_name``, ``test_name``, ``failures`` and ``status``. A model's
+    row checks share one scan, in which Parquet's statistics skip data that cannot fail.
     """
-    tests = [(suite, check) for suite in suites for check in suite.checks]
+    tests, found = [], []
+    for suite in suites:
+        found += _numbered_failures(suite.rows, dict(enumerate(suite.checks, start=len(tests))))
+        tests += [(suite, check) for check in suite.checks]
     if not tests:
         raise ValueError("there are no tests to run")
-    found = [
-        check.failures(suite.rows).selectExpr(f"{number} AS test_no", "1 AS failed")
-        for number, (suite, check) in enumerate(tests)
-    ]
-    passing = found[0].sparkSession.range(0, len(tests), 1, 1).selectExpr("int(id)", "0")
-    totals = reduce(DataFrame.union, [*found, passing]).groupBy("test_no")
+    # Every test's number is added once more, so that those without failures have a group too.
+    roll_call = found[0].sparkSession.range(0, len(tests), 1, 1).selectExpr("int(id)")
+    totals = reduce(DataFrame.union, [*found, roll_call]).groupBy("test_no")
     titles = ", ".join(
         f"struct({literal(suite.model)} AS model_name, "
         f"string({literal(check.column)}) AS column_name, {literal(check.name)} AS test_name)"
         for suite, check in tests
     )
     return (
-        totals.agg(F.expr("sum(failed) AS failures"))
+        totals.agg(F.expr("count(*) - 1 AS failures"))
         .selectExpr(f"array({titles})[test_no] AS title", "failures")
         .selectExpr("title.*", "failures", "IF(failures = 0, 'pass', 'fail') AS status")
     )
 
 
-def flag_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+def flag_rows(rows: DataFrame, checks: Sequence[TraceableCheck]) -> DataFrame:
     """``rows`` with ``failed_tests``, the labels of the tests that each one fails."""
     flagged, labels = rows, []
     for number, check in enumerate(checks):
@@ -203,6 +214,24 @@ def flag_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return flagged.selectExpr(*quoted(rows.columns), f"{failed} AS {FAILED_TESTS}")
 
 
+def _numbered_failures(rows: DataFrame, checks: dict[int, Check]) -> Iterator[DataFrame]:
+    """DataFrames that together hold a test's number once for each of its failures."""
+    conditions = {}
+    for number, check in checks.items():
+        if isinstance(check, RowCheck):
+            conditions[number] = f"({check.failure_sql()})"
+        else:
+            yield check.failures(rows).selectExpr(f"{number} AS test_no")
+    if conditions:
+        numbers = ", ".join(f"IF({fails}, {number}, NULL)" for number, fails in conditions.items())
+        failing = rows.where(" OR ".join(conditions.values()))
+        yield failing.selectExpr(f"explode(array_compact(array({numbers}))) AS test_no")
+
+
+def _flag_where(rows: DataFrame, condition: str, flag: str) -> DataFrame:
+    return rows.selectExpr("*", f"({condition}) IS TRUE AS {quote(flag)}")
+
+
 def _counted(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.groupBy(*quoted(columns)).agg(F.expr("count(*) AS n_records"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from tablewright.operators.checks import FAILED_TESTS, Check, flag_rows
+from tablewright.operators.checks import FAILED_TESTS, TraceableCheck, flag_rows
 from tablewright.operators.upsert import MergeRule
 from tablewright.sqltext import literal, one_of, quote
 from tablewright.tables import KeyedTable
@@ -71,7 +71,7 @@ def upsert_tested(
     table: KeyedTable,
     quarantine: KeyedTable,
     delta: DataFrame,
-    checks: Sequence[Check],
+    checks: Sequence[TraceableCheck],
     rule: MergeRule = MergeRule(),
 ) -> KeyedTable:
     """Upsert the rows that pass all tests, and put the others in ``quarantine``.

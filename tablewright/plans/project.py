@@ -16,6 +16,7 @@ from tablewright.operators.checks import (
     Check,
     Relationship,
     Suite,
+    TraceableCheck,
     flag_rows,
     run_checks,
 )
@@ -185,8 +186,9 @@ class BuildResult:
             return self.warehouse.spark.sql(f"SELECT {', '.join(title + unknown)}")
         failed = {(v.model_name, v.column_name, v.test_name) for v in self.verdicts if v.failures}
         suite = _suite(self.warehouse, model)
-        failing = [test for test in suite.checks if (model.name, test.column, test.name) in failed]
-        return flag_rows(suite.rows, [check for check in failing if check.flags_rows]).selectExpr(
+        traceable = [check for check in suite.checks if isinstance(check, TraceableCheck)]
+        failing = [check for check in traceable if (model.name, check.column, check.name) in failed]
+        return flag_rows(suite.rows, failing).selectExpr(
             *title, "count(*) AS row_count", f"count_if(size({FAILED_TESTS}) > 0) AS bad_rows"
         )
 

@@ -44,13 +44,11 @@ def load_seed_file(
     path: str,
     key: Names | None = None,
     column_types: Mapping[str, Form | str] | None = None,
-    *,
-    multi_line: bool = True,
     **table_settings,
 ) -> KeyedTable:
     """Load a CSV file with a header, or a folder of them, as :func:`load_seed` does."""
     seed = Seed(read_header(warehouse.spark, path), key, column_types or {})
-    records = read_records(warehouse.spark, path, seed.columns, multi_line)
+    records = read_records(warehouse.spark, path, seed.columns)
     return load_seed(warehouse, name, seed, records, **table_settings)
 
 

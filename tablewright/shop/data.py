@@ -17,6 +17,8 @@ from tablewright.sources.loads import Log
 # The order in which delivered rows arrived. Among the rows of an id, the last one is current.
 ARRIVAL = ("loaded_at", "row_seq")
 
+MAX_BATCH_BYTES = 256 * 1024**3
+
 STATUSES = ("placed", "shipped", "completed", "return_pending", "returned")
 RETURN_STATUSES = ("return_pending", "returned")
 PAYMENT_METHODS = ("credit_card", "coupon", "bank_transfer", "gift_card")
@@ -93,11 +95,12 @@ class ShopData:
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         return rows.selectExpr(*columns) if columns else rows
 
-    def stream(self, name: str, **options) -> DataFrame:
-        """The table as a stream, to which each new file in its folder adds rows."""
+    def stream(self, name: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+        """The table as a stream, which takes the new files of its folder a batch at a time."""
         # A file source takes a pattern, but not the plain name of a single file.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+        reader = self.spark.readStream.schema(SCHEMAS[name])
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
     def log(self, name: str, *columns: str) -> Log:
         """A ``raw_`` table load by load, with the named columns and those of arrival."""

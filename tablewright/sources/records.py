@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tablewright.cluster import input_bytes, split_bytes
 from tablewright.errors import InvalidSeed
 from tablewright.sqltext import listed
 
@@ -49,19 +50,13 @@ def read_header(spark: SparkSession, path: str) -> list[str | None]:
     return list(first)
 
 
-def read_records(
-    spark: SparkSession, path: str, columns: tuple[str, ...], multi_line: bool = True
-) -> DataFrame:
-    """The records of CSV files whose headers all name ``columns``, in order of file and position.
-
-    With ``multi_line``, quoted cells may hold line breaks, but each file is read by one task. Turn
-    it off to split large files, or deliver the data as many files.
-    """
+def read_records(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
+    """The records of CSV files whose headers all name ``columns``, ordered by file and position."""
     schema = StructType([StructField(name, StringType()) for name in (*columns, _UNREADABLE)])
     rows = spark.read.options(**_DIALECT).csv(
         path,
         schema,
-        multiLine=multi_line,
+        multiLine=_is_read_whole(spark, path),
         enforceSchema=False,
         columnNameOfCorruptRecord=_UNREADABLE,
     )
@@ -77,16 +72,26 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, multi_line: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """CSV exports with a known schema. A wrong header or a bad record fails the job.
 
     Unlike in a seed, a quoted empty cell is empty text; only an unquoted one is null.
     """
-    return spark.read.options(**_DIALECT).csv(
-        path, schema, multiLine=multi_line, enforceSchema=False, mode="FAILFAST", nullValue="\0"
-    )
+    strict = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST", nullValue="\0")
+    return strict.csv(path, schema, multiLine=_is_read_whole(spark, path))
+
+
+def _is_read_whole(spark: SparkSession, path: str) -> bool:
+    """Whether each file gets a single task, as it must if a quoted cell holds a line break.
+
+    Such a cell leaves a line with an odd number of quotes. Data that has them, and is large, is
+    best delivered as many files.
+    """
+    lines = spark.read.text(path)
+    if input_bytes(lines) <= split_bytes(spark):
+        return True
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    return not lines.where(f"({quotes}) % 2 = 1").isEmpty()
 
 
 def _unquoted(field: Column) -> Column:

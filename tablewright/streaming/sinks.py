@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.operators.checks import Check
+from tablewright.operators.checks import TraceableCheck
 from tablewright.operators.history import splice_changes, versions_from_changes
 from tablewright.operators.keys import with_key
 from tablewright.operators.snapshots import SnapshotRule
@@ -50,7 +50,11 @@ def keep_history(
 
 
 def count_failures(
-    stream: DataFrame, counts: KeyedTable, checks: Mapping[str, Check], row_id: str, **trigger
+    stream: DataFrame,
+    counts: KeyedTable,
+    checks: Mapping[str, TraceableCheck],
+    row_id: str,
+    **trigger,
 ) -> StreamingQuery:
     """Test arriving rows, and keep totals in ``counts``, whose key is the rows' load time.
 

@@ -200,12 +200,14 @@ class KeyedTable:
         return self.layout.localizes_changes and set(self.layout.source_columns) <= decided
 
     def _merge_partitions(self, batch: Batch, storage: Storage) -> None:
-        column = quote(storage.partition_column)
-        touched = self.layout.label(batch.rows).select(column)
+        column, key = quote(storage.partition_column), quoted(self.key)
+        touched = self.layout.label(batch.rows)
         if not set(self.layout.source_columns) <= set(self.key):
             # A row can move, so the partitions that hold the batch's keys now are touched too.
-            held = self.read(with_partition=True).join(batch.rows, list(self.key), "semi")
-            touched = touched.union(held.select(column))
+            held = self.read(with_partition=True).selectExpr(*key, f"array({column}) AS _former")
+            both = touched.join(held, list(self.key), "left")
+            places = f"concat(array({column}), coalesce(_former, array()))"
+            touched = both.selectExpr(f"explode({places}) AS {column}")
         partitions = self._distinct_partitions(touched)
         if partitions:
             merged = batch.merged_into(self._rows_in(partitions))

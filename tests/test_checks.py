@@ -3,10 +3,10 @@ from dataclasses import dataclass
 from tablewright.operators.checks import (
     AcceptedValues,
     AssertEqual,
-    Check,
     NotNull,
     PrimaryKey,
     Relationship,
+    RowCheck,
     Singular,
     Suite,
     Unique,
@@ -22,7 +22,7 @@ ROWS = [(1, "a"), (1, "a"), (2, "A"), (None, "it's"), (None, None)]
 
 
 @dataclass(frozen=True)
-class AtMostOne(Check):
+class AtMostOne(RowCheck):
     column: str
     name = "at_most_one"
 
@@ -48,10 +48,13 @@ def test_assert_equal_treats_null_as_a_value(spark):
 def test_all_verdicts_are_given_whether_tests_pass_or_fail(spark):
     rows = frame(spark, PAIRS, *ROWS)
     rule = Singular("no_rows", lambda tested: tested)
-    suites = [Suite("m", rows, [AtMostOne("id"), rule]), Suite("empty", rows.limit(0), [rule])]
+    checks = [AtMostOne("id"), rule, NotNull("id"), NotNull("v")]
+    suites = [Suite("m", rows, checks), Suite("empty", rows.limit(0), [rule])]
     assert_rows(
         run_checks(suites),
         ("m", "id", "at_most_one", 1, "fail"),
+        ("m", "id", "not_null", 2, "fail"),
+        ("m", "v", "not_null", 1, "fail"),
         ("m", None, "no_rows", 5, "fail"),
         ("empty", None, "no_rows", 0, "pass"),
     )

@@ -3,15 +3,11 @@ from datetime import timedelta
 import pytest
 
 from tablewright import SnapshotRule
-from tablewright.jobs import marts_sql
 from tablewright.operators.checks import AcceptedValues, NotNull, PrimaryKey, Relationship
 from tablewright.plans.incremental import newer_than_stored
 from tablewright.plans.project import Incremental, SeedFile, Snapshot, Table, View, build
-from tablewright.shop.data import ShopData
-from tablewright.shop.project import RAW_TABLES, build_from_csv, control_totals
-from tablewright.sources.records import write_csv
 from tablewright.tables import Ttl
-from tests.support import assert_matches_sql, assert_rows, at, bag, run_sql
+from tests.support import assert_rows, at
 
 JAN, FEB, MAR = at("2024-01-01"), at("2024-02-01"), at("2024-03-01")
 
@@ -87,19 +83,3 @@ def test_a_failed_test_stops_dependants_only_in_a_gated_build(warehouse, build_w
 def test_models_must_follow_the_ones_they_need(warehouse):
     with pytest.raises(ValueError, match="later"):
         build(warehouse, [View("first", "SELECT * FROM {{later}}"), View("later", "SELECT 1 AS n")])
-
-
-def test_the_shop_is_built_from_csv_and_a_second_build_changes_nothing(
-    spark, warehouse, odd_shop_dir, tmp_path
-):
-    for name in RAW_TABLES:
-        write_csv(ShopData(spark, odd_shop_dir).table(name), f"{tmp_path}/{name}.csv")
-    result = build_from_csv(warehouse, str(tmp_path), run_at=JAN)
-    assert bag(result.verdicts) == bag(run_sql(marts_sql.TEST_VERDICTS, odd_shop_dir)[1])
-    assert_matches_sql(warehouse.read("customers"), marts_sql.CUSTOMERS_MART, odd_shop_dir)
-    assert_matches_sql(warehouse.read("orders"), marts_sql.ORDERS_MART, odd_shop_dir)
-    assert control_totals(warehouse).count() == 9
-
-    stored = {name: bag(warehouse.read(name)) for name in warehouse.names()}
-    build_from_csv(warehouse, str(tmp_path), run_at=FEB)
-    assert {name: bag(warehouse.read(name)) for name in warehouse.names()} == stored

@@ -13,7 +13,7 @@ from tablewright import load_seed_file
 from tablewright.errors import InvalidSeed
 from tablewright.plans.seed import load_seed_catalog, table_name
 from tablewright.shop.data import SCHEMAS
-from tablewright.sources.records import parse_records, read_csv, write_csv
+from tablewright.sources.records import parse_records, read_csv, read_records, write_csv
 from tablewright.sources.seeds import Seed
 from tests import support
 from tests.support import assert_rows, at, frame
@@ -80,7 +80,19 @@ def test_declared_types_win_and_misfits_are_rejected(load):
 def test_the_last_record_of_a_key_wins_also_in_a_split_file(spark, load):
     text = "a,b,n\n" + "".join(f"{n % 2},x,{3000 - n}\n" for n in range(3000))
     with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        assert_rows(load(text, key="a, b", multi_line=False), (0, "x", 2), (1, "x", 1))
+        assert_rows(load(text, key="a, b"), (0, "x", 2), (1, "x", 1))
+
+
+def test_a_large_file_is_split_unless_a_cell_spans_lines(spark, tmp_path):
+    plain = "a,b\n" + '1,"x, ""y"""\n' * 1000
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        for name, last_cell in (("split.csv", "one line"), ("whole.csv", "two\nlines")):
+            (tmp_path / name).write_text(f'{plain}2,"{last_cell}"\n')
+            found = read_records(spark, str(tmp_path / name), ("a", "b")).collect()
+            *earlier, last = (row.cells for row in sorted(found))
+            assert (earlier, last) == ([["1", 'x, "y"']] * 1000, ["2", last_cell])
+            is_split = any(row.record_id.file_block_start for row in found)
+            assert is_split == (name == "split.csv")
 
 
 def test_a_file_without_records_gives_an_empty_table(load):
@@ -118,7 +130,7 @@ def test_loading_a_catalog_again_leaves_the_same_tables(spark, warehouse):
 
 def test_exports_are_read_back_unchanged(spark, tmp_path):
     ddl = "id bigint, name string, day date, moment timestamp_ntz"
-    names = [None, "", " a ", 'b,"c"', '"', "d\ne", "f\r\ng\r", "\\", '\\"', "#h", "\\N"]
+    names = [None, "", " a ", 'b,"c"', '"', "d\ne", "f\r\ng\r", "\\", '\\"', "#h", "\\N", "i\0j"]
     moment = at("2024-03-10 02:30:00.000001")
     rows = [(number, name, date(1, 1, 1), moment) for number, name in enumerate(names)]
     write_csv(frame(spark, ddl, *rows), str(tmp_path / "export"))

@@ -105,6 +105,15 @@ def test_a_lost_column_keeps_its_values_in_older_versions(spark, warehouse):
     assert warehouse.names() == ["h"]
 
 
+def test_runs_go_on_after_the_history_was_compacted(spark, warehouse):
+    table = KeyedTable(warehouse, "h", "scd_id")
+    columns = run_snapshot(table, frame(spark, PAIRS, (1, "a")), BY_ID, JAN).read().columns
+    table.compact()
+    history = run_snapshot(table, frame(spark, PAIRS, (1, "b")), BY_ID, FEB).read()
+    assert history.columns == columns
+    assert_rows(history.select("v", "scd_valid_to"), ("a", FEB), ("b", None))
+
+
 def test_maps_compare_by_their_entries(spark):
     ddl = "id int, m map<string,int>"
     history = first_versions(frame(spark, ddl, (1, {"a": 1, "b": 2}), (2, {})), BY_ID, JAN)

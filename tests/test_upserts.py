@@ -14,6 +14,7 @@ from tablewright.plans.incremental import newer_than_stored, upsert_tested
 from tablewright.tables import ByPeriod, Hashed, KeyRanges, SizedRanges, Sizing
 from tablewright.tables.catalog import Storage
 from tablewright.tables.publishing import STAGE
+from tests import support
 from tests.support import assert_rows, at, files_of, frame
 
 PAIRS = "id bigint, v string"
@@ -68,6 +69,7 @@ def test_only_touched_partitions_are_rewritten_and_an_emptied_one_goes(spark, wa
     assert_rows(table.read(), (1, january, 0), (2, None, 1), (3, march, 1))
     assert untouched and untouched < files_of(table)
     assert warehouse.sql("SHOW PARTITIONS {{t}}").count() == 3
+    assert files_of(table) < files_of(table.upsert(frame(spark, DATED, (4, february, 2))))
 
 
 def test_deferred_upserts_leave_the_bulk_alone_until_it_is_rewritten(spark, warehouse):
@@ -85,6 +87,16 @@ def test_deferred_upserts_leave_the_bulk_alone_until_it_is_rewritten(spark, ware
     assert_rows(warehouse.read("v"), (1, "a"), (2, None), (3, "c"))
 
 
+@pytest.mark.parametrize("share", [0, 100], ids=["then_folded", "then_deferred"])
+def test_an_empty_deferred_batch_does_no_harm(spark, warehouse, share):
+    sizing = Sizing(defer_from_mb=0, max_deferred_share=share)
+    rows = frame(spark, PAIRS, *((number, "a") for number in range(9)))
+    table = KeyedTable(warehouse, "t", "id", sizing=sizing).write(rows).upsert(rows.limit(0))
+    assert table.read().join(table.read().hint("merge"), "id").count() == 9
+    table.upsert(rows.selectExpr("id + 5 AS id", "'b' AS v"), newer_wins("v"))
+    assert_rows(table.read(), *((number, "a" if number < 5 else "b") for number in range(14)))
+
+
 def test_replacing_a_table_takes_its_deferred_rows_along(spark, warehouse):
     rows = frame(spark, PAIRS, (1, "a"))
     KeyedTable(warehouse, "t", "id", sizing=ALWAYS_DEFER).write(rows).upsert(rows)
@@ -198,6 +210,12 @@ def test_staging_kinds_and_leftovers(spark, warehouse, monkeypatch, staging, con
     assert [found.name for found in spark.catalog.listTables(warehouse.catalog.database)] == ["t"]
 
 
+def test_a_zoned_high_water_mark_is_exact_in_any_session_zone(spark):
+    rows = spark.range(3).selectExpr("id", "timestamp_micros(1700000000000000 + id) AS at")
+    with support.settings(spark, support.UNUSUAL_SESSION):
+        assert_rows(newer_than_stored(rows, rows.where("id < 2"), "at").select("id"), (2,))
+
+
 def test_unknown_staging_and_policies_are_refused(spark, warehouse):
     with pytest.raises(ValueError, match="staging"):
         run_incremental(KeyedTable(warehouse, "t", "id"), frame(spark, PAIRS), staging="cache")
