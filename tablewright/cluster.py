@@ -69,6 +69,15 @@ def split_bytes(spark: SparkSession) -> int:
     return spark._jconf.filesMaxPartitionBytes()
 
 
+def smallest_task_bytes(spark: SparkSession) -> int:
+    """The size below which the session merges a shuffle's partitions into one task; 0 if never."""
+    merging = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+    if not all(spark.conf.get(switch).lower() == "true" for switch in merging):
+        return 0
+    size = spark.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(size)
+
+
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side, and return their results in order.
 

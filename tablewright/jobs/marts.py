@@ -18,9 +18,12 @@ CALENDAR_SIZED = Sizing(max_partitions=2)
 def mart_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each customer's first and latest order, number of orders and lifetime value."""
     data = ShopData(spark, data_dir)
-    staged = [staging.read(data) for staging in (STG_CUSTOMERS, STG_ORDERS, STG_PAYMENTS)]
-    table = KeyedTable(Warehouse.scratch(spark), "customers", "customer_id")
-    return table.write(models.customers_mart(*staged)).read()
+    mart = models.customers_mart(
+        STG_CUSTOMERS.read(data),
+        STG_ORDERS.without("status").read(data),
+        STG_PAYMENTS.without("payment_method").read(data),
+    )
+    return KeyedTable(Warehouse.scratch(spark), "customers", "customer_id").write(mart).read()
 
 
 def mart_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +36,8 @@ def mart_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store orders, buyers, revenue and returned revenue by month."""
     data = ShopData(spark, data_dir)
-    months = models.monthly_revenue(STG_ORDERS.read(data), STG_PAYMENTS.read(data))
+    payments = STG_PAYMENTS.without("payment_method").read(data)
+    months = models.monthly_revenue(STG_ORDERS.read(data), payments)
     table = KeyedTable(Warehouse.scratch(spark), "revenue", "month_start", sizing=CALENDAR_SIZED)
     return table.write(months).read()
 

@@ -16,13 +16,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.cluster import MB, UNKNOWN_SIZE, broadcast_limit, input_bytes, shuffle_partitions
+from tablewright.cluster import (
+    MB,
+    UNKNOWN_SIZE,
+    broadcast_limit,
+    input_bytes,
+    shuffle_partitions,
+    smallest_task_bytes,
+)
 from tablewright.operators.schemas import is_comparable, type_sql
 from tablewright.sqltext import Names, listed, names, one_of, quote, quoted
 
-MIN_INPUT_SETTING = "spark.tablewright.skew.minInputBytes"
-DEFAULT_MIN_INPUT_BYTES = 4 * MB
-
 SAMPLE_BYTES = 32 * MB
 SLICES_PER_TASK = 4
 MAX_SLICES = 40_000
@@ -45,9 +49,9 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key_hash: str) -> HotKeys | None:
-        """Sketch a sample of the keys. None if none is hot, or the input is too small to matter."""
+        """Sketch a sample of the keys. None if none is hot, or all rows fit the smallest task."""
         spark, size = rows.sparkSession, input_bytes(rows)
-        if size < int(spark.conf.get(MIN_INPUT_SETTING, str(DEFAULT_MIN_INPUT_BYTES))):
+        if size < smallest_task_bytes(spark):
             return None
         wanted = min(SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
         fraction = SAMPLE_BYTES / size if SAMPLE_BYTES < size < UNKNOWN_SIZE else 1.0

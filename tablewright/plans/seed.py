@@ -11,7 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.cluster import in_parallel
+from tablewright.cluster import in_parallel, materialized
 from tablewright.errors import InvalidSeed
 from tablewright.functions.forms import Form
 from tablewright.operators.upsert import MergeRule
@@ -24,6 +24,10 @@ REPORT_SCHEMA = (
     "file_name string, column_count int, records bigint, malformed bigint, keyless bigint, "
     "stored_rows bigint"
 )
+# Each file's load filters the records of all. For more files than this, they are sorted first, so
+# that Parquet's statistics let it skip the other files' records.
+MAX_UNSORTED_FILES = 5
+
 _POSITION = "_record_id"
 _LAST_RECORD_WINS = MergeRule(order_by=_POSITION, transient=_POSITION)
 
@@ -60,15 +64,16 @@ def load_seed_catalog(warehouse: Warehouse, files: DataFrame, lines: DataFrame)
             whose header or key is unusable is logged and left out.
         lines: The records of all files: ``file_name``, ``record_id`` and ``record``.
     """
-    jobs = []
+    seeds = {}
     for file in parse_records(files, "header").collect():
         key = None if file.primary_key is None else file.primary_key.replace(" ", "").split(",")
         try:
-            seed = _listed_seed(file.cells or [], key)
+            seeds[file.file_name] = _listed_seed(file.cells or [], key)
         except InvalidSeed as fault:
             log.warning("%s is not loaded: %s", file.file_name, fault)
-        else:
-            jobs.append(partial(_load_and_report, warehouse, file.file_name, seed, lines))
+    if len(seeds) > MAX_UNSORTED_FILES:
+        lines = materialized(lines.orderBy("file_name", "record_id"))
+    jobs = [partial(_load_and_report, warehouse, name, seed, lines) for name, seed in seeds.items()]
     reports = in_parallel(warehouse.spark, jobs)
     if not reports:
         return warehouse.spark.createDataFrame([], REPORT_SCHEMA)

@@ -103,7 +103,7 @@ def _track(mart: KeyedTable, load: Mapping[Staging, DataFrame], run: object) ->
     """Upsert each table's delivered rows, and return the tables' rows afterwards."""
 
     def upsert(staging: Staging, delivered: DataFrame) -> DataFrame:
-        columns = ["id", *staging.source_columns, *ARRIVAL, f"{literal(run)} AS written_in"]
+        columns = [*staging.columns.values(), *ARRIVAL, f"{literal(run)} AS written_in"]
         updates = {}
         if staging in _PARENT:
             columns.append("bigint(NULL) AS former_parent")

@@ -6,7 +6,8 @@ payments, is then a single row on each side of every join.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,44 +16,65 @@ from tablewright import functions as fn
 from tablewright.shop.data import PAYMENT_METHODS, RETURN_STATUSES, ShopData
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Staging:
-    """Clean names and units for a raw table that holds one row per id."""
+    """Clean names and units for a raw table that holds one row per id.
+
+    Attributes:
+        columns: The raw column behind each of the model's columns.
+        in_dollars: Those that are turned from cents into whole dollars, truncating toward zero.
+    """
 
     name: str
     source: str
-    source_columns: tuple[str, ...]
-    projection: tuple[str, ...]
+    columns: Mapping[str, str]
+    in_dollars: tuple[str, ...] = ()
 
     @property
     def view_query(self) -> str:
-        return f"SELECT {', '.join(self.projection)} FROM {{{{{self.source}}}}}"
+        return "SELECT " + ", ".join(self._projection()) + " FROM {{" + self.source + "}}"
+
+    def without(self, unused: str) -> Staging:
+        """The model less one column, which is then neither read nor shuffled."""
+        kept = {name: raw for name, raw in self.columns.items() if name != unused}
+        return replace(self, columns=kept)
 
     def of(self, keyed_rows: DataFrame) -> DataFrame:
-        return keyed_rows.selectExpr(*self.projection)
+        """The model over rows of the raw table."""
+        return keyed_rows.selectExpr(*self._projection())
 
     def read(self, data: ShopData) -> DataFrame:
         """The model straight from the delivered rows, with nothing stored in between."""
-        return self.of(data.current(self.source, *self.source_columns))
+        values = (raw for raw in self.columns.values() if raw != "id")
+        return self.of(data.current(self.source, *values))
+
+    def _projection(self) -> list[str]:
+        return [
+            f"{raw} div 100 AS {name}" if name in self.in_dollars else f"{raw} AS {name}"
+            for name, raw in self.columns.items()
+        ]
 
 
 STG_CUSTOMERS = Staging(
     "stg_customers",
     "raw_customers",
-    ("first_name", "last_name"),
-    ("id AS customer_id", "first_name", "last_name"),
+    {"customer_id": "id", "first_name": "first_name", "last_name": "last_name"},
 )
 STG_ORDERS = Staging(
     "stg_orders",
     "raw_orders",
-    ("user_id", "order_date", "status"),
-    ("id AS order_id", "user_id AS customer_id", "order_date", "status"),
+    {"order_id": "id", "customer_id": "user_id", "order_date": "order_date", "status": "status"},
 )
 STG_PAYMENTS = Staging(
     "stg_payments",
     "raw_payments",
-    ("order_id", "payment_method", "amount"),
-    ("id AS payment_id", "order_id", "payment_method", "amount div 100 AS amount"),
+    {
+        "payment_id": "id",
+        "order_id": "order_id",
+        "payment_method": "payment_method",
+        "amount": "amount",
+    },
+    in_dollars=("amount",),
 )
 METHOD_AMOUNTS = tuple(f"{method}_amount" for method in PAYMENT_METHODS)
 

@@ -178,7 +178,7 @@ class KeyedTable:
             return storage
         expected = self._expected_bytes(max(bytes_read, size))
         per_folder = expected if storage.partition_column else max(expected, size)
-        buckets = self.sizing.buckets(per_folder, shuffle_partitions(self.warehouse.spark))
+        buckets = self.sizing.buckets(per_folder, self.warehouse.spark)
         # Changing the count shuffles the whole table, so it waits until the size has doubled.
         current = stored.buckets if stored and stored.buckets else 0
         allowed = self.sizing.min_partitions <= current <= self.sizing.max_partitions

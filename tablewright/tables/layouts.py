@@ -8,15 +8,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.cluster import MB
+from tablewright.cluster import MB, shuffle_partitions, smallest_task_bytes
 from tablewright.operators.profiles import balanced_boundaries
 from tablewright.sqltext import Names, listed, literal, names, one_of, quote, quoted
 
 # A table far below the target size still gets a few buckets, so that its merges run in parallel.
-SMALL_BUCKET_BYTES = 2 * MB
 MAX_SMALL_BUCKETS = 32
 
 
@@ -45,10 +44,11 @@ class Sizing:
         wanted = math.ceil(size_bytes / (self.target_mb * MB))
         return min(max(wanted, self.min_partitions), self.max_partitions)
 
-    def buckets(self, size_bytes: float, tasks: int) -> int:
-        """The number of buckets for this much data, in a session that shuffles into ``tasks``."""
-        small = min(math.ceil(size_bytes / SMALL_BUCKET_BYTES), MAX_SMALL_BUCKETS, tasks)
-        return max(self.pieces(size_bytes), min(small, self.max_partitions))
+    def buckets(self, size_bytes: float, spark: SparkSession) -> int:
+        """The number of buckets for this much data, in a session that has to merge into it."""
+        worthwhile = math.ceil(size_bytes / max(2 * smallest_task_bytes(spark), 1))
+        small = min(worthwhile, shuffle_partitions(spark), MAX_SMALL_BUCKETS, self.max_partitions)
+        return max(self.pieces(size_bytes), small)
 
     def defers(self, size_bytes: int) -> bool:
         return self.defer_from_mb is not None and size_bytes >= self.defer_from_mb * MB

@@ -12,11 +12,13 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablewright.operators.skew import MIN_INPUT_SETTING
 from tablewright.shop.data import SCHEMAS
 
 # Settings under which small inputs are planned like large ones.
-AS_IF_LARGE = {MIN_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 UNUSUAL_SESSION = {
     "spark.sql.session.timeZone": "America/New_York",
     "spark.sql.ansi.enabled": "false",
