@@ -78,9 +78,9 @@ def incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_deferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert each load of customers by writing only the changed rows, as large tables always do."""
+    """Upsert each load of customers by writing only the changed rows, as large tables do."""
     customers = ShopData(spark, data_dir).log("raw_customers")
-    sizing = Sizing(defer_from_mb=0, max_deferred_share=0.5)
+    sizing = Sizing(defer_from_mb=0)
     table = KeyedTable(Warehouse.scratch(spark), "customers", "id", sizing=sizing)
     for loaded_at in load_times(customers):
         table.upsert(with_key(customers.at(loaded_at), table.key), LAST_ARRIVAL_WINS)

@@ -124,7 +124,7 @@ def lookup_join(
 
     # The task number spreads identical rows; unlike a random number it survives a retry.
     salt = f"pmod(xxhash64({row_hash(rows)}, spark_partition_id()), {hot.salts_sql})"
-    dealt = rows.selectExpr("*", f"{salt} AS _salt")
+    dealt = rows.selectExpr("*", f"IF({hot.is_hot_sql}, {salt}, 0) AS _salt")
     repeated = lookup.selectExpr("*", f"explode(sequence(0L, {hot.salts_sql} - 1)) AS _salt")
     if how != "full":
         return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")

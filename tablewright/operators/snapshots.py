@@ -22,6 +22,7 @@ from tablewright.sqltext import Names, literal, names, one_of, quote, quoted
 
 ALL_COLUMNS = "all"
 CHANGE_TYPE = "change_type"
+# The two values of the deleted flag, which is text.
 DELETED, NOT_DELETED = "'True'", "'False'"
 
 

@@ -19,6 +19,7 @@ ARRIVAL = ("loaded_at", "row_seq")
 
 MAX_BATCH_BYTES = 256 * 1024**3
 
+# The values that the shop accepts as an order's status and as a payment's method.
 STATUSES = ("placed", "shipped", "completed", "return_pending", "returned")
 RETURN_STATUSES = ("return_pending", "returned")
 PAYMENT_METHODS = ("credit_card", "coupon", "bank_transfer", "gift_card")

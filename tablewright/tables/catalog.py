@@ -19,6 +19,7 @@ from tablewright.sqltext import listed, literal, quote
 # The key is recorded by column position, because Spark masks properties that mention a "token".
 _KEY_PROPERTY = "tablewright.key_positions"
 _LAYOUT_PROPERTY = "tablewright.layout"
+_EARLIER_BYTES_PROPERTY = "tablewright.earlier_bytes"
 _OVERLAY_PROPERTY = "tablewright.overlay"
 _DEFINITION_FILE = "_definition.sql"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -29,12 +30,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Storage:
-    """The physical shape of a table."""
+    """The physical shape of a table.
+
+    Attributes:
+        earlier_bytes: For a table of deferred rows, the total size of the ones that it replaced.
+    """
 
     key: tuple[str, ...] = ()
     layout: str = "none"
     partition_column: str | None = None
     buckets: int | None = None
+    earlier_bytes: int = 0
 
     def folder(self, partition: object) -> str:
         """The name of the folder for a partition value: an integer, a date or None."""
@@ -49,12 +55,13 @@ class Storage:
         if self.buckets:
             key = listed(self.key)
             clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS")
-        key_positions = json.dumps([schema.names.index(part) for part in self.key])
-        clauses.append(
-            f"TBLPROPERTIES ('{_KEY_PROPERTY}' = '{key_positions}', "
-            f"'{_LAYOUT_PROPERTY}' = {literal(self.layout)})"
-        )
-        return "\n".join(clauses)
+        properties = {
+            _KEY_PROPERTY: json.dumps([schema.names.index(part) for part in self.key]),
+            _LAYOUT_PROPERTY: self.layout,
+            _EARLIER_BYTES_PROPERTY: str(self.earlier_bytes),
+        }
+        pairs = (f"{literal(name)} = {literal(value)}" for name, value in properties.items())
+        return "\n".join([*clauses, f"TBLPROPERTIES ({', '.join(pairs)})"])
 
 
 @dataclass(frozen=True)
@@ -138,6 +145,7 @@ class Catalog:
             layout=properties[_LAYOUT_PROPERTY],
             partition_column=entry.get("partition_columns", [None])[0],
             buckets=entry.get("num_buckets"),
+            earlier_bytes=int(properties[_EARLIER_BYTES_PROPERTY]),
         )
         return Relation("table", entry["location"], storage)
 

@@ -26,14 +26,15 @@ class Sizing:
     Attributes:
         defer_from_mb: From this size on, small upserts into a table without partition folders
             are set aside instead of rewriting it. None turns that off.
-        max_deferred_share: The part of the table's size that they may reach before the rewrite.
+        max_deferred_share: Each such upsert writes all rows set aside so far. When these writes add
+            up to this part of the table's size, the next upsert rewrites the table instead.
     """
 
     target_mb: float = 256
     min_partitions: int = 2
     max_partitions: int = 100_000
     defer_from_mb: float | None = 1024
-    max_deferred_share: float = 0.1
+    max_deferred_share: float = 0.5
 
     def __post_init__(self) -> None:
         if self.target_mb <= 0 or not 1 <= self.min_partitions <= self.max_partitions:

@@ -41,9 +41,8 @@ class Publisher:
         return entry
 
     def deferred_share(self) -> float:
-        """The size of the deferred rows, relative to that of the table's bulk."""
-        bulk = input_bytes(self.catalog.read(self.base))
-        return input_bytes(self.catalog.read(self.deferred)) / max(bulk, 1)
+        """All that deferred upserts have written, relative to the size of the table's bulk."""
+        return self._deferred_bytes() / max(input_bytes(self.catalog.read(self.base)), 1)
 
     def recover(self) -> Relation | None:
         """Finish or undo whatever a stopped run was doing, and describe the outcome."""
@@ -92,6 +91,7 @@ class Publisher:
 
     def replace_deferred_rows(self, rows: DataFrame, storage: Storage) -> None:
         """Let ``rows`` stand in for the table's rows with the same keys, without rewriting it."""
+        storage = replace(storage, earlier_bytes=self._deferred_bytes())
         self.catalog.create_table(self.next, rows, storage)
         Publisher(self.catalog, self.deferred)._swap_in(self.next)
         if not self.catalog.exists(self.base):
@@ -110,6 +110,12 @@ class Publisher:
             """
             self.catalog.create_view(self.name, query, is_overlay=True)
 
+    def _deferred_bytes(self) -> int:
+        entry = self.catalog.entry(self.deferred)
+        if entry is None:
+            return 0
+        return entry.storage.earlier_bytes + input_bytes(self.catalog.read(self.deferred))
+
     def _swap_in(self, side: str, kind: str = "table") -> None:
         former = self.catalog.entry(self.name)
         if former:

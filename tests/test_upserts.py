@@ -87,6 +87,16 @@ def test_deferred_upserts_leave_the_bulk_alone_until_it_is_rewritten(spark, ware
     assert_rows(warehouse.read("v"), (1, "a"), (2, None), (3, "c"))
 
 
+def test_deferred_rows_are_folded_in_once_rewriting_them_has_cost_enough(spark, warehouse):
+    rows = spark.range(500).selectExpr("id", "md5(string(id)) AS v")
+    table = KeyedTable(warehouse, "t", "id", sizing=Sizing(defer_from_mb=0)).write(rows)
+    was_deferred = []
+    for _ in range(5):
+        table.upsert(rows.where("id < 70"))
+        was_deferred.append(warehouse.describe("t").has_deferred_rows)
+    assert was_deferred == [True, True, True, False, True]
+
+
 @pytest.mark.parametrize("share", [0, 100], ids=["then_folded", "then_deferred"])
 def test_an_empty_deferred_batch_does_no_harm(spark, warehouse, share):
     sizing = Sizing(defer_from_mb=0, max_deferred_share=share)
