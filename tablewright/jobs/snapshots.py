@@ -11,7 +11,7 @@ from tablewright.operators.snapshots import CHANGE_TYPE, HistoryColumns, Snapsho
 from tablewright.plans.snapshot import run_snapshot
 from tablewright.shop.data import ARRIVAL, ShopData
 from tablewright.sources.loads import load_times
-from tablewright.tables import ByPeriod, KeyedTable, Ttl, Warehouse
+from tablewright.tables import ByCondition, ByPeriod, KeyedTable, Ttl, Warehouse
 
 BY_TIER_AND_CITY = SnapshotRule("customer_id", check_cols="tier, city")
 PRODUCT_HISTORY = SnapshotRule("product_id", "timestamp", "updated_at", hard_deletes="invalidate")
@@ -142,9 +142,13 @@ def snapshot_changes(
 def snapshot_merge(
     spark: SparkSession, data_dir: str, run_at: datetime = CATALOGUE_READ_AT
 ) -> DataFrame:
-    """Take over the existing product history, and apply one snapshot of the catalogue to it."""
+    """Take over the existing product history, and apply one snapshot of the catalogue to it.
+
+    Most of its versions are closed, so they are stored apart and the comparison skips them.
+    """
     data = ShopData(spark, data_dir)
-    history = _new_history(spark).write(data.table("product_history"))
+    layout = ByCondition(PRODUCT_HISTORY.is_open_sql, partition_column="is_open")
+    history = _new_history(spark, layout=layout).write(data.table("product_history"))
     return run_snapshot(history, data.table("products"), PRODUCT_HISTORY, run_at).read()
 
 

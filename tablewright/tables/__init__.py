@@ -3,6 +3,7 @@
 from tablewright.tables.catalog import Relation
 from tablewright.tables.keyed import KeyedTable, Ttl
 from tablewright.tables.layouts import (
+    ByCondition,
     ByPeriod,
     Hashed,
     KeyBuckets,
@@ -14,6 +15,7 @@ from tablewright.tables.layouts import (
 from tablewright.tables.warehouse import Warehouse
 
 __all__ = [
+    "ByCondition",
     "ByPeriod",
     "Hashed",
     "KeyBuckets",

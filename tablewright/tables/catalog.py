@@ -167,6 +167,8 @@ class Catalog:
             if self.saves_definitions:
                 self.folder(name).write_text(_DEFINITION_FILE, definition)
             rows.write.insertInto(self.qualified(name))
+            if storage.partition_column:
+                self.measure(name)
         except Exception:
             self.discard(name)
             raise

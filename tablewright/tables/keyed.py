@@ -76,8 +76,9 @@ class KeyedTable:
         """Merge ``delta`` by primary key, creating the table if there is none.
 
         As little is written as the layout allows: only the touched partitions of a table split by
-        period or key range, and only recent changes for a large table without partitions. A change
-        of columns or layout rewrites everything.
+        period or key range, and only recent changes for other large, bucketed tables. A change of
+        columns or layout rewrites everything. Finding touched partitions reads ``delta`` a second
+        time, so stage one that could differ between reads.
         """
         stored = self._publisher.recover()
         if stored is None:
@@ -227,7 +228,7 @@ class KeyedTable:
         return rows.drop(self.layout.partition_column)
 
     def _can_defer(self, stored: Relation, size: int) -> bool:
-        if self.layout.partition_column or not self.sizing.defers(size):
+        if self.layout.localizes_changes or not (self.layout.bucketed and self.sizing.defers(size)):
             return False
         share = self._publisher.deferred_share() if stored.has_deferred_rows else 0
         return share <= self.sizing.max_deferred_share
@@ -237,7 +238,7 @@ class KeyedTable:
         if stored.has_deferred_rows:
             outcome = replace(batch, rows=rows, rule=MergeRule())
             rows = outcome.merged_into(self.warehouse.read(self._publisher.deferred))
-        self._publisher.replace_deferred_rows(rows, stored.storage)
+        self._publisher.replace_deferred_rows(self.layout.label(rows), stored.storage)
 
 
 def _unlabelled(rows: DataFrame, stored: Relation) -> DataFrame:

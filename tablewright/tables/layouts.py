@@ -24,8 +24,8 @@ class Sizing:
     """How the number of buckets or ranges follows a table's size.
 
     Attributes:
-        defer_from_mb: From this size on, small upserts into a table without partition folders
-            are set aside instead of rewriting it. None turns that off.
+        defer_from_mb: From this size on, upserts that would rewrite the whole table are set aside
+            instead. None turns that off.
         max_deferred_share: Each such upsert writes all rows set aside so far. When these writes add
             up to this part of the table's size, the next upsert rewrites the table instead.
     """
@@ -130,6 +130,20 @@ class Hashed(Layout):
         return f"CAST(pmod(xxhash64({listed(self.columns)}), {self.partitions}) AS INT)"
 
 
+@dataclass(frozen=True)
+class ByCondition(Layout):
+    """Two folders: 1 for the rows that meet a SQL condition, and 0 for the rest.
+
+    With a condition that Parquet's statistics can decide, such as a history's test for open
+    versions, a query that filters on it reads no data of the other folder.
+    """
+
+    condition: str
+
+    def partition_sql(self) -> str:
+        return f"IF({self.condition}, 1, 0)"
+
+
 @dataclass(frozen=True)
 class KeyRanges(Layout):
     """One folder per range of the key's leading columns.

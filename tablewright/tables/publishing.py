@@ -72,8 +72,6 @@ class Publisher:
 
     def replace_by_table(self, rows: DataFrame, storage: Storage) -> None:
         self.catalog.create_table(self.next, rows, storage)
-        if storage.partition_column:
-            self.catalog.measure(self.next)
         self._swap_in(self.next)
 
     def replace_partitions(self, rows: DataFrame, storage: Storage, partitions: Iterable) -> None:

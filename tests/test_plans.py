@@ -42,8 +42,9 @@ def rows(spark):
         ({"sizing": Sizing(defer_from_mb=0)}, 2),
         ({"layout": KeyRanges("id", [500])}, 4),
         ({"layout": Hashed("id", 3)}, 6),
+        ({"layout": Hashed("id", 3), "sizing": DEFERRING}, 12),
     ],
-    ids=["buckets", "deferring", "folding", "ranges", "hashed"],
+    ids=["buckets", "deferring", "folding", "ranges", "hashed", "hashed_deferring"],
 )
 def test_an_upsert_shuffles_only_its_batch(warehouse, rows, write_plans, storage, files):
     table = KeyedTable(warehouse, "t", "id", **storage)

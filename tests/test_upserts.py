@@ -11,7 +11,7 @@ from tablewright.jobs.incremental import running_totals
 from tablewright.operators.checks import AcceptedValues, NotNull
 from tablewright.operators.upsert import upsert
 from tablewright.plans.incremental import newer_than_stored, upsert_tested
-from tablewright.tables import ByPeriod, Hashed, KeyRanges, SizedRanges, Sizing
+from tablewright.tables import ByCondition, ByPeriod, Hashed, KeyRanges, SizedRanges, Sizing
 from tablewright.tables.catalog import Storage
 from tablewright.tables.publishing import STAGE
 from tests import support
@@ -25,6 +25,8 @@ STORAGE = {
     "deferred": {"sizing": ALWAYS_DEFER},
     "deferred_briefly": {"sizing": Sizing(defer_from_mb=0)},
     "hashed": {"layout": Hashed("day", 3)},
+    "hashed_deferred": {"layout": Hashed("day", 3), "sizing": ALWAYS_DEFER},
+    "by_condition": {"layout": ByCondition("day IS NULL"), "sizing": Sizing(defer_from_mb=0)},
     "key_ranges": {"layout": KeyRanges("id", [4, 8])},
     "months": {"layout": ByPeriod("day")},
     "unbucketed_days": {"layout": ByPeriod("day", "day", bucketed=False)},
