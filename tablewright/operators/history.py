@@ -37,7 +37,7 @@ def versions_from_changes(changes: DataFrame, rule: SnapshotRule, order_by: Name
     moment = (*rule.key, rule.updated_at)
     dated = with_key(changes, moment)
     in_time = KeyOrder(rule.key, [rule.updated_at], like=dated)
-    states = latest_per_key(dated, moment, names(order_by))
+    states = latest_per_key(in_time.gathered(dated), moment, names(order_by))
     if rule.strategy == "check":
         values = dated.drop(rule.updated_at, *names(order_by)).schema
         compared = (comparable(quote(c), values[c].dataType) for c in rule.compared_columns(values))

@@ -82,6 +82,13 @@ class KeyOrder:
         self.hot = HotKeys.find(like, key_hash)
         self._cuts = self._find_cuts(like) if self.hot else []
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` shuffled by key if none is hot, so that an aggregate can share a scan's shuffle.
+
+        With a hot key they stay where they are, and the aggregate folds them before it shuffles.
+        """
+        return rows if self.hot else rows.repartition(*quoted(self.key))
+
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """``rows`` with one more column for each named scan.
 

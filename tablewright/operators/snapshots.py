@@ -262,4 +262,5 @@ def _text(value: str, data_type: DataType) -> str:
         return f"CAST({value} AS STRING)"
     # Written like 2024-01-02T03:04:05.000000Z. date_format would involve the session's zone.
     text = f"replace(CAST({_utc(value, data_type)} AS STRING), ' ', 'T')"
-    return f"concat({text}, substring('.000000', length({text}) - 18), 'Z')"
+    with_point = f"substring_index(concat({text}, '.'), '.', 2)"
+    return f"concat(rpad({with_point}, 26, '0'), 'Z')"

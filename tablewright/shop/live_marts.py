@@ -41,7 +41,10 @@ def update_customers_mart(
     payments: DataFrame,
     loaded_at: datetime,
 ) -> KeyedTable:
-    """Apply one load of raw rows. ``changed_at`` tells the last load that altered a customer."""
+    """Apply the next load of raw rows, or repeat the latest one.
+
+    The mart's ``changed_at`` tells the last load that altered a customer's row.
+    """
     load = {STG_CUSTOMERS: customers, STG_ORDERS: orders, STG_PAYMENTS: payments}
     customers, orders, payments = _track(mart, load, loaded_at)
 
@@ -66,7 +69,7 @@ def update_customers_mart(
 def update_orders_mart(
     mart: KeyedTable, orders: DataFrame, payments: DataFrame, run: int | datetime
 ) -> KeyedTable:
-    """Apply raw rows that may come in any order. ``run`` must differ from call to call."""
+    """Apply raw rows that may come in any order. Only a repeated call reuses a ``run``."""
     orders, payments = _track(mart, {STG_ORDERS: orders, STG_PAYMENTS: payments}, run)
     repaid = _changed(payments, run, "order_id", "former_parent")
     affected = _changed(orders, run, "id").union(repaid)

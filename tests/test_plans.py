@@ -6,7 +6,7 @@ import pytest
 
 from tablewright import KeyedTable, SnapshotRule, newer_wins, run_snapshot
 from tablewright.cluster import materialized
-from tablewright.jobs import checks, tables
+from tablewright.jobs import checks, history, tables
 from tablewright.plans.incremental import newer_than_stored
 from tablewright.tables import Hashed, KeyRanges, Sizing
 from tablewright.tables.catalog import Catalog
@@ -61,12 +61,17 @@ def test_a_batch_is_shuffled_once_if_buckets_and_tasks_agree(warehouse, rows, wr
 
 
 def test_a_snapshot_reads_its_source_once(warehouse, rows, write_plans):
-    history = KeyedTable(warehouse, "history", "scd_id")
+    versions = KeyedTable(warehouse, "history", "scd_id")
     for _ in range(2):
-        run_snapshot(history, rows, SnapshotRule("id", hard_deletes="new_record"))
+        run_snapshot(versions, rows, SnapshotRule("id", hard_deletes="new_record"))
     assert [plan.count("FileScan parquet [") for plan in write_plans] == [1, 1]
 
 
+def test_a_backfill_without_hot_keys_shuffles_and_sorts_once(spark, shop_dir):
+    plan = plan_of(history.history_status_durations(spark, shop_dir))
+    assert (plan.count("hashpartitioning(id"), plan.count("Sort [")) == (1, 1)
+
+
 def test_the_high_water_mark_reaches_the_scan(rows):
     assert "GreaterThan(id,9)" in plan_of(newer_than_stored(rows, rows.where("id < 10"), "id"))
 

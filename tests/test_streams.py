@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tablewright import Warehouse
 from tablewright.jobs import streams
 from tablewright.shop.data import SCHEMAS
+from tablewright.tables import Sizing
 from tests.expected_results import EXPECTED
 from tests.odd_shop import odd_tables
 from tests.support import arrow_table, assert_matches_sql
@@ -33,10 +34,12 @@ def fail_after_writing(warehouse, name):
     raise OSError("stopped before the batch was committed")
 
 
+@pytest.mark.parametrize("deferring", [False, True], ids=["rewriting", "deferring"])
 @pytest.mark.parametrize("job", STREAMED, ids=lambda job: job.__name__)
 def test_the_result_depends_neither_on_batches_nor_on_restarts(
-    spark, warehouse, tmp_path, monkeypatch, job
+    spark, warehouse, tmp_path, monkeypatch, job, deferring
 ):
+    monkeypatch.setattr(Sizing, "defers", lambda sizing, size: deferring)
     monkeypatch.setattr(Warehouse, "scratch", lambda session: warehouse)
     tables, folder = odd_tables(seed=1), str(tmp_path)
     for name, rows in tables.items():

@@ -74,6 +74,16 @@ def test_only_touched_partitions_are_rewritten_and_an_emptied_one_goes(spark, wa
     assert files_of(table) < files_of(table.upsert(frame(spark, DATED, (4, february, 2))))
 
 
+def test_rows_for_a_partition_that_was_not_merged_are_never_published(spark, warehouse):
+    table = KeyedTable(warehouse, "t", "id", KeyRanges("id", [5]))
+    table.write(frame(spark, PAIRS, (1, "a"), (9, "b")))
+    stray = table.layout.label(frame(spark, PAIRS, (7, "c")))
+    with pytest.raises(RuntimeError, match="changed between reads"):
+        warehouse.publisher("t").replace_partitions(stray, warehouse.describe("t").storage, [0])
+    assert_rows(table.read(), (1, "a"), (9, "b"))
+    assert warehouse.names() == ["t"]
+
+
 def test_deferred_upserts_leave_the_bulk_alone_until_it_is_rewritten(spark, warehouse):
     table = KeyedTable(warehouse, "t", "id", sizing=ALWAYS_DEFER)
     table.write(frame(spark, PAIRS, (1, "a"), (2, "b")))
