@@ -141,7 +141,7 @@ def _add_months(time: Column, months: Column) -> Column:
 
 
 def _period_number(time: ColumnOrName, unit: str) -> Column:
-    """Numbers the periods of a unit consecutively. Rounds down before 1970 too."""
+    """Numbers the periods of a unit consecutively. It holds before 1970 too."""
     time = _timestamp(time)
     day = time.cast("date")
     if unit in MONTHS_IN:

@@ -26,7 +26,7 @@ def balanced_boundaries(rows: DataFrame, column: str, partitions: int) -> DataFr
     if partitions < 2 or not (is_time or isinstance(data_type, IntegralType)):
         raise ValueError("boundaries need two partitions and an integer, date or time column")
 
-    # Unlike percentile_approx, this sketch never rounds a 64-bit value through a double.
+    # Unlike percentile_approx, this sketch never passes a 64-bit value through a double.
     number = epoch_micros(value) if is_time else value.cast("bigint")
     sketched = rows.agg(
         F.kll_sketch_agg_bigint(number, QUANTILE_SKETCH_SIZE).alias("sketch"),

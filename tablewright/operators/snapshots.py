@@ -186,7 +186,16 @@ def aliased(expressions: dict[str, str]) -> list[str]:
 
 
 class _Comparison:
-    """Pairs the open versions with the source's rows in one join, and judges each pair."""
+    """Pairs the open versions with the source's rows in one join, and judges each pair.
+
+    A pair is ``_outdated`` or ``_deleted`` if its version is to be closed. It ``_opens`` if its
+    source row starts a version, and is ``_buried`` if a tombstone does.
+
+    Attributes:
+        stored: An expression over a pair for each column of its open version.
+        opened: The same for the version that its source row would start.
+        tombstone: The same for the tombstone that would follow its open version.
+    """
 
     def __init__(self, history: DataFrame, source: DataFrame, rule: SnapshotRule, run_at: datetime):
         columns, keeps_tombstones = rule.columns, rule.hard_deletes == "new_record"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
@@ -29,8 +30,6 @@ from tablewright.sqltext import Names, literal, one_of, quote
 from tablewright.tables import KeyedTable, Warehouse
 from tablewright.tables.warehouse import named_relations
 
-Query = str | Callable[..., DataFrame]
-
 log = logging.getLogger(__name__)
 
 
@@ -44,13 +43,11 @@ class Run:
 
 
 @dataclass(frozen=True)
-class Model:
+class Model(ABC):
     """A relation of a project.
 
-    A model's query is either Spark SQL, in which ``{{name}}`` stands for another model, or a
-    function that takes the rows of the models in ``needs``, in that order.
-
     Attributes:
+        needs: The names of models that it reads.
         settings: Further arguments for its ``KeyedTable``, such as a layout or a contract.
     """
 
@@ -59,29 +56,45 @@ class Model:
     checks: Sequence[Check] = field(default=(), kw_only=True)
     settings: Mapping[str, object] = field(default_factory=dict, kw_only=True)
 
+    @abstractmethod
     def store(self, run: Run) -> None:
-        raise NotImplementedError
+        """Bring the relation up to date."""
 
     @property
     def inputs(self) -> list[str]:
         """The models that must be stored before this one."""
-        query = getattr(self, "query", None)
-        return [*self.needs, *(named_relations(query) if isinstance(query, str) else ())]
+        return list(self.needs)
 
     @property
     def parents(self) -> list[str]:
         """The models that must be stored before this one is tested."""
         return [check.to for check in self.checks if _names_parent(check) and check.to != self.name]
 
-    def _rows(self, query: Query, warehouse: Warehouse, *first: DataFrame | None) -> DataFrame:
-        if isinstance(query, str):
-            return warehouse.sql(query)
-        return query(*first, *map(warehouse.read, self.needs))
+
+@dataclass(frozen=True)
+class QueryModel(Model):
+    """A model that is computed from others.
+
+    Attributes:
+        query: Spark SQL, in which ``{{name}}`` stands for another model, or a function that takes
+            the rows of the models in ``needs``, in that order.
+    """
+
+    query: str | Callable[..., DataFrame]
+
+    @property
+    def inputs(self) -> list[str]:
+        return [*self.needs, *(named_relations(self.query) if isinstance(self.query, str) else ())]
+
+    def _rows(self, warehouse: Warehouse, *first: DataFrame | None) -> DataFrame:
+        if isinstance(self.query, str):
+            return warehouse.sql(self.query)
+        return self.query(*first, *map(warehouse.read, self.needs))
 
 
 @dataclass(frozen=True)
 class Source(Model):
-    """Files that something else maintains, under a name that models and tests can use."""
+    """Parquet, ORC or JSON files that others maintain, under a name for models and tests."""
 
     path: str
     file_format: str = "parquet"
@@ -105,7 +118,7 @@ class SeedFile(Model):
 
 
 @dataclass(frozen=True)
-class View(Model):
+class View(QueryModel):
     """A stored SQL query."""
 
     query: str
@@ -115,30 +128,28 @@ class View(Model):
 
 
 @dataclass(frozen=True)
-class Table(Model):
+class Table(QueryModel):
     """A keyed table that every build replaces."""
 
-    query: Query
     key: Names
     rule: MergeRule | None = None
 
     def store(self, run: Run) -> None:
         table = KeyedTable(run.warehouse, self.name, self.key, **self.settings)
-        _expire(table.write(self._rows(self.query, run.warehouse), self.rule), run)
+        _expire(table.write(self._rows(run.warehouse), self.rule), run)
 
 
 @dataclass(frozen=True)
-class Incremental(Model):
+class Incremental(QueryModel):
     """A keyed table that builds upsert into. A function gets the stored rows, or None, first."""
 
-    query: Query
     key: Names
     rule: MergeRule = MergeRule()
     staging: str = "view"
 
     def store(self, run: Run) -> None:
         table = KeyedTable(run.warehouse, self.name, self.key, **self.settings)
-        model = partial(self._rows, self.query, run.warehouse)
+        model = partial(self._rows, run.warehouse)
         run_incremental(
             table, model, self.rule, staging=self.staging, full_refresh=run.full_refresh
         )
@@ -146,15 +157,14 @@ class Incremental(Model):
 
 
 @dataclass(frozen=True)
-class Snapshot(Model):
+class Snapshot(QueryModel):
     """The history of a query's rows. A full refresh does not discard it."""
 
-    query: Query
     rule: SnapshotRule
 
     def store(self, run: Run) -> None:
         table = KeyedTable(run.warehouse, self.name, [self.rule.columns.id], **self.settings)
-        source = self._rows(self.query, run.warehouse)
+        source = self._rows(run.warehouse)
         _expire(run_snapshot(table, source, self.rule, run.started_at), run)
 
 

@@ -86,6 +86,7 @@ class Seed:
         groups = cells.groupBy("fault", "place").agg(
             F.count("*").alias("records"), F.bit_and(fitting_forms(F.col("cell"))).alias("bits")
         )
+        # There is one group per fault and column, and each counts all records with that fault.
         counts, bits = {}, dict.fromkeys(self.columns, FITS_ALL)
         for group in groups.collect():
             counts[group.fault] = group.records

@@ -81,9 +81,8 @@ def count_failures(
             batch = check.flag(batch, name)
         failures = (F.expr(f"count_if({quote(name)}) AS {quote(name)}") for name in checks)
         tested = batch.groupBy(quote(load)).agg(F.expr("count(*) AS row_count"), *failures)
-        delta = tested.join(first_seen, load).selectExpr(
-            quote(load), *map(quote, totals[:-1]), "row_count - count AS repeated_rows", this_batch
-        )
-        counts.upsert(delta, add_once)
+        repeated = "row_count - coalesce(count, 0) AS repeated_rows"
+        delta = tested.join(first_seen, load, "left").selectExpr("*", repeated, this_batch)
+        counts.upsert(delta.drop("count"), add_once)
 
     return write_batches(stream, [counts, seen], apply, **trigger)

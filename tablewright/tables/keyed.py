@@ -174,6 +174,7 @@ class KeyedTable:
         return min(bytes_read, tasks * self.sizing.target_mb * MB)
 
     def _storage(self, bytes_read: float, size: int = 0, stored: Storage | None = None) -> Storage:
+        """The shape to write, given what the model reads and the table's present size and shape."""
         storage = Storage(self.key, self.layout.signature, self.layout.partition_column)
         if not self.layout.bucketed:
             return storage
@@ -216,6 +217,7 @@ class KeyedTable:
             self._publisher.replace_partitions(rows, storage, partitions)
 
     def _distinct_partitions(self, labelled: DataFrame) -> list:
+        """One value per folder that the rows belong to."""
         found = labelled.select(quote(self.layout.partition_column)).distinct().collect()
         return [row[0] for row in found]
 
@@ -234,6 +236,7 @@ class KeyedTable:
         return share <= self.sizing.max_deferred_share
 
     def _defer(self, batch: Batch, target: DataFrame, stored: Relation) -> None:
+        """Write only the batch's outcome, merged with the rows that earlier upserts set aside."""
         rows = batch.outcome_against(target)
         if stored.has_deferred_rows:
             outcome = replace(batch, rows=rows, rule=MergeRule())

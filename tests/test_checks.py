@@ -93,6 +93,12 @@ def test_diff_by_key_gives_the_first_verdict_that_applies(spark):
     )
 
 
+def test_diff_by_key_compares_values_across_integer_widths(spark):
+    source = frame(spark, "id bigint, n bigint", (1, 5), (2, 2**40))
+    mirror = frame(spark, "id int, n int", (1, 5), (2, 0))
+    assert_rows(diff_by_key(source, mirror, "id"), (2, "changed", 1, "n"))
+
+
 def test_estimates_hold_beyond_the_sketches_exact_range(spark):
     first = 2**62 + 1
     rows = spark.range(400_000).selectExpr(f"{first} + 2 * id AS k", "IF(id < 10, NULL, id) AS j")

@@ -55,3 +55,17 @@ def test_the_result_depends_neither_on_batches_nor_on_restarts(
                 patch.setattr(Warehouse, "refresh", fail_after_writing)
                 job(spark, folder)
         assert_matches_sql(job(spark, folder), EXPECTED[job], folder)
+
+
+@pytest.mark.parametrize("job", STREAMED, ids=lambda job: job.__name__)
+def test_batches_with_no_rows_or_only_copies_count_as_they_should(
+    spark, warehouse, tmp_path, monkeypatch, job
+):
+    monkeypatch.setattr(Warehouse, "scratch", lambda session: warehouse)
+    tables, folder = odd_tables(), str(tmp_path)
+    for number, part in enumerate((slice(0), slice(None), slice(-5, None))):
+        for name, rows in tables.items():
+            if name in STREAMED[job] or number == 0:
+                deliver(folder, name, number, rows[part] if name in STREAMED[job] else rows)
+        result = job(spark, folder)
+    assert_matches_sql(result, EXPECTED[job], folder)
