@@ -101,6 +101,14 @@ def in_background(function, arguments):
         return {argument: pool.submit(function, argument) for argument in arguments}
 
 
+def check_each(check, cases):
+    """Run a check on all cases side by side. A failure names its case."""
+    for case, outcome in in_background(check, cases).items():
+        if failure := outcome.exception():
+            failure.add_note(f"in the case {case}")
+            raise failure
+
+
 def files_of(table):
     """The paths of the data files that hold a table's rows."""
     return set(table.read().inputFiles())

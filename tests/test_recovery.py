@@ -12,7 +12,7 @@ from tablewright import KeyedTable, Warehouse
 from tablewright.cluster import Folder
 from tablewright.tables import ByPeriod, Sizing
 from tablewright.tables.publishing import BASE, DEFERRED
-from tests.support import bag, frame, in_background
+from tests.support import bag, check_each, frame
 
 DATED = "id int, day date"
 BEFORE = [(1, date(2024, 1, 1)), (2, date(2024, 2, 1)), (3, date(2024, 3, 1))]
@@ -111,8 +111,7 @@ def test_a_stopped_write_is_all_or_nothing_and_can_be_repeated(
     operation(prepared(100), rows)
     steps_needed = 100 - process.steps_left
     assert steps_needed >= 4
-    for attempt in in_background(stop_and_restart, range(steps_needed)).values():
-        attempt.result()
+    check_each(stop_and_restart, range(steps_needed))
 
 
 @pytest.mark.parametrize("scenario", SCENARIOS)

@@ -5,12 +5,12 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from tablewright import HistoryColumns, KeyedTable, SnapshotRule, run_snapshot
+from tablewright import HistoryColumns, KeyedTable, SnapshotRule, Warehouse, run_snapshot
 from tablewright.errors import KeyViolation, UnfitTarget
 from tablewright.operators.history import versions_from_changes
 from tablewright.operators.snapshots import first_versions, list_changes
 from tablewright.tables import ByPeriod, Sizing
-from tests.support import assert_rows, at, bag, frame, settings
+from tests.support import assert_rows, at, bag, check_each, frame, settings
 
 PAIRS = "id int, v string"
 JAN, FEB, MAR = at("2024-01-01"), at("2024-02-01"), at("2024-03-01")
@@ -51,23 +51,21 @@ def snapshot_by_hand(history, source, rule, now):
                 open_version(version_id(scd_id, now), old["values"], now, True)
 
 
-@pytest.mark.parametrize(
-    "hard_deletes, valid_to_current, storage",
-    [
-        ("ignore", None, {}),
-        ("invalidate", at("9999-12-31"), {"layout": ByPeriod("scd_valid_to", "year")}),
-        ("new_record", at("2199-12-31"), {"sizing": Sizing(defer_from_mb=0)}),
-    ],
-    ids=["ignore", "invalidate", "new_record"],
-)
-@pytest.mark.parametrize(
-    "strategy, updated_at", [("timestamp", "u"), ("check", "u"), ("check", None)]
-)
-def test_runs_agree_with_a_dictionary(
-    spark, warehouse, strategy, updated_at, hard_deletes, valid_to_current, storage
-):
-    rule = SnapshotRule("id, part", strategy, updated_at, "v", hard_deletes, valid_to_current)
-    table, expected, chance = KeyedTable(warehouse, "h", "scd_id", **storage), {}, random.Random(2)
+def test_runs_agree_with_a_dictionary(spark):
+    strategies = [("timestamp", "u"), ("check", "u"), ("check", None)]
+    ends = [("ignore", None), ("invalidate", at("9999-12-31")), ("new_record", at("2199-12-31"))]
+    rules = [SnapshotRule("id, part", *how, "v", *end) for how in strategies for end in ends]
+    check_each(lambda rule: compare_with_dictionary(spark, rule), rules)
+
+
+def compare_with_dictionary(spark, rule):
+    storage = {
+        "ignore": {},
+        "invalidate": {"layout": ByPeriod("scd_valid_to", "year")},
+        "new_record": {"sizing": Sizing(defer_from_mb=0)},
+    }
+    table = KeyedTable(Warehouse.scratch(spark), "h", "scd_id", **storage[rule.hard_deletes])
+    expected, chance = {}, random.Random(2)
     times = [None, *(at("2023-06-01") + timedelta(microseconds=n * 250) for n in range(4))]
     for month in range(1, 5):
         source = [
@@ -83,7 +81,7 @@ def test_runs_agree_with_a_dictionary(
         (scd_id, *row["values"], row["from"], row["from"], row["to"], str(row["deleted"]))
         for scd_id, row in expected.items()
     ]
-    versions = [row if hard_deletes == "new_record" else row[:-1] for row in versions]
+    versions = [row if rule.hard_deletes == "new_record" else row[:-1] for row in versions]
     assert_rows(table.read(), *versions)
     assert_rows(run_snapshot(table, rows, rule, datetime(2024, month, 1)).read(), *versions)
 

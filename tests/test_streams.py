@@ -1,6 +1,7 @@
-"""The odd shop arrives shuffled in several files, with a restart and a repeated micro-batch."""
+"""The odd shop arrives in several files, with restarts and a repeated micro-batch."""
 
 import random
+import threading
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from tablewright.shop.data import SCHEMAS
 from tablewright.tables import Sizing
 from tests.expected_results import EXPECTED
 from tests.odd_shop import odd_tables
-from tests.support import arrow_table, assert_matches_sql
+from tests.support import arrow_table, assert_matches_sql, check_each
 
 DELIVERIES = 3
 STREAMED = {
@@ -25,47 +26,66 @@ STREAMED = {
 }
 
 
-def deliver(folder, name, number, rows):
-    Path(folder, f"{name}.parquet").mkdir(exist_ok=True)
-    pq.write_table(arrow_table(SCHEMAS[name], rows), f"{folder}/{name}.parquet/{number}.parquet")
+@pytest.fixture
+def resume(spark, monkeypatch):
+    """Runs a job where it last ran, on request failing between a batch's writes and commit."""
+    chosen, stopping, refresh = threading.local(), set(), Warehouse.refresh
 
+    def refresh_or_stop(warehouse, name):
+        if warehouse in stopping:
+            raise OSError("stopped before the batch was committed")
+        refresh(warehouse, name)
 
-def fail_after_writing(warehouse, name):
-    raise OSError("stopped before the batch was committed")
+    def run(job, folder, stop=False):
+        chosen.warehouse = warehouses[job]
+        (stopping.add if stop else stopping.discard)(warehouses[job])
+        return job(spark, folder)
+
+    warehouses = {job: Warehouse.scratch(spark) for job in STREAMED}
+    monkeypatch.setattr(Warehouse, "scratch", lambda session: chosen.warehouse)
+    monkeypatch.setattr(Warehouse, "refresh", refresh_or_stop)
+    return run
+
+
+def deliver(job, folder, tables, number, part):
+    """Add a file with part of each table that the job streams. The others come whole, at first."""
+    for name, rows in tables.items():
+        if name in STREAMED[job] or number == 0:
+            table = Path(folder, f"{name}.parquet")
+            table.mkdir(parents=True, exist_ok=True)
+            arriving = rows[part] if name in STREAMED[job] else rows
+            pq.write_table(arrow_table(SCHEMAS[name], arriving), table / f"{number}.parquet")
 
 
 @pytest.mark.parametrize("deferring", [False, True], ids=["rewriting", "deferring"])
-@pytest.mark.parametrize("job", STREAMED, ids=lambda job: job.__name__)
 def test_the_result_depends_neither_on_batches_nor_on_restarts(
-    spark, warehouse, tmp_path, monkeypatch, job, deferring
+    resume, tmp_path, monkeypatch, deferring
 ):
     monkeypatch.setattr(Sizing, "defers", lambda sizing, size: deferring)
-    monkeypatch.setattr(Warehouse, "scratch", lambda session: warehouse)
-    tables, folder = odd_tables(seed=1), str(tmp_path)
-    for name, rows in tables.items():
+    tables = odd_tables(seed=1)
+    for rows in tables.values():
         random.Random(0).shuffle(rows)
-        if name not in STREAMED[job]:
-            deliver(folder, name, 0, rows)
-
-    for number in range(DELIVERIES):
-        for name in STREAMED[job]:
-            deliver(folder, name, number, tables[name][number::DELIVERIES])
-        if number == 1:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                patch.setattr(Warehouse, "refresh", fail_after_writing)
-                job(spark, folder)
-        assert_matches_sql(job(spark, folder), EXPECTED[job], folder)
-
-
-@pytest.mark.parametrize("job", STREAMED, ids=lambda job: job.__name__)
-def test_batches_with_no_rows_or_only_copies_count_as_they_should(
-    spark, warehouse, tmp_path, monkeypatch, job
-):
-    monkeypatch.setattr(Warehouse, "scratch", lambda session: warehouse)
-    tables, folder = odd_tables(), str(tmp_path)
-    for number, part in enumerate((slice(0), slice(None), slice(-5, None))):
-        for name, rows in tables.items():
-            if name in STREAMED[job] or number == 0:
-                deliver(folder, name, number, rows[part] if name in STREAMED[job] else rows)
-        result = job(spark, folder)
-    assert_matches_sql(result, EXPECTED[job], folder)
+
+    def check(job):
+        folder = f"{tmp_path}/{job.__name__}"
+        for number in range(DELIVERIES):
+            deliver(job, folder, tables, number, slice(number, None, DELIVERIES))
+            if number == 1:
+                with pytest.raises(StreamingQueryException, match="before the batch was committed"):
+                    resume(job, folder, stop=True)
+            assert_matches_sql(resume(job, folder), EXPECTED[job], folder)
+
+    check_each(check, STREAMED)
+
+
+def test_batches_with_no_rows_or_only_copies_count_as_they_should(resume, tmp_path):
+    tables = odd_tables()
+
+    def check(job):
+        folder = f"{tmp_path}/{job.__name__}"
+        for number, part in enumerate((slice(0), slice(None), slice(-5, None))):
+            deliver(job, folder, tables, number, part)
+            result = resume(job, folder)
+        assert_matches_sql(result, EXPECTED[job], folder)
+
+    check_each(check, STREAMED)

@@ -1,11 +1,12 @@
 import random
 from datetime import date
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablewright import KeyedTable, MergeRule, newer_wins, run_incremental, when_changed
+from tablewright import KeyedTable, MergeRule, Warehouse, newer_wins, run_incremental, when_changed
 from tablewright.errors import KeyViolation, SchemaChanged, UnfitTarget
 from tablewright.jobs.incremental import running_totals
 from tablewright.operators.checks import AcceptedValues, NotNull
@@ -15,7 +16,7 @@ from tablewright.tables import ByCondition, ByPeriod, Hashed, KeyRanges, SizedRa
 from tablewright.tables.catalog import Storage
 from tablewright.tables.publishing import STAGE
 from tests import support
-from tests.support import assert_rows, at, files_of, frame
+from tests.support import assert_rows, at, check_each, files_of, frame
 
 PAIRS = "id bigint, v string"
 DATED = "id int, day date, seq int"
@@ -45,13 +46,15 @@ def test_upsert_acts_like_updating_a_dictionary(spark, stored, changes):
     assert_rows(merged, *(stored | dict(changes)).items())
 
 
-@pytest.mark.parametrize("only_newer", [False, True])
-@pytest.mark.parametrize("storage", STORAGE)
-def test_every_layout_keeps_the_same_rows(spark, warehouse, storage, only_newer):
+def test_every_layout_keeps_the_same_rows(spark):
+    check_each(lambda case: compare_with_dictionary(spark, *case), product(STORAGE, [False, True]))
+
+
+def compare_with_dictionary(spark, storage, only_newer):
     chance, expected = random.Random(1), {}
     days = [None, date(2024, 1, 31), date(2024, 2, 1), date(1969, 7, 20)]
     ranks = chance.sample(range(100), 100)
-    table = KeyedTable(warehouse, "t", "id", **STORAGE[storage])
+    table = KeyedTable(Warehouse.scratch(spark), "t", "id", **STORAGE[storage])
     for size in (8, 5, 0, 9, 1):
         batch = [(chance.randrange(12), chance.choice(days), ranks.pop()) for _ in range(size)]
         for row in sorted(batch, key=lambda row: row[2]):
