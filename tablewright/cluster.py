@@ -83,9 +83,12 @@ def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]
 
     All jobs run to their end before the first failure, if any, is raised.
     """
-    inherit = inheritable_thread_target(spark)
+    running = []
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
-        running = [pool.submit(inherit(job) if callable(inherit) else job) for job in jobs]
+        for job in jobs:
+            # Each job needs its own copy of the caller's properties, as Spark keeps state in them.
+            inherit = inheritable_thread_target(spark)
+            running.append(pool.submit(inherit(job) if callable(inherit) else job))
     return [job.result() for job in running]
 
 

@@ -1,3 +1,5 @@
+import threading
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -25,3 +27,15 @@ def test_parallel_jobs_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, [lambda: 1 / 0, lambda: finished.append(spark.range(5).count())])
     assert finished == [5]
+
+
+def test_parallel_jobs_inherit_properties_without_sharing_them(spark):
+    context, both_have_written = spark.sparkContext, threading.Barrier(2, timeout=60)
+
+    def extend_label(ending):
+        context.setLocalProperty("label", context.getLocalProperty("label") + ending)
+        both_have_written.wait()
+        return context.getLocalProperty("label")
+
+    context.setLocalProperty("label", "job ")
+    assert in_parallel(spark, [partial(extend_label, name) for name in "ab"]) == ["job a", "job b"]
