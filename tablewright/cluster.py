@@ -124,9 +124,12 @@ class Folder:
         return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file in this folder."""
         with closing(self._files.create((self / name)._path, False)) as file:
-            file.write(text.encode())
+            file.write(content)
 
     def read_text(self, name: str) -> str | None:
         """The contents of a small file in this folder; None if there is no such file."""
@@ -141,10 +144,10 @@ class Folder:
             raise OSError(f"cannot move {self.uri} to {destination.uri}")
 
 
-def materialized(rows: DataFrame) -> DataFrame:
+def materialized(rows: DataFrame, parquet_options: dict | None = None) -> DataFrame:
     """``rows`` computed once into a scratch folder, for a plan that reads them several times."""
     path = f"{Folder.scratch(rows.sparkSession).uri}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**(parquet_options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

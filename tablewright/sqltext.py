@@ -20,6 +20,14 @@ def names(columns: Names | None) -> tuple[str, ...]:
     return tuple(dict.fromkeys(columns or ()))
 
 
+def unused_name(stem: str, taken: Iterable[str]) -> str:
+    """A name for a working column that differs from all ``taken`` ones, whatever their case."""
+    taken = {name.lower() for name in taken}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def quote(name: str) -> str:
     """An identifier that is safe whatever characters the name holds."""
     return "`" + name.replace("`", "``") + "`"
