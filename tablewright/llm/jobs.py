@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 from tablewright.cluster import Folder
 from tablewright.llm.exact_dedup import exact_duplicates
 from tablewright.llm.mixing import Census, Mix
+from tablewright.llm.near_dedup import near_duplicates
 from tablewright.llm.neighbours import CodeIndex
 from tablewright.llm.packing import cut_into_pieces, pack
+from tablewright.llm.surrogates import replace_personal_data
 from tablewright.llm.token_files import read_token_files, write_token_files
 from tablewright.llm.tokens import Vocabulary
+from tablewright.llm.toxicity import ToxicityModel, fit_toxicity
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 FILE_END_ID = 1
@@ -23,6 +27,14 @@ SOURCE_WEIGHTS = (5, 2, 1)
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 
+# A fifth of the documents is never learned from, so that a model can be judged on it.
+HELD_OUT = "crc32(CAST(doc_id AS string)) % 5 = 0"
+
+SURROGATE_KEY_SETTING = "spark.tablewright.surrogates.secret"
+PUBLIC_SURROGATE_KEY = "for trials only"
+
+log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -36,6 +48,30 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_checksum(read_token_files(spark, folder))
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its class of near duplicates and whether it is the one that stays."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how likely it is to be toxic, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = toxicity_model(docs, data_dir).score(docs)
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with its personal data replaced, and the spans of the replacements.
+
+    The key is the session's ``SURROGATE_KEY_SETTING``.
+    """
+    key = spark.conf.get(SURROGATE_KEY_SETTING, PUBLIC_SURROGATE_KEY)
+    if key == PUBLIC_SURROGATE_KEY:
+        log.warning("%s is not set, so anyone can recompute the surrogates", SURROGATE_KEY_SETTING)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, key).withColumn("n_entities", F.size("entities"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its size, its source's size and target, and the words that are taken."""
     mix = standard_mix(read_table(spark, data_dir, "documents"))
@@ -70,6 +106,12 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return CodeIndex.build(vectors).search(queries, NEIGHBOURS)
 
 
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model learned from those of ``docs`` that are labelled and not held out."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return fit_toxicity(docs, labels.where(f"NOT ({HELD_OUT})"))
+
+
 def standard_mix(docs: DataFrame) -> Mix:
     """A mix as large as the corpus, whose sources take ``SOURCE_WEIGHTS`` in turn by their names."""
     census = Census.of(docs)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import string
 import zlib
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -24,12 +25,16 @@ ID_TYPE = np.dtype("<u4")
 
 MAX_REMEMBERED = 600_000
 MAX_REMEMBERED_BYTES = 48
-_FRAGMENTS_PER_CALL = 4096
+_FRAGMENTS_PER_CALL = 512
 
-_BLANK = np.isin(np.arange(256), list(b" \t\n\r"))
-# The bytes that cannot start a white-space character in UTF-8.
-_SOLID = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
-_PROBE = " It's 10 o'clock,  isn't\tit?\nΟΔΟΣ ́e\r\n\r\nOf the (a)  b.\n\n  c \n"
+_BYTES = np.arange(256)
+_BLANK = np.isin(_BYTES, list(b" \t\n\r"))
+_STOP = np.isin(_BYTES, list(b".,;:!?#$%&*"))
+_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
+# In UTF-8 no white space starts with a solid byte, and no combining mark with one below this.
+_SOLID = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+_FIRST_MARK_BYTE = 0xCC
+_PROBE = " It's 10 o'clock,  isn't\tit?\nΟΔΟΣ J\u030c\r\n\r\nOf the (a)  b.\n\n  c.com etc... \n"
 
 
 @dataclass(frozen=True)
@@ -70,16 +75,20 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
-        # A tokenizer that merges across white space, or marks a text's start, gets whole texts.
+        # A shortcut is taken only if this tokenizer cannot tell. One that merges across white
+        # space, or marks where a text starts, gets whole texts.
+        expected = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         probe = pa.array([_PROBE])
-        self._may_cut = np.array_equal(self._encode(probe, True)[0], self._encode(probe, False)[0])
+        self._cuts = np.array_equal(self._encode(probe, cut=True, fold=False)[0], expected)
+        self._folds = np.array_equal(self._encode(probe, cut=True, fold=True)[0], expected)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return self._encode(texts, self._may_cut)
+        return self._encode(texts, self._cuts, self._folds)
 
-    def _encode(self, texts: pa.Array, cut: bool) -> tuple[np.ndarray, np.ndarray]:
+    def _encode(self, texts: pa.Array, cut: bool, fold: bool) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = raw_bytes(texts)
         cuts = _fragment_bounds(data, text_bounds) if cut else text_bounds
+        data = _with_small_initials(data) if fold else data
         fragments = binaries(data, cuts).dictionary_encode()
         distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
         encoded = pa.array(self._ids_of(distinct), pa.large_binary())
@@ -89,8 +98,8 @@ class _Encoder:
     def _ids_of(self, fragments: list[bytes]) -> list[bytes]:
         found = list(map(self._known.get, fragments))
         missing = [at for at, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > MAX_REMEMBERED:
-            # Starting again from the fragments in use keeps the frequent ones.
+        # Frequent fragments come early, so a full memory is kept until it stops matching the texts.
+        if len(self._known) >= MAX_REMEMBERED and len(missing) > len(fragments) / 2:
             self._known = {text: ids for text, ids in zip(fragments, found) if ids is not None}
         for first in range(0, len(missing), _FRAGMENTS_PER_CALL):
             places = missing[first : first + _FRAGMENTS_PER_CALL]
@@ -98,8 +107,9 @@ class _Encoder:
             encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             for at, encoding in zip(places, encodings):
                 found[at] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(fragments[at]) <= MAX_REMEMBERED_BYTES:
-                    self._known[fragments[at]] = found[at]
+            if len(self._known) < MAX_REMEMBERED:
+                short = (at for at in places if len(fragments[at]) <= MAX_REMEMBERED_BYTES)
+                self._known.update((fragments[at], found[at]) for at in short)
         return found
 
 
@@ -111,11 +121,24 @@ def _encoder(vocabulary: Vocabulary) -> _Encoder:
 
 
 def _fragment_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut before the last blank ahead of a word; a space stays with it, other blanks stand alone."""
-    low = np.flatnonzero(data[:-1] <= 0x20)
-    blanks = low[_BLANK[data[low]] & _SOLID[data[low + 1]]]
+    """Cut between a letter and a stop, and before the last blank ahead of a word.
+
+    A space stays with that word, and any other blank stands alone.
+    """
+    signs = np.flatnonzero(data[:-1] < ord("A"))
+    blanks = signs[_BLANK[data[signs]] & _SOLID[data[signs + 1]]]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[text_bounds] = True
+    is_cut[signs[_STOP[data[signs]] & _LETTER[data[signs - 1]]]] = True
     is_cut[blanks] = True
-    is_cut[blanks[data[blanks] != 0x20] + 1] = True
+    is_cut[blanks[data[blanks] != ord(" ")] + 1] = True
     return np.flatnonzero(is_cut)
+
+
+def _with_small_initials(data: np.ndarray) -> np.ndarray:
+    """The bytes with each ASCII capital after a blank in lower case, unless it may carry a mark."""
+    inner = data[1:-1]
+    capitals = np.flatnonzero((inner >= ord("A")) & (inner <= ord("Z"))) + 1
+    folded = data.copy()
+    folded[capitals[_BLANK[data[capitals - 1]] & (data[capitals + 1] < _FIRST_MARK_BYTE)]] |= 0x20
+    return folded
