@@ -24,7 +24,7 @@ _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 _LETTERS = re.compile(r"[^\W\d_]+")
 _DISGUISED = re.compile(r"[@$]?[^\W_]+(?:[@$!*][^\W_]+)*")
 _STRETCHED = re.compile(r"(.)\1{2,}")
-_INVISIBLE = re.compile("[­​-‍⁠﻿]")
+_INVISIBLE = re.compile(r"[­​-‍⁠﻿]")
 
 
 def plain_words(token: str) -> list[str]:

@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 from tablewright.cluster import materialized
 from tablewright.llm.documents import doc_id, whole_text
 from tablewright.llm.lexicon import ANY_ENDING, Matcher, plain_words, readings
+from tablewright.llm.minhash import Profiles
 from tablewright.llm.tasks import Words, map_batches, ship_library, slice_bounds, text_slices
 
 THRESHOLD = 0.5
 WINDOW_WORDS = 6
 ADDRESSED_WEIGHT = 2.0
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7)
 
 # Words that address the reader, in English, German, French and Spanish.
 ADDRESSING = frozenset(
@@ -44,13 +45,15 @@ REPORTING = frozenset(
 OPENING_QUOTES = "\"'“„‘«「"
 CLOSING_QUOTES = "\"'”“’»」"
 
-# What is believed before any label is seen: the bias, and the weights of exact matches in use, of
-# misspelled ones in use, and of matches that are only mentioned.
-PRIOR_WEIGHTS = (-3.0, 7.0, 4.5, 1.0)
+# What is believed before any label is seen. After the bias come the weights of having exact matches
+# in use, misspelled ones in use and ones that are only mentioned, and then of how many matches are in
+# use and how dense they are.
+PRIOR_WEIGHTS = (-4.0, 6.0, 3.5, 1.0, 1.0, 1.0)
 _PRIOR_PRECISION = 0.25
 
 _MAX_COUNTED_USES = 3
-_MIN_PRECISION = 0.8
+_MIN_PRECISION = 0.6
+_FAMILY_SHINGLE_WORDS = 3
 _MIN_EVIDENCE = 10.0
 _MAX_REMEMBERED_TOKENS = 400_000
 _EXACT, _MISSPELLED, _ADDRESSES, _REPORTS, _OPENS, _CLOSES = (1 << bit for bit in range(6))
@@ -91,7 +94,11 @@ class ToxicityModel:
         is_exact = flags[matches] & _EXACT > 0
         kinds = (use * is_exact, use * ~is_exact, use == 0)
         totals = [np.bincount(owners, weights, len(texts)) for weights in kinds]
-        return np.column_stack([np.ones(len(texts)), *np.tanh(totals)])
+        amount = totals[0] + totals[1] / 2
+        per_hundred = 100 * amount / np.maximum(np.diff(words.bounds), 1)
+        return np.column_stack(
+            [np.ones(len(texts)), *np.tanh(totals), np.log1p(amount), np.log1p(per_hundred)]
+        )
 
     def _probability(self, docs: DataFrame) -> Column:
         ship_library(docs.sparkSession)
@@ -198,7 +205,8 @@ def _learn_terms(examples: DataFrame, max_terms: int) -> frozenset[str]:
         & (F.col("evidence") >= _MIN_EVIDENCE)
     )
     best = telling.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()
-    return _without_needless_stems({row.term: row.evidence for row in best})
+    terms = _without_needless_stems({row.term: row.evidence for row in best})
+    return terms - _incidental(terms, examples.where("toxic"))
 
 
 def _without_needless_stems(evidence: dict[str, float]) -> frozenset[str]:
@@ -212,11 +220,44 @@ def _without_needless_stems(evidence: dict[str, float]) -> frozenset[str]:
     return frozenset(evidence) - needless
 
 
+def _incidental(terms: frozenset[str], toxic: DataFrame) -> frozenset[str]:
+    """The terms that owe most of their evidence to near copies of one text, such as its rare words.
+
+    Near copies are recognized by their smallest shingle.
+    """
+
+    def with_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            tokens, profiles = Words.of(part["text"]), Profiles.of(part["text"], _FAMILY_SHINGLE_WORDS)
+            families = profiles.shingles[profiles.bounds[:-1]].view(np.int64).tolist()
+            matched = [terms.intersection(_forms(_main_word(token))) for token in tokens.distinct]
+            pairs = [
+                (term, family)
+                for family, codes in zip(families, np.split(tokens.codes, tokens.bounds[1:-1]))
+                for term in set().union(*map(matched.__getitem__, codes.tolist()))
+            ]
+            fields = pa.struct({"term": pa.string(), "family": pa.int64()})
+            yield pa.RecordBatch.from_struct_array(pa.array(pairs, fields))
+
+    uses = map_batches(toxic, with_families, "term string, family long")
+    families = uses.groupBy("term", "family").count()
+    shares = families.groupBy("term").agg(F.expr("max(count) / sum(count) AS share"))
+    return frozenset(row.term for row in shares.where("share > 0.5").collect())
+
+
+def _main_word(token: str) -> str:
+    return max(plain_words(token), key=len, default="")
+
+
+def _forms(word: str) -> list[str]:
+    return [word, *(word[:length] + ANY_ENDING for length in STEM_LENGTHS if length <= len(word))]
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each word's and stem's uses in toxic and in clean texts, and its number of toxic texts."""
     for part in text_slices(batches):
         tokens, is_toxic = Words.of(part["text"]), part["toxic"].to_numpy(zero_copy_only=False)
-        words = pa.array([max(plain_words(token), key=len, default="") for token in tokens.distinct])
+        words = pa.array(map(_main_word, tokens.distinct), pa.string())
         owners, lengths = tokens.owners(), pc.utf8_length(words).to_numpy()
         for stem_length in (None, *STEM_LENGTHS):
             forms = pc.utf8_slice_codeunits(words, 0, stem_length).dictionary_encode()
@@ -255,19 +296,39 @@ def _describe(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _fit_weights(cases: list) -> tuple[float, ...]:
-    """Logistic regression that is drawn toward the prior, from rows of features, label and count."""
+    """Logistic regression that is drawn toward the prior, from rows of features, label and count.
+
+    No match may make a text look cleaner, so a weight that would be negative is held at 0.
+    """
     if not cases:
         return PRIOR_WEIGHTS
     features, labels, counts = (np.array(column, float) for column in zip(*cases))
-    # The loss never curves more than this, so these steps cannot overshoot.
-    curvature = (features.T * counts) @ features / 4 + _PRIOR_PRECISION * np.eye(len(PRIOR_WEIGHTS))
-    step, weights = np.linalg.inv(curvature), np.array(PRIOR_WEIGHTS)
+    prior, free = np.array(PRIOR_WEIGHTS), np.ones(len(PRIOR_WEIGHTS), bool)
     while True:
-        errors = counts * (_logistic(features @ weights) - labels)
-        change = step @ (features.T @ errors + _PRIOR_PRECISION * (weights - PRIOR_WEIGHTS))
-        weights -= change
-        if np.abs(change).max() < 1e-4:
+        weights = np.zeros(len(prior))
+        weights[free] = _newton(features[:, free], labels, counts, prior[free])
+        if weights[1:].min() >= 0:
             return tuple(weights.tolist())
+        free[1 + weights[1:].argmin()] = False
+
+
+def _newton(x: np.ndarray, labels: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    def loss(weights: np.ndarray) -> float:
+        odds = x @ weights
+        penalty = _PRIOR_PRECISION / 2 * np.square(weights - prior).sum()
+        return counts @ (np.logaddexp(0, odds) - labels * odds) + penalty
+
+    weights = prior
+    while True:
+        chances = _logistic(x @ weights)
+        slope = x.T @ (counts * (chances - labels)) + _PRIOR_PRECISION * (weights - prior)
+        curvature = (x.T * (counts * chances * (1 - chances))) @ x
+        step = np.linalg.solve(curvature + _PRIOR_PRECISION * np.eye(len(prior)), slope)
+        while loss(weights - step) > loss(weights):
+            step /= 2
+        weights = weights - step
+        if np.abs(step).max() < 1e-6:
+            return weights
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:
