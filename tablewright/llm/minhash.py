@@ -102,7 +102,8 @@ class Profiles:
         x, y = left.masses[shared], right.masses[places[shared]]
         order = np.argsort(x / y)
         x, y = x[order], y[order]
-        return float((1 / ((1 - np.cumsum(x)) / x + np.cumsum(y) / y)).sum())
+        x_above, y_up_to = 1 - np.cumsum(x), 1 - y.sum() + np.cumsum(y)
+        return float((1 / (x_above / x + y_up_to / y)).sum())
 
 
 def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:

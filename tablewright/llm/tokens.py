@@ -37,6 +37,11 @@ _FIRST_MARK_BYTE = 0xCC
 _PROBE = " It's 10 o'clock,  isn't\tit?\nΟΔΟΣ J\u030c\r\n\r\nOf the (a)  b.\n\n  c.com etc... \n"
 
 
+def vocabulary_path(file_name: str, folder: str | None = None) -> Path:
+    """A tokenizer's JSON file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return Path(folder or os.environ[FOLDER_VARIABLE]) / file_name
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's definition. It travels with the tasks, so executors need no copy of the file.
@@ -50,8 +55,7 @@ class Vocabulary:
 
     @classmethod
     def load(cls, file_name: str, folder: str | None = None) -> Vocabulary:
-        """Read a JSON file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-        path = Path(folder or os.environ[FOLDER_VARIABLE]) / file_name
+        path = vocabulary_path(file_name, folder)
         content = path.read_bytes()
         version = f"{path.stem}@{hashlib.sha256(content).hexdigest()[:12]}"
         return cls(version, zlib.compress(content, 1))
