@@ -34,6 +34,14 @@ def numbered(rows: DataFrame, column: str = "row") -> DataFrame:
     return materialized(rows.withColumn(column, F.monotonically_increasing_id()))
 
 
+def join_texts(texts: DataFrame, decisions: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join rows that hold texts to narrow rows about them, with the same plan at every size.
+
+    Both sides grow with the corpus, and stored sizes say little about either, so none is broadcast.
+    """
+    return texts.join(decisions.hint("merge"), on, how)
+
+
 def elect(members: DataFrame, group: list[str]) -> DataFrame:
     """Add ``keep_id``, ``group_size`` and ``kept`` to stored rows with ``identity`` and ``row``.
 
@@ -45,7 +53,7 @@ def elect(members: DataFrame, group: list[str]) -> DataFrame:
     groups = members.groupBy(*group).agg(
         F.min(precedence).alias("first"), F.count("*").alias("group_size")
     )
-    joined = lookup_join(members, materialized(groups.where("group_size > 1")), group)
+    joined = lookup_join(members, groups.where("group_size > 1"), group)
     alone = F.col("first").isNull()
     return joined.select(
         *members.columns,
@@ -59,4 +67,5 @@ def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that an outcome of :func:`elect` keeps."""
     key = unused_name("identity", docs.columns)
     kept = verdicts.where("kept").select(F.col("identity").alias(key))
-    return docs.withColumn(key, identity()).join(kept, key, "semi").dropDuplicates([key]).drop(key)
+    chosen = join_texts(docs.withColumn(key, identity()), kept, key, "semi")
+    return chosen.dropDuplicates([key]).drop(key)

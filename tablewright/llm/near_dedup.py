@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tablewright.cluster import materialized
 from tablewright.llm.components import LINKS, connected_components
-from tablewright.llm.documents import elect, identity, numbered, survivors, whole_text
+from tablewright.llm.documents import elect, identity, join_texts, numbered, survivors, whole_text
 from tablewright.llm.minhash import Profiles, band_keys, similarity_bounds
 from tablewright.llm.tasks import map_batches, text_slices
 from tablewright.operators.skew import lookup_join
@@ -83,18 +83,16 @@ def _verdicts(docs: DataFrame, rule: NearRule) -> DataFrame:
 
     everyone = nodes.select("node", F.explode("buckets").alias("bucket"))
     buckets = everyone.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
-    shared = materialized(buckets.where("n > 1").drop("n"))
-    seats = materialized(lookup_join(everyone, shared, "bucket", "inner"))
+    seats = materialized(lookup_join(everyone, buckets.where("n > 1").drop("n"), "bucket", "inner"))
 
     seated = nodes.select("node", "identity").join(seats.select("node").distinct(), "node")
-    texts = corpus.join(materialized(seated), "identity").dropDuplicates(["identity"])
+    texts = join_texts(corpus, seated, "identity").dropDuplicates(["identity"])
     load = f"1 + octet_length(text) DIV {_BYTES_PER_LOAD} AS load"
     texts = materialized(texts.selectExpr("node", "text", load))
 
     labels = _Verifier(texts, rule).components(seats).join(nodes.select("node", "shape"), "node")
     labels = labels.join(nodes.selectExpr("node AS component", "shape AS class"), "component")
-    members = sketches.drop("buckets")
-    members = lookup_join(members, materialized(labels.select("shape", "class")), "shape")
+    members = lookup_join(sketches.drop("buckets"), labels.select("shape", "class"), "shape")
     members = members.selectExpr("identity", "row", "coalesce(class, shape) AS class")
     return elect(materialized(members), ["class"])
 
@@ -150,7 +148,7 @@ class _Verifier:
                 (pmod(xxhash64(node), rows) AS row, at AS column, true AS asking)), array()),
             IF(answers, transform(sequence(0, rows - 1), at ->
                 (at AS row, pmod(xxhash64(node), columns) AS column, false AS asking)), array())))"""
-        placed = lookup_join(teams, blocks, "pivot").join(self.texts.drop("load"), "node")
+        placed = join_texts(self.texts.drop("load"), lookup_join(teams, blocks, "pivot"), "node")
         entries = placed.selectExpr("pivot", "component", "text", cells)
         entry = F.struct("asking", "component", "text")
         cell = ["pivot", "row", "column"]
@@ -163,7 +161,7 @@ class _Verifier:
         If a share s of a node's mass is on shingles that another component has too, its *slack* is
         1/s - 1. Two nodes' similarity is at most 1 / (1 + the sum of their slacks).
         """
-        texts = crowd.select("node", "component").distinct().join(self.texts, "node")
+        texts = join_texts(self.texts, crowd.select("node", "component").distinct(), "node")
         schema = "node long, component long, shingle long, mass double"
         uses = map_batches(materialized(texts), partial(_shingle_uses, self.rule), schema)
         holders = uses.groupBy("shingle").agg(F.expr("min(component) < max(component) AS several"))
