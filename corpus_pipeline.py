@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences: ``python corpus_pipeline.py DATA_DIR OUTPUT``.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``documents`` and
-``labels`` tables, and works on all that the stage before it kept. All but the last return rows of
-``docs`` unchanged, with whatever columns they have. In every stage a null text counts as empty, texts
-count whole at any length, and no rows give no rows.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``documents``
+and ``labels`` tables, and works on all that the stage before it kept. All but the last return rows
+of ``docs`` unchanged, with whatever columns they have. In every stage a null text counts as empty,
+texts count whole at any length, and no rows give no rows.
 """
 
 from __future__ import annotations

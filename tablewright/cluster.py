@@ -7,9 +7,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
+from contextlib import closing, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -64,11 +64,6 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
-def split_bytes(spark: SparkSession) -> int:
-    """The most bytes of a splittable file that the session gives to one task."""
-    return spark._jconf.filesMaxPartitionBytes()
-
-
 def smallest_task_bytes(spark: SparkSession) -> int:
     """The size below which the session merges a shuffle's partitions into one task; 0 if never."""
     merging = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
@@ -116,9 +111,6 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def is_empty(self) -> bool:
-        return not self._files.listStatusIterator(self._path).hasNext()
-
     def subfolders(self) -> list[str]:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
@@ -127,9 +119,11 @@ class Folder:
         self.write_bytes(name, text.encode())
 
     def write_bytes(self, name: str, content: bytes) -> None:
-        """Create a small file in this folder."""
-        with closing(self._files.create((self / name)._path, False)) as file:
+        """Create a small file in this folder, which appears complete or not at all."""
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        with closing(self._files.create(draft._path, False)) as file:
             file.write(content)
+        draft.move_to(self / name)
 
     def read_text(self, name: str) -> str | None:
         """The contents of a small file in this folder; None if there is no such file."""
@@ -140,6 +134,8 @@ class Folder:
 
     def move_to(self, destination: Folder) -> None:
         """Rename this folder. Nothing may be at the destination yet."""
+        if not self._files.exists(parent := destination._path.getParent()):
+            self._files.mkdirs(parent)
         if destination.exists() or not self._files.rename(self._path, destination._path):
             raise OSError(f"cannot move {self.uri} to {destination.uri}")
 
@@ -151,6 +147,15 @@ def materialized(rows: DataFrame, parquet_options: dict | None = None) -> DataFr
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, computed once for the whole block, and again only if an executor is lost."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

@@ -17,6 +17,14 @@ class SchemaChanged(Refused):
     """A batch's columns differ from the stored table's in a way that the policy forbids."""
 
 
+class LossyCast(Refused):
+    """A value would change if it were stored in the type that its column already has."""
+
+
+class OutOfOrder(Refused):
+    """A run is older than one that the history already records."""
+
+
 class UnfitTarget(Refused):
     """The stored relation is not the kind of table that the operation works on."""
 

@@ -1,6 +1,7 @@
 """Ready-made jobs over the shop's data.
 
 Each takes a session and the folder of the source tables, and returns a DataFrame. Jobs that store
-something do so in a scratch warehouse of their own. Beside each module, ``<module>_sql`` states the
-jobs' results independently in DuckDB's SQL, and the tests compare the two.
+something take a ``warehouse`` of their own, and use a scratch one without it. Called again with the
+same warehouse, those that replay loads or read streams go on where they stopped. Beside each
+module, ``<module>_sql`` states the jobs' results independently in DuckDB's SQL, for the tests.
 """

@@ -1,12 +1,13 @@
 """Jobs that keep tables current by upserts. Most replay the shop's loads, one run for each."""
 
 import logging
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.cluster import materialized
 from tablewright.errors import SchemaChanged
 from tablewright.jobs.marts import CALENDAR_SIZED
 from tablewright.jobs.tables import HASH_PARTITIONS
@@ -19,57 +20,75 @@ from tablewright.plans.incremental import (
     run_incremental,
     upsert_tested,
 )
+from tablewright.plans.project import build
+from tablewright.plans.replay import pending_loads, resumed
 from tablewright.shop.data import ARRIVAL, PAYMENT_METHODS, SHARED_SHIPMENT_COLUMNS, ShopData
 from tablewright.shop.live_marts import update_customers_mart
 from tablewright.shop.project import RAW_TABLES
+from tablewright.shop.sql_projects import milestone_models
 from tablewright.sources.loads import load_times
 from tablewright.sqltext import literal
-from tablewright.tables import ByPeriod, Hashed, KeyedTable, Sizing, Warehouse
+from tablewright.tables import ByLoad, ByPeriod, Deferral, Hashed, KeyedTable, Warehouse
 
 LAST_ARRIVAL_WINS = MergeRule(order_by=ARRIVAL, transient="row_seq")
 LOOK_BACK_DAYS = 3
+DAILY_BATCHES_FROM = date(2024, 3, 1)
+DAILY_BATCHES = 31
+UPDATE_TIME_ARCHIVED_FROM = datetime(2024, 2, 1)
 
 log = logging.getLogger(__name__)
 
 
-def incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_run(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Build the orders table once, then upsert what was loaded after the last load it holds."""
     orders = ShopData(spark, data_dir).log("raw_orders")
-    table = KeyedTable(Warehouse.scratch(spark), "orders", "id")
-    for loaded_at in load_times(orders):
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = KeyedTable(warehouse, "orders", "id")
+    for loaded_at in pending_loads(table, orders):
         delivered = with_key(orders.until(loaded_at), table.key)
         model = partial(newer_than_stored, delivered, column="loaded_at")
         run_incremental(table, model, LAST_ARRIVAL_WINS)
     return table.read()
 
 
-def incremental_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_high_water_mark(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """From each load take only orders updated after anything stored, so late rows are lost."""
     orders = ShopData(spark, data_dir).log("raw_orders")
-    table = KeyedTable(Warehouse.scratch(spark), "orders", "id")
-    for loaded_at in load_times(orders):
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = KeyedTable(warehouse, "orders", "id")
+    for loaded_at in pending_loads(table, orders):
         delivered = with_key(orders.at(loaded_at), table.key)
         model = partial(newer_than_stored, delivered, column="updated_at")
         run_incremental(table, model, LAST_ARRIVAL_WINS)
     return table.read()
 
 
-def incremental_newer_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_newer_wins(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Upsert each load so that a late row never overwrites a newer state of its order."""
     orders = ShopData(spark, data_dir).log("raw_orders")
-    table = KeyedTable(Warehouse.scratch(spark), "orders", "id")
-    for loaded_at in load_times(orders):
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = KeyedTable(warehouse, "orders", "id")
+    for loaded_at in pending_loads(table, orders):
         delivered = with_key(orders.at(loaded_at), table.key)
         table.upsert(delivered, newer_wins(["updated_at", *ARRIVAL]))
     return table.read().drop("row_seq")
 
 
-def incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_upsert(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Merge the last load of payments into the earlier ones, noting what happened to each row."""
     columns = ("id", "created_at", "order_id", "payment_method", "amount")
     loads = ShopData(spark, data_dir).log("raw_payments", *columns)
     last_load = literal(load_times(loads)[-1])
-    table = KeyedTable(Warehouse.scratch(spark), "payments", "id, created_at")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = KeyedTable(warehouse, "payments", "id, created_at")
     payments = with_key(loads.rows, table.key)
     target = payments.where(f"loaded_at < {last_load}").selectExpr("*", "'kept' AS merge_action")
     delta = payments.where(f"loaded_at = {last_load}").selectExpr("*", "'inserted' AS merge_action")
@@ -77,21 +96,73 @@ def incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.write(target, rule).upsert(delta, rule).read()
 
 
-def incremental_deferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert each load of customers by writing only the changed rows, as large tables do."""
+def incremental_deferred(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Upsert each load of customers by writing only the changed rows."""
     customers = ShopData(spark, data_dir).log("raw_customers")
-    sizing = Sizing(defer_from_mb=0)
-    table = KeyedTable(Warehouse.scratch(spark), "customers", "id", sizing=sizing)
-    for loaded_at in load_times(customers):
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = KeyedTable(warehouse, "customers", "id", deferral=Deferral())
+    for loaded_at in pending_loads(table, customers):
         table.upsert(with_key(customers.at(loaded_at), table.key), LAST_ARRIVAL_WINS)
     return table.read()
 
 
-def incremental_staging(spark: SparkSession, data_dir: str, staging: str = "view") -> DataFrame:
+def incremental_small_batches(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store the older order changes, then upsert each later day's, writing only changed rows."""
+    day_no = f"datediff(date(updated_at), {literal(DAILY_BATCHES_FROM)}) + 1"
+    batch_no = f"least(greatest({day_no}, 0), {DAILY_BATCHES}) AS batch_no"
+    changes = with_key(
+        ShopData(spark, data_dir).table("raw_orders"), "id"
+    ).selectExpr("*", batch_no)
+    # Sorted once, the log lets each batch skip the rows of the others.
+    changes = materialized(changes.sortWithinPartitions("batch_no"))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = KeyedTable(warehouse, "orders", "id", deferral=Deferral())
+    for number in resumed(table.warehouse, table.name, range(DAILY_BATCHES + 1)):
+        table.upsert(changes.where(f"batch_no = {number}"), MergeRule(ARRIVAL, transient=ARRIVAL))
+    return table.read()
+
+
+def incremental_sql_model(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """After every load, build a project whose SQL model keeps each order's milestones current."""
+    data = ShopData(spark, data_dir)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    for loaded_at in resumed(warehouse, "order_milestones", load_times(data.log("raw_orders"))):
+        build(warehouse, milestone_models(data.as_of(loaded_at)))
+    return warehouse.read("order_timings")
+
+
+def table_add_column(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Archive each load's orders in a partition of its own, gaining a column without a rewrite."""
+    columns = ("loaded_at", "id", "user_id", "order_date", "status")
+    orders = ShopData(spark, data_dir).log("raw_orders")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = KeyedTable(warehouse, "order_archive", columns[:2], ByLoad("loaded_at"))
+    rule = MergeRule("row_seq", transient="row_seq", on_schema_change="append_new_columns")
+    for loaded_at in pending_loads(table, orders):
+        added = ["updated_at"] if loaded_at >= UPDATE_TIME_ARCHIVED_FROM else []
+        table.upsert(with_key(orders.at(loaded_at), "id").select(*columns, *added, "row_seq"), rule)
+    archive = table.read()
+    if "updated_at" in archive.columns:
+        return archive
+    return archive.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS updated_at")
+
+
+def incremental_staging(
+    spark: SparkSession, data_dir: str, staging: str = "view", warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep running totals of order changes per customer with a model that reads its own table."""
     orders = ShopData(spark, data_dir).log("raw_orders", "user_id", "status")
-    table = KeyedTable(Warehouse.scratch(spark), "customer_activity", "user_id")
-    for loaded_at in load_times(orders):
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = KeyedTable(warehouse, "customer_activity", "user_id")
+    for loaded_at in pending_loads(table, orders):
         run_incremental(table, partial(running_totals, orders.at(loaded_at)), staging=staging)
     return table.read()
 
@@ -124,49 +195,62 @@ def running_totals(load: DataFrame, stored: DataFrame | None) -> DataFrame:
 
 
 def incremental_full_refresh(
-    spark: SparkSession, data_dir: str, refresh_from: datetime = datetime(2024, 2, 1)
+    spark: SparkSession,
+    data_dir: str,
+    refresh_from: datetime = datetime(2024, 2, 1),
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Upsert each account extract, with one full refresh that drops the accounts that have left."""
     columns = ("customer_id", "email", "tier", "city")
     extracts = ShopData(spark, data_dir).extracts("account_extracts", *columns)
-    table = KeyedTable(Warehouse.scratch(spark), "accounts", "customer_id")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = KeyedTable(warehouse, "accounts", "customer_id")
     times = load_times(extracts)
     refresh_at = next((time for time in times if time >= refresh_from), None)
-    for extracted_at in times:
+    for extracted_at in resumed(table.warehouse, table.name, times):
         run_incremental(table, extracts.at(extracted_at), full_refresh=extracted_at == refresh_at)
     return table.read()
 
 
-def incremental_hash_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_hash_partitioned(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Upsert each stock extract into a table that stays hash-partitioned by product."""
     key = ("product_id", "warehouse")
     extracts = ShopData(spark, data_dir).extracts("stock_extracts", *key, "on_hand", "shelf")
     layout = Hashed("product_id", HASH_PARTITIONS)
-    table = KeyedTable(Warehouse.scratch(spark), "stock", key, layout)
-    for extracted_at in load_times(extracts):
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = KeyedTable(warehouse, "stock", key, layout)
+    for extracted_at in pending_loads(table, extracts):
         table.upsert(extracts.at(extracted_at))
     return table.read(with_partition=True)
 
 
-def incremental_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_partitioned(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Upsert each load into orders stored by month, rewriting only the months that it touches."""
     orders = ShopData(spark, data_dir).log("raw_orders", "id", "user_id", "order_date", "status")
     layout = ByPeriod("order_date", "month", partition_column="order_month")
-    table = KeyedTable(Warehouse.scratch(spark), "orders", "id", layout)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = KeyedTable(warehouse, "orders", "id", layout)
     rule = MergeRule(order_by=ARRIVAL, transient=ARRIVAL)
-    for loaded_at in load_times(orders):
+    for loaded_at in pending_loads(table, orders):
         table.upsert(with_key(orders.at(loaded_at), table.key), rule)
     return table.read(with_partition=True)
 
 
-def incremental_tested_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_tested_upsert(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Test each load of payments, upsert the rows that pass and quarantine the others."""
-    data, warehouse = ShopData(spark, data_dir), Warehouse.scratch(spark)
+    data = ShopData(spark, data_dir)
+    warehouse = warehouse or Warehouse.scratch(spark)
     payments = data.log("raw_payments", "id", "order_id", "payment_method", "amount")
     orders = data.log("raw_orders", "id")
     table = KeyedTable(warehouse, "payments", "id")
     quarantine = KeyedTable(warehouse, "payments_quarantine", "row_seq")
-    for loaded_at in load_times(payments):
+    for loaded_at in pending_loads(table, payments):
         checks = [
             NotNull("id"),
             NotNull("amount"),
@@ -177,20 +261,26 @@ def incremental_tested_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def incremental_mart_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_mart_customers(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep the customers mart current, recomputing only the customers that each load affects."""
     logs = [ShopData(spark, data_dir).log(name) for name in RAW_TABLES]
-    mart = KeyedTable(Warehouse.scratch(spark), "customers", "customer_id")
-    for loaded_at in load_times(*logs):
+    warehouse = warehouse or Warehouse.scratch(spark)
+    mart = KeyedTable(warehouse, "customers", "customer_id")
+    for loaded_at in pending_loads(mart, *logs):
         update_customers_mart(mart, *(loads.at(loaded_at) for loads in logs), loaded_at)
     return mart.read()
 
 
-def incremental_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_daily_revenue(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep revenue per day, recomputing only from three days before the last stored one."""
     payments = ShopData(spark, data_dir).log("raw_payments", "id", "amount", "created_at")
-    table = KeyedTable(Warehouse.scratch(spark), "revenue", "payment_date", sizing=CALENDAR_SIZED)
-    for loaded_at in load_times(payments):
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = KeyedTable(warehouse, "revenue", "payment_date", sizing=CALENDAR_SIZED)
+    for loaded_at in pending_loads(table, payments):
         run_incremental(table, partial(recent_daily_revenue, payments.until(loaded_at), loaded_at))
     return table.read()
 
@@ -213,25 +303,33 @@ def recent_daily_revenue(
     )
 
 
-def incremental_schema_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_schema_ignore(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Upsert the newer feed into shipments, leaving out the column that the table does not have."""
-    return _merge_newer_feed(ShopData(spark, data_dir), "ignore")
+    return _merge_newer_feed(ShopData(spark, data_dir), warehouse, "ignore")
 
 
-def incremental_schema_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_schema_append(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Upsert the newer feed; the table gains its locker codes and keeps its own notes."""
-    return _merge_newer_feed(ShopData(spark, data_dir), "append_new_columns", "note")
+    return _merge_newer_feed(ShopData(spark, data_dir), warehouse, "append_new_columns", "note")
 
 
-def incremental_schema_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_schema_sync(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Upsert the newer feed; the table gains its locker codes and loses the notes that it lacks."""
-    return _merge_newer_feed(ShopData(spark, data_dir), "sync_all_columns", "note")
+    return _merge_newer_feed(ShopData(spark, data_dir), warehouse, "sync_all_columns", "note")
 
 
-def incremental_schema_fail(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_schema_fail(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Upsert the updates that fit the table's columns, and refuse those with a locker code."""
     data = ShopData(spark, data_dir)
-    table = _stored_shipments(data)
+    table = _stored_shipments(data, warehouse)
     updates = with_key(data.table("shipment_updates"), table.key)
     updates = updates.withColumn("billed_cents", F.col("billed_cents").cast("bigint"))
     rule = MergeRule(order_by="row_seq", transient="row_seq", on_schema_change="fail")
@@ -243,12 +341,15 @@ def incremental_schema_fail(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def _stored_shipments(data: ShopData, *own_columns: str) -> KeyedTable:
+def _stored_shipments(data: ShopData, warehouse: Warehouse | None, *own_columns: str) -> KeyedTable:
     shipments = data.table("shipments", *SHARED_SHIPMENT_COLUMNS, *own_columns)
-    return KeyedTable(Warehouse.scratch(data.spark), "shipments", "shipment_id").write(shipments)
+    warehouse = warehouse or Warehouse.scratch(data.spark)
+    return KeyedTable(warehouse, "shipments", "shipment_id").write(shipments)
 
 
-def _merge_newer_feed(data: ShopData, policy: str, *own_columns: str) -> DataFrame:
-    table = _stored_shipments(data, *own_columns)
+def _merge_newer_feed(
+    data: ShopData, warehouse: Warehouse | None, policy: str, *own_columns: str
+) -> DataFrame:
+    table = _stored_shipments(data, warehouse, *own_columns)
     rule = MergeRule(order_by="row_seq", transient="row_seq", on_schema_change=policy)
     return table.upsert(with_key(data.table("shipment_updates"), table.key), rule).read()

@@ -132,3 +132,29 @@ SHIPMENTS_IN_OWN_COLUMNS = _merged_shipments(SHIPMENT_COLUMNS)
 SHIPMENTS_IN_ALL_COLUMNS = _merged_shipments(f"{SHIPMENT_COLUMNS}, note, locker_code")
 SHIPMENTS_IN_FEED_COLUMNS = _merged_shipments(f"{SHIPMENT_COLUMNS}, locker_code")
 SHIPMENTS_WITHOUT_LOCKER_UPDATES = _merged_shipments(SHIPMENT_COLUMNS, "locker_code IS NULL")
+
+ORDERS_AFTER_DAILY_BATCHES = """
+SELECT id, user_id, order_date, status, updated_at,
+       CASE WHEN updated_at >= TIMESTAMP '2024-04-01' THEN 31
+            WHEN updated_at >= TIMESTAMP '2024-03-01' THEN day(updated_at)
+            ELSE 0 END::INT AS batch_no
+FROM raw_orders WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_no DESC, loaded_at DESC, row_seq DESC) = 1
+"""
+
+ORDER_MILESTONES = """
+SELECT id AS order_id,
+       min(updated_at) FILTER (status = 'placed') AS placed_at,
+       min(updated_at) FILTER (status = 'shipped') AS shipped_at,
+       min(updated_at) FILTER (status = 'completed') AS completed_at,
+       min(updated_at) FILTER (status = 'returned') AS returned_at,
+       max(loaded_at) AS last_loaded_at,
+       shipped_at::DATE - placed_at::DATE AS days_to_ship
+FROM raw_orders WHERE id IS NOT NULL GROUP BY id
+"""
+
+ORDER_ARCHIVE = f"""
+SELECT loaded_at, id, user_id, order_date, status,
+       CASE WHEN loaded_at >= TIMESTAMP '2024-02-01' THEN updated_at END AS updated_at
+FROM raw_orders WHERE id IS NOT NULL {last_arrival("loaded_at, id")}
+"""

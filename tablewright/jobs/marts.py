@@ -1,21 +1,26 @@
 """Jobs that build the shop's staging layer and marts, and test them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.plans.project import build, check_models
+from tablewright.plans.replay import pending_loads
 from tablewright.plans.snapshot import run_snapshot
 from tablewright.shop import models
 from tablewright.shop.data import ShopData
 from tablewright.shop.models import STG_CUSTOMERS, STG_ORDERS, STG_PAYMENTS
 from tablewright.shop.project import ORDER_HISTORY, raw_table, shop_models, staging_view
-from tablewright.sources.loads import load_times
+from tablewright.shop.sql_projects import gated_totals_models
+from tablewright.sqltext import literal
 from tablewright.tables import KeyedTable, Sizing, Warehouse
 
 # For marts with a row per calendar period, which stay small however much they read.
 CALENDAR_SIZED = Sizing(max_partitions=2)
 
 
-def mart_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_customers(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store each customer's first and latest order, number of orders and lifetime value."""
     data = ShopData(spark, data_dir)
     mart = models.customers_mart(
@@ -23,64 +28,112 @@ def mart_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         STG_ORDERS.without("status").read(data),
         STG_PAYMENTS.without("payment_method").read(data),
     )
-    return KeyedTable(Warehouse.scratch(spark), "customers", "customer_id").write(mart).read()
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return KeyedTable(warehouse, "customers", "customer_id").write(mart).read()
 
 
-def mart_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_orders(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store each order with the dollars paid by each method and in total."""
     data = ShopData(spark, data_dir)
-    table = KeyedTable(Warehouse.scratch(spark), "orders", "order_id")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = KeyedTable(warehouse, "orders", "order_id")
     return table.write(models.orders_mart(STG_ORDERS.read(data), STG_PAYMENTS.read(data))).read()
 
 
-def mart_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_monthly_revenue(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store orders, buyers, revenue and returned revenue by month."""
     data = ShopData(spark, data_dir)
     payments = STG_PAYMENTS.without("payment_method").read(data)
     months = models.monthly_revenue(STG_ORDERS.read(data), payments)
-    table = KeyedTable(Warehouse.scratch(spark), "revenue", "month_start", sizing=CALENDAR_SIZED)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = KeyedTable(warehouse, "revenue", "month_start", sizing=CALENDAR_SIZED)
     return table.write(months).read()
 
 
-def mart_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_delivery_times(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store each carrier's volume, days to deliver and overbilling by week."""
     weeks = models.delivery_times(ShopData(spark, data_dir).table("shipments"))
-    table = KeyedTable(Warehouse.scratch(spark), "delivery_times", "carrier, week_start")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = KeyedTable(warehouse, "delivery_times", "carrier, week_start", sizing=CALENDAR_SIZED)
     return table.write(weeks).read()
 
 
-def shop_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_staging(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the delivered payments by id, and read them in dollars through their staging view."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     payments = raw_table("raw_payments", ShopData(spark, data_dir).table)
     build(warehouse, [payments, staging_view(STG_PAYMENTS)])
     return warehouse.read(STG_PAYMENTS.name)
 
 
-def shop_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_test_suite(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the staging views and marts, then give the verdict of each of their twenty tests."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     project = shop_models(ShopData(spark, data_dir).table, with_history=False)
     build(warehouse, project, tests="skip")
     return check_models(warehouse, project)
 
 
-def shop_build_gated(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_build_gated(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Build the warehouse, but nothing that depends on a model with a failed test.
 
     Returns the outcome of each model above the raw tables, with its rows and its failing rows.
     """
     project = shop_models(ShopData(spark, data_dir).table)
-    result = build(Warehouse.scratch(spark), project, tests="gate")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    result = build(warehouse, project, tests="gate")
     return result.summary(model.name for model in project if model.inputs)
 
 
-def shop_orders_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_rule_gate(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """After every load, rebuild the order totals only if no payment is far later than its order.
+
+    Returns the log of builds: each one's failures and outcome, and the mart as it stood afterwards.
+    """
+    data = ShopData(spark, data_dir)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    builds = KeyedTable(warehouse, "builds", "loaded_at", sizing=CALENDAR_SIZED)
+    logs = data.log("raw_orders"), data.log("raw_payments")
+    for loaded_at in pending_loads(builds, *logs):
+        result = build(warehouse, gated_totals_models(data.as_of(loaded_at)), tests="gate")
+        (verdict,) = result.verdicts
+        outcome = "skipped" if result.outcomes["order_totals"] == "skipped" else "built"
+        figures = "bigint(NULL) AS row_count, bigint(NULL) AS amount_total"
+        if warehouse.describe("order_totals"):
+            figures = "count(*) AS row_count, sum(amount) AS amount_total FROM {{order_totals}}"
+        entry = f"{literal(loaded_at)} AS loaded_at, {verdict.failures}L AS failures"
+        builds.upsert(warehouse.sql(f"SELECT {entry}, {literal(outcome)} AS outcome, {figures}"))
+    built_at = "max(IF(outcome = 'built', loaded_at, NULL)) OVER (ORDER BY loaded_at) AS built_at"
+    # Without any load, one build was made only to create the tables.
+    log = builds.read().where(F.lit(not all(loads.rows.isEmpty() for loads in logs)))
+    return log.selectExpr(
+        "loaded_at", "failures", "outcome", built_at, "row_count", "amount_total"
+    )
+
+
+def shop_orders_snapshot(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """After every load, rebuild the orders mart and record the orders that differ in a history."""
-    data, warehouse = ShopData(spark, data_dir), Warehouse.scratch(spark)
+    data = ShopData(spark, data_dir)
+    warehouse = warehouse or Warehouse.scratch(spark)
     mart = KeyedTable(warehouse, "orders", "order_id")
     history = KeyedTable(warehouse, "orders_snapshot", "scd_id")
-    for loaded_at in load_times(data.log("raw_orders"), data.log("raw_payments")):
+    for loaded_at in pending_loads(history, data.log("raw_orders"), data.log("raw_payments")):
         known = data.as_of(loaded_at)
         mart.write(models.orders_mart(STG_ORDERS.read(known), STG_PAYMENTS.read(known)))
         run_snapshot(history, mart.read(), ORDER_HISTORY, loaded_at)

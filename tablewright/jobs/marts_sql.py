@@ -145,3 +145,19 @@ SELECT {version_id("order_id", "run_at")} AS scd_id, order_id, customer_id, orde
        lead(run_at) OVER (PARTITION BY order_id ORDER BY run_at) AS scd_valid_to
 FROM changed
 """
+
+GATED_BUILD_LOG = f"""
+WITH runs AS (SELECT loaded_at AS run_at FROM raw_orders UNION SELECT loaded_at FROM raw_payments),
+judged AS (
+    SELECT runs.run_at, count(DISTINCT o.id) AS row_count, sum(p.amount)::BIGINT AS amount_total,
+           count(*) FILTER (p.created_at > o.updated_at + INTERVAL 2160 HOURS) AS failures
+    FROM runs
+    LEFT JOIN {current_at_each_run("raw_orders")} o ON o.run_at = runs.run_at
+    LEFT JOIN {current_at_each_run("raw_payments")} p ON p.run_at = o.run_at AND p.order_id = o.id
+    GROUP BY runs.run_at)
+SELECT judged.run_at AS loaded_at, judged.failures,
+       CASE WHEN judged.failures = 0 THEN 'built' ELSE 'skipped' END AS outcome,
+       built.run_at AS built_at, built.row_count, built.amount_total
+FROM judged
+ASOF LEFT JOIN (FROM judged WHERE failures = 0) built ON judged.run_at >= built.run_at
+"""

@@ -1,10 +1,13 @@
 """Jobs that load and validate the shop's CSV files, whose records arrive in one table."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.cluster import in_parallel
 from tablewright.functions import forms, interval_micros
-from tablewright.plans.seed import load_seed, load_seed_catalog
+from tablewright.plans.seed import load_seed, load_seed_catalog, load_seed_folder
 from tablewright.shop.data import ShopData
 from tablewright.sources.inference import infer_types
 from tablewright.sources.records import parse_records
@@ -42,6 +45,26 @@ SUPPORT_CALLS = Seed.declared(
 PRICE_LIST = Seed.declared(
     {"region": "string", "sku": "string", "price": "numeric", "valid_on": "date"}, key="region, sku"
 )
+UPLOADS = {
+    "reviews": Seed.declared(
+        {"id": "bigint", "stars": "bigint", "written_on": "date", "body": "string"}
+    ),
+    "questions": Seed.declared({"id": "bigint", "body": "string"}),
+}
+
+
+def load_uploads(warehouse: Warehouse, root: str) -> DataFrame:
+    """Load each folder of ``UPLOADS`` under ``root`` into a table, and report on every record.
+
+    A stored record shows its table's values. Among files, the one with the greater name is later.
+    """
+
+    def load(name: str, seed: Seed) -> DataFrame:
+        report = load_seed_folder(warehouse, name, f"{root}/{name}", seed)
+        return report.select(F.lit(name).alias("folder"), "file", "line_no", "outcome", "row.*")
+
+    reports = in_parallel(warehouse.spark, [partial(load, *upload) for upload in UPLOADS.items()])
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), reports)
 
 
 def records_of(lines: DataFrame, file_name: str) -> DataFrame:
@@ -49,10 +72,10 @@ def records_of(lines: DataFrame, file_name: str) -> DataFrame:
     return parse_records(lines.where(F.col("file_name") == file_name).drop("file_name"))
 
 
-def seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def seed_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load every file into a typed, keyed table, and count its rejected and stored records."""
     data = ShopData(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     return load_seed_catalog(warehouse, data.table("csv_files"), data.table("csv_records"))
 
 
@@ -63,27 +86,35 @@ def seed_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_types(headers, parse_records(data.table("csv_records")))
 
 
-def seed_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def seed_typed_rows(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load the vouchers under a declared schema, keyed by their first column."""
-    return _load(spark, data_dir, "vouchers", VOUCHERS)
+    return _load(spark, data_dir, warehouse, "vouchers", VOUCHERS)
 
 
-def seed_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def seed_column_types(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load the loyalty cards, keeping as text the codes that look like numbers, flags or dates."""
-    cards = _load(spark, data_dir, "loyalty_cards", LOYALTY_CARDS)
+    cards = _load(spark, data_dir, warehouse, "loyalty_cards", LOYALTY_CARDS)
     return cards.select(*LOYALTY_CARDS.column_types)
 
 
-def seed_normalize_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def seed_normalize_values(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load the support calls with UTC times and interval durations, shown in microseconds."""
-    calls = _load(spark, data_dir, "support_calls", SUPPORT_CALLS)
+    calls = _load(spark, data_dir, warehouse, "support_calls", SUPPORT_CALLS)
     duration = interval_micros("duration").alias("duration_micros")
     return calls.select("call_id", "started_at", duration, "remark")
 
 
-def seed_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def seed_primary_key(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load the price list under its composite key; the last record of each key wins."""
-    return _load(spark, data_dir, "price_list", PRICE_LIST)
+    return _load(spark, data_dir, warehouse, "price_list", PRICE_LIST)
 
 
 def seed_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +123,9 @@ def seed_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return PRICE_LIST.rejected(records_of(lines, "price_list"))
 
 
-def _load(spark: SparkSession, data_dir: str, file_name: str, seed: Seed) -> DataFrame:
+def _load(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, file_name: str, seed: Seed
+) -> DataFrame:
     records = records_of(ShopData(spark, data_dir).table("csv_records"), file_name)
-    return load_seed(Warehouse.scratch(spark), file_name, seed, records).read()
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return load_seed(warehouse, file_name, seed, records).read()

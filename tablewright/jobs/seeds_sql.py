@@ -35,6 +35,13 @@ def _is_dated(cell: str, rest: str = "") -> str:
         AND try_cast({cell}[1:10] AS DATE) IS NOT NULL)"""
 
 
+def _instant(cell: str) -> str:
+    offset = f"regexp_extract({cell}, '[+-]..:..$')"
+    minutes = f"try_cast({offset}[1:3] AS INT) * 60 + try_cast({offset}[1] || {offset}[5:6] AS INT)"
+    local = f"try_cast(regexp_replace({cell}, '(Z|[+-]..:..)$', '') AS TIMESTAMP)"
+    return f"({local} - to_minutes(coalesce({minutes}, 0)))"
+
+
 INFERRED_TYPES = f"""
 WITH files AS (SELECT file_name, {_cells("header")} AS header FROM csv_files),
 named AS (
@@ -73,14 +80,19 @@ judged AS (
                 WHEN list_count(key) < len(key) THEN 'keyless' END AS fault
     FROM (SELECT *, {_cells("record")} AS c FROM csv_records) JOIN files USING (file_name)),
 key_cells AS (
-    SELECT file_name, record_id, unnest(key) AS cell, generate_subscripts(key, 1) AS place
-    FROM judged WHERE fault IS NULL),
+    SELECT file_name, record_id, fault, unnest(key) AS cell, generate_subscripts(key, 1) AS place
+    FROM judged WHERE fault IS DISTINCT FROM 'malformed'),
 key_values AS (
-    SELECT *, CASE WHEN bool_and({_whole("cell")} IS NOT NULL) OVER (PARTITION BY file_name, place)
-                   THEN {_whole("cell")}::VARCHAR ELSE cell END AS value
-    FROM key_cells),
+    SELECT *, CASE
+        WHEN bool_and({_whole("cell")} IS NOT NULL) OVER part THEN {_whole("cell")}::VARCHAR
+        WHEN bool_and(lower(cell) IN ('true', 'false')) OVER part THEN lower(cell)
+        WHEN bool_and({_is_dated("cell", f"([T ]{_CLOCK}{_FRACTION}{_ZONE})?")}) OVER part
+            THEN {_instant("cell")}::VARCHAR
+        ELSE cell END AS value
+    FROM key_cells WHERE cell IS NOT NULL WINDOW part AS (PARTITION BY file_name, place)),
 keys AS (
-    SELECT record_id, list(value ORDER BY place) AS stored_key FROM key_values GROUP BY record_id)
+    SELECT record_id, list(value ORDER BY place) AS stored_key
+    FROM key_values WHERE fault IS NULL GROUP BY record_id)
 SELECT file_name, len(names)::INT AS column_count, count(record_id) AS records,
        count(*) FILTER (fault = 'malformed') AS malformed,
        count(*) FILTER (fault = 'keyless') AS keyless, count(DISTINCT stored_key) AS stored_rows

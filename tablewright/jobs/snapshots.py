@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.operators.history import versions_from_changes
 from tablewright.operators.keys import latest_per_key, with_key
 from tablewright.operators.snapshots import CHANGE_TYPE, HistoryColumns, SnapshotRule, list_changes
-from tablewright.plans.snapshot import run_snapshot
+from tablewright.plans.replay import pending_loads
+from tablewright.plans.snapshot import as_history, run_snapshot
 from tablewright.shop.data import ARRIVAL, ShopData
-from tablewright.sources.loads import load_times
-from tablewright.tables import ByCondition, ByPeriod, KeyedTable, Ttl, Warehouse
+from tablewright.tables import ByPeriod, KeyedTable, Ttl, Warehouse
 
 BY_TIER_AND_CITY = SnapshotRule("customer_id", check_cols="tier, city")
 PRODUCT_HISTORY = SnapshotRule("product_id", "timestamp", "updated_at", hard_deletes="invalidate")
@@ -21,84 +21,117 @@ FAR_FUTURE = datetime(2199, 12, 31)
 CLOSED_VERSION_TTL = Ttl("scd_valid_to", timedelta(days=30))
 
 
-def snapshot_initial(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_initial(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Start a history of orders, in which each is one version, open since its last update."""
     columns = ("user_id", "order_date", "status", "updated_at")
     orders = ShopData(spark, data_dir).current("raw_orders", *columns)
     rule = SnapshotRule("id", "timestamp", "updated_at")
-    return run_snapshot(_new_history(spark), orders, rule).read()
+    return run_snapshot(_history(spark, warehouse), orders, rule).read()
 
 
-def snapshot_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_run(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep account history, opening a version whenever an account's update time advances."""
     rule = SnapshotRule("customer_id", "timestamp", "updated_at")
     columns = ("email", "tier", "city", "credit_cents", "updated_at")
-    return _replay(spark, data_dir, "account_extracts", rule, *columns).drop("updated_at")
+    return _replay(
+        spark, data_dir, warehouse, "account_extracts", rule, *columns
+    ).drop("updated_at")
 
 
-def snapshot_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_timestamp(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep account history by update time, closing the versions of accounts that leave.
 
     An account that returns with its former update time has that version opened again.
     """
     rule = SnapshotRule("customer_id", "timestamp", "updated_at", hard_deletes="invalidate")
-    history = _replay(spark, data_dir, "account_extracts", rule, "tier", "city", "updated_at")
+    history = _replay(
+        spark, data_dir, warehouse, "account_extracts", rule, "tier", "city", "updated_at"
+    )
     return history.drop("updated_at")
 
 
-def snapshot_check_cols(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_check_cols(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep account history by comparing tier and city; a new email alone is no change."""
-    return _replay(spark, data_dir, "account_extracts", BY_TIER_AND_CITY, "email", "tier", "city")
+    return _replay(
+        spark, data_dir, warehouse, "account_extracts", BY_TIER_AND_CITY, "email", "tier", "city"
+    )
 
 
-def snapshot_check_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_check_all(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep account history by comparing every business column, for a complete audit trail."""
     columns = ("email", "tier", "city", "credit_cents", "is_subscribed", "locale")
-    return _replay(spark, data_dir, "account_extracts", SnapshotRule("customer_id"), *columns)
+    return _replay(
+        spark, data_dir, warehouse, "account_extracts", SnapshotRule("customer_id"), *columns
+    )
 
 
-def snapshot_check_updated_at(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_check_updated_at(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep account history by comparing tier and city, dated by the account's own update time."""
     rule = replace(BY_TIER_AND_CITY, updated_at="updated_at")
-    history = _replay(spark, data_dir, "account_extracts", rule, "tier", "city", "updated_at")
+    history = _replay(
+        spark, data_dir, warehouse, "account_extracts", rule, "tier", "city", "updated_at"
+    )
     return history.drop("updated_at")
 
 
-def snapshot_delete_invalidate(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_delete_invalidate(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep account history in which a version ends when its account leaves the source."""
     rule = replace(BY_TIER_AND_CITY, hard_deletes="invalidate")
-    return _replay(spark, data_dir, "account_extracts", rule, "tier", "city")
+    return _replay(spark, data_dir, warehouse, "account_extracts", rule, "tier", "city")
 
 
-def snapshot_delete_new_record(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_delete_new_record(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep account history with a tombstone version for each time that an account is gone."""
     rule = replace(BY_TIER_AND_CITY, hard_deletes="new_record")
-    return _replay(spark, data_dir, "account_extracts", rule, "tier", "city")
+    return _replay(spark, data_dir, warehouse, "account_extracts", rule, "tier", "city")
 
 
-def snapshot_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_composite_key(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep the history of each product's stock in each warehouse, closing pairs that vanish."""
     rule = SnapshotRule("product_id, warehouse", hard_deletes="invalidate")
-    return _replay(spark, data_dir, "stock_extracts", rule, "on_hand", "shelf")
+    return _replay(spark, data_dir, warehouse, "stock_extracts", rule, "on_hand", "shelf")
 
 
-def snapshot_valid_to_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_valid_to_current(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep account history that, after its first run, ends open versions in the far future."""
-    rule, history = SnapshotRule("customer_id"), _new_history(spark)
+    rule, history = SnapshotRule("customer_id"), _history(spark, warehouse)
     columns = ("customer_id", "credit_cents", "is_subscribed")
     extracts = ShopData(spark, data_dir).extracts("account_extracts", *columns)
-    for extracted_at in load_times(extracts):
+    for extracted_at in pending_loads(history, extracts):
+        if history.warehouse.describe(history.name):
+            rule = replace(rule, valid_to_current=FAR_FUTURE)
         run_snapshot(history, extracts.at(extracted_at).select(*columns), rule, extracted_at)
-        rule = replace(rule, valid_to_current=FAR_FUTURE)
     return history.read()
 
 
-def snapshot_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_add_columns(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep account history across the extract in which the source gained its locale column."""
-    rule, history = SnapshotRule("customer_id"), _new_history(spark)
+    rule, history = SnapshotRule("customer_id"), _history(spark, warehouse)
     columns = ("customer_id", "tier", "city", "locale")
     extracts = ShopData(spark, data_dir).extracts("account_extracts", *columns)
-    for extracted_at in load_times(extracts):
+    for extracted_at in pending_loads(history, extracts):
         existing = columns if extracted_at >= LOCALE_ADDED_AT else columns[:-1]
         run_snapshot(history, extracts.at(extracted_at).select(*existing), rule, extracted_at)
     versions = history.read()
@@ -106,15 +139,18 @@ def snapshot_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.selectExpr("scd_id", *shown, "scd_updated_at", "scd_valid_from", "scd_valid_to")
 
 
-def snapshot_meta_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_meta_names(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep the history of customer names under the team's own names for the history columns.
 
     A customer that a load does not mention cannot have changed, so each run reads only its load.
     """
     log = ShopData(spark, data_dir).log("raw_customers")
     columns = HistoryColumns("version_id", "changed_at", "starts_at", "ends_at")
-    history = KeyedTable(Warehouse.scratch(spark), "name_history", columns.id)
-    for loaded_at in load_times(log):
+    warehouse = warehouse or Warehouse.scratch(spark)
+    history = KeyedTable(warehouse, "name_history", columns.id)
+    for loaded_at in pending_loads(history, log):
         customers = latest_per_key(with_key(log.at(loaded_at), "id"), "id", ARRIVAL).drop(*ARRIVAL)
         run_snapshot(history, customers, SnapshotRule("id", columns=columns), loaded_at)
     return history.read()
@@ -140,45 +176,57 @@ def snapshot_changes(
 
 
 def snapshot_merge(
-    spark: SparkSession, data_dir: str, run_at: datetime = CATALOGUE_READ_AT
+    spark: SparkSession,
+    data_dir: str,
+    run_at: datetime = CATALOGUE_READ_AT,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Take over the existing product history, and apply one snapshot of the catalogue to it.
-
-    Most of its versions are closed, so they are stored apart and the comparison skips them.
-    """
+    """Take over the existing product history, and apply one snapshot of the catalogue to it."""
     data = ShopData(spark, data_dir)
-    layout = ByCondition(PRODUCT_HISTORY.is_open_sql, partition_column="is_open")
-    history = _new_history(spark, layout=layout).write(data.table("product_history"))
+    history = as_history(_history(spark, warehouse), PRODUCT_HISTORY)
+    if not history.warehouse.describe(history.name):
+        history.write(data.table("product_history"))
     return run_snapshot(history, data.table("products"), PRODUCT_HISTORY, run_at).read()
 
 
-def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_backfill(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the whole history of orders' status and customer, from the log of their changes."""
     log = ShopData(spark, data_dir).log("raw_orders", "id", "user_id", "status", "updated_at")
     rule = SnapshotRule("id", updated_at="updated_at", check_cols="user_id, status")
     versions = versions_from_changes(log.rows, rule, ARRIVAL).drop("updated_at", *ARRIVAL)
-    return _new_history(spark).write(versions).read()
+    return _history(spark, warehouse).write(versions).read()
 
 
 def snapshot_ttl(
-    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 3, 1, 2)
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = datetime(2024, 3, 1, 2),
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Store the product history, then remove the versions closed 30 days ago or earlier."""
     layout = ByPeriod(CLOSED_VERSION_TTL.column, "quarter")
-    history = _new_history(spark, layout=layout, ttl=CLOSED_VERSION_TTL)
+    history = _history(spark, warehouse, layout=layout, ttl=CLOSED_VERSION_TTL)
     kept = history.write(ShopData(spark, data_dir).table("product_history")).expire(as_of).read()
     return kept.select("scd_id", "product_id", "price_cents", "scd_valid_from", "scd_valid_to")
 
 
-def _new_history(spark: SparkSession, **settings) -> KeyedTable:
-    return KeyedTable(Warehouse.scratch(spark), "history", "scd_id", **settings)
+def _history(spark: SparkSession, warehouse: Warehouse | None, **settings) -> KeyedTable:
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return KeyedTable(warehouse, "history", "scd_id", **settings)
 
 
 def _replay(
-    spark: SparkSession, data_dir: str, source: str, rule: SnapshotRule, *columns: str
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None,
+    source: str,
+    rule: SnapshotRule,
+    *columns: str,
 ) -> DataFrame:
     extracts = ShopData(spark, data_dir).extracts(source, *rule.key, *columns)
-    history = _new_history(spark)
-    for extracted_at in load_times(extracts):
+    history = _history(spark, warehouse)
+    for extracted_at in pending_loads(history, extracts):
         run_snapshot(history, extracts.at(extracted_at).drop("extracted_at"), rule, extracted_at)
     return history.read()

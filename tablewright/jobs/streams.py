@@ -5,55 +5,74 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.jobs.marts import CALENDAR_SIZED
 from tablewright.jobs.seeds import PRICE_LIST, records_of
 from tablewright.operators.checks import AcceptedValues, NotNull, Relationship
+from tablewright.operators.keys import with_key
 from tablewright.operators.snapshots import SnapshotRule
+from tablewright.operators.upsert import MergeRule
 from tablewright.shop.data import ARRIVAL, PAYMENT_METHODS, ShopData
 from tablewright.shop.live_marts import stream_orders_mart
 from tablewright.streaming import count_failures, keep_history, upsert_stream
-from tablewright.tables import KeyedTable, Warehouse
+from tablewright.tables import Deferral, KeyedTable, Warehouse
 
 
-def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep the payments table current from a stream of new and corrected rows."""
     payments = ShopData(spark, data_dir).stream("raw_payments")
-    table = KeyedTable(Warehouse.scratch(spark), "payments", "id")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = KeyedTable(warehouse, "payments", "id", deferral=Deferral())
     upsert_stream(payments, table, ARRIVAL).awaitTermination()
     return table.read()
 
 
-def stream_seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_seed_load(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load the price list's records as they arrive, passing over the bad ones."""
     records = records_of(ShopData(spark, data_dir).stream("csv_records"), "price_list")
-    table = KeyedTable(Warehouse.scratch(spark), "price_list", PRICE_LIST.key)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = KeyedTable(warehouse, "price_list", PRICE_LIST.key, deferral=Deferral())
     upsert_stream(PRICE_LIST.accepted(records, "record_id"), table, "record_id").awaitTermination()
     return table.read()
 
 
-def stream_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_snapshot(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep the history of orders from a stream of changes that may come in any order."""
     changes = ShopData(spark, data_dir).stream("raw_orders")
-    history = KeyedTable(Warehouse.scratch(spark), "order_history", "scd_id")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    history = KeyedTable(warehouse, "order_history", "scd_id")
     rule = SnapshotRule("id", "timestamp", "updated_at")
     keep_history(changes, history, rule, ARRIVAL).awaitTermination()
     return history.read().drop("updated_at", *ARRIVAL)
 
 
-def stream_mart_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_mart_orders(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep the orders mart current from the streams of order changes and payments."""
     data = ShopData(spark, data_dir)
-    mart = KeyedTable(Warehouse.scratch(spark), "orders", "order_id")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    mart = KeyedTable(warehouse, "orders", "order_id", deferral=Deferral())
     query = stream_orders_mart(mart, data.stream("raw_orders"), data.stream("raw_payments"))
     query.awaitTermination()
     return mart.read()
 
 
-def stream_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_checks(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Test payments as they arrive, and keep each load's counts of failing and repeated rows."""
-    data, warehouse = ShopData(spark, data_dir), Warehouse.scratch(spark)
+    data = ShopData(spark, data_dir)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    order_ids = with_key(data.table("raw_orders", "id"), "id")
+    order_ids = KeyedTable(warehouse, "order_ids", "id").write(order_ids, MergeRule()).read()
     checks = {
         "null_ids": NotNull("id"),
         "null_amounts": NotNull("amount"),
         "unlisted_methods": AcceptedValues("payment_method", PAYMENT_METHODS),
-        "unknown_orders": Relationship("order_id", to=data.table("raw_orders"), field="id"),
+        "unknown_orders": Relationship("order_id", to=order_ids, field="id"),
     }
     counts = KeyedTable(warehouse, "payment_checks", "loaded_at", sizing=CALENDAR_SIZED)
     count_failures(data.stream("raw_payments"), counts, checks, "row_seq").awaitTermination()

@@ -21,16 +21,20 @@ ORDER_DATE_BOUNDARIES = (date(2023, 12, 1), date(2024, 1, 15), date(2024, 3, 1))
 SHIPMENT_TTL = Ttl("created_at", timedelta(days=30))
 
 
-def scan_relation(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_relation(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Declare the catalogue's files as a source, and read its prices by name without copying it."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     prices = "SELECT product_id, category, price_cents FROM {{products}}"
     source = Source("products", ShopData(spark, data_dir).path("products"))
     build(warehouse, [source, View("prices", prices)])
     return warehouse.read("prices")
 
 
-def table_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_materialize(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store dated shipments with their product's name under a composite key, nested columns too."""
     data = ShopData(spark, data_dir)
     key = ("shipment_id", "created_at")
@@ -38,17 +42,21 @@ def table_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     products = data.table("products", "product_id", "product_name")
     dated = with_key(shipments, "created_at")
     model = lookup_join(dated, products, "product_id").drop("product_id")
-    stored = KeyedTable(Warehouse.scratch(spark), "shipped_products", key).write(model).read()
+    warehouse = warehouse or Warehouse.scratch(spark)
+    stored = KeyedTable(warehouse, "shipped_products", key).write(model).read()
     return stored.selectExpr(
         *key, "order_id", "product_name", "destination.*", "array_size(tags) AS tag_count"
     )
 
 
-def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_replace(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Rebuild the accounts under one name from each extract: first as a view, then as tables."""
     data = ShopData(spark, data_dir)
     extracts = data.extracts("account_extracts", "customer_id", "email", "tier", "city")
-    accounts = KeyedTable(Warehouse.scratch(spark), "accounts", "customer_id")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    accounts = KeyedTable(warehouse, "accounts", "customer_id")
     first, *later = load_times(extracts)
     accounts.warehouse.create_view(
         accounts.name,
@@ -61,12 +69,14 @@ def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.read()
 
 
-def view_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_materialize(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store a view after the first load of customers, and read the later loads through it."""
     log = ShopData(spark, data_dir).log("raw_customers")
     first_load = literal(load_times(log)[0])
     customers, last_wins = with_key(log.rows, "id"), MergeRule(ARRIVAL)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
 
     base = KeyedTable(warehouse, STG_CUSTOMERS.source, "id")
     base.write(customers.where(f"loaded_at = {first_load}"), last_wins)
@@ -75,29 +85,38 @@ def view_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(STG_CUSTOMERS.name)
 
 
-def table_hash_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_hash_partition(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store all account extracts in hash partitions that keep each customer's rows together."""
     key = ("customer_id", "extracted_at")
     rows = ShopData(spark, data_dir).table("account_extracts", *key, "email", "tier")
     layout = Hashed("customer_id", HASH_PARTITIONS)
-    table = KeyedTable(Warehouse.scratch(spark), "account_extracts", key, layout)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = KeyedTable(warehouse, "account_extracts", key, layout)
     return table.write(rows).read(with_partition=True)
 
 
-def table_partition_at_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_partition_at_keys(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the dated orders, split at chosen values of the date that leads their key."""
     orders = ShopData(spark, data_dir).current("raw_orders", "user_id", "order_date", "status")
     layout = KeyRanges("order_date", ORDER_DATE_BOUNDARIES)
-    table = KeyedTable(Warehouse.scratch(spark), "orders", "order_date, id", layout)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = KeyedTable(warehouse, "orders", "order_date, id", layout)
     return table.write(with_key(orders, table.key)).read(with_partition=True)
 
 
-def table_uniform_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_uniform_partitions(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the shipments in equally wide ranges between their least and greatest id."""
     columns = ("shipment_id", "order_id", "carrier", "created_at")
     shipments = ShopData(spark, data_dir).table("shipments", *columns)
     layout = KeyRanges.uniform_over(shipments, "shipment_id", KEY_RANGES)
-    table = KeyedTable(Warehouse.scratch(spark), "shipments", "shipment_id", layout)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = KeyedTable(warehouse, "shipments", "shipment_id", layout)
     return table.write(shipments).read(with_partition=True)
 
 
@@ -107,12 +126,15 @@ def table_balanced_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_ttl_expire(
-    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 4, 1, 2)
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = datetime(2024, 4, 1, 2),
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Store the shipments by month, then remove those that are 30 days old or older."""
     shipments = ShopData(spark, data_dir).table("shipments")
     layout = ByPeriod(SHIPMENT_TTL.column, "month")
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     table = KeyedTable(warehouse, "shipments", "shipment_id", layout, ttl=SHIPMENT_TTL)
     alive = table.write(shipments).expire(as_of).read()
     return alive.select("shipment_id", "order_id", "carrier", "created_at")

@@ -53,16 +53,23 @@ def versions_from_changes(changes: DataFrame, rule: SnapshotRule, order_by: Name
 def splice_changes(
     history: DataFrame, changes: DataFrame, rule: SnapshotRule, order_by: Names
 ) -> DataFrame:
-    """All versions of the keys in ``changes``, with those changes fitted between the stored ones.
+    """The versions that ``changes`` add or alter when they are fitted between the stored ones.
 
-    Upsert the result by version id. The history must come from :func:`versions_from_changes` under
-    the ``timestamp`` strategy: ``check`` forgets rows that a late change could make relevant.
+    ``history`` needs to hold only the versions of the changes' keys. Upsert the result by version
+    id. The history must come from :func:`versions_from_changes` under the ``timestamp`` strategy:
+    ``check`` forgets rows that a late change could make relevant.
     """
     if rule.strategy != "timestamp":
         raise ValueError("late changes can be fitted only into a history that keeps every change")
-    changed_keys = changes.select(*quoted(rule.key)).distinct()
-    affected = lookup_join(history.select(*quoted(changes.columns)), changed_keys, rule.key, "semi")
-    return versions_from_changes(changes.unionByName(affected), rule, order_by)
+    log = changes.unionByName(history.select(*quoted(changes.columns)))
+    versions = versions_from_changes(log, rule, order_by)
+    same = (
+        " <=> ".join(
+            comparable(f"{side}.{quote(field.name)}", field.dataType) for side in ("a", "b")
+        )
+        for field in versions.schema
+    )
+    return versions.alias("a").join(history.alias("b"), F.expr(" AND ".join(same)), "anti")
 
 
 def time_in_state(history: DataFrame, rule: SnapshotRule, state: str) -> DataFrame:

@@ -13,14 +13,15 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.errors import KeyViolation
-from tablewright.operators.schemas import comparable
-from tablewright.sqltext import Names, listed, literal, names, quote, quoted
+from tablewright.errors import KeyViolation, LossyCast
+from tablewright.operators.schemas import LOSSY_CAST, comparable
+from tablewright.sqltext import Names, listed, literal, names, quote, quoted, unused_name
 
 Order = str | Iterable[str | Column]
 
 _VIOLATION = "key violation: "
-_RAISED_VIOLATION = re.compile(rf"\[USER_RAISED_EXCEPTION\] {_VIOLATION}(.*?) SQLSTATE")
+_REFUSALS = {_VIOLATION: KeyViolation, LOSSY_CAST: LossyCast}
+_RAISED = re.compile(rf"(?s)\[USER_RAISED_EXCEPTION\] ({'|'.join(_REFUSALS)})(.*?) SQLSTATE")
 
 
 def latest_per_key(rows: DataFrame, key: Names, order_by: Order) -> DataFrame:
@@ -40,22 +41,23 @@ def one_row_per_key(
 
     With ``order_by`` the greatest row of each key wins. Without it, identical rows count once if
     ``allow_copies`` is set, and any other repeat fails the job. A null in the key always does.
-    Run the action inside :func:`key_violations_raised` to get a ``KeyViolation``.
+    Run the action inside :func:`refusals_raised` to get a ``KeyViolation``.
     """
     key = names(key)
     fold = _Fold(rows, key, order_by)
-    measures = ["count(*) AS _rows"]
+    count, differ = (unused_name(stem, rows.columns) for stem in ("_rows", "_differ"))
+    measures = [f"count(*) AS {count}"]
     faults = {"have a null in their key": " OR ".join(f"{part} IS NULL" for part in quoted(key))}
     if not fold.is_ordered and allow_copies:
-        measures.append(f"min({fold.rank}) != max({fold.rank}) AS _differ")
-        faults["differ but share the key"] = "_differ"
+        measures.append(f"min({fold.rank}) != max({fold.rank}) AS {differ}")
+        faults["differ but share the key"] = differ
     elif not fold.is_ordered:
-        faults["share the key"] = "_rows > 1"
+        faults["share the key"] = f"{count} > 1"
 
     shown_key = f"to_json(struct({listed(key)}), map('ignoreNullFields', 'false'))"
     cases = " ".join(
         f"WHEN {condition} THEN raise_error("
-        f"concat({literal(_VIOLATION)}, _rows, ' row(s) {fault} ', {shown_key}))"
+        f"concat({literal(_VIOLATION)}, {count}, ' row(s) {fault} ', {shown_key}))"
         for fault, condition in faults.items()
     )
     # Because it mentions the count, the optimizer keeps this test above the model's own filters.
@@ -63,15 +65,15 @@ def one_row_per_key(
 
 
 @contextmanager
-def key_violations_raised(relation: str) -> Iterator[None]:
-    """Turn a job that failed on a check of :func:`one_row_per_key` into a ``KeyViolation``."""
+def refusals_raised(relation: str) -> Iterator[None]:
+    """Turn a job that failed on a check of keys or casts into the refusal that it stands for."""
     try:
         yield
     except Exception as failure:
-        violation = _RAISED_VIOLATION.search(str(failure))
-        if violation is None:
+        raised = _RAISED.search(str(failure))
+        if raised is None:
             raise
-        raise KeyViolation(f"{relation}: {violation.group(1)}") from None
+        raise _REFUSALS[raised[1]](f"{relation}: {raised[2]}") from None
 
 
 def with_key(rows: DataFrame, key: Names) -> DataFrame:
@@ -84,14 +86,17 @@ class _Fold:
 
     def __init__(self, rows: DataFrame, key: tuple[str, ...], order_by: Order):
         self.key, self.columns = key, rows.columns
+        self.winner = unused_name("_winner", self.columns)
         absent = [part for part in key if part not in self.columns]
         if absent or not key:
             raise ValueError(f"the key {key} must name columns among {self.columns}")
 
         ranking = []
         for term in names(order_by) if isinstance(order_by, str) else order_by:
-            ranking.append(term if isinstance(term, str) else f"_rank_{len(ranking)}")
-            if not isinstance(term, str):
+            if isinstance(term, str):
+                ranking.append(term)
+            else:
+                ranking.append(unused_name("_rank", rows.columns))
                 rows = rows.withColumn(ranking[-1], term)
         self.rows, self.is_ordered = rows, bool(ranking)
 
@@ -102,13 +107,13 @@ class _Fold:
 
     def aggregate(self, *measures: str) -> DataFrame:
         winner = f"max({self.row})" if self.row == self.rank else f"max_by({self.row}, {self.rank})"
-        aggregates = [F.expr(text) for text in (f"{winner} AS _winner", *measures)]
+        aggregates = [F.expr(text) for text in (f"{winner} AS {self.winner}", *measures)]
         return self.rows.groupBy(*quoted(self.key)).agg(*aggregates)
 
     def unpack(self, winners: DataFrame) -> DataFrame:
         return winners.selectExpr(
             *(
-                quote(name) if name in self.key else f"_winner.{quote(name)} AS {quote(name)}"
+                quote(name) if name in self.key else f"{self.winner}.{quote(name)} AS {quote(name)}"
                 for name in self.columns
             )
         )

@@ -11,9 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
 
 from tablewright.errors import ContractViolation, SchemaChanged
-from tablewright.sqltext import one_of, quote
+from tablewright.sqltext import literal, one_of, quote
 
 SCHEMA_POLICIES = ("ignore", "append_new_columns", "sync_all_columns", "fail")
+LOSSY_CAST = "lossy cast: "
+
+_WIDER_TYPES = {
+    "tinyint": ("smallint", "int", "bigint", "double"),
+    "smallint": ("int", "bigint", "double"),
+    "int": ("bigint", "double"),
+    "float": ("double",),
+}
 
 
 @dataclass(frozen=True)
@@ -65,7 +73,8 @@ def evolve(stored: StructType, batch: StructType, key: tuple[str, ...], policy:
 
     ``ignore`` keeps the stored columns and needs the batch to have them all.
     ``append_new_columns`` adds the batch's new columns, and ``sync_all_columns`` also drops the
-    ones it lost. ``fail`` accepts no difference. A stored column never changes its type.
+    ones it lost. ``fail`` accepts no difference. A stored column never changes its type, and a
+    value that does not fit that type is refused.
     """
     one_of(policy, SCHEMA_POLICIES, "on_schema_change")
     difference = SchemaDifference.between(stored, batch)
@@ -135,7 +144,28 @@ def _by_name(schema: StructType) -> dict[str, StructField]:
 
 
 def _as_field(given: StructField | None, wanted: StructField) -> str:
-    value = quote(given.name) if given else "NULL"
-    if given is None or type_sql(given.dataType) != type_sql(wanted.dataType):
-        value = f"CAST({value} AS {type_sql(wanted.dataType)})"
-    return f"{value} AS {quote(wanted.name)}"
+    if given is None:
+        return f"CAST(NULL AS {type_sql(wanted.dataType)}) AS {quote(wanted.name)}"
+    return f"{_without_loss(given, wanted.dataType)} AS {quote(wanted.name)}"
+
+
+def _without_loss(given: StructField, wanted: DataType) -> str:
+    """The column in the wanted type. A value that this would alter fails the job."""
+    value, source, target = quote(given.name), type_sql(given.dataType), type_sql(wanted)
+    if source == target:
+        return value
+    if source == "void" or target == "string" or target in _WIDER_TYPES.get(source, ()):
+        return f"CAST({value} AS {target})"
+
+    # Text is judged by what it means, since one value can be written in many ways.
+    meaning = {"date": "timestamp_ntz"}.get(target, "double" if "decimal" in target else target)
+    judged_as = source if source != "string" else meaning
+    before, after = (
+        comparable(f"try_cast({side} AS {judged_as})", given.dataType)
+        for side in (value, f"try_cast({value} AS {target})")
+    )
+    complaint = literal(f"{LOSSY_CAST}column {given.name} is {target} and cannot hold ")
+    return (
+        f"IF({value} IS NULL OR {before} = {after}, try_cast({value} AS {target}), "
+        f"raise_error(concat({complaint}, CAST({value} AS STRING))))"
+    )

@@ -134,19 +134,24 @@ def version_id_sql(key_texts: list[str], start: str) -> str:
 
 
 def first_versions(source: DataFrame, rule: SnapshotRule, run_at: datetime) -> DataFrame:
-    """A new history: one open version for each key of the source."""
+    """A new history: one open version for each row of the source."""
     version = rule.version_sql(source.schema, rule.start_sql(source.schema, run_at))
-    return one_row_per_key(source, rule.key).selectExpr(*aliased(version))
+    return source.selectExpr(*aliased(version))
 
 
 def changed_versions(
-    history: DataFrame, source: DataFrame, rule: SnapshotRule, run_at: datetime
+    history: DataFrame,
+    source: DataFrame,
+    rule: SnapshotRule,
+    run_at: datetime,
+    buckets: int | None = None,
 ) -> DataFrame:
     """The versions that a run closes or opens, to be upserted into the history by their ids.
 
-    Where a closed and an open row share an id, the open one must win.
+    Where a closed and an open row share an id, the open one must win. For a history that is stored
+    in ``buckets`` by the source's key, only the source is shuffled.
     """
-    run = _Comparison(history, source, rule, run_at)
+    run = _Comparison(history, source, rule, run_at, buckets)
     end = rule.columns.valid_to
     return run.emit(
         ("_opens", run.opened),
@@ -197,14 +202,22 @@ class _Comparison:
         tombstone: The same for the tombstone that would follow its open version.
     """
 
-    def __init__(self, history: DataFrame, source: DataFrame, rule: SnapshotRule, run_at: datetime):
+    def __init__(
+        self,
+        history: DataFrame,
+        source: DataFrame,
+        rule: SnapshotRule,
+        run_at: datetime,
+        buckets: int | None = None,
+    ):
         columns, keeps_tombstones = rule.columns, rule.hard_deletes == "new_record"
         needed = (*rule.key, *(columns.all if keeps_tombstones else columns.required))
         missing = [name for name in needed if name not in history.columns]
         if missing:
             raise UnfitTarget(f"the stored history lacks the columns {', '.join(missing)}")
 
-        source = one_row_per_key(adopt_types(source, history.schema), rule.key)
+        source, key = adopt_types(source, history.schema), quoted(rule.key)
+        source = one_row_per_key(source.repartition(buckets, *key) if buckets else source, rule.key)
         start = rule.start_sql(source.schema, run_at, "incoming.")
         self.columns = names(history.columns + source.columns)
         self.stored = {name: f"stored.{quote(name)}" for name in history.columns}
@@ -219,13 +232,12 @@ class _Comparison:
         differs = self._differs_sql(source.schema, rule, start)
         outdated = f"stored IS NOT NULL AND incoming IS NOT NULL AND ({differs} OR {is_tombstone})"
         deleted = f"{rule.hard_deletes != 'ignore'} AND incoming IS NULL AND NOT {is_tombstone}"
-        key = quoted(rule.key)
-        self._pairs = lookup_join(
-            history.where(rule.is_open_sql).selectExpr(*key, "struct(*) AS stored"),
-            source.selectExpr(*key, "struct(*) AS incoming"),
-            rule.key,
-            "full",
-        ).selectExpr(
+        current = history.where(rule.is_open_sql).selectExpr(*key, "struct(*) AS stored")
+        offered, on = source.selectExpr(*key, "struct(*) AS incoming"), list(rule.key)
+        pairs = current.join(offered, on, "full") if buckets else lookup_join(
+            current, offered, on, "full"
+        )
+        self._pairs = pairs.selectExpr(
             "stored",
             "incoming",
             f"stored IS NULL OR ({outdated}) AS _opens",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tablewright.operators.keys import Order, one_row_per_key
 from tablewright.operators.schemas import SCHEMA_POLICIES, adopt_types, conform, evolve
-from tablewright.sqltext import Names, listed, matching, names, one_of, quote
+from tablewright.sqltext import Names, listed, matching, names, one_of, quote, quoted
 
 
 @dataclass(frozen=True)
@@ -62,12 +62,14 @@ class Batch:
 
     Attributes:
         schema: The columns that the table has afterwards.
+        bucket_by: The columns by which it and the table are distributed, if not by the key.
     """
 
     rows: DataFrame
     key: tuple[str, ...]
     rule: MergeRule
     schema: StructType
+    bucket_by: tuple[str, ...] = ()
 
     @classmethod
     def prepare(cls, delta: DataFrame, stored: StructType, key: Names, rule: MergeRule) -> Batch:
@@ -80,40 +82,64 @@ class Batch:
         rows = one_row_per_key(adopt_types(delta, schema), key, rule.order_by)
         return cls(rows.drop(*transient), key, rule, schema)
 
+    def in_buckets(self, buckets: int, columns: tuple[str, ...]) -> Batch:
+        """The batch distributed like its table, so that no merge has to move a stored row."""
+        rows = self.rows.repartition(buckets, *quoted(columns))
+        return replace(self, rows=rows, bucket_by=() if columns == self.key else columns)
+
     def merged_into(self, target: DataFrame) -> DataFrame:
         """All rows after the merge. Both sides hold each key once, so the join has no skew."""
-        return self._join(target, "full")
+        return self._merged(self.paired_with(conform(target, self.schema), "full"))
 
-    def outcome_against(self, target: DataFrame) -> DataFrame:
-        """The rows that the batch's keys have after the merge.
+    def changes_to(self, target: DataFrame) -> DataFrame:
+        """The rows that the merge inserts or replaces, as they are afterwards.
 
         ``target`` is read only if stored values can outlive a match.
         """
         has_all_columns = set(self.schema.names) <= set(self.rows.columns)
         if has_all_columns and not self.rule.replace_if and not self.rule.updates:
             return conform(self.rows, self.schema)
-        return self._join(target, "right")
-
-    def _join(self, target: DataFrame, how: str) -> DataFrame:
-        is_new = f"stored.{quote(self.key[0])} IS NULL"
-        replaces = f"incoming.{quote(self.key[0])} IS NOT NULL AND ({self.rule.replace_if or True})"
-        offered = set(self.rows.columns)
+        pairs = self.paired_with(conform(target, self.schema), "right")
+        return self._merged(pairs.where(self._wins_sql), keys_are_incoming=True)
+
+    def paired_with(self, target: DataFrame, how: str) -> DataFrame:
+        """A ``full`` or ``right`` join of ``stored`` rows with their key's ``incoming`` ones."""
+        if not self.bucket_by:
+            same_key = F.expr(matching(self.key, "stored", "incoming"))
+            return target.alias("stored").join(self.rows.alias("incoming"), same_key, how)
+        # Spark shuffles a join unless buckets are by all its columns, but groups within any
+        # buckets.
+        match = {f"_{at}": name for at, name in enumerate(quoted(names(self.bucket_by + self.key)))}
+        shown = [f"{column} AS {alias}" for alias, column in match.items()]
+        both = target.selectExpr(*shown, "struct(*) AS stored").unionByName(
+            self.rows.selectExpr(*shown, "struct(*) AS incoming"), allowMissingColumns=True
+        )
+        sides = (F.any_value(side, True).alias(side) for side in ("stored", "incoming"))
+        pairs = both.groupBy(*match).agg(*sides)
+        return pairs if how == "full" else pairs.where("incoming IS NOT NULL")
+
+    @property
+    def _wins_sql(self) -> str:
+        """The condition that a pair's incoming row is inserted or replaces the stored one."""
+        part = quote(self.key[0])
+        wins = f"stored.{part} IS NULL OR ({self.rule.replace_if or True})"
+        return f"incoming.{part} IS NOT NULL AND ({wins})"
+
+    def _merged(self, pairs: DataFrame, keys_are_incoming: bool = False) -> DataFrame:
+        is_new, offered = f"stored.{quote(self.key[0])} IS NULL", set(self.rows.columns)
 
         def merged(name: str) -> str:
             stored, incoming = f"stored.{quote(name)}", f"incoming.{quote(name)}"
-            if how == "right" and name in self.key:
+            if keys_are_incoming and name in self.key:
                 # Left as it is, the key tells Spark that the rows are still in their buckets.
                 return incoming
             inserted = incoming if name in offered else stored
             replaced = self.rule.updates.get(name, inserted)
             return (
-                f"CASE WHEN {is_new} THEN {inserted} WHEN {replaces} THEN {replaced} "
+                f"CASE WHEN {is_new} THEN {inserted} WHEN {self._wins_sql} THEN {replaced} "
                 f"ELSE {stored} END AS {quote(name)}"
             )
 
-        same_key = F.expr(matching(self.key, "stored", "incoming"))
-        stored_rows = conform(target, self.schema).alias("stored")
-        pairs = stored_rows.join(self.rows.alias("incoming"), same_key, how)
         rows = pairs.selectExpr(*map(merged, self.schema.names))
         return conform(rows, self.schema) if self.rule.updates else rows
 

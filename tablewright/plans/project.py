@@ -16,6 +16,7 @@ from tablewright.operators.checks import (
     FAILED_TESTS,
     Check,
     Relationship,
+    Singular,
     Suite,
     TraceableCheck,
     flag_rows,
@@ -48,11 +49,13 @@ class Model(ABC):
 
     Attributes:
         needs: The names of models that it reads.
+        after: The names of further models or rules that must have passed before it is built.
         settings: Further arguments for its ``KeyedTable``, such as a layout or a contract.
     """
 
     name: str
     needs: Sequence[str] = field(default=(), kw_only=True)
+    after: Sequence[str] = field(default=(), kw_only=True)
     checks: Sequence[Check] = field(default=(), kw_only=True)
     settings: Mapping[str, object] = field(default_factory=dict, kw_only=True)
 
@@ -63,13 +66,16 @@ class Model(ABC):
     @property
     def inputs(self) -> list[str]:
         """The models that must be stored before this one."""
-        return list(self.needs)
+        return [*self.needs, *self.after]
 
     @property
     def parents(self) -> list[str]:
         """The models that must be stored before this one is tested."""
         return [check.to for check in self.checks if _names_parent(check) and check.to != self.name]
 
+    def rows_under_test(self, warehouse: Warehouse) -> DataFrame:
+        return warehouse.read(self.name)
+
 
 @dataclass(frozen=True)
 class QueryModel(Model):
@@ -84,7 +90,8 @@ class QueryModel(Model):
 
     @property
     def inputs(self) -> list[str]:
-        return [*self.needs, *(named_relations(self.query) if isinstance(self.query, str) else ())]
+        named = named_relations(self.query) if isinstance(self.query, str) else []
+        return super().inputs + named
 
     def _rows(self, warehouse: Warehouse, *first: DataFrame | None) -> DataFrame:
         if isinstance(self.query, str):
@@ -141,15 +148,31 @@ class Table(QueryModel):
 
 @dataclass(frozen=True)
 class Incremental(QueryModel):
-    """A keyed table that builds upsert into. A function gets the stored rows, or None, first."""
+    """A keyed table that builds upsert into. A function gets the stored rows, or None, first.
+
+    Attributes:
+        later: SQL to use in place of ``query`` once the table exists. It may name the model itself,
+            to find out what is new.
+    """
 
     key: Names
     rule: MergeRule = MergeRule()
     staging: str = "view"
+    later: str | None = None
+
+    @property
+    def inputs(self) -> list[str]:
+        named = named_relations(self.later or "")
+        return super().inputs + [name for name in named if name != self.name]
 
     def store(self, run: Run) -> None:
         table = KeyedTable(run.warehouse, self.name, self.key, **self.settings)
-        model = partial(self._rows, run.warehouse)
+
+        def model(stored: DataFrame | None) -> DataFrame:
+            if self.later and stored is not None:
+                return run.warehouse.sql(self.later)
+            return self._rows(run.warehouse, stored)
+
         run_incremental(
             table, model, self.rule, staging=self.staging, full_refresh=run.full_refresh
         )
@@ -168,6 +191,23 @@ class Snapshot(QueryModel):
         _expire(run_snapshot(table, source, self.rule, run.started_at), run)
 
 
+@dataclass(frozen=True)
+class Rule(QueryModel):
+    """A test over any number of models: a query whose rows are the failures. It stores nothing.
+
+    In a gated build, models that list it in ``after`` are skipped if it finds any.
+    """
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "checks", [Singular(self.name, lambda failures: failures)])
+
+    def store(self, run: Run) -> None:
+        """There is nothing to bring up to date."""
+
+    def rows_under_test(self, warehouse: Warehouse) -> DataFrame:
+        return self._rows(warehouse)
+
+
 @dataclass(frozen=True)
 class BuildResult:
     """What a build did.
@@ -242,7 +282,8 @@ def build(
             untested = []
     for verdict in verdicts:
         level = logging.WARNING if verdict.failures else logging.INFO
-        log.log(level, "%s.%s: %s found %d failure(s): %s", *verdict)
+        subject = ".".join(filter(None, verdict[:2]))
+        log.log(level, "%s: %s found %d failure(s): %s", subject, *verdict[2:])
     return BuildResult(warehouse, models, outcomes, verdicts)
 
 
@@ -268,7 +309,7 @@ def _suite(warehouse: Warehouse, model: Model) -> Suite:
         replace(check, to=warehouse.read(check.to)) if _names_parent(check) else check
         for check in model.checks
     ]
-    return Suite(model.name, warehouse.read(model.name), checks)
+    return Suite(model.name, model.rows_under_test(warehouse), checks)
 
 
 def _names_parent(check: Check) -> bool:

@@ -15,9 +15,10 @@ from tablewright.cluster import in_parallel, materialized
 from tablewright.errors import InvalidSeed
 from tablewright.functions.forms import Form
 from tablewright.operators.upsert import MergeRule
-from tablewright.sources.records import parse_records, read_header, read_records
+from tablewright.sources.files import read_header, read_records
+from tablewright.sources.records import parse_records
 from tablewright.sources.seeds import Seed
-from tablewright.sqltext import Names, literal
+from tablewright.sqltext import Names, listed, literal, unused_name
 from tablewright.tables import KeyedTable, Warehouse
 
 REPORT_SCHEMA = (
@@ -28,9 +29,6 @@ REPORT_SCHEMA = (
 # that Parquet's statistics let it skip the other files' records.
 MAX_UNSORTED_FILES = 5
 
-_POSITION = "_record_id"
-_LAST_RECORD_WINS = MergeRule(order_by=_POSITION, transient=_POSITION)
-
 log = logging.getLogger(__name__)
 
 
@@ -38,8 +36,10 @@ def load_seed(
     warehouse: Warehouse, name: str, seed: Seed, records: DataFrame, **table_settings
 ) -> KeyedTable:
     """Replace the table ``name`` with a file's faultless records; the last one of each key wins."""
-    rows = seed.with_inferred_types(records).accepted(records, _POSITION)
-    return KeyedTable(warehouse, name, seed.key, **table_settings).write(rows, _LAST_RECORD_WINS)
+    position = unused_name("_record_id", seed.columns)
+    rows = seed.with_inferred_types(records).accepted(records, position)
+    last_wins = MergeRule(order_by=position, transient=position)
+    return KeyedTable(warehouse, name, seed.key, **table_settings).write(rows, last_wins)
 
 
 def load_seed_file(
@@ -48,12 +48,40 @@ def load_seed_file(
     path: str,
     key: Names | None = None,
     column_types: Mapping[str, Form | str] | None = None,
+    strict: bool = False,
     **table_settings,
 ) -> KeyedTable:
-    """Load a CSV file with a header, or a folder of them, as :func:`load_seed` does."""
-    seed = Seed(read_header(warehouse.spark, path), key, column_types or {})
-    records = read_records(warehouse.spark, path, seed.columns)
-    return load_seed(warehouse, name, seed, records, **table_settings)
+    """Load a CSV file with a header, or a folder of them, as :func:`load_seed` does.
+
+    Rejected records are counted and logged. If ``strict``, any of them refuses the whole load.
+    """
+    header, columns = read_header(warehouse.spark, path)
+    seed = Seed(columns, key, column_types or {})
+    records = read_records(warehouse.spark, path, header)
+    found = seed.inspect(records)
+    if faults := ", ".join(f"{count} {fault}" for fault, count in found.faults.items() if count):
+        if strict:
+            raise InvalidSeed(f"{path} has records that cannot be stored: {faults}")
+        log.warning("of %d records in %s, some are rejected: %s", found.records, path, faults)
+    return load_seed(warehouse, name, found.seed, records, **table_settings)
+
+
+def load_seed_folder(warehouse: Warehouse, name: str, path: str, seed: Seed) -> DataFrame:
+    """Load the files whose header is the seed's plain column names, and account for every line.
+
+    Returns a row per record or rejected line: its ``file``, first ``line_no`` and ``outcome``, and
+    if that is ``stored``, the table's ``row``. A file under another header is one ``bad_header``.
+    """
+    records = read_records(warehouse.spark, path, ",".join(seed.columns))
+    seed = seed.with_inferred_types(records)
+    rows = load_seed(warehouse, name, seed, records).read()
+    rows = rows.selectExpr(f"struct({listed(seed.key)}) AS key", "struct(*) AS row")
+
+    outcome = "IF(record_id.line_no = 1, 'bad_header', outcome) AS outcome"
+    outcomes = seed.outcomes(records).selectExpr("record_id.*", outcome, "key")
+    stored = outcomes.where("outcome = 'stored'").join(rows, "key", "left")
+    others = outcomes.where("outcome != 'stored'")
+    return stored.unionByName(others, allowMissingColumns=True).drop("key")
 
 
 def load_seed_catalog(warehouse: Warehouse, files: DataFrame, lines: DataFrame) -> DataFrame:

@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.errors import UnfitTarget
-from tablewright.operators.keys import key_violations_raised
+from tablewright.errors import OutOfOrder, UnfitTarget
+from tablewright.operators.keys import refusals_raised
 from tablewright.operators.snapshots import SnapshotRule, changed_versions, first_versions
 from tablewright.operators.upsert import MergeRule
 from tablewright.plans.incremental import drop_staging, staged
-from tablewright.sqltext import one_of
-from tablewright.tables import KeyedTable
+from tablewright.sqltext import literal, one_of, quote
+from tablewright.tables import KeyBuckets, KeyedTable, Versions
+
+
+def as_history(table: KeyedTable, rule: SnapshotRule) -> KeyedTable:
+    """The table laid out for versions, unless it declares a layout or a deferral of its own.
+
+    It is bucketed by the entity's key, with open versions apart. A run then shuffles no stored row,
+    and leaves the files of closed versions alone unless it changes one of those.
+    """
+    if table.layout != KeyBuckets() or table.deferral:
+        return table
+    return replace(table, layout=_layout(rule))
 
 
 def run_snapshot(
@@ -28,7 +40,8 @@ def run_snapshot(
 
     The first run opens a version for every key. Later runs read the source once, compare it with
     the open versions only, and upsert the versions that they close or open. New source columns
-    are added to the history. Repeating a run with the same ``run_at`` changes nothing.
+    are added to the history. Repeating a run with the same ``run_at`` changes nothing. Where runs
+    date the versions, one that is older than a recorded change is refused.
 
     Args:
         run_at: The UTC time of the run; by default, now.
@@ -37,15 +50,33 @@ def run_snapshot(
     one_of(staging, ("view", "table"), "staging")
     if rule.columns.id not in table.key or rule.columns.valid_to in table.key:
         raise ValueError(f"a history is keyed by {rule.columns.id}, not by {table.key}")
-    run_at = run_at or datetime.now(timezone.utc)
+    table, run_at = as_history(table, rule), run_at or datetime.now(timezone.utc)
     stored = table.warehouse.recover(table.name)
     drop_staging(table)
     if stored is None:
-        return table.write(first_versions(source, rule, run_at))
+        return table.write(first_versions(source, rule, run_at), MergeRule(), key_from=rule.key)
     if stored.kind != "table":
         raise UnfitTarget(f"{table.name} is a view, and a history must be a table")
 
+    history, buckets = table.read(), None
+    if stored.storage and stored.storage.bucket_by == rule.key:
+        buckets = stored.storage.buckets
+        if stored.storage.layout == _layout(rule).signature:
+            history = table.read_partitions([Versions.OPEN])
+    changes = changed_versions(history, source, rule, run_at, buckets)
+    if not rule.updated_at:
+        _refuse_if_older(table, rule, run_at)
     open_wins = MergeRule([F.expr(rule.is_open_sql)], on_schema_change="append_new_columns")
-    changes = changed_versions(table.read(), source, rule, run_at)
-    with key_violations_raised(table.name), staged(table, changes, staging) as delta:
+    with refusals_raised(table.name), staged(table, changes, staging) as delta:
         return table.upsert(delta, open_wins)
+
+
+def _layout(rule: SnapshotRule) -> Versions:
+    return Versions(rule.is_open_sql, bucket_by=rule.key)
+
+
+def _refuse_if_older(table: KeyedTable, rule: SnapshotRule, run_at: datetime) -> None:
+    """For a history that is in order, Parquet's statistics answer this without reading rows."""
+    start, end, now = quote(rule.columns.valid_from), quote(rule.columns.valid_to), literal(run_at)
+    if table.read().where(f"{start} > {now} OR {end} > {now} AND NOT {rule.is_open_sql}").count():
+        raise OutOfOrder(f"{table.name} already records changes after {run_at}")

@@ -70,6 +70,7 @@ SCHEMAS = {
     ),
     "csv_files": "file_name string, header string, primary_key string",
     "csv_records": "record_id bigint, file_name string, record string",
+    "csv_uploads": "file_id bigint, folder string, content string",
 }
 
 # The columns that shipments shares with its feed of updates and with its mirror.

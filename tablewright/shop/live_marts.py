@@ -1,37 +1,40 @@
-"""Marts that are kept current by recomputing only the rows that new data affects.
+"""Marts that are kept current at the cost of what new data changes.
 
-Delivered rows are first upserted into tracked tables. A tracked row remembers the run that wrote
-it and the parent that it had before, since an order or payment that moves changes its former owner
-too. The affected keys follow from stored rows alone, so a stopped run can be repeated.
+Delivered rows are upserted into *tracked* tables, where a row remembers the run that wrote it and
+its values before that run. Taking back the old values and adding the new ones adjusts stored totals
+per order, and those adjust totals per customer and day. So no order's payments and no customer's
+orders are ever gathered again, however many there are.
+
+Stored rows are only looked up within their buckets, and these tables write only what changes. Every
+step follows from stored rows and counts once per run, so a stopped run can be repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from contextlib import ExitStack
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.cluster import in_parallel
-from tablewright.operators.skew import fits_broadcast, measured, narrowed
-from tablewright.operators.upsert import newer_wins, when_changed
-from tablewright.shop.data import ARRIVAL
-from tablewright.shop.models import (
-    STG_CUSTOMERS,
-    STG_ORDERS,
-    STG_PAYMENTS,
-    Staging,
-    customers_mart,
-    orders_mart,
-)
-from tablewright.sqltext import literal
+from tablewright.operators.upsert import MergeRule, newer_wins, when_changed
+from tablewright.shop.data import ARRIVAL, PAYMENT_METHODS
+from tablewright.shop.models import STG_CUSTOMERS, STG_ORDERS, STG_PAYMENTS, Staging
+from tablewright.sqltext import listed, literal
 from tablewright.streaming import write_batches
-from tablewright.tables import KeyedTable
+from tablewright.tables import Deferral, KeyBuckets, KeyedTable
+
+Run = int | datetime
 
-_PARENT = {STG_ORDERS: "user_id", STG_PAYMENTS: "order_id"}
+# What a payment adds to each of its order's sums.
+_TOTAL = {"amount": "amount"}
+_BY_METHOD = {
+    f"{method}_amount": f"IF(payment_method = {literal(method)}, amount, 0)"
+    for method in PAYMENT_METHODS
+}
 
 
 def update_customers_mart(
@@ -45,37 +48,43 @@ def update_customers_mart(
 
     The mart's ``changed_at`` tells the last load that altered a customer's row.
     """
-    load = {STG_CUSTOMERS: customers, STG_ORDERS: orders, STG_PAYMENTS: payments}
-    customers, orders, payments = _track(mart, load, loaded_at)
-
-    repaid_ids = _changed(payments, loaded_at, "order_id", "former_parent").distinct()
-    repaid = orders.join(repaid_ids, "id", "semi")
-    affected = (
-        _changed(customers, loaded_at, "id")
-        .union(_changed(orders, loaded_at, "user_id", "former_parent"))
-        .union(repaid.select("user_id"))
+    steps = [
+        partial(_track, mart, STG_CUSTOMERS, customers, loaded_at),
+        partial(_track, mart, STG_ORDERS.without("status"), orders, loaded_at),
+        partial(_total_payments, mart, payments, _TOTAL, loaded_at),
+    ]
+    names, placed, paid = in_parallel(mart.warehouse.spark, steps)
+    days = _total_days(mart, placed, paid, loaded_at)
+
+    affected = _written("customer_id", loaded_at, names, days)
+    activity = days.lookup(affected).where("orders > 0").groupBy("customer_id")
+    activity = activity.agg(
+        F.expr("min(try_cast(day AS date)) AS first_order"),
+        F.expr("max(try_cast(day AS date)) AS most_recent_order"),
+        F.expr("sum(orders) AS number_of_orders"),
+        F.expr("IF(sum(amount_terms) > 0, sum(amount), NULL) AS customer_lifetime_value"),
+    )
+    rows = names.lookup(affected).select(*STG_CUSTOMERS.columns).join(
+        activity, "customer_id", "left"
     )
-    with ExitStack() as cached:
-        keys = cached.enter_context(measured(affected.toDF("customer_id").distinct()))
-        customers = STG_CUSTOMERS.of(customers).join(keys, "customer_id", "semi")
-        orders, payments = narrowed(STG_ORDERS.of(orders), keys), STG_PAYMENTS.of(payments)
-        if fits_broadcast(keys):
-            payments = narrowed(payments, cached.enter_context(measured(orders.select("order_id"))))
-        rows = customers_mart(customers, orders, payments)
-        stamped = rows.selectExpr("*", f"{literal(loaded_at)} AS changed_at")
-        return mart.upsert(stamped, when_changed(rows.columns))
+    stamped = rows.selectExpr("*", f"{literal(loaded_at)} AS changed_at")
+    return mart.upsert(stamped, when_changed(rows.columns))
 
 
 def update_orders_mart(
-    mart: KeyedTable, orders: DataFrame, payments: DataFrame, run: int | datetime
+    mart: KeyedTable, orders: DataFrame, payments: DataFrame, run: Run
 ) -> KeyedTable:
-    """Apply raw rows that may come in any order. Only a repeated call reuses a ``run``."""
-    orders, payments = _track(mart, {STG_ORDERS: orders, STG_PAYMENTS: payments}, run)
-    repaid = _changed(payments, run, "order_id", "former_parent")
-    affected = _changed(orders, run, "id").union(repaid)
-    with measured(affected.toDF("order_id").distinct()) as keys:
-        orders = STG_ORDERS.of(orders).join(keys, "order_id", "semi")
-        return mart.upsert(orders_mart(orders, narrowed(STG_PAYMENTS.of(payments), keys)))
+    """Apply raw rows that may come in any order. Runs rise, and only a repeated call reuses one."""
+    sums = _BY_METHOD | _TOTAL
+    steps = [
+        partial(_track, mart, STG_ORDERS, orders, run),
+        partial(_total_payments, mart, payments, sums, run),
+    ]
+    placed, paid = in_parallel(mart.warehouse.spark, steps)
+    affected = _written("order_id", run, placed, paid)
+    rows = placed.lookup(affected).join(paid.lookup(affected), "order_id", "left")
+    amounts = (f"IF({name}_terms > 0, {name}, NULL) AS {name}" for name in sums)
+    return mart.upsert(rows.selectExpr(*STG_ORDERS.columns, *amounts))
 
 
 def stream_orders_mart(
@@ -86,7 +95,7 @@ def stream_orders_mart(
     The streams are read as one, so that the mart has a single writer and a single checkpoint.
     """
 
-    def apply(batch: DataFrame, batch_id: int, mart: KeyedTable, *tracked: KeyedTable) -> None:
+    def apply(batch: DataFrame, batch_id: int, mart: KeyedTable) -> None:
         new_orders = batch.where("is_order").select(*orders.columns)
         new_payments = batch.where("NOT is_order").select(*payments.columns)
         update_orders_mart(mart, new_orders, new_payments, batch_id)
@@ -94,32 +103,84 @@ def stream_orders_mart(
     both = orders.selectExpr("*", "true AS is_order").unionByName(
         payments.selectExpr("*", "false AS is_order"), allowMissingColumns=True
     )
-    tracked = [_tracked_table(mart, staging) for staging in _PARENT]
-    return write_batches(both, [mart, *tracked], apply, **trigger)
+    return write_batches(both, [mart], apply, **trigger)
+
+
+def _state(mart: KeyedTable, name: str, key: Sequence[str]) -> KeyedTable:
+    layout = KeyBuckets(bucket_by=key[0])
+    return KeyedTable(
+        mart.warehouse, f"{mart.name}_{name}", key, layout, mart.sizing, deferral=Deferral()
+    )
+
+
+def _track(mart: KeyedTable, staging: Staging, delivered: DataFrame, run: Run) -> KeyedTable:
+    """Upsert delivered rows under their staged names; the last to arrive of each id wins."""
+    key, *values = staging.columns
+    rows = staging.of(delivered.where("id IS NOT NULL"), *ARRIVAL)
+    rule = newer_wins(ARRIVAL, updates=_remembering(values))
+    return _state(mart, staging.source, [key]).upsert(_stamped(rows, values, run), rule)
+
+
+def _total_payments(
+    mart: KeyedTable, delivered: DataFrame, sums: Mapping[str, str], run: Run
+) -> KeyedTable:
+    """Keep each order's ``sums``, and the number of terms in each, since a sum of none is null."""
+    payments = _track(mart, STG_PAYMENTS, delivered, run)
+    changes = _before_and_after(payments.read().where(f"written_in = {literal(run)}"), run)
+    terms = {f"{name}_terms": f"int({value} IS NOT NULL)" for name, value in sums.items()}
+    totals = _state(mart, "order_totals", ["order_id"])
+    return _adjust(totals, changes.where("order_id IS NOT NULL"), {**sums, **terms}, run)
+
+
+def _total_days(mart: KeyedTable, placed: KeyedTable, paid: KeyedTable, run: Run) -> KeyedTable:
+    """Keep the number and value of each customer's orders per day, which is empty if undated."""
+    affected = _written("order_id", run, placed, paid)
+    orders, totals = (
+        _before_and_after(table.lookup(affected), run, "order_id") for table in (placed, paid)
+    )
+    changes = orders.where("customer_id IS NOT NULL").join(totals, ["order_id", "sign"], "left")
+    changes = changes.selectExpr("*", "coalesce(string(order_date), '') AS day")
+    measures = {"orders": "1", "amount": "amount", "amount_terms": "amount_terms"}
+    return _adjust(_state(mart, "days", ["customer_id", "day"]), changes, measures, run)
+
+
+def _adjust(
+    totals: KeyedTable, changes: DataFrame, measures: Mapping[str, str], run: Run
+) -> KeyedTable:
+    """Add signed changes to the totals that do not include this run yet."""
+    sums = (F.expr(f"coalesce(sum(sign * {of}), 0) AS {name}") for name, of in measures.items())
+    net = changes.groupBy(*totals.key).agg(*sums).where(" OR ".join(f"{m} != 0" for m in measures))
+    added = {name: f"stored.{name} + incoming.{name}" for name in measures}
+    rule = MergeRule(
+        replace_if="incoming.written_in > stored.written_in", updates=added | _remembering(measures)
+    )
+    return totals.upsert(_stamped(net, measures, run), rule)
+
+
+def _stamped(rows: DataFrame, values: Sequence[str], run: Run) -> DataFrame:
+    nothing = f"IF(false, struct({listed(values)}), NULL)"
+    return rows.selectExpr("*", f"{literal(run)} AS written_in", f"{nothing} AS before")
 
 
-def _tracked_table(mart: KeyedTable, staging: Staging) -> KeyedTable:
-    return KeyedTable(mart.warehouse, f"{mart.name}_{staging.source}", "id", sizing=mart.sizing)
+def _remembering(values: Sequence[str]) -> dict[str, str]:
+    return {"before": f"struct({listed(values, 'stored')})"}
 
 
-def _track(mart: KeyedTable, load: Mapping[Staging, DataFrame], run: object) -> list[DataFrame]:
-    """Upsert each table's delivered rows, and return the tables' rows afterwards."""
+def _before_and_after(tracked: DataFrame, run: Run, *kept: str) -> DataFrame:
+    """Each row's values before the run, nulls if it is new, with ``sign`` -1, and after with 1."""
+    after = f"struct({listed(tracked.schema['before'].dataType.names)})"
+    before = f"IF(written_in = {literal(run)}, before, {after})"
+    both = f"inline(array((-1 AS sign, {before} AS state), (1 AS sign, {after} AS state)))"
+    return tracked.selectExpr(*kept, both).select(*kept, "sign", "state.*")
 
-    def upsert(staging: Staging, delivered: DataFrame) -> DataFrame:
-        columns = [*staging.columns.values(), *ARRIVAL, f"{literal(run)} AS written_in"]
-        updates = {}
-        if staging in _PARENT:
-            columns.append("bigint(NULL) AS former_parent")
-            updates["former_parent"] = f"stored.{_PARENT[staging]}"
-        rows = delivered.where("id IS NOT NULL").selectExpr(*columns)
-        table = _tracked_table(mart, staging)
-        return table.upsert(rows, newer_wins(ARRIVAL, updates=updates)).read()
 
-    return in_parallel(mart.warehouse.spark, [partial(upsert, *entry) for entry in load.items()])
+def _written(column: str, run: Run, one: KeyedTable, other: KeyedTable) -> DataFrame:
+    """The column's values in the rows of two tracked tables whose values the run has changed."""
 
+    def changed(tracked: DataFrame) -> DataFrame:
+        after = f"struct({listed(tracked.schema['before'].dataType.names)})"
+        return tracked.where(
+            f"written_in = {literal(run)} AND NOT before <=> {after}"
+        ).select(column)
 
-def _changed(tracked: DataFrame, run: object, *columns: str) -> DataFrame:
-    """The values that the rows written in ``run`` have in any of the columns, as ``id``."""
-    written = tracked.where(f"written_in = {literal(run)}")
-    values = written.selectExpr(f"explode(array({', '.join(columns)})) AS id")
-    return values.where("id IS NOT NULL")
+    return changed(one.read()).union(changed(other.read()))

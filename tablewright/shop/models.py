@@ -39,9 +39,9 @@ class Staging:
         kept = {name: raw for name, raw in self.columns.items() if name != unused}
         return replace(self, columns=kept)
 
-    def of(self, keyed_rows: DataFrame) -> DataFrame:
-        """The model over rows of the raw table."""
-        return keyed_rows.selectExpr(*self._projection())
+    def of(self, keyed_rows: DataFrame, *carried: str) -> DataFrame:
+        """The model over rows of the raw table, with any further columns of theirs."""
+        return keyed_rows.selectExpr(*self._projection(), *carried)
 
     def read(self, data: ShopData) -> DataFrame:
         """The model straight from the delivered rows, with nothing stored in between."""

@@ -1,4 +1,4 @@
-"""CSV records as rows of cells, from a column of text or from files.
+"""CSV records as rows of cells, and typed CSV exports.
 
 A *records* DataFrame has ``record_id``, which orders the records of a file, and ``cells``, a list
 of text in which empty cells are null. ``cells`` itself is null for a record that cannot be read.
@@ -8,11 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from tablewright.cluster import input_bytes, split_bytes
-from tablewright.errors import InvalidSeed
-from tablewright.sqltext import listed
+from pyspark.sql.types import StructType
 
 # A field by RFC 4180. The quantifiers are possessive, so matching takes linear time and no stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
@@ -24,7 +20,6 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_UNREADABLE = "_unreadable_record"
 
 
 def split_cells(record: Column) -> Column:
@@ -42,56 +37,25 @@ def parse_records(lines: DataFrame, record: str = "record") -> DataFrame:
     return lines.select("*", F.explode(F.array(split_cells(F.col(record)))).alias("cells"))
 
 
-def read_header(spark: SparkSession, path: str) -> list[str | None]:
-    """The names in the first record of a CSV file, or of one of the files in a folder."""
-    first = spark.read.options(**_DIALECT).csv(path, header=False, multiLine=True).head()
-    if first is None:
-        raise InvalidSeed(f"{path} has no header")
-    return list(first)
-
-
-def read_records(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
-    """The records of CSV files whose headers all name ``columns``, ordered by file and position."""
-    schema = StructType([StructField(name, StringType()) for name in (*columns, _UNREADABLE)])
-    rows = spark.read.options(**_DIALECT).csv(
-        path,
-        schema,
-        multiLine=_is_read_whole(spark, path),
-        enforceSchema=False,
-        columnNameOfCorruptRecord=_UNREADABLE,
-    )
-    return rows.selectExpr(
-        "struct(_metadata.file_name, _metadata.file_block_start, "
-        "monotonically_increasing_id() AS row_no) AS record_id",
-        f"explode(array(IF({_UNREADABLE} IS NULL, array({listed(columns)}), NULL))) AS cells",
-    )
-
-
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows to a new folder of CSV files that :func:`read_csv` reads back unchanged."""
     rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """CSV exports with a known schema. A wrong header or a bad record fails the job.
-
-    Unlike in a seed, a quoted empty cell is empty text; only an unquoted one is null.
-    """
-    strict = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST", nullValue="\0")
-    return strict.csv(path, schema, multiLine=_is_read_whole(spark, path))
-
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str, multiline: bool = True
+) -> DataFrame:
+    """Machine-written CSV exports with a known schema. A wrong header or bad record fails the job.
 
-def _is_read_whole(spark: SparkSession, path: str) -> bool:
-    """Whether each file gets a single task, as it must if a quoted cell holds a line break.
+    Unlike in a seed, a quoted empty cell is empty text; only an unquoted one is null. For files of
+    unknown make, use :func:`~tablewright.sources.files.read_records`.
 
-    Such a cell leaves a line with an odd number of quotes. Data that has them, and is large, is
-    best delivered as many files.
+    Args:
+        multiline: Whether a cell may hold a line break. Each file is then read by one task, so
+            large exports should come as many files, as those of :func:`write_csv` do.
     """
-    lines = spark.read.text(path)
-    if input_bytes(lines) <= split_bytes(spark):
-        return True
-    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    return not lines.where(f"({quotes}) % 2 = 1").isEmpty()
+    strict = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST", nullValue="\0")
+    return strict.csv(path, schema, multiLine=multiline)
 
 
 def _unquoted(field: Column) -> Column:

@@ -15,7 +15,7 @@ from tablewright.functions.casts import spark_type
 from tablewright.functions.forms import Form
 from tablewright.operators.skew import lookup_join
 from tablewright.sources.inference import FITS_ALL, fitting_forms, narrowest_form
-from tablewright.sqltext import Names, names, quote
+from tablewright.sqltext import Names, listed, names, quote
 
 _DECLARED_FORMS = {
     form.data_type: form
@@ -30,9 +30,6 @@ _DECLARED_FORMS = {
 }
 _DECIMAL = re.compile(r"decimal\(\s*(\d+)\s*,\s*(\d+)\s*\)")
 
-# A key column gets no inferred type but these. Others would merge keys such as 1.5 and 1.50.
-_KEY_FORMS = (forms.WHOLE_NUMBER, forms.DATE)
-
 
 @dataclass(frozen=True)
 class Inspection:
@@ -90,12 +87,12 @@ class Seed:
         counts, bits = {}, dict.fromkeys(self.columns, FITS_ALL)
         for group in groups.collect():
             counts[group.fault] = group.records
-            name = None if group.place is None else self.columns[group.place]
-            if name and not (name in self.key and group.fault == "null_key"):
-                bits[name] &= group.bits
+            if group.place is not None:
+                bits[self.columns[group.place]] &= group.bits
 
         inferred = {name: narrowest_form(bits[name]) for name in self.columns}
-        inferred |= {name: forms.TEXT for name in self.key if inferred[name] not in _KEY_FORMS}
+        # As doubles, keys that differ only beyond their precision would be merged.
+        inferred |= {name: forms.TEXT for name in self.key if inferred[name] == forms.NUMBER}
         faults = {fault: counts.get(fault, 0) for fault in ("malformed", "null_key", "bad_value")}
         typed = replace(self, column_types=inferred | self.column_types)
         return Inspection(typed, sum(counts.values()), faults)
@@ -131,22 +128,24 @@ class Seed:
         faultless = self.screen(records).where("fault IS NULL")
         return faultless.selectExpr("typed.*", f"record_id AS {quote(order_column)}")
 
-    def rejected(self, records: DataFrame) -> DataFrame:
-        """The records that a load would not store, each with its ``reason``.
+    def outcomes(self, records: DataFrame) -> DataFrame:
+        """Every record with its typed ``key`` and the ``outcome`` that a load gives it.
 
-        That is its fault, or ``superseded`` if a later faultless record has the same key.
+        That is its fault, or ``superseded`` if a later faultless record has its key, or ``stored``.
         """
-        key = {f"_key_{place}": f"typed.{quote(name)}" for place, name in enumerate(self.key)}
         shown = [quote(name) for name in records.columns if name != "cells"]
-        screened = self.screen(records).selectExpr(
-            *shown, "fault", *(f"{value} AS {name}" for name, value in key.items())
-        )
-        faultless = screened.where("fault IS NULL").groupBy(*key)
+        key = f"struct({listed(self.key, 'typed')}) AS key"
+        screened = self.screen(records).selectExpr(*shown, "fault", key)
+        faultless = screened.where("fault IS NULL").groupBy("key")
         repeated = faultless.agg(F.expr("max(record_id) AS _last"), F.expr("count(*) AS _records"))
-        judged = lookup_join(screened, repeated.where("_records > 1"), list(key)).selectExpr(
-            *shown, "coalesce(fault, IF(record_id < _last, 'superseded', NULL)) AS reason"
-        )
-        return judged.where("reason IS NOT NULL")
+        outcome = "coalesce(fault, IF(record_id < _last, 'superseded', 'stored')) AS outcome"
+        judged = lookup_join(screened, repeated.where("_records > 1"), "key")
+        return judged.selectExpr(*shown, "key", outcome)
+
+    def rejected(self, records: DataFrame) -> DataFrame:
+        """The records that a load would not store, each with its outcome as the ``reason``."""
+        unstored = self.outcomes(records).where("outcome != 'stored'")
+        return unstored.drop("key").withColumnRenamed("outcome", "reason")
 
 
 def _form(declared: Form | str) -> Form:

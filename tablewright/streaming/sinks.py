@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewright.cluster import cached
 from tablewright.operators.checks import TraceableCheck
 from tablewright.operators.history import splice_changes, versions_from_changes
 from tablewright.operators.keys import with_key
 from tablewright.operators.snapshots import SnapshotRule
 from tablewright.operators.upsert import MergeRule, newer_wins
-from tablewright.sqltext import Names, quote
+from tablewright.plans.snapshot import as_history
+from tablewright.sqltext import Names, literal, quote
 from tablewright.streaming.batches import write_batches
-from tablewright.tables import ByPeriod, KeyedTable
+from tablewright.tables import Deferral, KeyedTable
 
 
 def upsert_stream(
@@ -42,11 +44,15 @@ def keep_history(
 
     def apply(batch: DataFrame, batch_id: int, history: KeyedTable) -> None:
         if history.warehouse.recover(history.name):
-            history.upsert(splice_changes(history.read(), batch, rule, order_by))
+            with cached(history.lookup(batch, rule.key)) as affected:
+                # Once it is filled, its own size decides whether to look for hot keys.
+                affected.count()
+                history.upsert(splice_changes(affected, batch, rule, order_by))
         else:
-            history.write(versions_from_changes(batch, rule, order_by))
+            versions = versions_from_changes(batch, rule, order_by)
+            history.write(versions, key_from=[*rule.key, rule.updated_at])
 
-    return write_batches(changes, [history], apply, **trigger)
+    return write_batches(changes, [as_history(history, rule)], apply, **trigger)
 
 
 def count_failures(
@@ -60,11 +66,10 @@ def count_failures(
 
     Each load has its ``row_count``, one count of failing rows per entry of ``checks``, and
     ``repeated_rows``, those whose ``row_id`` it had brought before. The ids seen so far are kept in
-    a second table that is split by day, so a batch reads and writes only those of its own loads.
+    a second table. A batch reads only those of its own loads, and writes only its new ones.
     """
     (load,) = counts.key
-    by_day = ByPeriod(load, "day")
-    seen = KeyedTable(counts.warehouse, f"{counts.name}_seen", [load, row_id], by_day)
+    seen = KeyedTable(counts.warehouse, f"{counts.name}_seen", [load, row_id], deferral=Deferral())
     totals = ["row_count", *checks, "repeated_rows"]
     add_once = MergeRule(
         replace_if="incoming.batch_id > stored.batch_id",
@@ -74,8 +79,12 @@ def count_failures(
     def apply(batch: DataFrame, batch_id: int, counts: KeyedTable, seen: KeyedTable) -> None:
         this_batch = f"{batch_id}L AS batch_id"
         ids = batch.selectExpr(quote(load), quote(row_id), this_batch)
-        seen.upsert(ids, MergeRule(replace_if="false"))
-        first_seen = seen.read().where(f"batch_id = {batch_id}").groupBy(quote(load)).count()
+        if seen.warehouse.recover(seen.name):
+            first, last = batch.selectExpr(f"min({quote(load)})", f"max({quote(load)})").first()
+            in_these_loads = f"{quote(load)} BETWEEN {literal(first)} AND {literal(last)}"
+            ids = ids.join(seen.lookup(ids).where(in_these_loads), list(seen.key), "anti")
+        added = seen.upsert(ids).read().where(f"batch_id = {batch_id}")
+        first_seen = added.groupBy(quote(load)).count()
 
         for name, check in checks.items():
             batch = check.flag(batch, name)

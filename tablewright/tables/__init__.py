@@ -4,19 +4,24 @@ from tablewright.tables.catalog import Relation
 from tablewright.tables.keyed import KeyedTable, Ttl
 from tablewright.tables.layouts import (
     ByCondition,
+    ByLoad,
     ByPeriod,
+    Deferral,
     Hashed,
     KeyBuckets,
     KeyRanges,
     Layout,
     SizedRanges,
     Sizing,
+    Versions,
 )
 from tablewright.tables.warehouse import Warehouse
 
 __all__ = [
     "ByCondition",
+    "ByLoad",
     "ByPeriod",
+    "Deferral",
     "Hashed",
     "KeyBuckets",
     "KeyRanges",
@@ -26,5 +31,6 @@ __all__ = [
     "SizedRanges",
     "Sizing",
     "Ttl",
+    "Versions",
     "Warehouse",
 ]

@@ -6,11 +6,11 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tablewright.cluster import Folder
 from tablewright.operators.schemas import type_sql
@@ -19,9 +19,11 @@ from tablewright.sqltext import listed, literal, quote
 # The key is recorded by column position, because Spark masks properties that mention a "token".
 _KEY_PROPERTY = "tablewright.key_positions"
 _LAYOUT_PROPERTY = "tablewright.layout"
-_EARLIER_BYTES_PROPERTY = "tablewright.earlier_bytes"
 _OVERLAY_PROPERTY = "tablewright.overlay"
 _DEFINITION_FILE = "_definition.sql"
+_ADDED_COLUMNS_FILE = "_columns_after_{}.sql"
+# Each partition has two possible homes, so that new contents arrive while the old are in use.
+_SPARE_HOMES = "spare"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _NEEDS_URI_ESCAPES = re.compile(r'[\s%?#\[\]{}<>"^`|\\]')
 
@@ -30,17 +32,13 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Storage:
-    """The physical shape of a table.
-
-    Attributes:
-        earlier_bytes: For a table of deferred rows, the total size of the ones that it replaced.
-    """
+    """The physical shape of a table."""
 
     key: tuple[str, ...] = ()
     layout: str = "none"
     partition_column: str | None = None
     buckets: int | None = None
-    earlier_bytes: int = 0
+    bucket_by: tuple[str, ...] = ()
 
     def folder(self, partition: object) -> str:
         """The name of the folder for a partition value: an integer, a date or None."""
@@ -48,17 +46,15 @@ class Storage:
 
     def definition(self, schema: StructType) -> str:
         """The part of ``CREATE TABLE`` that follows the name."""
-        columns = (f"{quote(field.name)} {type_sql(field.dataType)}" for field in schema)
-        clauses = [f"({', '.join(columns)}) USING parquet"]
+        clauses = [f"({_columns_sql(schema)}) USING parquet"]
         if self.partition_column:
             clauses.append(f"PARTITIONED BY ({quote(self.partition_column)})")
         if self.buckets:
-            key = listed(self.key)
-            clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS")
+            by = listed(self.bucket_by)
+            clauses.append(f"CLUSTERED BY ({by}) SORTED BY ({by}) INTO {self.buckets} BUCKETS")
         properties = {
             _KEY_PROPERTY: json.dumps([schema.names.index(part) for part in self.key]),
             _LAYOUT_PROPERTY: self.layout,
-            _EARLIER_BYTES_PROPERTY: str(self.earlier_bytes),
         }
         pairs = (f"{literal(name)} = {literal(value)}" for name, value in properties.items())
         return "\n".join([*clauses, f"TBLPROPERTIES ({', '.join(pairs)})"])
@@ -108,8 +104,14 @@ class Catalog:
                 table = self.qualified(name)
                 self.spark.sql(f"CREATE TABLE {table} {definition}")
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION {literal((folder / name).uri)}")
-                if self.entry(name).storage.partition_column:
-                    self.spark.catalog.recoverPartitions(table)
+                while added := (folder / name).read_text(self._next_columns_file(name)):
+                    self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added})")
+                if column := self.entry(name).storage.partition_column:
+                    # Partitions that Spark recovers by itself do not follow a rename of their
+                    # table.
+                    for home in (folder / name, folder / name / _SPARE_HOMES):
+                        found = (at for at in home.subfolders() if at.startswith(f"{column}="))
+                        self.point_partitions(name, {at: home / at for at in found})
                     self.measure(name)
         self.spark.sql(f"ALTER DATABASE {quote(self.database)} SET LOCATION {literal(folder.uri)}")
 
@@ -145,7 +147,7 @@ class Catalog:
             layout=properties[_LAYOUT_PROPERTY],
             partition_column=entry.get("partition_columns", [None])[0],
             buckets=entry.get("num_buckets"),
-            earlier_bytes=int(properties[_EARLIER_BYTES_PROPERTY]),
+            bucket_by=tuple(entry.get("bucket_columns", ())),
         )
         return Relation("table", entry["location"], storage)
 
@@ -173,6 +175,14 @@ class Catalog:
             self.discard(name)
             raise
 
+    def add_columns(self, name: str, columns: Iterable[StructField]) -> None:
+        """Widen a table without touching its files, whose rows read null in the new columns."""
+        if added := _columns_sql(columns):
+            folder, file = self.folder(name), self._next_columns_file(name)
+            if self.saves_definitions and not (folder / file).exists():
+                folder.write_text(file, added)
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({added})")
+
     def rename(self, old: str, new: str, kind: str = "table") -> None:
         self.spark.sql(f"ALTER {kind} {self.qualified(old)} RENAME TO {self.qualified(new)}")
 
@@ -191,9 +201,16 @@ class Catalog:
         found = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
         return {row.partition for row in found}
 
-    def add_partitions(self, name: str, folders: Iterable[str]) -> None:
-        if specs := " ".join(map(_partition_spec, folders)):
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {specs}")
+    def point_partitions(self, name: str, places: Mapping[str, Folder]) -> None:
+        """Make each of these partitions, whether new or not, read from its place."""
+        table, known = self.qualified(name), self.partition_folders(name)
+        at = {folder: f"LOCATION {literal(place.uri)}" for folder, place in places.items()}
+        if new := " ".join(
+            f"{_partition_spec(folder)} {at[folder]}" for folder in at.keys() - known
+        ):
+            self.spark.sql(f"ALTER TABLE {table} ADD {new}")
+        for folder in at.keys() & known:
+            self.spark.sql(f"ALTER TABLE {table} {_partition_spec(folder)} SET {at[folder]}")
 
     def drop_partitions(self, name: str, folders: Iterable[str]) -> None:
         if specs := ", ".join(map(_partition_spec, folders)):
@@ -203,6 +220,14 @@ class Catalog:
         """Record a partitioned table's size, which Spark would otherwise take to be unknown."""
         self.spark.sql(f"ANALYZE TABLE {self.qualified(name)} COMPUTE STATISTICS NOSCAN")
 
+    def _next_columns_file(self, name: str) -> str:
+        return _ADDED_COLUMNS_FILE.format(len(self.read(name).columns))
+
+
+def partition_homes(folder: str) -> tuple[str, str]:
+    """The two paths within a table's folder at which a partition's files can be."""
+    return folder, f"{_SPARE_HOMES}/{folder}"
+
 
 def name_for_keeping(name: str) -> str:
     """An unused name for something that is in the way, but not the library's to remove."""
@@ -211,6 +236,10 @@ def name_for_keeping(name: str) -> str:
     return kept
 
 
+def _columns_sql(columns: Iterable[StructField]) -> str:
+    return ", ".join(f"{quote(field.name)} {type_sql(field.dataType)}" for field in columns)
+
+
 def _partition_spec(folder: str) -> str:
     column, _, value = folder.partition("=")
     return f"PARTITION ({quote(column)} = {literal(None if value == _NULL_FOLDER else value)})"

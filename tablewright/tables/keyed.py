@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.cluster import MB, input_bytes, shuffle_partitions
+from tablewright.cluster import MB, UNKNOWN_SIZE, cached, input_bytes, shuffle_partitions
 from tablewright.errors import UnfitTarget
-from tablewright.operators.keys import key_violations_raised, one_row_per_key
+from tablewright.operators.keys import one_row_per_key, refusals_raised
 from tablewright.operators.schemas import enforce_contract
 from tablewright.operators.upsert import Batch, MergeRule
 from tablewright.sqltext import Names, literal, names, quote, quoted
 from tablewright.tables.catalog import Relation, Storage
-from tablewright.tables.layouts import KeyBuckets, Layout, SizedRanges, Sizing
+from tablewright.tables.layouts import Deferral, KeyBuckets, Layout, SizedRanges, Sizing
 from tablewright.tables.publishing import Publisher
 from tablewright.tables.warehouse import Warehouse
 
+# Buckets this many times their target size are worth a rewrite.
+OVERGROWN = 8
+
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Ttl:
@@ -44,6 +51,7 @@ class KeyedTable:
     Attributes:
         key: The primary key. Its values are never null and never repeated.
         contract: The column names and types that every model must have, as a schema or as DDL.
+        deferral: Set it for a table that takes many small batches.
     """
 
     warehouse: Warehouse
@@ -53,55 +61,74 @@ class KeyedTable:
     sizing: Sizing = Sizing()
     contract: StructType | str | None = None
     ttl: Ttl | None = None
+    deferral: Deferral | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "key", names(self.key))
         if not self.key:
             raise ValueError(f"table {self.name} needs a primary key")
+        if self.deferral and not self.layout.bucketed:
+            raise ValueError(f"table {self.name} needs buckets to defer its upserts")
 
     def read(self, with_partition: bool = False) -> DataFrame:
         """The stored rows, on request with the column that names their partition."""
         rows = self.warehouse.read(self.name)
         return rows if with_partition else _unlabelled(rows, self.warehouse.describe(self.name))
 
-    def write(self, rows: DataFrame, rule: MergeRule | None = None) -> KeyedTable:
+    def read_partitions(self, partitions: list) -> DataFrame:
+        """The stored rows of the partitions with these values."""
+        name = self.warehouse.describe(self.name).storage.partition_column
+        column = quote(name)
+        values = [literal(value) for value in partitions if value is not None]
+        terms = [f"{column} IN ({', '.join(values)})"] if values else []
+        terms += [f"{column} IS NULL"] if None in partitions else []
+        return self.read(with_partition=True).where(" OR ".join(terms) or "false").drop(name)
+
+    def lookup(self, wanted: DataFrame, on: Names = ()) -> DataFrame:
+        """The stored rows that match a row of ``wanted`` in the columns ``on``.
+
+        By default those are the bucket columns, for which no stored row is shuffled.
+        """
+        storage = self.warehouse.describe(self.name).storage
+        on = names(on) or storage.bucket_by or self.key
+        keys = wanted.select(*quoted(on)).distinct()
+        if on == storage.bucket_by:
+            keys = keys.repartition(storage.buckets, *quoted(on))
+        return self.read().join(keys, list(on), "semi")
+
+    def write(
+        self, rows: DataFrame, rule: MergeRule | None = None, key_from: Names = ()
+    ) -> KeyedTable:
         """Store ``rows`` in place of any table or view of this name.
 
         A repeated key is refused, unless a ``rule`` says how a batch is reduced to one row per key.
+
+        Args:
+            key_from: The columns of which the key is a digest, to be checked in its place.
         """
         self._publisher.recover()
-        return self._create(rows, rule)
+        return self._create(rows, rule, names(key_from))
 
     def upsert(self, delta: DataFrame, rule: MergeRule = MergeRule()) -> KeyedTable:
-        """Merge ``delta`` by primary key, creating the table if there is none.
+        """Merge ``delta``, which is read once, by primary key. Creates the table if there is none.
 
-        As little is written as the layout allows: only the touched partitions of a table split by
-        period or key range, and only recent changes for other large, bucketed tables. A change of
-        columns or layout rewrites everything. Finding touched partitions reads ``delta`` a second
-        time, so stage one that could differ between reads.
+        What is written follows from the table's definition and never from its size: the changed
+        rows under a ``deferral``, else the touched partitions of a layout that has such, else the
+        table. An empty batch changes no file, and the number of buckets stays until
+        :meth:`rewrite`.
         """
         stored = self._publisher.recover()
         if stored is None:
             return self._create(delta, rule)
         target = self._rows_of(stored)
         self._check_contract(delta, rule)
+        storage = self._storage(target, stored.storage.buckets)
         batch = Batch.prepare(delta, target.schema, self.key, rule)
-        size = input_bytes(target)
-        storage = self._storage(input_bytes(delta), size, stored.storage)
         if stored.storage.buckets:
-            rows = batch.rows.repartition(stored.storage.buckets, *quoted(self.key))
-            batch = replace(batch, rows=rows)
-
-        keeps_shape = storage == stored.storage and batch.schema.names == target.columns
-        with key_violations_raised(self.name):
-            if keeps_shape and self._decides_partitions(batch):
-                self._merge_partitions(batch, storage)
-            elif keeps_shape and self._can_defer(stored, size):
-                self._defer(batch, target, stored)
-            else:
-                in_buckets = storage.buckets == stored.storage.buckets
-                merged = self._arranged(batch.merged_into(target), storage, size, in_buckets)
-                self._publisher.replace_by_table(merged, storage)
+            batch = batch.in_buckets(stored.storage.buckets, stored.storage.bucket_by)
+
+        with refusals_raised(self.name):
+            self._merge(batch, target, stored, storage)
         return self
 
     def expire(self, as_of: datetime) -> KeyedTable:
@@ -114,13 +141,13 @@ class KeyedTable:
         stored = self._publisher.recover()
         rows, alive = self._rows_of(stored), self.ttl.alive_sql(as_of)
         expired = self.warehouse.read(self.name).where(self.ttl.expired_sql(as_of))
-        if self.layout.localizes_changes and stored.storage.layout == self.layout.signature:
+        if self._is_partitioned_as(stored):
             partitions = self._distinct_partitions(expired)
             if partitions:
-                kept = self._arranged(self._rows_in(partitions).where(alive), stored.storage)
+                kept = self._arranged(self.read_partitions(partitions).where(alive), stored.storage)
                 self._publisher.replace_partitions(kept, stored.storage, partitions)
         elif not expired.isEmpty():
-            self._rewrite(rows.where(alive), stored.storage)
+            self._rewrite(rows.where(alive), stored.storage.buckets)
         return self
 
     def compact(self, sizing: Sizing | None = None) -> KeyedTable:
@@ -132,7 +159,7 @@ class KeyedTable:
         return compacted.rewrite()
 
     def rewrite(self) -> KeyedTable:
-        """Write the stored rows afresh under this layout and sizing, with any deferred upserts."""
+        """Write the stored rows afresh, with any deferred upserts, in buckets for their size."""
         stored = self._publisher.recover()
         self._rewrite(self._rows_of(stored))
         return self
@@ -141,23 +168,32 @@ class KeyedTable:
     def _publisher(self) -> Publisher:
         return self.warehouse.publisher(self.name)
 
-    def _create(self, rows: DataFrame, rule: MergeRule | None) -> KeyedTable:
-        allow_copies, rule = rule is not None, rule or MergeRule()
+    def _create(
+        self, rows: DataFrame, rule: MergeRule | None, key_from: tuple[str, ...] = ()
+    ) -> KeyedTable:
+        allow_copies, rule, key = rule is not None, rule or MergeRule(), key_from or self.key
         self._check_contract(rows, rule)
-        keyed = one_row_per_key(rows, self.key, rule.order_by, allow_copies=allow_copies)
+        storage = self._storage(rows)
+        # Rows that should be unique gain nothing from a fold, so they are checked in their buckets.
+        in_buckets = (
+            (bool(key_from) or not allow_copies)
+            and bool(storage.buckets)
+            and set(storage.bucket_by) <= set(key) <= set(rows.columns)
+            and self._tasks(rows, storage) == storage.buckets
+        )
+        if in_buckets:
+            rows = rows.repartition(storage.buckets, *quoted(storage.bucket_by))
+        keyed = one_row_per_key(rows, key, rule.order_by, allow_copies=allow_copies)
         keyed = keyed.drop(*names(rule.transient))
         if self.contract:
             keyed = enforce_contract(keyed, self.contract)
-        size = self._expected_bytes(input_bytes(rows))
-        storage = self._storage(size)
-        with key_violations_raised(self.name):
-            self._publisher.replace_by_table(self._arranged(keyed, storage, size), storage)
+        with refusals_raised(self.name):
+            self._publisher.replace_by_table(self._arranged(keyed, storage, in_buckets), storage)
         return self
 
-    def _rewrite(self, rows: DataFrame, stored: Storage | None = None) -> None:
-        size = input_bytes(rows)
-        storage = self._storage(0, size, stored)
-        self._publisher.replace_by_table(self._arranged(rows, storage, size), storage)
+    def _rewrite(self, rows: DataFrame, buckets: int | None = None) -> None:
+        storage = self._storage(rows, buckets)
+        self._publisher.replace_by_table(self._arranged(rows, storage), storage)
 
     def _check_contract(self, rows: DataFrame, rule: MergeRule) -> None:
         if self.contract:
@@ -168,80 +204,106 @@ class KeyedTable:
             raise UnfitTarget(f"{self.name} is not a stored table keyed by {', '.join(self.key)}")
         return _unlabelled(self.warehouse.read(self.name), stored)
 
-    def _expected_bytes(self, bytes_read: int) -> float:
-        """A model may shrink its input a lot, so it gets no more pieces than a shuffle would."""
-        tasks = shuffle_partitions(self.warehouse.spark)
-        return min(bytes_read, tasks * self.sizing.target_mb * MB)
-
-    def _storage(self, bytes_read: float, size: int = 0, stored: Storage | None = None) -> Storage:
-        """The shape to write, given what the model reads and the table's present size and shape."""
+    def _storage(self, rows: DataFrame, buckets: int | None = None) -> Storage:
+        """The shape in which to write ``rows``, with the given buckets or ones that suit them."""
         storage = Storage(self.key, self.layout.signature, self.layout.partition_column)
         if not self.layout.bucketed:
             return storage
-        expected = self._expected_bytes(max(bytes_read, size))
-        per_folder = expected if storage.partition_column else max(expected, size)
-        buckets = self.sizing.buckets(per_folder, self.warehouse.spark)
-        # Changing the count shuffles the whole table, so it waits until the size has doubled.
-        current = stored.buckets if stored and stored.buckets else 0
-        allowed = self.sizing.min_partitions <= current <= self.sizing.max_partitions
-        return replace(storage, buckets=current if allowed and buckets < 2 * current else buckets)
-
-    def _arranged(
-        self, rows: DataFrame, storage: Storage, size: float = 0, in_buckets: bool = False
-    ) -> DataFrame:
-        """``rows`` distributed so that every task writes few, whole files."""
+        size = self._known_bytes(rows)
+        if buckets is None:
+            buckets = self.sizing.buckets(self._bytes_per_folder(rows, size), self.warehouse.spark)
+        elif not storage.partition_column and self.sizing.pieces(size) > OVERGROWN * buckets:
+            log.warning("%s has outgrown its %d buckets; rewrite() it", self.name, buckets)
+        return replace(storage, buckets=buckets, bucket_by=names(self.layout.bucket_by) or self.key)
+
+    def _known_bytes(self, rows: DataFrame) -> float:
+        """The size of what ``rows`` reads or, if that is unknown, a piece per shuffle task."""
+        size = input_bytes(rows)
+        guess = shuffle_partitions(self.warehouse.spark) * self.sizing.target_mb * MB
+        return size if size < UNKNOWN_SIZE else guess
+
+    def _bytes_per_folder(self, rows: DataFrame, size: float) -> float:
+        """The size of the folder that an average row is in, counted only where it could matter."""
+        if not self.layout.partition_column or self.sizing.pieces(size) == self.sizing.pieces(0):
+            return size
+        folders = self.layout.label(rows).groupBy(quote(self.layout.partition_column)).count()
+        (share,) = folders.selectExpr("sum(pow(count, 2)) / pow(sum(count), 2)").first()
+        return size * (share or 0)
+
+    def _tasks(self, rows: DataFrame, storage: Storage) -> int:
+        """How many tasks write ``rows``: one per bucket, or more if there are folders to share."""
+        pieces = self.sizing.pieces(self._known_bytes(rows)) if storage.partition_column else 0
+        return max(pieces, storage.buckets or 0)
+
+    def _arranged(self, rows: DataFrame, storage: Storage, in_buckets: bool = False) -> DataFrame:
+        """``rows`` labelled, and distributed so that every task writes few, whole files."""
         if not storage.buckets:
-            return self.layout.cluster(rows, self.key, self.sizing.pieces(size))
-        if not in_buckets:
-            rows = rows.repartition(storage.buckets, *quoted(self.key))
-        return self.layout.label(rows)
+            return self.layout.cluster(rows, self.key, self._tasks(rows, storage))
+        labelled, by = self.layout.label(rows), quoted(storage.bucket_by)
+        if in_buckets:
+            return labelled
+        if (tasks := self._tasks(rows, storage)) > storage.buckets:
+            by = [quote(storage.partition_column), F.pmod(F.hash(*by), F.lit(storage.buckets))]
+        return labelled.repartition(tasks, *by)
+
+    def _merge(self, batch: Batch, target: DataFrame, stored: Relation, storage: Storage) -> None:
+        keeps_files = storage == stored.storage and set(target.columns) <= set(batch.schema.names)
+        keeps_shape = keeps_files and batch.schema.names == target.columns
+        if keeps_shape and self.deferral:
+            self._defer(batch.changes_to(target), storage)
+            return
+        with cached(batch.rows):
+            if keeps_files and self._is_partitioned_as(stored) and self._decides_partitions(batch):
+                self._merge_partitions(batch, storage, keeps_shape)
+            elif not (keeps_shape and batch.rows.isEmpty()):
+                in_buckets = storage.bucket_by == stored.storage.bucket_by
+                merged = self._arranged(batch.merged_into(target), storage, in_buckets)
+                self._publisher.replace_by_table(merged, storage)
+
+    def _is_partitioned_as(self, stored: Relation) -> bool:
+        """Whether single partitions of the stored table can be replaced under this layout."""
+        is_current = stored.storage.layout == self.layout.signature and not stored.has_deferred_rows
+        return is_current and self.layout.localizes_changes
 
     def _decides_partitions(self, batch: Batch) -> bool:
         """Whether the batch's own values tell the partitions in which its rows will land."""
         decided = set(batch.rows.columns) - set(batch.rule.updates)
-        return self.layout.localizes_changes and set(self.layout.source_columns) <= decided
+        return set(self.layout.source_columns or batch.schema.names) <= decided
 
-    def _merge_partitions(self, batch: Batch, storage: Storage) -> None:
-        column, key = quote(storage.partition_column), quoted(self.key)
-        touched = self.layout.label(batch.rows)
-        if not set(self.layout.source_columns) <= set(self.key):
+    def _merge_partitions(self, batch: Batch, storage: Storage, keeps_columns: bool) -> None:
+        layout = self.layout.following(self.warehouse.catalog.partition_folders(self.name))
+        column, touched = quote(storage.partition_column), layout.label(batch.rows)
+        if not set(layout.source_columns or batch.schema.names) <= set(self.key):
             # A row can move, so the partitions that hold the batch's keys now are touched too.
-            held = self.read(with_partition=True).selectExpr(*key, f"array({column}) AS _former")
-            both = touched.join(held, list(self.key), "left")
-            places = f"concat(array({column}), coalesce(_former, array()))"
-            touched = both.selectExpr(f"explode({places}) AS {column}")
+            place = [*quoted(names(batch.bucket_by + self.key)), column]
+            held = self.read(with_partition=True).select(place)
+            pairs = replace(batch, rows=touched.select(place)).paired_with(held, "right")
+            former = f"IF(stored.{quote(self.key[0])} IS NULL, incoming.{column}, stored.{column})"
+            touched = pairs.selectExpr(f"explode(array(incoming.{column}, {former})) AS {column}")
         partitions = self._distinct_partitions(touched)
-        if partitions:
-            merged = batch.merged_into(self._rows_in(partitions))
-            rows = self._arranged(merged, storage, in_buckets=True)
-            self._publisher.replace_partitions(rows, storage, partitions)
+        if partitions or not keeps_columns:
+            merged = batch.merged_into(self.read_partitions(partitions))
+            merged = replace(self, layout=layout)._arranged(merged, storage, in_buckets=True)
+            self._publisher.replace_partitions(merged, storage, partitions)
 
     def _distinct_partitions(self, labelled: DataFrame) -> list:
         """One value per folder that the rows belong to."""
         found = labelled.select(quote(self.layout.partition_column)).distinct().collect()
         return [row[0] for row in found]
 
-    def _rows_in(self, partitions: list) -> DataFrame:
-        column = quote(self.layout.partition_column)
-        values = [literal(value) for value in partitions if value is not None]
-        terms = [f"{column} IN ({', '.join(values)})"] if values else []
-        terms += [f"{column} IS NULL"] if None in partitions else []
-        rows = self.read(with_partition=True).where(" OR ".join(terms))
-        return rows.drop(self.layout.partition_column)
-
-    def _can_defer(self, stored: Relation, size: int) -> bool:
-        if self.layout.localizes_changes or not (self.layout.bucketed and self.sizing.defers(size)):
-            return False
-        share = self._publisher.deferred_share() if stored.has_deferred_rows else 0
-        return share <= self.sizing.max_deferred_share
-
-    def _defer(self, batch: Batch, target: DataFrame, stored: Relation) -> None:
-        """Write only the batch's outcome, merged with the rows that earlier upserts set aside."""
-        rows = batch.outcome_against(target)
-        if stored.has_deferred_rows:
-            outcome = replace(batch, rows=rows, rule=MergeRule())
-            rows = outcome.merged_into(self.warehouse.read(self._publisher.deferred))
-        self._publisher.replace_deferred_rows(self.layout.label(rows), stored.storage)
+    def _defer(self, changes: DataFrame, storage: Storage) -> None:
+        """Write only the changed rows, and compact the waiting batches when there are enough."""
+        publisher = self._publisher
+        waiting = publisher.add_deferred_batch(self.layout.label(changes), storage)
+        if waiting < self.deferral.max_batches:
+            return
+        recent, bulk = (
+            input_bytes(self.warehouse.read(n)) for n in (publisher.deferred, publisher.base)
+        )
+        if recent >= self.deferral.max_share * bulk:
+            self._rewrite(self.read(), storage.buckets)
+        else:
+            publisher.merge_deferred_batches(storage)
 
 
 def _unlabelled(rows: DataFrame, stored: Relation) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.cluster import MB, shuffle_partitions, smallest_task_bytes
+from tablewright.functions.times import EPOCH
 from tablewright.operators.profiles import balanced_boundaries
 from tablewright.sqltext import Names, listed, literal, names, one_of, quote, quoted
 
@@ -21,20 +22,11 @@ MAX_SMALL_BUCKETS = 32
 
 @dataclass(frozen=True)
 class Sizing:
-    """How the number of buckets or ranges follows a table's size.
-
-    Attributes:
-        defer_from_mb: From this size on, upserts that would rewrite the whole table are set aside
-            instead. None turns that off.
-        max_deferred_share: Each such upsert writes all rows set aside so far. When these writes add
-            up to this part of the table's size, the next upsert rewrites the table instead.
-    """
+    """How the number of buckets or ranges follows a table's size when it is written whole."""
 
     target_mb: float = 256
     min_partitions: int = 2
     max_partitions: int = 100_000
-    defer_from_mb: float | None = 1024
-    max_deferred_share: float = 0.5
 
     def __post_init__(self) -> None:
         if self.target_mb <= 0 or not 1 <= self.min_partitions <= self.max_partitions:
@@ -51,8 +43,24 @@ class Sizing:
         small = min(worthwhile, shuffle_partitions(spark), MAX_SMALL_BUCKETS, self.max_partitions)
         return max(self.pieces(size_bytes), small)
 
-    def defers(self, size_bytes: int) -> bool:
-        return self.defer_from_mb is not None and size_bytes >= self.defer_from_mb * MB
+
+@dataclass(frozen=True)
+class Deferral:
+    """Declares that every upsert writes only the rows that it changes, whatever the table's size.
+
+    Each batch is stored beside the table, whose name becomes a view that lays them over its bulk.
+
+    Attributes:
+        max_batches: When this many batches are waiting, they are merged into one.
+        max_share: If by then they have this part of the bulk's size, they are folded into it.
+    """
+
+    max_batches: int = 16
+    max_share: float = 0.5
+
+    def __post_init__(self) -> None:
+        if self.max_batches < 2 or self.max_share < 0:
+            raise ValueError(f"at least two batches may wait, and no share is negative: {self}")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -64,11 +72,14 @@ class Layout:
         bucketed: Whether files are also hash buckets of the primary key. Writes are then even
             whatever the folders' sizes, and upserts never shuffle stored rows. As it takes a file
             per folder and bucket, turn it off where a write fills hundreds of folders.
+        bucket_by: Columns to bucket by instead, so that rows can be looked up by them. The key must
+            determine them, as a version's id determines its entity.
         localizes_changes: Whether a batch usually touches only some of the folders.
     """
 
     partition_column: str | None = "partition_no"
     bucketed: bool = True
+    bucket_by: Names = ()
     localizes_changes: ClassVar[bool] = False
 
     @property
@@ -85,6 +96,10 @@ class Layout:
         """The expression for a row's folder."""
         raise NotImplementedError
 
+    def following(self, folders: set[str]) -> Layout:
+        """The layout for the next upsert into a table that has these folders."""
+        return self
+
     def label(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the partition column."""
         return rows.selectExpr("*", f"{self.partition_sql()} AS {quote(self.partition_column)}")
@@ -134,8 +149,8 @@ class Hashed(Layout):
 class ByCondition(Layout):
     """Two folders: 1 for the rows that meet a SQL condition, and 0 for the rest.
 
-    With a condition that Parquet's statistics can decide, such as a history's test for open
-    versions, a query that filters on it reads no data of the other folder.
+    With a condition that Parquet's statistics can decide, a query that filters on it reads no data
+    of the other folder.
     """
 
     condition: str
@@ -144,6 +159,29 @@ class ByCondition(Layout):
         return f"IF({self.condition}, 1, 0)"
 
 
+@dataclass(frozen=True)
+class Versions(Layout):
+    """A history: folder 0 for the open versions, and a new folder for those that each write closes.
+
+    Attributes:
+        is_open: The SQL condition that a version is open.
+        closing: The folder for versions that are closed now.
+    """
+
+    is_open: str
+    closing: int = field(default=1, repr=False)
+    partition_column: str = field(default="closed_by_write", kw_only=True)
+    localizes_changes: ClassVar[bool] = True
+    OPEN: ClassVar[int] = 0
+
+    def following(self, folders: set[str]) -> Versions:
+        numbers = (int(folder.rpartition("=")[2]) for folder in folders)
+        return replace(self, closing=max(numbers, default=0) + 1)
+
+    def partition_sql(self) -> str:
+        return f"IF({self.is_open}, {self.OPEN}, {self.closing})"
+
+
 @dataclass(frozen=True)
 class KeyRanges(Layout):
     """One folder per range of the key's leading columns.
@@ -227,6 +265,21 @@ class ByPeriod(Layout):
         return day if self.unit == "day" else f"trunc({day}, '{self.unit}')"
 
 
+@dataclass(frozen=True)
+class ByLoad(Layout):
+    """One folder per value of a column of load times, named by its microseconds since 1970."""
+
+    column: str
+    localizes_changes: ClassVar[bool] = True
+
+    @property
+    def source_columns(self) -> tuple[str, ...]:
+        return (self.column,)
+
+    def partition_sql(self) -> str:
+        return f"timestampdiff(MICROSECOND, {literal(EPOCH)}, {quote(self.column)})"
+
+
 @dataclass(frozen=True)
 class SizedRanges(Layout):
     """Sorted ranges of the whole primary key, cut afresh at every write to be of similar size."""

@@ -1,20 +1,23 @@
 """Replacing what a name holds without ever losing it.
 
 New contents are always completed under a side name before anything that readers use is touched,
-so a failed job changes nothing. Publishing them takes a few catalog calls; if the process dies
-between those, :meth:`Publisher.recover` puts things right. Each name may have one writer at a time.
+so a failed job changes nothing. Publishing them takes a few catalog calls. If the process dies
+between those, :meth:`Publisher.read` still gives all rows, and :meth:`Publisher.recover` puts
+things right. Each name may have one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.cluster import input_bytes
-from tablewright.sqltext import matching
-from tablewright.tables.catalog import Catalog, Relation, Storage
+from tablewright.sqltext import literal, matching, quote, quoted
+from tablewright.tables.catalog import Catalog, Relation, Storage, partition_homes
 
 # The endings of a name's side relations.
 NEXT = "__next"  # new contents, still being written
@@ -25,6 +28,9 @@ BASE = "__base"  # the bulk of a table with deferred upserts
 DEFERRED = "__deferred"  # the rows of those upserts
 SIDES = (NEXT, PREVIOUS, READY, STAGE, BASE, DEFERRED)
 
+_BATCH_COLUMN = "deferred_batch_no"
+_HOMES_FILE = "_homes.json"
+
 
 class Publisher:
     """The changes that can be made to one name. Call :meth:`recover` before any of them."""
@@ -35,32 +41,46 @@ class Publisher:
         self.base, self.deferred = name + BASE, name + DEFERRED
 
     def describe(self) -> Relation | None:
-        entry = self.catalog.entry(self.name)
-        if entry and entry.has_deferred_rows:
-            return replace(self.catalog.entry(self.base), has_deferred_rows=True)
-        return entry
-
-    def deferred_share(self) -> float:
-        """All that deferred upserts have written, relative to the size of the table's bulk."""
-        return self._deferred_bytes() / max(input_bytes(self.catalog.read(self.base)), 1)
+        entry = self.catalog.entry(self.name) or self.catalog.entry(self.previous)
+        if entry and not entry.has_deferred_rows:
+            return entry
+        bulk = self.catalog.entry(self.base)
+        return bulk and replace(bulk, has_deferred_rows=True)
+
+    def read(self) -> DataFrame:
+        """The rows from before or after any unfinished change. Reading alters nothing."""
+        if self.catalog.exists(self.ready):
+            return self._with_ready_partitions()
+        if not self.catalog.exists(self.name):
+            if self.catalog.exists(self.previous):
+                return self.catalog.read(self.previous)
+            if self.catalog.exists(self.base):
+                return self.catalog.spark.sql(self._overlay_query())
+        return self.catalog.read(self.name)
 
     def recover(self) -> Relation | None:
         """Finish or undo whatever a stopped run was doing, and describe the outcome."""
+        self.finish_swaps()
+        self.catalog.discard(self.next)
+        relation = self.describe()
+        if relation and relation.has_deferred_rows:
+            self.catalog.discard(self._batches.next)
+        else:
+            self._discard_overlaid_tables()
+        return relation
+
+    def finish_swaps(self) -> None:
+        """Bring the name into a state that any reader can use. Unfinished writes are left alone."""
         former = self.catalog.entry(self.previous)
         if former and not self.catalog.exists(self.name):
             self.catalog.rename(self.previous, self.name, former.kind)
         elif former:
             self.catalog.discard(self.previous, former)
-        if self.catalog.exists(self.base) and Publisher(self.catalog, self.deferred).recover():
-            self.restore_overlay()
+        if self.catalog.exists(self.base):
+            self._batches.finish_swaps()
+            self._restore_overlay()
         if self.catalog.exists(self.ready):
             self._move_partitions_in()
-        self.catalog.discard(self.next)
-
-        relation = self.describe()
-        if not (relation and relation.has_deferred_rows):
-            self._discard_overlaid_tables()
-        return relation
 
     def replace_by_view(self, query: str) -> None:
         existing = self.describe()
@@ -75,44 +95,77 @@ class Publisher:
         self._swap_in(self.next)
 
     def replace_partitions(self, rows: DataFrame, storage: Storage, partitions: Iterable) -> None:
-        """Make ``rows`` the contents of the listed partitions, and leave all others alone."""
+        """Make ``rows`` the contents of the listed partitions, and leave all other files alone.
+
+        The table gains any columns that only ``rows`` have.
+        """
         folders = set(map(storage.folder, partitions))
         self.catalog.create_table(self.next, rows, storage)
         filled = self.catalog.partition_folders(self.next)
         if not filled <= folders:
             self.catalog.discard(self.next)
             raise RuntimeError(f"the batch for {self.name} changed between reads; stage it first")
-        # An empty folder marks a partition that has lost all its rows.
-        self.catalog.add_partitions(self.next, folders - filled)
-        self.catalog.rename(self.next, self.ready)
-        self._move_partitions_in()
+        self._swap_partitions_in(self.next, filled, folders - filled)
 
-    def replace_deferred_rows(self, rows: DataFrame, storage: Storage) -> None:
-        """Let ``rows`` stand in for the table's rows with the same keys, without rewriting it."""
-        storage = replace(storage, earlier_bytes=self._deferred_bytes())
-        self.catalog.create_table(self.next, rows, storage)
-        Publisher(self.catalog, self.deferred)._swap_in(self.next)
-        if not self.catalog.exists(self.base):
-            self.catalog.rename(self.name, self.base)
-            self.restore_overlay()
+    def add_deferred_batch(self, rows: DataFrame, storage: Storage) -> int:
+        """Let ``rows`` stand in for the table's rows with the same keys, writing nothing else.
 
-    def restore_overlay(self) -> None:
-        """If the name is vacant, make it the view that lays the deferred rows over the bulk."""
-        bulk = None if self.catalog.exists(self.name) else self.catalog.entry(self.base)
-        if bulk:
-            base, deferred = map(self.catalog.qualified, (self.base, self.deferred))
-            query = f"""
-                SELECT * FROM {base} old
-                LEFT ANTI JOIN {deferred} new ON {matching(bulk.storage.key, "old", "new")}
-                UNION ALL SELECT * FROM {deferred}
-            """
-            self.catalog.create_view(self.name, query, is_overlay=True)
-
-    def _deferred_bytes(self) -> int:
-        entry = self.catalog.entry(self.deferred)
-        if entry is None:
+        Returns how many batches are waiting now, or 0 if there were no rows to add.
+        """
+        is_first = not self.catalog.exists(self.base)
+        waiting = set() if is_first else self.catalog.partition_folders(self.deferred)
+        filled = self._write_batch(rows, storage, after=waiting)
+        if not filled:
+            self.catalog.discard(self.next)
             return 0
-        return entry.storage.earlier_bytes + input_bytes(self.catalog.read(self.deferred))
+        if is_first:
+            self.catalog.rename(self.next, self.deferred)
+            self.catalog.rename(self.name, self.base)
+            self._restore_overlay()
+        else:
+            self._batches._swap_partitions_in(self.next, filled, set())
+        return len(waiting) + 1
+
+    def merge_deferred_batches(self, storage: Storage) -> None:
+        """Add a batch with the latest row of each waiting key, and drop those it supersedes."""
+        waiting = self.catalog.partition_folders(self.deferred)
+        rows = self.catalog.spark.sql(self._unsuperseded(self.deferred))
+        rows = rows.repartitionById(storage.buckets, F.hash(*quoted(storage.bucket_by)))
+        filled = self._write_batch(rows, storage, after=waiting)
+        self._batches._swap_partitions_in(self.next, filled, waiting)
+
+    @property
+    def _batches(self) -> Publisher:
+        return Publisher(self.catalog, self.deferred)
+
+    def _write_batch(self, rows: DataFrame, storage: Storage, after: set[str]) -> set[str]:
+        """Write the side table of the batch that follows these folders, and return its own."""
+        number = max((int(folder.rpartition("=")[2]) for folder in after), default=0) + 1
+        numbered = rows.selectExpr("*", f"{number} AS {_BATCH_COLUMN}")
+        by_batch = replace(storage, partition_column=_BATCH_COLUMN)
+        self.catalog.create_table(self.next, numbered, by_batch)
+        return self.catalog.partition_folders(self.next)
+
+    def _restore_overlay(self) -> None:
+        """If the name is vacant, make it the view that lays the deferred rows over the bulk."""
+        if not self.catalog.exists(self.name) and self.catalog.exists(self.deferred):
+            self.catalog.create_view(self.name, self._overlay_query(), is_overlay=True)
+
+    def _overlay_query(self) -> str:
+        return f"{self._unsuperseded(self.base)} UNION ALL {self._unsuperseded(self.deferred)}"
+
+    def _unsuperseded(self, side: str) -> str:
+        """A query for the rows of the bulk or the batches whose key no later batch has."""
+        storage, columns = self.catalog.entry(self.base).storage, "*"
+        # Only bucket columns may be equated, or Spark would not join within the buckets.
+        rest = quoted(part for part in storage.key if part not in storage.bucket_by)
+        terms = [matching(storage.bucket_by, "old", "new")]
+        terms += [f"old.{part} BETWEEN new.{part} AND new.{part}" for part in rest]
+        if side == self.deferred:
+            columns = f"* EXCEPT ({_BATCH_COLUMN})"
+            terms.append(f"old.{_BATCH_COLUMN} < new.{_BATCH_COLUMN}")
+        old, new = map(self.catalog.qualified, (side, self.deferred))
+        return f"SELECT {columns} FROM {old} old LEFT ANTI JOIN {new} new ON {' AND '.join(terms)}"
 
     def _swap_in(self, side: str, kind: str = "table") -> None:
         former = self.catalog.entry(self.name)
@@ -124,20 +177,61 @@ class Publisher:
         if former and former.has_deferred_rows:
             self._discard_overlaid_tables()
 
+    def _swap_partitions_in(self, side: str, filled: set[str], emptied: set[str]) -> None:
+        """Note a vacant home for each filled partition. Once renamed, the side table counts."""
+        table, homes = self.catalog.folder(self.name), dict.fromkeys(emptied)
+        for folder in filled:
+            homes[folder] = next(at for at in partition_homes(folder) if not (table / at).exists())
+        self.catalog.folder(side).write_text(_HOMES_FILE, json.dumps(homes))
+        self.catalog.rename(side, self.ready)
+        self._move_partitions_in()
+
     def _move_partitions_in(self) -> None:
-        """Safe to repeat: a folder that has left the side table is already in place."""
-        source, target = self.catalog.folder(self.ready), self.catalog.folder(self.name)
-        folders = self.catalog.partition_folders(self.ready)
-        waiting = {folder for folder in folders if (source / folder).exists()}
-        emptied = {folder for folder in waiting if (source / folder).is_empty()}
-
-        self.catalog.drop_partitions(self.name, waiting)
-        for folder in waiting - emptied:
-            (source / folder).move_to(target / folder)
-        self.catalog.add_partitions(self.name, folders - emptied)
+        """Safe to repeat. At every step each partition points at a complete folder, old or new."""
+        ready, table = self.catalog.folder(self.ready), self.catalog.folder(self.name)
+        homes = json.loads(ready.read_text(_HOMES_FILE) or "{}")
+        filled = {folder: home for folder, home in homes.items() if home}
+        for folder, home in filled.items():
+            if (ready / folder).exists():
+                (ready / folder).move_to(table / home)
+
+        known, offered = self.catalog.read(self.name).columns, self.catalog.read(self.ready).schema
+        self.catalog.add_columns(self.name, (field for field in offered if field.name not in known))
+        self.catalog.point_partitions(self.name, {at: table / home for at, home in filled.items()})
+        self.catalog.drop_partitions(self.name, homes.keys() - filled.keys())
+
+        # The former contents take the places of the new ones, and go with the side table.
+        for folder, home in filled.items():
+            (former,) = (table / at for at in partition_homes(folder) if at != home)
+            if former.exists():
+                former.move_to(ready / f"_former_{folder}")
         self.catalog.measure(self.name)
         self.catalog.discard(self.ready)
 
+    def _with_ready_partitions(self) -> DataFrame:
+        """The table's other partitions, and the new ones wherever each of them has got to."""
+        ready, table = self.catalog.folder(self.ready), self.catalog.folder(self.name)
+        homes = json.loads(ready.read_text(_HOMES_FILE) or "{}")
+        storage = self.catalog.entry(self.name).storage
+        schema = self.catalog.read(self.ready).schema
+        column = storage.partition_column
+        prefix, for_null = literal(f"{column}="), literal(storage.folder(None))
+        named = f"coalesce({prefix} || {quote(column)}, {for_null})"
+        rows = self.catalog.read(self.name)
+        rows = rows.where(f"{named} NOT IN ({', '.join(map(literal, ['', *homes]))})")
+
+        places = defaultdict(list)
+        for folder, home in homes.items():
+            if home:
+                place = ready / folder if (ready / folder).exists() else table / home
+                places[place.uri.rpartition("/")[0]].append(place.uri)
+        for parent, paths in places.items():
+            files = self.catalog.spark.read.schema(schema).option(
+                "basePath", parent
+            ).parquet(*paths)
+            rows = files.unionByName(rows, allowMissingColumns=True)
+        return rows
+
     def _discard_overlaid_tables(self) -> None:
-        self.catalog.discard(self.deferred)
         self.catalog.discard(self.base)
+        self.catalog.discard(self.deferred)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.cluster import Folder
 from tablewright.sqltext import quote
 from tablewright.tables.catalog import Catalog, Relation, name_for_keeping
-from tablewright.tables.publishing import BASE, DEFERRED, SIDES, Publisher
+from tablewright.tables.publishing import BASE, DEFERRED, PREVIOUS, READY, SIDES, Publisher
 
 _PLACEHOLDER = re.compile(r"\{\{\s*(\w+)\s*\}\}")
 
@@ -33,7 +33,8 @@ class Warehouse:
         """The named database, created at ``location`` if the catalog does not have it.
 
         Without a metastore, the tables that earlier applications left there are found again. Views
-        hold no rows and are not: they come back with the next build.
+        hold no rows and are not: they come back with the next build. A swap that a stopped
+        application left unfinished is completed, so open a warehouse only while no other writes.
         """
         catalog = Catalog(spark, database, saves_definitions=not _has_metastore(spark))
         if not spark.catalog.databaseExists(quote(database)):
@@ -43,6 +44,9 @@ class Warehouse:
                 _reopen(catalog, folder)
             else:
                 catalog.create(folder)
+        unsettled = (name for name in catalog.names() if name.endswith((PREVIOUS, READY, BASE)))
+        for name in sorted({name.rpartition("__")[0] for name in unsettled}):
+            Publisher(catalog, name).finish_swaps()
         return cls(catalog)
 
     @classmethod
@@ -71,8 +75,8 @@ class Warehouse:
         return self.publisher(name).describe()
 
     def read(self, name: str) -> DataFrame:
-        """The relation's rows. Read it again after it has been written to."""
-        return self.catalog.read(name)
+        """All of the relation's rows, even after a stopped write. Read it again after a write."""
+        return Publisher(self.catalog, name).read()
 
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL in which ``{{name}}`` stands for a relation of this warehouse."""
@@ -86,7 +90,8 @@ class Warehouse:
     def recover(self, name: str) -> Relation | None:
         """Finish or undo whatever a stopped run was doing to a relation, and describe it.
 
-        Every write starts with this, so it is only needed to read before the next write.
+        Every write starts with this, and :meth:`read` does without it. It is needed only for
+        views and SQL that name the relation before its next write.
         """
         return self.publisher(name).recover()
 
@@ -115,8 +120,6 @@ def _reopen(catalog: Catalog, folder: Folder) -> None:
         if name.endswith(SIDES) and not catalog.exists(name):
             # Most likely the rest of a side table whose removal was cut short.
             (folder / name).move_to(folder / name_for_keeping(name))
-        elif name.endswith(DEFERRED):
-            Publisher(catalog, name.removesuffix(DEFERRED)).restore_overlay()
 
 
 def _drop_scratch_database(catalog: Catalog) -> None:

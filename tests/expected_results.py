@@ -31,6 +31,7 @@ EXPECTED = {
     marts.shop_staging: marts_sql.STAGED_PAYMENTS,
     marts.shop_test_suite: marts_sql.TEST_VERDICTS,
     marts.shop_build_gated: marts_sql.GATED_OUTCOMES,
+    marts.shop_rule_gate: marts_sql.GATED_BUILD_LOG,
     marts.shop_orders_snapshot: marts_sql.ORDERS_MART_HISTORY,
     seeds.seed_load: seeds_sql.LOAD_REPORT,
     seeds.seed_infer_types: seeds_sql.INFERRED_TYPES,
@@ -51,6 +52,9 @@ EXPECTED = {
     incremental.incremental_newer_wins: incremental_sql.LAST_UPDATED_ORDERS,
     incremental.incremental_upsert: incremental_sql.MERGED_PAYMENTS,
     incremental.incremental_deferred: incremental_sql.LAST_DELIVERED_CUSTOMERS,
+    incremental.incremental_small_batches: incremental_sql.ORDERS_AFTER_DAILY_BATCHES,
+    incremental.incremental_sql_model: incremental_sql.ORDER_MILESTONES,
+    incremental.table_add_column: incremental_sql.ORDER_ARCHIVE,
     incremental.incremental_staging: incremental_sql.CUSTOMER_ACTIVITY,
     incremental.incremental_full_refresh: incremental_sql.ACCOUNTS_SINCE_REFRESH,
     incremental.incremental_partitioned: incremental_sql.ORDERS_BY_MONTH,

@@ -173,6 +173,13 @@ def odd_tables(seed=0, only_listed_values=False):
         "shipment_mirror": with_copies(mirrored + strays),
         "csv_files": [(name, header, key) for name, (header, key, _) in CSV_FILES.items()],
         "csv_records": [(number, *row) for number, row in enumerate(_csv_records(chance))],
+        "csv_uploads": [
+            (-(2**63), "questions", 'id,body\r\n1,first\n2,"two\r\nlines"\n3,"open\n,x\n1.0,y'),
+            (9, "questions", "\ufeffid,body\n\n+01,second\n4,cut\r"),
+            (10, "questions", "id,body\n1,third\n"),
+            (11, "questions", ""),
+            (2**63 - 1, "../other", "id,body\n1,a\n"),
+        ],
     }
 
 

@@ -1,11 +1,13 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import uuid
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -114,6 +116,28 @@ def files_of(table):
     return set(table.read().inputFiles())
 
 
+@contextmanager
+def work_done(spark):
+    """After the block, the numbers of rows that its jobs have ``shuffled`` and ``written``.
+
+    A stream runs its jobs in a group of its own, whose name the block must set as ``group``.
+    """
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(getattr(work, "group", group)))
+    ids = {stage for job in jobs for stage in job.stageIds}
+    # Spark may already have forgotten stages that it skipped.
+    stages = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    work.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+    work.written = sum(stage.outputRecords() for stage in stages)
+
+
 def plan_of(rows):
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -7,26 +7,18 @@ import pytest
 from tablewright import KeyedTable, SnapshotRule, newer_wins, run_snapshot
 from tablewright.cluster import materialized
 from tablewright.jobs import checks, history, tables
+from tablewright.operators.checks import Relationship
 from tablewright.plans.incremental import newer_than_stored
-from tablewright.tables import Hashed, KeyRanges, Sizing
-from tablewright.tables.catalog import Catalog
-from tests.support import files_of, plan_of, settings
-
-DEFERRING = Sizing(defer_from_mb=0, max_deferred_share=100)
+from tablewright.shop.live_marts import update_customers_mart, update_orders_mart
+from tablewright.streaming import count_failures, keep_history
+from tablewright.tables import Deferral, Hashed, KeyRanges, Sizing
+from tests.support import at, files_of, plan_of, settings, work_done
 
 
 @pytest.fixture
-def write_plans(spark, monkeypatch):
-    """The plans of all table writes, made without broadcasts as they would be for large tables."""
-    plans, create_table = [], Catalog.create_table
-
-    def recording(catalog, name, rows, storage):
-        plans.append(plan_of(rows))
-        create_table(catalog, name, rows, storage)
-
-    monkeypatch.setattr(Catalog, "create_table", recording)
+def no_broadcasts(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield plans
+        yield
 
 
 @pytest.fixture
@@ -38,33 +30,100 @@ def rows(spark):
     "storage, files",
     [
         ({}, 2),
-        ({"sizing": DEFERRING}, 4),
-        ({"sizing": Sizing(defer_from_mb=0)}, 2),
+        ({"deferral": Deferral()}, 6),
         ({"layout": KeyRanges("id", [500])}, 4),
         ({"layout": Hashed("id", 3)}, 6),
-        ({"layout": Hashed("id", 3), "sizing": DEFERRING}, 12),
+        ({"layout": Hashed("id", 3), "deferral": Deferral()}, 10),
     ],
-    ids=["buckets", "deferring", "folding", "ranges", "hashed", "hashed_deferring"],
+    ids=["buckets", "deferring", "ranges", "hashed", "hashed_deferring"],
 )
-def test_an_upsert_shuffles_only_its_batch(warehouse, rows, write_plans, storage, files):
+def test_an_upsert_shuffles_only_its_batch(warehouse, rows, no_broadcasts, storage, files):
     table = KeyedTable(warehouse, "t", "id", **storage)
-    for _ in range(3):
-        table.upsert(rows, newer_wins("seq"))
-    # One shuffle reduces the batch to a row per key, and one aligns it with the buckets.
-    assert [plan.count("Exchange") for plan in write_plans] == [2, 2, 2]
+    table.write(rows)
+    for added in (1, 2):
+        with work_done(rows.sparkSession) as work:
+            table.upsert(
+                rows.where("id % 50 = 0").selectExpr("id", f"seq + {added} AS seq"),
+                newer_wins("seq"),
+            )
+        # One shuffle reduces the batch to a row per key, and one aligns it with the buckets.
+        assert 2 * 20 <= work.shuffled < 3 * 20
     assert len(files_of(table)) == files
 
 
-def test_a_batch_is_shuffled_once_if_buckets_and_tasks_agree(warehouse, rows, write_plans):
-    KeyedTable(warehouse, "t", "id", sizing=Sizing(min_partitions=8)).write(rows).upsert(rows)
-    assert [plan.count("Exchange") for plan in write_plans] == [1, 1]
-
-
-def test_a_snapshot_reads_its_source_once(warehouse, rows, write_plans):
-    versions = KeyedTable(warehouse, "history", "scd_id")
-    for _ in range(2):
-        run_snapshot(versions, rows, SnapshotRule("id", hard_deletes="new_record"))
-    assert [plan.count("FileScan parquet [") for plan in write_plans] == [1, 1]
+def test_rows_are_shuffled_once_if_they_are_unique_or_buckets_and_tasks_agree(warehouse, rows):
+    with work_done(rows.sparkSession) as work:
+        KeyedTable(warehouse, "few_buckets", "id").write(rows)
+        run_snapshot(KeyedTable(warehouse, "history", "scd_id"), rows, SnapshotRule("id"))
+        KeyedTable(warehouse, "t", "id", sizing=Sizing(min_partitions=8)).write(rows).upsert(rows)
+    assert work.shuffled == pytest.approx(4 * 1000, abs=20)
+
+
+def test_a_snapshot_shuffles_its_source_once_and_leaves_closed_versions_alone(
+    spark, warehouse, rows, no_broadcasts
+):
+    history, rule = KeyedTable(warehouse, "history", "scd_id"), SnapshotRule(
+        "id", hard_deletes="new_record"
+    )
+    run_snapshot(history, rows.selectExpr("id", "-1L AS seq"), rule, at("2024-01-01"))
+    run_snapshot(history, rows, rule, at("2024-02-01"))
+    closed = {path for path in files_of(history) if "closed_by_write=1" in path}
+    with work_done(spark) as work:
+        run_snapshot(history, rows.where("id >= 5"), rule, at("2024-03-01"))
+    assert 995 < work.shuffled < 1030 and work.written == 1005
+    assert closed and closed < files_of(history)
+
+
+def test_a_small_micro_batch_shuffles_no_stored_history_or_ids(
+    spark, warehouse, tmp_path, no_broadcasts
+):
+    loaded = "TIMESTAMP_NTZ '2024-01-01' AS loaded_at"
+    changes = spark.range(6005).selectExpr("id % 2000 AS id", "id AS seq", loaded)
+    changes = changes.selectExpr("*", "loaded_at + INTERVAL 1 SECOND * (seq * 7 % 6007) AS at")
+    stream = spark.readStream.schema(changes.schema).parquet(str(tmp_path))
+    parents = KeyedTable(warehouse, "parents", "id").write(spark.range(5000)).read()
+    history, counts = KeyedTable(warehouse, "h", "scd_id"), KeyedTable(warehouse, "c", "loaded_at")
+    sinks = [
+        lambda: keep_history(stream, history, SnapshotRule("id", "timestamp", "at"), "seq"),
+        lambda: count_failures(
+            stream, counts, {"orphans": Relationship("id", parents, "id")}, "seq"
+        ),
+    ]
+    for part, most in (("seq < 6000", 20_000), ("seq >= 6000", 200)):
+        changes.where(part).write.mode("append").parquet(str(tmp_path))
+        for start in sinks:
+            with work_done(spark) as work:
+                query = start()
+                query.awaitTermination()
+                work.group = query.runId
+            assert 0 < work.shuffled < most
+    assert history.read().count() == counts.read().first().row_count == 6005
+
+
+def test_a_small_load_of_the_live_marts_costs_what_it_changes(spark, warehouse, no_broadcasts):
+    def load(count, day):
+        """Customer 0 has a third of the orders, and order 0 a third of the payments."""
+        rows = spark.range(count).selectExpr(
+            "id", f"TIMESTAMP_NTZ '2024-01-0{day}' AS loaded_at", "id AS row_seq"
+        )
+        parent = f"IF(id % 3 = 0, 0, id + {day})"
+        return (
+            rows.selectExpr("*", "'a' AS first_name", "'b' AS last_name"),
+            rows.selectExpr(
+                "*", f"{parent} AS user_id", "date(loaded_at) AS order_date", "'placed' AS status"
+            ),
+            rows.selectExpr(
+                "*", f"{parent} AS order_id", "'coupon' AS payment_method", f"{day}00L AS amount"
+            ),
+        )
+
+    customers = KeyedTable(warehouse, "customers", "customer_id", deferral=Deferral())
+    orders = KeyedTable(warehouse, "orders", "order_id", deferral=Deferral())
+    for day, count in enumerate((9000, 3000, 5), start=1):
+        with work_done(spark) as work:
+            update_customers_mart(customers, *load(count, day), at(f"2024-01-0{day}"))
+            update_orders_mart(orders, *load(count, day)[1:], day)
+    assert work.shuffled < 600 and work.written < 100
 
 
 def test_a_backfill_without_hot_keys_shuffles_and_sorts_once(spark, shop_dir):

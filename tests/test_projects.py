@@ -1,3 +1,4 @@
+import re
 from datetime import timedelta
 
 import pytest
@@ -5,9 +6,11 @@ import pytest
 from tablewright import SnapshotRule
 from tablewright.operators.checks import AcceptedValues, NotNull, PrimaryKey, Relationship
 from tablewright.plans.incremental import newer_than_stored
-from tablewright.plans.project import Incremental, SeedFile, Snapshot, Table, View, build
+from tablewright.plans.project import Incremental, Rule, SeedFile, Snapshot, Table, View, build
+from tablewright.shop.data import ShopData
+from tablewright.shop.sql_projects import milestone_models
 from tablewright.tables import Ttl
-from tests.support import assert_rows, at
+from tests.support import assert_rows, at, plan_of, settings
 
 JAN, FEB, MAR = at("2024-01-01"), at("2024-02-01"), at("2024-03-01")
 
@@ -83,3 +86,34 @@ def test_a_failed_test_stops_dependants_only_in_a_gated_build(warehouse, build_w
 def test_models_must_follow_the_ones_they_need(warehouse):
     with pytest.raises(ValueError, match="later"):
         build(warehouse, [View("first", "SELECT * FROM {{later}}"), View("later", "SELECT 1 AS n")])
+
+
+def test_a_sql_model_finds_new_rows_from_its_own_table_and_filters_the_scan(
+    spark, warehouse, shop_dir
+):
+    data = ShopData(spark, shop_dir)
+    build(warehouse, milestone_models(data.as_of(at("2024-01-15"))))
+    source, model, _ = milestone_models(data)
+    build(warehouse, [source])
+    delta = warehouse.sql(model.later)
+    assert min(row.last_loaded_at for row in delta.collect()) == at("2024-02-01 02:00")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert re.search(
+            r"DataFilters: \[[^\]]*loaded_at#\d+ > (Reused)?Subquery", plan_of(delta.select("*"))
+        )
+
+
+def test_a_rule_over_two_models_gates_what_comes_after_it(warehouse):
+    def build_with(paid):
+        models = [
+            Table("due", "SELECT 1 AS id, 10 AS due", key="id"),
+            Table("paid", f"SELECT 1 AS id, {paid} AS paid", key="id"),
+            Rule("overpaid", "SELECT id FROM {{due}} JOIN {{paid}} USING (id) WHERE paid > due"),
+            Table("report", "SELECT * FROM {{paid}}", key="id", after=["overpaid"]),
+        ]
+        return list(build(warehouse, models, tests="gate").outcomes.values())
+
+    assert build_with(9) == ["passed"] * 4
+    assert build_with(11) == ["passed", "passed", "failed", "skipped"]
+    assert_rows(warehouse.read("report"), (1, 9))
+    assert warehouse.names() == ["due", "paid", "report"]

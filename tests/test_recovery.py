@@ -3,16 +3,16 @@
 import math
 import threading
 import uuid
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tablewright import KeyedTable, Warehouse
+from tablewright import KeyedTable, MergeRule, Warehouse
 from tablewright.cluster import Folder
-from tablewright.tables import ByPeriod, Sizing
+from tablewright.tables import ByPeriod, Deferral, Ttl
 from tablewright.tables.publishing import BASE, DEFERRED
-from tests.support import bag, check_each, frame
+from tests.support import at, bag, check_each, frame
 
 DATED = "id int, day date"
 BEFORE = [(1, date(2024, 1, 1)), (2, date(2024, 2, 1)), (3, date(2024, 3, 1))]
@@ -60,19 +60,27 @@ def with_deferred_rows(table, rows):
     table.write(rows.where("id = 1")).upsert(rows)
 
 
+def upserted_twice(table, rows):
+    table.write(rows).upsert(rows)
+
+
+def upsert_wider(table, rows):
+    return table.upsert(
+        rows.selectExpr("*", "1 AS n"), MergeRule(on_schema_change="append_new_columns")
+    )
+
+
 SCENARIOS = {
     "table_by_table": ({}, as_table, KeyedTable.write, AFTER),
     "view_by_table": ({}, as_view, KeyedTable.write, AFTER),
     "upsert": ({}, as_table, KeyedTable.upsert, DELTA),
     "partitions": ({"layout": ByPeriod("day")}, as_table, KeyedTable.upsert, DELTA),
-    "first_deferral": ({"sizing": Sizing(defer_from_mb=0)}, as_table, KeyedTable.upsert, DELTA),
-    "later_deferral": (
-        {"sizing": Sizing(defer_from_mb=0, max_deferred_share=100)},
-        with_deferred_rows,
-        KeyedTable.upsert,
-        DELTA,
-    ),
-    "folding": ({"sizing": Sizing(defer_from_mb=0)}, with_deferred_rows, KeyedTable.upsert, DELTA),
+    "moved_partitions": ({"layout": ByPeriod("day")}, upserted_twice, KeyedTable.upsert, DELTA),
+    "new_column": ({"layout": ByPeriod("day")}, as_table, upsert_wider, DELTA),
+    "first_deferral": ({"deferral": Deferral()}, as_table, KeyedTable.upsert, DELTA),
+    "later_deferral": ({"deferral": Deferral()}, with_deferred_rows, KeyedTable.upsert, DELTA),
+    "merging": ({"deferral": Deferral(2, 100)}, with_deferred_rows, KeyedTable.upsert, DELTA),
+    "folding": ({"deferral": Deferral(2, 0)}, with_deferred_rows, KeyedTable.upsert, DELTA),
 }
 
 
@@ -100,10 +108,9 @@ def test_a_stopped_write_is_all_or_nothing_and_can_be_repeated(
             operation(table, rows)
         process.steps_left = math.inf
         table = opened(steps) if catalog == "forgotten" else table
-        table.warehouse.recover("t")
         if (catalog, prepare) != ("forgotten", as_view):
-            assert bag(table.read()) in (bag(BEFORE), bag(AFTER))
-        assert bag(operation(table, rows).read()) == bag(AFTER)
+            assert bag(table.read().select("id", "day")) in (bag(BEFORE), bag(AFTER))
+        assert bag(operation(table, rows).read().select("id", "day")) == bag(AFTER)
         is_overlaid = table.warehouse.describe("t").has_deferred_rows
         parts = {f"t{BASE}", f"t{DEFERRED}"} if is_overlaid else ()
         assert set(table.warehouse.names()) - {"source"} == {"t", *parts}
@@ -126,7 +133,7 @@ def test_a_failing_model_leaves_everything_as_it_was(spark, warehouse, scenario)
     assert (bag(table.read()), warehouse.names()) == (bag(BEFORE), relations)
 
 
-@pytest.mark.parametrize("scenario", ["partitions", "later_deferral"])
+@pytest.mark.parametrize("scenario", ["partitions", "moved_partitions", "later_deferral"])
 def test_a_new_application_finds_the_tables_and_steps_around_debris(spark, tmp_path, scenario):
     settings, prepare, operation, given = SCENARIOS[scenario]
     first = Warehouse.open(spark, f"first_{scenario}", str(tmp_path))
@@ -138,4 +145,29 @@ def test_a_new_application_finds_the_tables_and_steps_around_debris(spark, tmp_p
     table = KeyedTable(second, "t", "id", **settings)
     assert bag(table.read()) == bag(BEFORE)
     assert bag(operation(table, frame(spark, DATED, *given)).read()) == bag(AFTER)
+    assert bag(table.rewrite().read()) == bag(AFTER)
     assert len(list(tmp_path.glob("*/leftover"))) == 1
+
+
+@pytest.mark.parametrize("failing", range(2))
+def test_a_failed_rename_hides_no_live_row_from_any_reader(spark, tmp_path, monkeypatch, failing):
+    rows = [(1, date(2024, 1, 1)), (2, date(2024, 1, 31)), (3, date(2024, 2, 5))]
+    warehouse = Warehouse.open(spark, f"expiring_{failing}", str(tmp_path))
+    table = KeyedTable(warehouse, "t", "id", ByPeriod("day"), ttl=Ttl("day", timedelta(days=30)))
+    table.write(frame(spark, DATED, *rows))
+    moves, move_to = [], Folder.move_to
+
+    def unreliable(folder, destination):
+        moves.extend([folder] * ("partition_no=" in folder.uri))
+        if len(moves) > failing:
+            raise OSError("the rename failed")
+        move_to(folder, destination)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "move_to", unreliable)
+        table.expire(at("2024-02-15"))
+    assert bag(table.read()) == bag(rows[1:]) <= bag(warehouse.sql("SELECT id, day FROM {{t}}"))
+    reopened = Warehouse.open(spark, f"reopened_{failing}", str(tmp_path))
+    assert (bag(reopened.sql("SELECT id, day FROM {{t}}")), reopened.names()) == (
+        bag(rows[1:]), ["t"]
+    )

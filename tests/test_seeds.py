@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -9,14 +10,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablewright import load_seed_file
+from tablewright import Warehouse, load_seed_file
 from tablewright.errors import InvalidSeed
-from tablewright.plans.seed import load_seed_catalog, table_name
+from tablewright.plans.seed import load_seed_catalog, load_seed_folder, table_name
 from tablewright.shop.data import SCHEMAS
-from tablewright.sources.records import parse_records, read_csv, read_records, write_csv
+from tablewright.sources.records import parse_records, read_csv, write_csv
 from tablewright.sources.seeds import Seed
 from tests import support
-from tests.support import assert_rows, at, frame
+from tests.csv_reader import read_downward
+from tests.support import assert_rows, at, bag, check_each, frame
 
 
 def records(spark, *lines):
@@ -83,16 +85,56 @@ def test_the_last_record_of_a_key_wins_also_in_a_split_file(spark, load):
         assert_rows(load(text, key="a, b"), (0, "x", 2), (1, "x", 1))
 
 
-def test_a_large_file_is_split_unless_a_cell_spans_lines(spark, tmp_path):
-    plain = "a,b\n" + '1,"x, ""y"""\n' * 1000
-    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        for name, last_cell in (("split.csv", "one line"), ("whole.csv", "two\nlines")):
-            (tmp_path / name).write_text(f'{plain}2,"{last_cell}"\n')
-            found = read_records(spark, str(tmp_path / name), ("a", "b")).collect()
-            *earlier, last = (row.cells for row in sorted(found))
-            assert (earlier, last) == ([["1", 'x, "y"']] * 1000, ["2", last_cell])
-            is_split = any(row.record_id.file_block_start for row in found)
-            assert is_split == (name == "split.csv")
+@pytest.mark.parametrize("split_bytes", ["128m", "700"])
+def test_files_are_read_as_from_top_to_bottom_however_they_are_split(spark, tmp_path, split_bytes):
+    chance = random.Random(0)
+    pieces = [
+        "\n", "\n", "\r\n", "\r", ",", '"', '""', "a", " ", '\n7,"b', 'c"\n', '\n","\n', "\n8,é\n"
+    ]
+    bodies = [
+        "\r\n1,a\r\n2,b\n3,c\n4,d\r\n",
+        "\n1,10\r\n2,20\r\n3,30\r",
+        '\n \n1,a\rb\n2,"open\n3,c\n4,"a"b\n5,"two\r\n\r\n6,lines"',
+        "\n" + '"\n' * 9 + '1,"\n' + '","\n' * 5,
+        "",
+        "\r",
+        ",other\n1,a,b\n",
+        *("\n" + "".join(chance.choices(pieces, k=900)) for _ in range(3)),
+    ]
+
+    def check(header):
+        marked = ["\ufeff" * (at % 2) + header + body for at, body in enumerate(bodies)]
+        contents, expected = [*marked, "", "\ufeff", f"\ufeff\ufeff{header}\n"], []
+        (folder := tmp_path / str(len(header))).mkdir()
+        for number, content in enumerate(contents):
+            (file := folder / f"{number:02}.csv").write_bytes(content.encode())
+            expected += [(str(file), *record) for record in read_downward(content, header)]
+        last = {cells[0]: (file, line_no) for file, line_no, _, cells in expected if cells}
+
+        def outcome(file, line_no, fault, cells):
+            if fault or cells[0] is None:
+                return fault or "null_key", None
+            return ("stored", cells) if last[cells[0]] == (file, line_no) else ("superseded", None)
+
+        seed = Seed.declared(dict.fromkeys(header.split(","), "string"))
+        report = load_seed_folder(Warehouse.scratch(spark), "t", str(folder), seed)
+        assert bag(report) == bag((*record[:2], *outcome(*record)) for record in expected)
+
+    as_split = {"spark.sql.files.maxPartitionBytes": split_bytes}
+    with support.settings(spark, as_split | support.AS_IF_LARGE):
+        check_each(check, ["id", "id,v"])
+
+
+def test_rejected_records_are_counted_or_refuse_a_strict_load(load, caplog):
+    text = 'id,v\r\n1,10\r\n2,"20\n3,30\n,40\n'
+    assert_rows(load(text), (1, 10), (3, 30))
+    assert "1 malformed, 1 null_key" in caplog.text
+    with pytest.raises(InvalidSeed, match="1 malformed"):
+        load(text, strict=True)
+
+
+def test_a_header_may_use_any_name_that_the_loader_works_with(load):
+    assert_rows(load("_rows,_record_id,_winner,cells,key\n1,2,3,4,5\n1,6,7,8,9\n"), (1, 6, 7, 8, 9))
 
 
 def test_a_file_without_records_gives_an_empty_table(load):
@@ -100,7 +142,11 @@ def test_a_file_without_records_gives_an_empty_table(load):
     assert (stored.columns, stored.count()) == (["closed_on", "reason"], 0)
 
 
-def test_only_integer_keys_compare_by_value(load):
+def test_keys_compare_by_value_unless_they_are_fractions(load):
+    assert_rows(
+        load("k,j\ntrue,2024-01-02\nTRUE,2024-01-02T03:00:00+03:00\n", key="k, j"),
+        (True, at("2024-01-02")),
+    )
     assert_rows(load("k\n01\n1\n+1.0\n"), (1,))
     assert_rows(load("k\n1.5\n1.50\n"), ("1.5",), ("1.50",))
 

@@ -1,15 +1,15 @@
 import pytest
 
-from tablewright import KeyedTable
-from tablewright.jobs import incremental_sql, marts_sql
+from tablewright import KeyedTable, Warehouse
+from tablewright.jobs import incremental, incremental_sql, marts, marts_sql, snapshots
 from tablewright.shop import live_marts
 from tablewright.shop.__main__ import main
 from tablewright.shop.data import ShopData
 from tablewright.shop.project import RAW_TABLES, build_from_csv, control_totals
 from tablewright.sources.records import write_csv
-from tablewright.tables import Sizing
-from tests.odd_shop import LOADS
-from tests.support import assert_matches_sql, at, bag, run_sql, settings
+from tests.expected_results import EXPECTED
+from tests.odd_shop import LOADS, odd_tables, write_shop
+from tests.support import assert_matches_sql, at, bag, check_each, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -40,17 +40,46 @@ def test_the_command_reports_failed_tests_in_its_status(csv_folder, capsys):
 def test_the_customers_mart_survives_a_stop_in_every_load(
     spark, warehouse, odd_shop_dir, monkeypatch
 ):
-    def stop(*inputs):
-        raise OSError("stopped after the raw rows were tracked")
-
-    logs = [ShopData(spark, odd_shop_dir).log(name) for name in RAW_TABLES]
-    mart = KeyedTable(warehouse, "customers", "customer_id", sizing=Sizing(defer_from_mb=0))
-    # The tracked tables exceed this limit, while the keys that a load affects do not.
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2000"}):
-        for loaded_at in LOADS:
-            load = [log.at(loaded_at) for log in logs]
-            with monkeypatch.context() as patch, pytest.raises(OSError):
-                patch.setattr(live_marts, "customers_mart", stop)
-                live_marts.update_customers_mart(mart, *load, loaded_at)
+    def upsert_or_stop(table, *arguments):
+        if table.name == stops_at:
+            raise OSError("stopped between two tables")
+        return upsert(table, *arguments)
+
+    logs, upsert = [
+        ShopData(spark, odd_shop_dir).log(name) for name in RAW_TABLES
+    ], KeyedTable.upsert
+    mart = KeyedTable(warehouse, "customers", "customer_id")
+    for loaded_at, stops_at in zip(
+        LOADS, ("customers_order_totals", "customers_days", "customers")
+    ):
+        load = [log.at(loaded_at) for log in logs]
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(KeyedTable, "upsert", upsert_or_stop)
             live_marts.update_customers_mart(mart, *load, loaded_at)
+        live_marts.update_customers_mart(mart, *load, loaded_at)
     assert_matches_sql(mart.read(), incremental_sql.CUSTOMERS_MART_WITH_CHANGE_TIME, odd_shop_dir)
+
+
+def test_jobs_go_on_from_the_warehouse_that_an_earlier_call_left(spark, odd_shop_dir, tmp_path):
+    earlier = {
+        name: [row for row in rows if LOADS[-1] not in row] for name, rows in odd_tables().items()
+    }
+    before_the_last_load = write_shop(tmp_path, earlier)
+
+    def check(job):
+        warehouse = Warehouse.scratch(spark)
+        job(spark, before_the_last_load, warehouse=warehouse)
+        assert_matches_sql(
+            job(spark, odd_shop_dir, warehouse=warehouse), EXPECTED[job], odd_shop_dir
+        )
+
+    jobs = [
+        incremental.incremental_mart_customers,
+        incremental.incremental_sql_model,
+        incremental.incremental_staging,
+        incremental.table_add_column,
+        marts.shop_orders_snapshot,
+        snapshots.snapshot_delete_new_record,
+        snapshots.snapshot_valid_to_current,
+    ]
+    check_each(check, jobs)

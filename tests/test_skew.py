@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.cluster import materialized
+from tablewright.cluster import cached, materialized
 from tablewright.operators.ordered import KeyOrder, following, greatest_before, last_known, previous
-from tablewright.operators.skew import HotKeys, lookup_join, measured
+from tablewright.operators.skew import HotKeys, lookup_join
 from tests.support import bag, plan_of, settings
 
 ROWS = 6000
@@ -78,7 +78,8 @@ def test_a_lookup_is_broadcast_only_if_it_is_known_to_be_small(spark):
     few_keys = large.where("w LIKE '000%'").select("k")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
         assert "Broadcast" not in plan_of(lookup_join(large, few_keys, "k", "semi"))
-        with measured(few_keys) as keys:
-            assert "Broadcast" in plan_of(lookup_join(large, keys, "k", "semi"))
-        with measured(large.select("w")) as keys:
-            assert "Broadcast" not in plan_of(lookup_join(large, keys, "w", "semi"))
+        for keys, is_small in ((few_keys, True), (large.select("w"), False)):
+            with cached(keys):
+                keys.count()
+                plan = plan_of(lookup_join(large, keys.select("*"), keys.columns, "semi"))
+                assert ("Broadcast" in plan) == is_small

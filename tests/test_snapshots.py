@@ -6,10 +6,10 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from tablewright import HistoryColumns, KeyedTable, SnapshotRule, Warehouse, run_snapshot
-from tablewright.errors import KeyViolation, UnfitTarget
+from tablewright.errors import KeyViolation, LossyCast, OutOfOrder, UnfitTarget
 from tablewright.operators.history import versions_from_changes
 from tablewright.operators.snapshots import first_versions, list_changes
-from tablewright.tables import ByPeriod, Sizing
+from tablewright.tables import ByPeriod, Deferral
 from tests.support import assert_rows, at, bag, check_each, frame, settings
 
 PAIRS = "id int, v string"
@@ -55,16 +55,18 @@ def test_runs_agree_with_a_dictionary(spark):
     strategies = [("timestamp", "u"), ("check", "u"), ("check", None)]
     ends = [("ignore", None), ("invalidate", at("9999-12-31")), ("new_record", at("2199-12-31"))]
     rules = [SnapshotRule("id, part", *how, "v", *end) for how in strategies for end in ends]
-    check_each(lambda rule: compare_with_dictionary(spark, rule), rules)
+    cases = [(rule, False) for rule in rules]
+    cases += [(rule, True) for rule, _ in cases if rule.hard_deletes != "ignore"]
+    check_each(lambda case: compare_with_dictionary(spark, *case), cases)
 
 
-def compare_with_dictionary(spark, rule):
+def compare_with_dictionary(spark, rule, has_own_storage):
     storage = {
-        "ignore": {},
         "invalidate": {"layout": ByPeriod("scd_valid_to", "year")},
-        "new_record": {"sizing": Sizing(defer_from_mb=0)},
+        "new_record": {"deferral": Deferral(2)},
     }
-    table = KeyedTable(Warehouse.scratch(spark), "h", "scd_id", **storage[rule.hard_deletes])
+    chosen = storage[rule.hard_deletes] if has_own_storage else {}
+    table = KeyedTable(Warehouse.scratch(spark), "h", "scd_id", **chosen)
     expected, chance = {}, random.Random(2)
     times = [None, *(at("2023-06-01") + timedelta(microseconds=n * 250) for n in range(4))]
     for month in range(1, 5):
@@ -95,6 +97,18 @@ def test_a_new_checked_column_changes_every_present_row_once(spark, warehouse):
     assert_rows(versions, (1, None, JAN, FEB), (1, None, FEB, None), (2, None, JAN, None))
 
 
+def test_an_older_run_and_a_value_that_would_be_cut_change_nothing(spark, warehouse):
+    table, rule = KeyedTable(warehouse, "h", "scd_id"), replace(BY_ID, hard_deletes="invalidate")
+    first = frame(spark, "id int, n bigint", (1, 10), (2, 10))
+    run_snapshot(table, first, rule, JAN)
+    recorded = bag(run_snapshot(table, first.where("id = 1"), rule, FEB).read())
+    with pytest.raises(OutOfOrder):
+        run_snapshot(table, first, rule, JAN)
+    with pytest.raises(LossyCast, match="column n is bigint and cannot hold 10.9"):
+        run_snapshot(table, frame(spark, "id int, n double", (1, 10.9)), rule, MAR)
+    assert bag(table.read()) == recorded
+
+
 def test_a_lost_column_keeps_its_values_in_older_versions(spark, warehouse):
     table = KeyedTable(warehouse, "h", "scd_id")
     run_snapshot(table, frame(spark, f"{PAIRS}, w int", (1, "a", 7)), BY_ID, JAN)

@@ -1,7 +1,6 @@
 """The odd shop arrives in several files, with restarts and a repeated micro-batch."""
 
 import random
-import threading
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 from tablewright import Warehouse
 from tablewright.jobs import streams
 from tablewright.shop.data import SCHEMAS
-from tablewright.tables import Sizing
 from tests.expected_results import EXPECTED
 from tests.odd_shop import odd_tables
 from tests.support import arrow_table, assert_matches_sql, check_each
@@ -29,7 +27,7 @@ STREAMED = {
 @pytest.fixture
 def resume(spark, monkeypatch):
     """Runs a job where it last ran, on request failing between a batch's writes and commit."""
-    chosen, stopping, refresh = threading.local(), set(), Warehouse.refresh
+    stopping, refresh = set(), Warehouse.refresh
 
     def refresh_or_stop(warehouse, name):
         if warehouse in stopping:
@@ -37,12 +35,10 @@ def resume(spark, monkeypatch):
         refresh(warehouse, name)
 
     def run(job, folder, stop=False):
-        chosen.warehouse = warehouses[job]
         (stopping.add if stop else stopping.discard)(warehouses[job])
-        return job(spark, folder)
+        return job(spark, folder, warehouses[job])
 
     warehouses = {job: Warehouse.scratch(spark) for job in STREAMED}
-    monkeypatch.setattr(Warehouse, "scratch", lambda session: chosen.warehouse)
     monkeypatch.setattr(Warehouse, "refresh", refresh_or_stop)
     return run
 
@@ -57,11 +53,7 @@ def deliver(job, folder, tables, number, part):
             pq.write_table(arrow_table(SCHEMAS[name], arriving), table / f"{number}.parquet")
 
 
-@pytest.mark.parametrize("deferring", [False, True], ids=["rewriting", "deferring"])
-def test_the_result_depends_neither_on_batches_nor_on_restarts(
-    resume, tmp_path, monkeypatch, deferring
-):
-    monkeypatch.setattr(Sizing, "defers", lambda sizing, size: deferring)
+def test_the_result_depends_neither_on_batches_nor_on_restarts(resume, tmp_path):
     tables = odd_tables(seed=1)
     for rows in tables.values():
         random.Random(0).shuffle(rows)

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from tablewright import KeyedTable, MergeRule, Warehouse
+from tablewright.cluster import materialized
 from tablewright.errors import ContractViolation, KeyViolation
 from tablewright.tables import ByPeriod, Hashed, KeyBuckets, KeyRanges, Sizing, Ttl
 from tests.support import assert_rows, at, bag, files_of, frame
@@ -152,16 +153,25 @@ def test_compaction_leaves_one_sorted_file_per_range(spark, warehouse, sizing, r
     assert (len(files_of(compacted)), warehouse.names()) == (ranges, ["t"])
 
 
-def test_buckets_are_added_as_a_table_grows(spark, warehouse):
+def test_buckets_are_added_by_a_rewrite_and_never_by_an_upsert(spark, warehouse):
     table = KeyedTable(warehouse, "t", "id", sizing=Sizing(target_mb=0.02))
     table.write(spark.range(10).selectExpr("id", "md5(string(id)) AS v"))
     assert warehouse.describe("t").storage.buckets == 2
     for count in (20_000, 10):
         table.upsert(spark.range(count).selectExpr("id", "md5(string(id)) AS v"))
-    assert warehouse.describe("t").storage.buckets == len(files_of(table)) > 16
+    assert warehouse.describe("t").storage.buckets == 2
+    assert len(files_of(table.rewrite())) == warehouse.describe("t").storage.buckets > 16
     assert table.read().count() == 20_000
 
 
+def test_a_first_write_gets_as_many_buckets_as_one_folder_needs(spark, warehouse):
+    rows = materialized(spark.range(20_000).selectExpr("id", "md5(string(id)) AS v"))
+    whole = KeyedTable(warehouse, "whole", "id", sizing=Sizing(target_mb=0.02)).write(rows)
+    split = replace(whole, name="split", layout=Hashed("v", 8)).write(rows)
+    assert 32 < len(files_of(whole)) <= len(files_of(split)) <= len(files_of(whole)) + 8
+    assert len(files_of(split)) == 8 * warehouse.describe("split").storage.buckets
+
+
 @pytest.mark.parametrize("layout", [KeyBuckets(), ByPeriod("at"), Hashed("id", 2)])
 def test_expiry_removes_rows_up_to_the_limit_and_is_repeatable(spark, warehouse, layout):
     limit = at("2024-03-02 02:00")

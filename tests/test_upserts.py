@@ -7,27 +7,35 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablewright import KeyedTable, MergeRule, Warehouse, newer_wins, run_incremental, when_changed
-from tablewright.errors import KeyViolation, SchemaChanged, UnfitTarget
+from tablewright.cluster import materialized
+from tablewright.errors import KeyViolation, LossyCast, SchemaChanged, UnfitTarget
 from tablewright.jobs.incremental import running_totals
 from tablewright.operators.checks import AcceptedValues, NotNull
 from tablewright.operators.upsert import upsert
 from tablewright.plans.incremental import newer_than_stored, upsert_tested
-from tablewright.tables import ByCondition, ByPeriod, Hashed, KeyRanges, SizedRanges, Sizing
+from tablewright.tables import (
+    ByCondition,
+    ByPeriod,
+    Deferral,
+    Hashed,
+    KeyRanges,
+    SizedRanges,
+    Sizing,
+)
 from tablewright.tables.catalog import Storage
 from tablewright.tables.publishing import STAGE
 from tests import support
-from tests.support import assert_rows, at, check_each, files_of, frame
+from tests.support import assert_rows, at, check_each, files_of, frame, work_done
 
 PAIRS = "id bigint, v string"
 DATED = "id int, day date, seq int"
-ALWAYS_DEFER = Sizing(defer_from_mb=0, max_deferred_share=100)
 STORAGE = {
     "buckets": {},
-    "deferred": {"sizing": ALWAYS_DEFER},
-    "deferred_briefly": {"sizing": Sizing(defer_from_mb=0)},
+    "deferred": {"deferral": Deferral()},
+    "deferred_briefly": {"deferral": Deferral(2, 0)},
     "hashed": {"layout": Hashed("day", 3)},
-    "hashed_deferred": {"layout": Hashed("day", 3), "sizing": ALWAYS_DEFER},
-    "by_condition": {"layout": ByCondition("day IS NULL"), "sizing": Sizing(defer_from_mb=0)},
+    "hashed_deferred": {"layout": Hashed("day", 3), "deferral": Deferral()},
+    "by_condition": {"layout": ByCondition("day IS NULL"), "deferral": Deferral(2, 100)},
     "key_ranges": {"layout": KeyRanges("id", [4, 8])},
     "months": {"layout": ByPeriod("day")},
     "unbucketed_days": {"layout": ByPeriod("day", "day", bucketed=False)},
@@ -88,7 +96,7 @@ def test_rows_for_a_partition_that_was_not_merged_are_never_published(spark, war
 
 
 def test_deferred_upserts_leave_the_bulk_alone_until_it_is_rewritten(spark, warehouse):
-    table = KeyedTable(warehouse, "t", "id", sizing=ALWAYS_DEFER)
+    table = KeyedTable(warehouse, "t", "id", deferral=Deferral())
     table.write(frame(spark, PAIRS, (1, "a"), (2, "b")))
     bulk = {path.rpartition("/")[2] for path in files_of(table)}
     warehouse.create_view("v", "SELECT * FROM {{t}}")
@@ -102,29 +110,73 @@ def test_deferred_upserts_leave_the_bulk_alone_until_it_is_rewritten(spark, ware
     assert_rows(warehouse.read("v"), (1, "a"), (2, None), (3, "c"))
 
 
-def test_deferred_rows_are_folded_in_once_rewriting_them_has_cost_enough(spark, warehouse):
+def test_many_small_batches_write_little_and_leave_few_files(spark, warehouse):
+    rows = spark.range(20_000).selectExpr("id", "md5(string(id)) AS v")
+    table = KeyedTable(warehouse, "t", "id", deferral=Deferral(max_batches=4)).write(rows)
+    with work_done(spark) as work:
+        for number in range(9):
+            table.upsert(spark.range(number, 1000, 100).selectExpr("id", "'new' AS v"))
+            assert len(files_of(table)) <= 4 * warehouse.describe("t").storage.buckets
+    assert 90 <= work.written <= 3 * 90
+    assert (table.read().count(), table.read().where("v = 'new'").count()) == (20_000, 90)
+
+
+def test_deferred_rows_are_folded_in_once_they_rival_the_bulk(spark, warehouse):
     rows = spark.range(500).selectExpr("id", "md5(string(id)) AS v")
-    table = KeyedTable(warehouse, "t", "id", sizing=Sizing(defer_from_mb=0)).write(rows)
-    was_deferred = []
-    for _ in range(5):
-        table.upsert(rows.where("id < 70"))
-        was_deferred.append(warehouse.describe("t").has_deferred_rows)
-    assert was_deferred == [True, True, True, False, True]
+    table = KeyedTable(warehouse, "t", "id", deferral=Deferral(max_batches=2)).write(rows)
+    was_deferred = [table.upsert(rows).warehouse.describe("t").has_deferred_rows for _ in range(3)]
+    assert was_deferred == [True, False, True]
+
 
+def test_an_empty_batch_changes_no_file(spark):
+    def check(storage):
+        rows = frame(spark, DATED, (1, None, 0), (9, date(2024, 1, 1), 0))
+        table = KeyedTable(Warehouse.scratch(spark), "t", "id", **STORAGE[storage]).write(rows)
+        assert files_of(table) == files_of(table.upsert(rows.where("id < 0")))
+        assert table.warehouse.names() == ["t"]
 
-@pytest.mark.parametrize("share", [0, 100], ids=["then_folded", "then_deferred"])
-def test_an_empty_deferred_batch_does_no_harm(spark, warehouse, share):
-    sizing = Sizing(defer_from_mb=0, max_deferred_share=share)
-    rows = frame(spark, PAIRS, *((number, "a") for number in range(9)))
-    table = KeyedTable(warehouse, "t", "id", sizing=sizing).write(rows).upsert(rows.limit(0))
-    assert table.read().join(table.read().hint("merge"), "id").count() == 9
-    table.upsert(rows.selectExpr("id + 5 AS id", "'b' AS v"), newer_wins("v"))
-    assert_rows(table.read(), *((number, "a" if number < 5 else "b") for number in range(14)))
+    check_each(check, STORAGE)
+
+
+def test_neither_a_large_source_nor_a_new_column_rewrites_untouched_months(spark, warehouse):
+    table = KeyedTable(warehouse, "t", "id", ByPeriod("day"), Sizing(target_mb=0.02))
+    january = files_of(table.write(frame(spark, DATED, (-1, date(2024, 1, 1), 0))))
+    storage = warehouse.describe("t").storage
+    source = spark.range(50_000).selectExpr(
+        "int(id)", "DATE '2024-02-01' AS day", "hash(id) AS seq"
+    )
+    delta = materialized(source).where("id = 7").selectExpr("*", "'x' AS note")
+    table.upsert(delta).upsert(delta, MergeRule(on_schema_change="append_new_columns"))
+    assert january < files_of(table) and warehouse.describe("t").storage == storage
+    assert_rows(table.read().select("id", "note"), (-1, None), (7, "x"))
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_value_that_the_stored_type_would_alter_is_refused(spark, ansi):
+    cases = [
+        ("10L", "10.9D", "11.0D"),
+        ("10L", "'10.9'", "'+011'"),
+        ("10", "5000000000L", "11L"),
+        ("1.25BD", "1.255BD", "1.5BD"),
+        ("DATE '2024-01-01'", "TIMESTAMP_NTZ '2024-01-02 03:00'", "TIMESTAMP_NTZ '2024-01-02'"),
+        ("array(1)", "array(1.5D)", "array(2D, NULL)"),
+    ]
+
+    def check(case):
+        stored, lossy, exact = (spark.sql(f"SELECT 1 AS id, {value} AS v") for value in case)
+        table = KeyedTable(Warehouse.scratch(spark), "t", "id").write(stored)
+        with pytest.raises(LossyCast, match="column v is"):
+            table.upsert(lossy)
+        assert_rows(table.read(), *stored.collect())
+        assert table.upsert(exact).read().first() not in (stored.first(), (1, None))
+
+    with support.settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        check_each(check, cases)
 
 
 def test_replacing_a_table_takes_its_deferred_rows_along(spark, warehouse):
     rows = frame(spark, PAIRS, (1, "a"))
-    KeyedTable(warehouse, "t", "id", sizing=ALWAYS_DEFER).write(rows).upsert(rows)
+    KeyedTable(warehouse, "t", "id", deferral=Deferral()).write(rows).upsert(rows)
     warehouse.create_view("t", "SELECT 1 AS one")
     assert warehouse.names() == ["t"]
 
