@@ -31,6 +31,7 @@ _STEP_CELLS = 1 << 21
 # The relative error of estimates in single precision, with room to spare.
 _ROUNDING = 1e-5
 _MAX_BLOCK_ROWS = 1 << 16
+_TRIED_PER_PLACE = 4
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -142,13 +143,13 @@ def shortlist(
     """The pairs of a query and a vector whose upper bound reaches the query's ``k`` best so far.
 
     ``queries`` have norm 1, and ``estimates`` are of their products with the offsets from the
-    centre. The ``k`` best estimates are scored exactly, and the worst of them sets the bar.
+    centre. A few times ``k`` of the best estimates are scored exactly, to set a high bar.
     """
-    k = min(k, len(block.ids))
-    best = np.argpartition(estimates, -k, axis=1)[:, -k:]
-    asking = np.repeat(np.arange(len(queries)), k)
-    scores = _inner_products(queries, asking, block.vectors, best.ravel()).reshape(-1, k)
-    bar = scores.min(axis=1) - queries @ block.centre
+    k, tried = min(k, len(block.ids)), min(_TRIED_PER_PLACE * k, len(block.ids))
+    best = np.argpartition(estimates, -tried, axis=1)[:, -tried:]
+    asking = np.repeat(np.arange(len(queries)), tried)
+    scores = _inner_products(queries, asking, block.vectors, best.ravel()).reshape(-1, tried)
+    bar = np.partition(scores, -k, axis=1)[:, -k] - queries @ block.centre
     chosen = estimates + confidence * block.spreads >= bar[:, None]
     chosen[asking, best.ravel()] = True
     return np.nonzero(chosen)

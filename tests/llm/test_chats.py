@@ -41,7 +41,9 @@ def test_viterbi_finds_the_best_of_all_paths(steps):
     first, moves, fits = map(np.random.default_rng(steps).random, (4, (4, 4), (steps, 4)))
 
     def score(path):
-        return first[path[0]] + sum(moves[at] for at in pairwise(path)) + fits[range(steps), path].sum()
+        return first[path[0]] + sum(
+            moves[at] for at in pairwise(path)
+        ) + fits[range(steps), path].sum()
 
     assert tuple(viterbi(first, moves, fits)) == max(product(range(4), repeat=steps), key=score)
 
@@ -67,7 +69,8 @@ def test_training_learns_habits_that_hold_for_unseen_transcripts(spark):
         openers = [at for role, said in turns for at in [role] + [None] * (said.count("\n") + 1)]
         return seed, "\n\n".join(contents), openers[:-1], turns
 
-    ddl = "seed int, text string, openers array<string>, truth array<struct<role string, content string>>"
+    truth = "array<struct<role string, content string>>"
+    ddl = f"seed int, text string, openers array<string>, truth {truth}"
     unusable = [(-1, None, None, None), (-1, "a\nb", ["user"], None), (-1, "a", ["narrator"], None)]
     examples = frame(spark, ddl, *map(example, range(200)), *unusable)
     unseen = examples.where("seed >= 150")
@@ -80,6 +83,9 @@ def test_training_learns_habits_that_hold_for_unseen_transcripts(spark):
 def test_every_row_keeps_its_words_and_its_other_columns(spark, rows):
     docs = documents(spark, rows).selectExpr("*", "1 AS turns", "array(string(NULL)) AS openers")
     rendered = render(TranscriptModel.fit(docs).parse(docs))
-    said = ((row.doc_id, " ".join(turn.content for turn in row.turns).split()) for row in rendered.collect())
+    said = (
+        (row.doc_id, " ".join(turn.content for turn in row.turns).split())
+        for row in rendered.collect()
+    )
     assert bag(said) == bag((row[0], (row[1] or "").split()) for row in rows)
     assert rendered.columns == docs.columns

@@ -93,7 +93,9 @@ def test_chunks_are_bounded_and_survive_an_insertion(spark):
     cases = [story, "A new start. " + story, "x" * 100_000, "Again. " * 9000, ""]
     found = [row.chunks for row in exact_dedup.chunked(texts(spark, cases)).collect()]
     assert ["".join(chunks) for chunks in found] == cases
-    assert max(len(chunk) for chunks in found for chunk in chunks) <= 256 * exact_dedup.MAX_SENTENCES
+    assert max(
+        len(chunk) for chunks in found for chunk in chunks
+    ) <= 256 * exact_dedup.MAX_SENTENCES
     assert len(found[0]) > 50 and len(set(found[0]) - set(found[1])) <= 2
 
 
@@ -139,7 +141,9 @@ def test_near_duplicate_classes_equal_those_of_all_pairs(spark):
 
 def test_work_grows_linearly_with_many_copies_and_with_a_common_template(spark, monkeypatch):
     copies = [edited(words(150, 1), 1, at) for at in range(1000)]
-    template = [" ".join([*words(80, 2), *(f"own{at}x{n}" for n in range(11))]) for at in range(1000)]
+    template = [
+        " ".join([*words(80, 2), *(f"own{at}x{n}" for n in range(11))]) for at in range(1000)
+    ]
     compared, map_batches = [], near_dedup.map_batches
 
     def counting(rows, function, schema):

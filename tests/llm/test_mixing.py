@@ -40,7 +40,9 @@ def test_no_other_flow_is_larger_or_cheaper(units, quota_a, quota_b):
 
 def test_overlapping_sources_meet_their_targets_however_rows_are_partitioned(spark):
     chance = random.Random(0)
-    lists = [["web"]] * 6 + [["web", "code"], ["code", "web", "web"], ["math", "code"], [None], [], None]
+    lists = [["web"]] * 6 + [
+        ["web", "code"], ["code", "web", "web"], ["math", "code"], [None], [], None
+    ]
     rows = [(at, "w " * chance.randint(0, 60), chance.choice(lists)) for at in range(3000)]
     docs = frame(spark, "doc_id long, text string, tags array<string>", *rows)
 
@@ -80,7 +82,9 @@ def test_a_column_with_too_many_values_is_refused(spark):
 
 def test_the_job_gives_each_source_its_share(spark, corpus_dir):
     rows = jobs.source_mix(spark, corpus_dir).toPandas()
-    sources = rows.groupby("source").agg({"size": "sum", "source_size": "max", "target": "max", "taken": "sum"})
+    sources = rows.groupby("source").agg(
+        {"size": "sum", "source_size": "max", "target": "max", "taken": "sum"}
+    )
     assert sources["size"].tolist() == sources["source_size"].tolist()
     assert sources["target"].sum() == pytest.approx(rows["size"].sum())
     assert (sources["target"][:3] / sources["target"].iloc[2]).tolist() == pytest.approx([5, 2, 1])

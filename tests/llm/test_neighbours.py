@@ -20,7 +20,9 @@ def recall(found, vectors, queries, k):
         rows = sorted(row for row in found if row.query_id == query)
         assert [row.rank for row in rows] == list(range(1, k + 1))
         assert rows == sorted(rows, key=lambda row: (-row.score, row.vec_id))
-        assert [row.score for row in rows] == pytest.approx(scores[[row.vec_id for row in rows]], rel=1e-12)
+        assert [row.score for row in rows] == pytest.approx(
+            scores[[row.vec_id for row in rows]], rel=1e-12
+        )
         hits += len({row.vec_id for row in rows} & set(exact))
     return hits / (k * len(queries))
 
@@ -34,7 +36,12 @@ def test_estimates_keep_their_error_bounds_and_spare_most_exact_products():
     estimates = quantizer.rotate(queries) @ signs.T * block.scales
     errors = (estimates - queries @ (vectors - block.centre).T) / block.spreads
     assert abs(errors.mean()) < 0.02 and (np.abs(errors) > 3).mean() < 0.003
-    assert len(shortlist(block, estimates, queries, 20, 3.0)[0]) < 0.05 * estimates.size
+
+    # No bar can be higher than each query's true twentieth best.
+    true_bar = np.sort(queries @ (vectors - block.centre).T, axis=1)[:, [-20]]
+    unavoidable = (estimates + 3 * block.spreads >= true_bar).sum()
+    reranked = len(shortlist(block, estimates, queries, 20, 3.0)[0])
+    assert reranked < 1.1 * unavoidable < estimates.size / 10
 
 
 def test_recall_across_blocks_with_uneven_norms_and_a_vector_with_many_copies(spark):
@@ -54,7 +61,9 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     found = CodeIndex.build(table).search(table.where("vec_id NOT IN (2, 4)"), 20)
     assert_rows(found, *(
         (query, rank, *other)
-        for query, others in ((1, [(2, 1.0), (3, 1.0), (4, -2.0)]), (3, [(1, 1.0), (2, 1.0), (4, -2.0)]))
+        for query, others in (
+            (1, [(2, 1.0), (3, 1.0), (4, -2.0)]), (3, [(1, 1.0), (2, 1.0), (4, -2.0)])
+        )
         for rank, other in enumerate(others, start=1)
     ))
     assert_rows(CodeIndex.build(table.limit(0)).search(table, 20))

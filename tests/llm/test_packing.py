@@ -34,7 +34,11 @@ def count_sound_sequences(pieces, capacity):
 
 
 @settings(max_examples=200, deadline=None, derandomize=True)
-@given(st.integers(1, 30).flatmap(lambda n: st.tuples(st.just(n), st.lists(st.integers(1, n), max_size=7))))
+@given(
+    st.integers(1, 30).flatmap(
+        lambda n: st.tuples(st.just(n), st.lists(st.integers(1, n), max_size=7))
+    )
+)
 def test_the_bound_never_exceeds_the_optimum_and_each_item_takes_the_best_fit(case):
     capacity, lengths = case
     items = np.array(lengths, np.int64)
@@ -57,7 +61,11 @@ def test_the_bound_sees_more_than_total_length(lengths, bins):
 
 def test_only_partitions_above_their_bounds_exchange_and_that_saves_sequences(spark):
     chance = random.Random(0)
-    pieces = frame(spark, "row int, length int, offset int", *((0, chance.randint(20, 70), 9) for _ in range(3000)))
+    pieces = frame(
+        spark,
+        "row int, length int, offset int",
+        *((0, chance.randint(20, 70), 9) for _ in range(3000)),
+    )
     packing = pack(pieces, 100, partition_pieces=60)
     certificates = packing.certificates.collect()
     first = [row for row in certificates if row.exchange == 0]
@@ -82,9 +90,16 @@ def test_a_piece_that_fits_no_sequence_is_refused(spark, length):
 def test_sequences_hold_every_id_of_every_row(spark, vocabulary, plain_ids, rows):
     packing = pack(cut_into_pieces(documents(spark, rows), vocabulary, 512, end_id=0), 512)
     pieces = packing.pieces.collect()
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in packing.sequences().collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, "<u4") for row in packing.sequences().collect()
+    }
     found = (
-        (row.doc_id, row.piece, row.start, sequences[row.sequence_id][row.offset :][: row.length].tolist())
+        (
+            row.doc_id,
+            row.piece,
+            row.start,
+            sequences[row.sequence_id][row.offset :][: row.length].tolist(),
+        )
         for row in pieces
     )
     expected = (

@@ -33,7 +33,7 @@ def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, folde
     assert raw - civil == bag(row[:1] for row in TOXIC)
     assert civil - distinct == bag([*(row[:1] for row in COPIES), (7,), (None,), (11,), (20,)])
     assert distinct - original == bag([*(row[:1] for row in NEAR_COPIES), (12,), (2**62,)])
-    assert set(mixed) < set(original) and max(mixed.values()) == 3
+    assert set(mixed) < set(original) and max(mixed[key] / original[key] for key in mixed) == 3
     assert bag(packed.where("piece = 0").select("doc_id")) == mixed
 
 

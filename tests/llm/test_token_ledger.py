@@ -32,7 +32,9 @@ def test_totals_equal_a_recount_after_every_kind_of_change(spark, tmp_path, voca
     assert commit(0, [], vocabulary) == bag([])
     assert commit(1, odd_rows(), vocabulary) == recount(odd_rows(), old)
 
-    revised = [(3, "Moved and shortened.", "fr", None), (99, "New.", "en", "web"), (None, "x", "", "")]
+    revised = [
+        (3, "Moved and shortened.", "fr", None), (99, "New.", "en", "web"), (None, "x", "", "")
+    ]
     rows = [row for row in odd_rows() if row[0] not in (3, 12, 20)] + revised
     assert commit(9, revised, vocabulary, deleted=[12, 20, 20, 99, 404, None]) == recount(rows, old)
     assert commit(10, rows, newer) == recount(rows, old) + recount(rows, "newer")
@@ -41,7 +43,9 @@ def test_totals_equal_a_recount_after_every_kind_of_change(spark, tmp_path, voca
     assert commit(11, [], newer, deleted=[14]) == recount(rows, old) + recount(rows, "newer")
 
 
-def test_a_batch_counts_once_however_often_it_is_tried(spark, tmp_path, monkeypatch, vocabulary, recount):
+def test_a_batch_counts_once_however_often_it_is_tried(
+    spark, tmp_path, monkeypatch, vocabulary, recount
+):
     def stop(*_):
         raise OSError("stopped before the commit")
 

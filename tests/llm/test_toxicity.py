@@ -30,7 +30,9 @@ def edits(a, b):
 def test_the_automaton_agrees_with_comparing_every_term(terms, words):
     matcher = Matcher(terms)
     for word in [*words, *(term[1:] + "c" for term in terms)]:
-        near = (n for term in terms if (n := edits(term, word)) <= (len(term) >= 5) + (len(term) >= 9))
+        near = (
+            n for term in terms if (n := edits(term, word)) <= (len(term) >= 5) + (len(term) >= 9)
+        )
         assert matcher.distance(word) == min(near, default=None)
 
 
