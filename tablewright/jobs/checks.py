@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.cluster import materialized
 from tablewright.operators import diff
 from tablewright.operators.checks import (
     AcceptedValues,
@@ -18,7 +19,6 @@ from tablewright.operators.checks import (
     run_checks,
 )
 from tablewright.operators.profiles import key_estimate
-from tablewright.operators.skew import lookup_join
 from tablewright.shop.data import SHARED_SHIPMENT_COLUMNS, STATUSES, ShopData
 from tablewright.shop.project import RAW_TABLES
 from tablewright.sqltext import literal
@@ -60,26 +60,30 @@ def check_assert_equal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_singular(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the verdict of each of four business rules on orders and their payments."""
+    """Give the verdict of each of four business rules on orders and their payments.
+
+    The rules share one join, in which an order meets its payments as a count for each day.
+    """
     data = ShopData(spark, data_dir)
-    orders = data.current("raw_orders", "order_date", "status", "loaded_at")
     payments = data.current("raw_payments", "order_id", "amount", "created_at")
-    totals = payments.groupBy("order_id").agg(F.expr("sum(amount) AS total"))
+    days = payments.groupBy(F.col("order_id").alias("id"), F.expr("date(created_at) AS day"))
+    days = days.agg(F.expr("count(*) AS payments"), F.expr("sum(amount) AS amount"))
+    paid = days.groupBy("id").agg(
+        F.expr("sum(amount) AS total"), F.expr("collect_list(struct(day, payments)) AS days")
+    )
+    orders = data.current("raw_orders", "order_date", "status", "loaded_at").join(
+        paid, "id", "left"
+    )
 
     def payment_before_order(orders: DataFrame) -> DataFrame:
-        return lookup_join(
-            payments.select("id", "order_id", "created_at"),
-            orders.select("order_id", "order_date"),
-            "order_id",
-            "inner",
-            sample_from=data.table("raw_payments"),
-        ).where("date(created_at) < order_date")
+        early = orders.selectExpr("id", "inline(filter(days, paid -> paid.day < order_date))")
+        return early.selectExpr("id", "day", "explode(sequence(1, payments)) AS payment_no")
 
     def negative_order_total(orders: DataFrame) -> DataFrame:
-        return orders.join(totals.where("total < 0"), "order_id", "semi")
+        return orders.where("total < 0")
 
     def completed_without_payment(orders: DataFrame) -> DataFrame:
-        return orders.where("status = 'completed'").join(totals, "order_id", "anti")
+        return orders.where("status = 'completed' AND days IS NULL")
 
     def order_after_load(orders: DataFrame) -> DataFrame:
         return orders.where("order_date > date(loaded_at)")
@@ -91,7 +95,7 @@ def check_singular(spark: SparkSession, data_dir: str) -> DataFrame:
         order_after_load,
     ]
     checks = [Singular(rule.__name__, rule) for rule in rules]
-    verdicts = run_checks([Suite("orders", orders.withColumnRenamed("id", "order_id"), checks)])
+    verdicts = run_checks([Suite("orders", materialized(orders), checks)])
     return verdicts.select("test_name", "failures", "status")
 
 

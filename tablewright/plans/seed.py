@@ -6,7 +6,7 @@ import hashlib
 import logging
 import re
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ REPORT_SCHEMA = (
 # Each file's load filters the records of all. For more files than this, they are sorted first, so
 # that Parquet's statistics let it skip the other files' records.
 MAX_UNSORTED_FILES = 5
+MAX_TABLES = 100_000
 
 log = logging.getLogger(__name__)
 
@@ -93,7 +94,10 @@ def load_seed_catalog(warehouse: Warehouse, files: DataFrame, lines: DataFrame)
         lines: The records of all files: ``file_name``, ``record_id`` and ``record``.
     """
     seeds = {}
-    for file in parse_records(files, "header").collect():
+    listed_files = parse_records(files, "header").take(MAX_TABLES + 1)
+    if len(listed_files) > MAX_TABLES:
+        raise InvalidSeed(f"one load creates at most {MAX_TABLES} tables")
+    for file in listed_files:
         key = None if file.primary_key is None else file.primary_key.replace(" ", "").split(",")
         try:
             seeds[file.file_name] = _listed_seed(file.cells or [], key)
@@ -102,10 +106,11 @@ def load_seed_catalog(warehouse: Warehouse, files: DataFrame, lines: DataFrame)
     if len(seeds) > MAX_UNSORTED_FILES:
         lines = materialized(lines.orderBy("file_name", "record_id"))
     jobs = [partial(_load_and_report, warehouse, name, seed, lines) for name, seed in seeds.items()]
-    reports = in_parallel(warehouse.spark, jobs)
-    if not reports:
-        return warehouse.spark.createDataFrame([], REPORT_SCHEMA)
-    return reduce(DataFrame.union, reports)
+    reports = (", ".join(map(literal, report)) for report in in_parallel(warehouse.spark, jobs))
+    rows = ", ".join(f"struct({report})" for report in reports)
+    return warehouse.spark.sql(
+        f"SELECT inline(CAST(array({rows}) AS array<struct<{REPORT_SCHEMA}>>))"
+    )
 
 
 def table_name(file_name: str) -> str:
@@ -127,15 +132,9 @@ def _listed_seed(header: list[str | None], key: list[str] | None) -> Seed:
     return Seed([stored.get(name) for name in header], key)
 
 
-def _load_and_report(warehouse: Warehouse, file: str, seed: Seed, lines: DataFrame) -> DataFrame:
+def _load_and_report(warehouse: Warehouse, file: str, seed: Seed, lines: DataFrame) -> tuple:
     records = parse_records(lines.where(F.col("file_name") == file))
     found = seed.inspect(records)
     stored = load_seed(warehouse, table_name(file), found.seed, records).read()
-    return stored.selectExpr(
-        f"{literal(file)} AS file_name",
-        f"{len(seed.columns)} AS column_count",
-        f"{found.records}L AS records",
-        f"{found.faults['malformed']}L AS malformed",
-        f"{found.faults['null_key']}L AS keyless",
-        "count(*) AS stored_rows",
-    )
+    faults = (found.faults[fault] for fault in ("malformed", "null_key"))
+    return file, len(seed.columns), found.records, *faults, stored.count()

@@ -46,9 +46,8 @@ def read_records(spark: SparkSession, path: str, header: str) -> DataFrame:
     files = spark.read.text(path, lineSep="\n")
     lines = _numbered_lines(files, header)
     body = lines.where("has_header AND line_no > 1")
-    placed = lookup_join(
-        body, _lines_of_long_records(body, header), ["file", "line_no"], may_broadcast=False
-    )
+    long_records = materialized(_lines_of_long_records(body, header))
+    placed = lookup_join(body, long_records, ["file", "line_no"])
 
     single = placed.where("start IS NULL AND line != ''").select("file", "line_no", "line")
     parts = F.array_sort(F.collect_list(F.struct("line_no", "line", "ending"))).alias("parts")

@@ -142,9 +142,11 @@ class KeyedTable:
         rows, alive = self._rows_of(stored), self.ttl.alive_sql(as_of)
         expired = self.warehouse.read(self.name).where(self.ttl.expired_sql(as_of))
         if self._is_partitioned_as(stored):
-            partitions = self._distinct_partitions(expired)
-            if partitions:
-                kept = self._arranged(self.read_partitions(partitions).where(alive), stored.storage)
+            table = self._for_next_write()
+            places = f"array({quote(self.layout.partition_column)}, {table.layout.partition_sql()})"
+            if partitions := _distinct(expired, f"explode({places})"):
+                kept = self.read_partitions(partitions).where(alive)
+                kept = table._arranged(kept, stored.storage)
                 self._publisher.replace_partitions(kept, stored.storage, partitions)
         elif not expired.isEmpty():
             self._rewrite(rows.where(alive), stored.storage.buckets)
@@ -254,7 +256,7 @@ class KeyedTable:
             return
         with cached(batch.rows):
             if keeps_files and self._is_partitioned_as(stored) and self._decides_partitions(batch):
-                self._merge_partitions(batch, storage, keeps_shape)
+                self._for_next_write()._merge_partitions(batch, storage, keeps_shape)
             elif not (keeps_shape and batch.rows.isEmpty()):
                 in_buckets = storage.bucket_by == stored.storage.bucket_by
                 merged = self._arranged(batch.merged_into(target), storage, in_buckets)
@@ -270,26 +272,25 @@ class KeyedTable:
         decided = set(batch.rows.columns) - set(batch.rule.updates)
         return set(self.layout.source_columns or batch.schema.names) <= decided
 
+    def _for_next_write(self) -> KeyedTable:
+        folders = self.warehouse.catalog.partition_folders(self.name)
+        return replace(self, layout=self.layout.following(folders))
+
     def _merge_partitions(self, batch: Batch, storage: Storage, keeps_columns: bool) -> None:
-        layout = self.layout.following(self.warehouse.catalog.partition_folders(self.name))
-        column, touched = quote(storage.partition_column), layout.label(batch.rows)
-        if not set(layout.source_columns or batch.schema.names) <= set(self.key):
+        column, labelled = quote(storage.partition_column), self.layout.label(batch.rows)
+        if set(self.layout.source_columns or batch.schema.names) <= set(self.key):
+            partitions = _distinct(labelled, column)
+        else:
             # A row can move, so the partitions that hold the batch's keys now are touched too.
             place = [*quoted(names(batch.bucket_by + self.key)), column]
             held = self.read(with_partition=True).select(place)
-            pairs = replace(batch, rows=touched.select(place)).paired_with(held, "right")
+            pairs = replace(batch, rows=labelled.select(place)).paired_with(held, "right")
             former = f"IF(stored.{quote(self.key[0])} IS NULL, incoming.{column}, stored.{column})"
-            touched = pairs.selectExpr(f"explode(array(incoming.{column}, {former})) AS {column}")
-        partitions = self._distinct_partitions(touched)
+            partitions = _distinct(pairs, f"explode(array(incoming.{column}, {former}))")
         if partitions or not keeps_columns:
             merged = batch.merged_into(self.read_partitions(partitions))
-            merged = replace(self, layout=layout)._arranged(merged, storage, in_buckets=True)
-            self._publisher.replace_partitions(merged, storage, partitions)
-
-    def _distinct_partitions(self, labelled: DataFrame) -> list:
-        """One value per folder that the rows belong to."""
-        found = labelled.select(quote(self.layout.partition_column)).distinct().collect()
-        return [row[0] for row in found]
+            rows = self._arranged(merged, storage, in_buckets=True)
+            self._publisher.replace_partitions(rows, storage, partitions)
 
     def _defer(self, changes: DataFrame, storage: Storage) -> None:
         """Write only the changed rows, and compact the waiting batches when there are enough."""
@@ -306,6 +307,11 @@ class KeyedTable:
             publisher.merge_deferred_batches(storage)
 
 
+def _distinct(rows: DataFrame, partition: str) -> list:
+    """The values of an expression that names folders, so there is one for each folder."""
+    return [value for (value,) in rows.selectExpr(partition).distinct().collect()]
+
+
 def _unlabelled(rows: DataFrame, stored: Relation) -> DataFrame:
     partition_column = stored.storage and stored.storage.partition_column
     return rows.drop(partition_column) if partition_column else rows

@@ -200,11 +200,15 @@ class Publisher:
         self.catalog.point_partitions(self.name, {at: table / home for at, home in filled.items()})
         self.catalog.drop_partitions(self.name, homes.keys() - filled.keys())
 
-        # The former contents take the places of the new ones, and go with the side table.
-        for folder, home in filled.items():
-            (former,) = (table / at for at in partition_homes(folder) if at != home)
-            if former.exists():
-                former.move_to(ready / f"_former_{folder}")
+        # The side table takes over the superseded partitions, as `previous` does a whole table.
+        vacated = {
+            at: table / place
+            for at in filled
+            for place in partition_homes(at)
+            if place != filled[at]
+        }
+        if superseded := {at: place for at, place in vacated.items() if place.exists()}:
+            self.catalog.point_partitions(self.ready, superseded)
         self.catalog.measure(self.name)
         self.catalog.discard(self.ready)
 

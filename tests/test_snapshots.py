@@ -9,7 +9,7 @@ from tablewright import HistoryColumns, KeyedTable, SnapshotRule, Warehouse, run
 from tablewright.errors import KeyViolation, LossyCast, OutOfOrder, UnfitTarget
 from tablewright.operators.history import versions_from_changes
 from tablewright.operators.snapshots import first_versions, list_changes
-from tablewright.tables import ByPeriod, Deferral
+from tablewright.tables import ByPeriod, Deferral, Ttl
 from tests.support import assert_rows, at, bag, check_each, frame, settings
 
 PAIRS = "id int, v string"
@@ -109,6 +109,17 @@ def test_an_older_run_and_a_value_that_would_be_cut_change_nothing(spark, wareho
     assert bag(table.read()) == recorded
 
 
+def test_expiry_keeps_the_younger_versions_that_the_same_run_closed(spark, warehouse):
+    table = KeyedTable(warehouse, "h", "scd_id", ttl=Ttl("scd_valid_to", timedelta(days=1)))
+    rule = SnapshotRule("id", "timestamp", "u")
+    for times in ([JAN, JAN, JAN], [MAR, JAN, JAN], [MAR, FEB, MAR]):
+        table = run_snapshot(
+            table, frame(spark, "id int, u timestamp_ntz", *enumerate(times)), rule
+        )
+    closed = table.expire(MAR).read().where("scd_valid_to IS NOT NULL")
+    assert_rows(closed.select("id", "scd_valid_to"), (0, MAR), (2, MAR))
+
+
 def test_a_lost_column_keeps_its_values_in_older_versions(spark, warehouse):
     table = KeyedTable(warehouse, "h", "scd_id")
     run_snapshot(table, frame(spark, f"{PAIRS}, w int", (1, "a", 7)), BY_ID, JAN)
