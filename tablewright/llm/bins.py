@@ -38,10 +38,10 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     """A number of bins that no packing of the items can beat.
 
-    A dual-feasible function resizes items so that whatever fitted a bin still does, and so the total
-    of the new sizes is a bound. This takes the best of the identity and the staircase functions of
-    Fekete and Schepers, each applied after every threshold function, which drops the items below a
-    threshold and gives a whole bin to those that leave less room than that.
+    A dual-feasible function resizes items so that whatever fitted a bin still does, and so the
+    total of the new sizes is a bound. This takes the best of the identity and the staircase
+    functions of Fekete and Schepers, each applied after every threshold function, which drops the
+    items below a threshold and gives a whole bin to those that leave less room than that.
     """
     counts = np.bincount(lengths, minlength=capacity + 1)
     sizes = np.arange(capacity + 1)

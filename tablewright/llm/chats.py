@@ -1,13 +1,14 @@
 """Recovering the turns of flat transcripts, and writing them in one canonical chat format.
 
-A hidden Markov model reads a transcript line by line. Its state is a role, and whether the line opens
-that role's turn or continues it. It observes the features of :mod:`~tablewright.llm.transcripts`, so
-a marker that is only quoted, or a turn without one, is judged by everything around it. Viterbi gives
-the likeliest states. Parsing and rendering are one pass without a shuffle.
+A hidden Markov model reads a transcript line by line. Its state is a role, and whether the line
+opens that role's turn or continues it. It observes the features of
+:mod:`~tablewright.llm.transcripts`, so a marker that is only quoted, or a turn without one, is
+judged by everything around it. Viterbi gives the likeliest states. Parsing and rendering are one
+pass without a shuffle.
 
 Transcripts of any length are read whole. A null, empty or blank one has no turns and renders as the
-empty text. Every row gives one row, repeated or not, and equally likely readings resolve in the order
-of ``ROLES``. Other columns are carried along, and those named like a result are replaced.
+empty text. Every row gives one row, repeated or not, and equally likely readings resolve in the
+order of ``ROLES``. Other columns are carried along, and those named like a result are replaced.
 """
 
 from __future__ import annotations
@@ -46,22 +47,24 @@ class TranscriptModel:
     """The hidden Markov model.
 
     Attributes:
-        counts: For each state and for the beginning, how often each state and feature value follows.
+        counts: For each state and for the beginning, how often each state and feature value
+            follows.
     """
 
     counts: np.ndarray
 
     @classmethod
     def untrained(cls) -> TranscriptModel:
-        """A model that only knows that markers mostly mean what they say and that roles alternate."""
+        """A model that knows only that markers mostly tell the truth and that roles alternate."""
         return cls(_prior_counts())
 
     @classmethod
     def fit(cls, examples: DataFrame) -> TranscriptModel:
         """Add the counts of all examples to those of the untrained model.
 
-        An example has a ``text`` and ``openers``: for each of its lines the role whose turn that line
-        opens, or null. One whose openers do not fit its lines, or name other roles, is passed over.
+        An example has a ``text`` and ``openers``: for each of its lines the role whose turn that
+        line opens, or null. One whose openers do not fit its lines, or name other roles, is passed
+        over.
         """
         rows = examples.select(whole_text(), "openers")
         totals = map_batches(rows, _count, "cell long, n double").groupBy("cell").sum("n")
@@ -99,7 +102,7 @@ def render(chats: DataFrame) -> DataFrame:
 
 
 def viterbi(first: np.ndarray, moves: np.ndarray, fits: np.ndarray) -> list[int]:
-    """The likeliest states, given the log probabilities of starting, moving and each observation."""
+    """The likeliest states, given log probabilities of starting, moving and each observation."""
     best, origins = first + fits[0], np.zeros(fits.shape, np.int8)
     for step in range(1, len(fits)):
         paths = best[:, None] + moves
@@ -117,7 +120,9 @@ def _turns(text: str, scores: np.ndarray) -> list[tuple[str, str]]:
         return []
     fits = scores[:_STATES, _columns(described)].sum(axis=2).T
     states = viterbi(scores[_BEGINNING, :_STATES], scores[:_STATES, :_STATES], fits)
-    openings = [(line, ROLES[state]) for line, state in zip(described, states) if state < len(ROLES)]
+    openings = [
+        (line, ROLES[state]) for line, state in zip(described, states) if state < len(ROLES)
+    ]
     ends = [line.number for line, _ in openings[1:]] + [len(lines)]
     return [
         (role, "\n".join(lines[line.number : end])[line.marker_length :].strip())
@@ -181,7 +186,9 @@ def _prior_counts() -> np.ndarray:
     counts[[user, assistant], [column("cue", "first speaker"), column("cue", "second speaker")]] = 5
     counts[[system, user, assistant], column("cue", "paragraph")] = 2, 5, 5
     counts[system, column("cue", "text")] = 1
-    for value, opening, continuing in (("usual", 10, 10), ("set off", 10, 1), ("cramped", 0.02, 10)):
+    for value, opening, continuing in (
+        ("usual", 10, 10), ("set off", 10, 1), ("cramped", 0.02, 10)
+    ):
         counts[_OPENING, column("spacing", value)] = opening
         counts[_CONTINUING, column("spacing", value)] = continuing
     within = {"text": 20, "code": 3, "stray marker": 2, "paragraph": 1} | dict.fromkeys(ROLES, 0.1)

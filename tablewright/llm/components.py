@@ -20,10 +20,11 @@ LINKS_AT_ONCE = 1_000_000
 def connected_components(links: DataFrame) -> DataFrame:
     """Every linked node but the smallest of each component, with that smallest as ``component``.
 
-    ``links`` has the same two columns, in any direction and with any repeats. Tasks replace the links
-    that they hold by stars, which never makes more links. Then each link jumps ahead to its target's
-    own target, and a node's links meet in one task, until only separate stars are left. Links are
-    never grouped by their target, so a huge component burdens no task. Every step is stored.
+    ``links`` has the same two columns, in any direction and with any repeats. Tasks replace the
+    links that they hold by stars, which never makes more links. Then each link jumps ahead to its
+    target's own target, and a node's links meet in one task, until only separate stars are left.
+    Links are never grouped by their target, so a huge component burdens no task. Every step is
+    stored.
     """
     while True:
         links = materialized(map_batches(links, _to_stars, LINKS))

@@ -18,7 +18,8 @@ GIVEN_NAMES = {
 # Forms of address, after which any capitalised word is a name.
 TITLES = "Mr Mrs Ms Miss Mx Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
 # Endings that show the gender of a name.
-GENDERED_ENDINGS = "a ov ova ev eva ski ska а я ов ова ев ева ин ина ский ская α η ας ης ος ου".split()
+GENDERED_ENDINGS = """a ov ova ev eva ski ska а я ов ова ев ева ин ина ский ская
+    α η ας ης ος ου""".split()
 
 # Characters that may stand in for each other: digits, and each script's vowels and consonants.
 ALPHABETS = {
@@ -41,12 +42,13 @@ COUNTRY_CODE = r"^\+(?:[17]|\d\d)"
 SECRET_PREFIX = "AKIA|gh[pousr]_|sk-"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_MAILBOX = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+"
 _LABEL = r"[\p{L}\p{N}-]{1,63}+"
 _NAME = r"\p{Lu}\p{Ll}{1,30}+"
 
 # Kinds that their own characters give away. Where two match, the earlier one counts.
 SHAPES = {
-    "email": rf"[\p{{L}}\p{{N}}][\p{{L}}\p{{N}}._%+-]{{0,63}}+@(?:{_LABEL}\.){{1,8}}\p{{L}}{{2,24}}",
+    "email": rf"{_MAILBOX}@(?:{_LABEL}\.){{1,8}}\p{{L}}{{2,24}}",
     "ip": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "card": r"(?<!\d\.)\d{4}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})",

@@ -1,7 +1,7 @@
 """Matching words against a lexicon in spite of misspellings.
 
-The lexicon is a trie, and a Levenshtein automaton runs over it. A state of their intersection is the
-set of trie nodes that the letters read so far can reach, each with its fewest edits. States and
+The lexicon is a trie, and a Levenshtein automaton runs over it. A state of their intersection is
+the set of trie nodes that the letters read so far can reach, each with its fewest edits. States and
 transitions are built when a word first needs them, so that a word soon costs one lookup per letter,
 whatever the size of the lexicon, and most words are rejected after a few.
 """

@@ -107,7 +107,7 @@ class Profiles:
 
 
 def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
-    """One key per text and band, which two texts share if that band of their signatures is equal."""
+    """One key per text and band, shared by texts whose signatures are equal in that band."""
     keys = np.tile(np.arange(bands, dtype=np.uint64), (len(signatures), 1))
     for registers in signatures.reshape(len(signatures), bands, -1).transpose(2, 0, 1):
         keys = _scrambled(keys * _STEP + registers)

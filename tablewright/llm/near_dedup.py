@@ -64,7 +64,7 @@ class NearRule:
 
 
 def near_duplicates(docs: DataFrame, rule: NearRule = NearRule()) -> DataFrame:
-    """A row per document: ``doc_id``, ``class_id`` (the id that stays), ``class_size`` and ``kept``."""
+    """A row per document: ``doc_id``, ``class_id`` (the kept id), ``class_size`` and ``kept``."""
     return _verdicts(docs, rule).selectExpr(
         "identity.doc_id", "keep_id AS class_id", "group_size AS class_size", "kept"
     )
@@ -90,10 +90,12 @@ def _verdicts(docs: DataFrame, rule: NearRule) -> DataFrame:
     load = f"1 + octet_length(text) DIV {_BYTES_PER_LOAD} AS load"
     texts = materialized(texts.selectExpr("node", "text", load))
 
-    labels = _Verifier(texts, rule).components(seats).join(nodes.select("node", "shape"), "node")
-    labels = labels.join(nodes.selectExpr("node AS component", "shape AS class"), "component")
-    members = lookup_join(sketches.drop("buckets"), labels.select("shape", "class"), "shape")
-    members = members.selectExpr("identity", "row", "coalesce(class, shape) AS class")
+    found = _Verifier(texts, rule).components(seats)
+    roots = found.selectExpr("component AS node", "component").distinct()
+    labels = nodes.join(found.union(roots), "node").select("shape", "component")
+    members = lookup_join(sketches.drop("buckets"), labels, "shape").selectExpr(
+        "identity", "row", "(component, IF(component IS NULL, shape, NULL) AS shape) AS class"
+    )
     return elect(materialized(members), ["class"])
 
 
@@ -143,11 +145,12 @@ class _Verifier:
             F.expr(f"ceil(sum(IF(asks, load, 0)) / {self.rule.block_texts}) AS rows"),
             F.expr(f"ceil(sum(IF(answers, load, 0)) / {self.rule.block_texts}) AS columns"),
         )
-        cells = """inline(concat(
-            IF(asks, transform(sequence(0, columns - 1), at ->
-                (pmod(xxhash64(node), rows) AS row, at AS column, true AS asking)), array()),
-            IF(answers, transform(sequence(0, rows - 1), at ->
-                (at AS row, pmod(xxhash64(node), columns) AS column, false AS asking)), array())))"""
+        # An asker is in every cell of its row, and an answerer in every cell of its column.
+        along_row = "(pmod(xxhash64(node), rows) AS row, at AS column, true AS asking)"
+        along_column = "(at AS row, pmod(xxhash64(node), columns) AS column, false AS asking)"
+        cells = f"""inline(concat(
+            IF(asks, transform(sequence(0, columns - 1), at -> {along_row}), array()),
+            IF(answers, transform(sequence(0, rows - 1), at -> {along_column}), array())))"""
         placed = join_texts(self.texts.drop("load"), lookup_join(teams, blocks, "pivot"), "node")
         entries = placed.selectExpr("pivot", "component", "text", cells)
         entry = F.struct("asking", "component", "text")
@@ -210,7 +213,9 @@ def _shingle_uses(rule: NearRule, batches: Iterator[pa.RecordBatch]) -> Iterator
         profiles = Profiles.of(part["text"], rule.shingle_words)
         owners = part.select(["node", "component"]).take(profiles.owners())
         shingles, masses = profiles.shingles.view(np.int64), profiles.masses
-        yield pa.record_batch([*owners.columns, shingles, masses], [*owners.schema.names, "shingle", "mass"])
+        yield pa.record_batch(
+            [*owners.columns, shingles, masses], [*owners.schema.names, "shingle", "mass"]
+        )
 
 
 def _link_cells(rule: NearRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,8 +3,8 @@
 The estimator and its error bound are those of RaBitQ (Gao and Long, 2024). The index is a table of
 blocks of bounded size. A block keeps, for each of its vectors, the signs of its randomly rotated
 offset from the block's centre and two correction scalars. Each block of queries meets each block of
-the index in one task, which estimates all inner products from the codes and computes exact ones only
-where the error bound leaves a chance of being among the best.
+the index in one task, which estimates all inner products from the codes and computes exact ones
+only where the error bound leaves a chance of being among the best.
 
 Every row is indexed and nothing is fitted. Vectors that are null, empty or zero, hold a null or
 non-finite component, or have no ``vec_id`` take no part. A vector is compared with those of its own
@@ -92,7 +92,8 @@ class CodeIndex:
     """An index of all usable rows of a table with ``vec_id`` and ``embedding``.
 
     Attributes:
-        blocks: A stored row per block: ``length``, ``block``, ``blocks`` of that length, ``content``.
+        blocks: A stored row per block: ``length``, ``block``, ``blocks`` of that length,
+            ``content``.
         block_values: About how many components a block of vectors holds.
     """
 
@@ -112,7 +113,7 @@ class CodeIndex:
         return cls(_in_blocks(vectors, block_values, encode), quantizer, block_values)
 
     def search(self, queries: DataFrame, k: int, confidence: float = 3.0) -> DataFrame:
-        """Each query's ``k`` nearest: ``query_id``, ``rank`` from 1, ``vec_id`` and exact ``score``.
+        """Each query's ``k`` nearest: ``query_id``, ``rank`` from 1, ``vec_id``, exact ``score``.
 
         Ties go to the smaller id. A query with fewer candidates gets them all.
 
@@ -193,7 +194,7 @@ def _inner_products(
 def _in_blocks(
     vectors: DataFrame, block_values: int, encode: Callable[[np.ndarray, np.ndarray], bytes]
 ) -> DataFrame:
-    """Deal the usable rows into blocks, and store what ``encode`` makes of their ids and vectors."""
+    """Deal the usable rows into blocks, and store what ``encode`` makes of each block."""
     usable = vectors.select(
         F.col("vec_id").cast("long").alias("id"),
         F.col("embedding").cast("array<double>").alias("vector"),

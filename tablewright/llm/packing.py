@@ -1,9 +1,9 @@
 """Packing documents into training sequences, with a certificate of how good the packing is.
 
-Pieces are dealt into partitions of bounded size and packed by best-fit decreasing. A partition whose
-number of sequences equals its dual-feasible lower bound is provably optimal and is left alone. The
-others keep their full sequences and exchange the rest, and are packed and bounded again. Only row
-numbers and lengths take part; token ids move once, when they join their final places.
+Pieces are dealt into partitions of bounded size and packed by best-fit decreasing. A partition
+whose number of sequences equals its dual-feasible lower bound is provably optimal and is left
+alone. The others keep their full sequences and exchange the rest, and are packed and bounded again.
+Only row numbers and lengths take part; token ids move once, when they join their final places.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ class Packing:
     certificates: DataFrame
 
     def sequences(self) -> DataFrame:
-        """A row per sequence: its ``ids`` end to end, and its pieces' ``doc_ids`` and ``offsets``."""
+        """A row per sequence: its joined ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
         parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
         ids = F.aggregate("parts.ids", F.lit(b""), lambda before, more: F.concat(before, more))
         return (
@@ -97,8 +97,8 @@ def pack(
     """Give every row a place in as few sequences of ``capacity`` as can be found.
 
     Rows need a ``length`` from 1 to ``capacity``; any other, or null, raises ``ValueError``. Their
-    other columns are carried along, except that ``sequence_id`` and ``offset`` are replaced. Repeated
-    rows each get their own place, and no rows give no sequences. Offsets leave no gaps.
+    other columns are carried along, except that ``sequence_id`` and ``offset`` are replaced.
+    Repeated rows each get their own place, and no rows give no sequences. Offsets leave no gaps.
 
     Args:
         partition_pieces: About how many pieces one task packs at a time.
@@ -121,7 +121,9 @@ def pack(
     for exchange in range(max_exchanges + 1):
         partitions = max(math.ceil(waiting / partition_pieces), 1)
         partition = F.pmod(F.xxhash64("sequence_id", F.lit(exchange)), F.lit(partitions))
-        dealt = movable.select("row", "length", "sequence_id", "offset", partition.alias("partition"))
+        dealt = movable.select(
+            "row", "length", "sequence_id", "offset", partition.alias("partition")
+        )
         placed = materialized(map_groups(dealt, ["partition"], partial(_repack, capacity), _PLACES))
 
         figures = placed.select("partition", "sequences", "lower_bound", "saved").distinct()
@@ -140,7 +142,7 @@ def pack(
 
 
 def _repack(capacity: int, group: pa.Table) -> pa.Table:
-    """Pack whole sequences anew, keep the outcome only if it is shorter, and certify what is kept."""
+    """Pack whole sequences anew, keep the outcome if it is shorter, and certify what is kept."""
     group = group.sort_by("row")
     rows, lengths, sequence_ids, offsets = (
         group[name].to_numpy() for name in ("row", "length", "sequence_id", "offset")

@@ -1,19 +1,20 @@
 """Replacing personal data by believable stand-ins, in Spark's own expressions only.
 
-E-mail addresses, IPv4 addresses, card, phone and social security numbers, secrets and people's names
-are found by the patterns in :mod:`~tablewright.llm.entities`. A name needs a title or a listed given
-name once; after that its words are found on their own throughout the document.
+E-mail addresses, IPv4 addresses, card, phone and social security numbers, secrets and people's
+names are found by the patterns in :mod:`~tablewright.llm.entities`. A name needs a title or a
+listed given name once; after that its words are found on their own throughout the document.
 
 *Coreference:* mentions that differ only in case or separators are one entity, and it has one
-surrogate in the whole corpus. *Consistency:* a surrogate has its entity's kind, script and gender, and
-each mention's case and separators. *Distinctness:* no two entities share a surrogate, and no invented
-one is a real entity of the corpus. Listed given names are exchanged among their own kind.
+surrogate in the whole corpus. *Consistency:* a surrogate has its entity's kind, script and gender,
+and each mention's case and separators. *Distinctness:* no two entities share a surrogate, and no
+invented one is a real entity of the corpus. Listed given names are exchanged among their own kind.
 
 Surrogates are drawn by HMAC-SHA256 under a key. Whoever has the key can test guesses of the
 originals, and it is part of the query's plan, so guard event logs as you guard the key.
 
-Texts of any length are searched whole. One without a mention, null or empty included, passes through
-unchanged and unshuffled. Every row gives one row, whatever its id and however often it is repeated.
+Texts of any length are searched whole. One without a mention, null or empty included, passes
+through unchanged and unshuffled. Every row gives one row, whatever its id and however often it is
+repeated.
 """
 
 from __future__ import annotations
@@ -42,8 +43,8 @@ _NUMBERS = ("ssn", "card", "phone")
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``, and a column ``entities`` in place of any of that name.
 
-    ``entities`` lists each surrogate's ``kind``, and its ``start`` (from 0) and ``length`` in the new
-    text. It holds nothing of the originals. All other columns are carried along.
+    ``entities`` lists each surrogate's ``kind``, and its ``start`` (from 0) and ``length`` in the
+    new text. It holds nothing of the originals. All other columns are carried along.
     """
     if not key:
         raise ValueError("surrogates need a key")
@@ -63,8 +64,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
     """A distinct ``surrogate`` for each ``kind`` and canonical ``value``.
 
-    Every entity that has none yet proposes one. A proposal fails if it is a real value, is taken, or
-    is also made by a smaller value. The few that fail draw again.
+    Every entity that has none yet proposes one. A proposal fails if it is a real value, is taken,
+    or is also made by a smaller value. The few that fail draw again.
     """
     real = materialized(found.distinct())
     exchanged = F.when(F.col("kind") == "name", F.try_element_at(_name_exchange(key), "value"))
@@ -111,11 +112,14 @@ def _mentions(affected: DataFrame) -> DataFrame:
     kind = F.coalesce(*(F.when(mention.rlike(f"^(?:{of})$"), kind) for kind, of in shapes.items()))
     value = (
         F.when(F.col("kind") == "secret", mention)
-        .when(F.col("kind").isin(*_NUMBERS), F.regexp_replace(mention, rf"{entities.COUNTRY_CODE}|\D", ""))
+        .when(
+            F.col("kind").isin(*_NUMBERS),
+            F.regexp_replace(mention, rf"{entities.COUNTRY_CODE}|\D", ""),
+        )
         .otherwise(F.lower(mention))
     )
-    each = "transform(mentions, (text, at) -> (at AS place, text AS mention, length(gaps[at]) AS gap))"
-    listed = affected.selectExpr("row", f"inline({each})")
+    entry = "(at AS place, text AS mention, length(gaps[at]) AS gap)"
+    listed = affected.selectExpr("row", f"inline(transform(mentions, (text, at) -> {entry}))")
     return listed.withColumn("kind", kind).withColumn("value", value)
 
 
@@ -141,11 +145,10 @@ def _in_form_of_mention() -> Column:
     digits = F.zip_with(separators, F.split(surrogate, ""), lambda a, b: F.concat_ws("", a, b))
     number = F.concat(F.regexp_extract(mention, entities.COUNTRY_CODE, 0), F.array_join(digits, ""))
 
-    def cased(letter: Column, at: Column) -> Column:
-        model = F.substring(mention, F.least(at + 1, F.length(mention)), 1)
+    def cased(letter: Column, model: Column) -> Column:
         return F.when(model != F.lower(model), F.upper(letter)).otherwise(letter)
 
-    word = F.array_join(F.transform(F.split(surrogate, ""), cased), "")
+    word = F.array_join(F.zip_with(F.split(surrogate, ""), F.split(mention, ""), cased), "")
     return F.when(F.col("kind").isin(*_NUMBERS), number).otherwise(word)
 
 
@@ -154,12 +157,15 @@ def _proposals(waiting: DataFrame, key: str, attempt: int) -> DataFrame:
     kind, value, seed = F.col("kind"), F.col("value"), F.col("seed")
 
     def kept(patterns: dict[str, str]) -> Column:
-        parts = (F.when(kind == of, F.regexp_extract(value, part, 0)) for of, part in patterns.items())
+        parts = (
+            F.when(kind == of, F.regexp_extract(value, part, 0)) for of, part in patterns.items()
+        )
         return F.coalesce(*parts, F.lit(""))
 
     parts = waiting.withColumns(
         {
             "seed": _hmac(key, F.concat_ws(":", kind, value, F.lit(attempt))),
+            "is_hexadecimal": (kind == "secret") & value.rlike("(?i)^[0-9a-f]+$"),
             "head": kept({"card": "^.", "secret": f"^(?:{entities.SECRET_PREFIX})"}),
             "tail": kept(
                 {"email": "@.*", "name": f"(?<=..)(?:{'|'.join(entities.GENDERED_ENDINGS)})$"}
@@ -168,12 +174,15 @@ def _proposals(waiting: DataFrame, key: str, attempt: int) -> DataFrame:
     )
     body = F.expr("substr(value, length(head) + 1, length(value) - length(head) - length(tail))")
     wider = F.rpad(body, F.length(body) + max(attempt - WIDENING_ATTEMPT + 1, 0), body)
-    drawn = F.concat("head", _lookalike(F.lower(wider), seed, value.rlike("(?i)^[0-9a-f]+$") & (kind == "secret")))
+    drawn = F.concat("head", _lookalike(F.lower(wider), seed, F.col("is_hexadecimal")))
     parts = parts.withColumns({"drawn": drawn, "domain_seed": _hmac(key, F.col("tail"))})
 
     # Addresses at one domain stay at one domain, under the same top level.
     domain = _lookalike(F.regexp_extract("tail", r".*\.", 0), F.col("domain_seed"), F.lit(False))
-    octets = (F.pmod(F.xxhash64(seed, F.lit(at)), F.lit(n)) + 1 for at, n in enumerate([223, 254, 254, 254]))
+    octets = (
+        F.pmod(F.xxhash64(seed, F.lit(at)), F.lit(n)) + 1
+        for at, n in enumerate([223, 254, 254, 254])
+    )
     surrogate = (
         F.when(kind == "email", F.concat("drawn", domain, F.substring_index("tail", ".", -1)))
         .when(kind == "ip", F.concat_ws(".", *octets))
@@ -211,7 +220,7 @@ def _with_luhn_digit(digits: Column) -> Column:
 
 
 def _name_exchange(key: str) -> Column:
-    """A map that takes each listed given name to the next of its kind, in an order set by the key."""
+    """A map from each listed given name to the next of its kind, in an order set by the key."""
     pairs = []
     for names in entities.GIVEN_NAMES.values():
         ring = sorted(names, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
@@ -223,4 +232,6 @@ def _hmac(key: str, message: Column) -> Column:
     """HMAC-SHA256 in hexadecimal, under the SHA-256 of ``key``."""
     block = hashlib.sha256(key.encode()).digest().ljust(64, b"\0")
     inner, outer = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (0x36, 0x5C))
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
+    return F.sha2(
+        F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256
+    )

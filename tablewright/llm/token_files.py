@@ -34,8 +34,8 @@ _DOCUMENTS = "shard long, doc_id long, start long, n_tokens long, ids binary"
 def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, end_id: int) -> None:
     """Tokenize every whole text, append ``end_id``, and write the ids into a new ``folder``.
 
-    Texts are shuffled once, into ranges of ids. A null or empty text is ``end_id`` alone, and a very
-    long one gets a frame of its own. Repeated rows are all written, rows that share an id are
+    Texts are shuffled once, into ranges of ids. A null or empty text is ``end_id`` alone, and a
+    very long one gets a frame of its own. Repeated rows are all written, rows that share an id are
     ordered by a hash of their text, and null ids come last. Other columns are ignored. No documents
     give a folder that reads back as empty.
     """

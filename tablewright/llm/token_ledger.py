@@ -1,14 +1,15 @@
 """Token totals by source, language and tokenizer version, kept current by signed changes.
 
 A batch is tokenized alone. What the ledger holds for its documents is entered with a minus sign and
-their new counts with a plus, and the sum of those entries is added to the last totals. Earlier texts
-are never read again. Entries and totals are written into a new folder that one rename commits, so a
-batch takes effect once or not at all, however often it is offered. A ledger has one writer at a time.
+their new counts with a plus, and the sum of those entries is added to the last totals. Earlier
+texts are never read again. Entries and totals are written into a new folder that one rename
+commits, so a batch takes effect once or not at all, however often it is offered. A ledger has one
+writer at a time.
 
 A batch says all there is to say about each ``doc_id`` in it, so repeated rows all count, and an id
 that is both deleted and given stays as given. Rows without an id count but can never be changed. A
-null text has no tokens, texts of any length count whole, and null is a source and a language like any
-other. Other columns are ignored, and an empty batch commits the same totals.
+null text has no tokens, texts of any length count whole, and null is a source and a language like
+any other. Other columns are ignored, and an empty batch commits the same totals.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ class TokenLedger:
         return sorted(int(name.removeprefix(_COMMITTED)) for name in names)
 
     def totals(self) -> DataFrame:
-        """``n_docs`` and ``n_tokens`` for each ``source``, ``lang`` and ``tokenizer`` that has any."""
+        """``n_docs`` and ``n_tokens`` for each ``source``, ``lang`` and ``tokenizer`` in use."""
         return self._read("totals", _TOTALS, self.batches()[-1:])
 
     def entries(self) -> DataFrame:
@@ -63,8 +64,8 @@ class TokenLedger:
         """Apply a batch, and return False if it was applied before. Ids must rise.
 
         Args:
-            docs: New and revised documents, with ``doc_id``, ``text``, ``source`` and ``lang``. Their
-                counts under other tokenizers stand until they are committed under those too.
+            docs: New and revised documents, with ``doc_id``, ``text``, ``source`` and ``lang``.
+                Their counts under other tokenizers stand until they are committed under those too.
             deleted: The ``doc_id`` of documents that leave the totals of all tokenizers.
         """
         done = self.batches()
@@ -86,7 +87,9 @@ class TokenLedger:
         attempt.move_to(self._folder / f"{_COMMITTED}{batch_id}")
         return True
 
-    def _retractions(self, given: DataFrame, deleted: DataFrame | None, tokenizer: str) -> DataFrame:
+    def _retractions(
+        self, given: DataFrame, deleted: DataFrame | None, tokenizer: str
+    ) -> DataFrame:
         """The earlier entries that a batch supersedes, with their signs turned."""
         touched = given.select("doc_id", F.lit(False).alias("is_deleted"))
         if deleted is not None:

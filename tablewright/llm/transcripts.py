@@ -51,8 +51,9 @@ class Line:
 def describe(lines: list[str]) -> list[Line]:
     """The features of each line, judged against the habits of its own transcript.
 
-    A marker counts if it has the transcript's usual decoration and names a role, or one of two people
-    in a transcript that names no speaking role. Where no marker counts, paragraphs are the cue.
+    A marker counts if it has the transcript's usual decoration and names a role, or one of two
+    people in a transcript that names no speaking role. Where no marker counts, paragraphs are the
+    cue.
     """
     filled = [number for number, line in enumerate(lines) if line.strip()]
     set_off = {number for number in filled if not number or not lines[number - 1].strip()}
@@ -107,5 +108,6 @@ def _speakers(markers: dict[int, re.Match]) -> dict[int, str]:
         pair = dict(others.most_common(2))
         cues |= zip((name for name in others if name in pair), ("first speaker", "second speaker"))
     elif others and len(unnamed := {"user", "assistant"} - set(cues.values())) == 1:
-        cues[max(others, key=others.get)] = "first speaker" if "user" in unnamed else "second speaker"
+        cue = "first speaker" if "user" in unnamed else "second speaker"
+        cues[max(others, key=others.get)] = cue
     return {number: cues[name] for number, name in names.items() if name in cues}
