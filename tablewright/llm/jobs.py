@@ -15,6 +15,7 @@ from tablewright.llm.near_dedup import near_duplicates
 from tablewright.llm.neighbours import CodeIndex
 from tablewright.llm.packing import cut_into_pieces, pack
 from tablewright.llm.surrogates import replace_personal_data
+from tablewright.llm.tasks import small_table
 from tablewright.llm.token_files import read_token_files, write_token_files
 from tablewright.llm.tokens import Vocabulary
 from tablewright.llm.toxicity import ToxicityModel, fit_toxicity
@@ -76,7 +77,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its size, its source's size and target, and the words that are taken."""
     mix = standard_mix(read_table(spark, data_dir, "documents"))
     totals = [([name], size, mix.targets[name]) for name, size in mix.census.source_sizes.items()]
-    sources = spark.createDataFrame(totals, "sources array<string>, source_size long, target double")
+    sources = small_table(spark, totals, "sources array<string>, source_size long, target double")
     decisions = mix.decisions().join(F.broadcast(sources), "sources")
     return decisions.selectExpr(
         "doc_id",

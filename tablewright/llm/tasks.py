@@ -5,19 +5,23 @@ from __future__ import annotations
 import io
 import threading
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tablewright.cluster import MB, Folder
 
-SLICE_BYTES = 4 * MB
+SLICE_BYTES = 2 * MB
 SLICE_ROWS = 4096
 
 # Parquet options for rows of megabytes of dense bits: small row groups bound what a reader holds.
@@ -29,6 +33,8 @@ LARGE_ROWS = {
     "parquet.page.size.row.check.max": "1",
 }
 
+T = TypeVar("T")
+
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
@@ -49,6 +55,13 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A DataFrame of settings that, unlike one made from a list, starts no Python worker."""
+    columns = StructType.fromDDL(schema)
+    values = pa.array(rows, pa.struct(to_arrow_schema(columns)))
+    return spark.createDataFrame(pa.Table.from_struct_array(values), columns)
+
+
 def map_batches(
     rows: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
@@ -67,6 +80,12 @@ def map_groups(
     return rows.groupBy(*by).applyInArrow(lambda group: function(group), schema)
 
 
+@lru_cache(maxsize=1)
+def kept_in_worker(build: Callable[..., T], *arguments: Hashable) -> T:
+    """An object that outlives the task. A worker keeps only one, so stages' memories never add up."""
+    return build(*arguments)
+
+
 def slice_bounds(texts: pa.Array) -> Iterator[slice]:
     """Runs of whole texts that are small enough to work on at once. A longer text is on its own."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
@@ -76,6 +95,7 @@ def slice_bounds(texts: pa.Array) -> Iterator[slice]:
         stop = min(max(int(np.searchsorted(ends, room, "right")), start + 1), start + SLICE_ROWS)
         yield slice(start, stop)
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

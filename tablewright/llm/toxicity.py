@@ -26,7 +26,14 @@ from tablewright.cluster import materialized
 from tablewright.llm.documents import doc_id, whole_text
 from tablewright.llm.lexicon import ANY_ENDING, Matcher, plain_words, readings
 from tablewright.llm.minhash import Profiles
-from tablewright.llm.tasks import Words, map_batches, ship_library, slice_bounds, text_slices
+from tablewright.llm.tasks import (
+    Words,
+    kept_in_worker,
+    map_batches,
+    ship_library,
+    slice_bounds,
+    text_slices,
+)
 
 THRESHOLD = 0.5
 WINDOW_WORDS = 6
@@ -55,7 +62,7 @@ _MAX_COUNTED_USES = 3
 _MIN_PRECISION = 0.6
 _FAMILY_SHINGLE_WORDS = 3
 _MIN_EVIDENCE = 10.0
-_MAX_REMEMBERED_TOKENS = 400_000
+_MAX_REMEMBERED_TOKENS = 200_000
 _EXACT, _MISSPELLED, _ADDRESSES, _REPORTS, _OPENS, _CLOSES = (1 << bit for bit in range(6))
 
 
@@ -84,7 +91,8 @@ class ToxicityModel:
     def features(self, texts: pa.Array) -> np.ndarray:
         """For each text, the values that ``weights`` apply to."""
         words = Words.of(texts)
-        flags = _reader(self.terms, self.harmless).flags(words.distinct)[words.codes]
+        reader = kept_in_worker(_Reader, self.terms, self.harmless)
+        flags = reader.flags(words.distinct)[words.codes]
         matches = np.flatnonzero(flags & (_EXACT | _MISSPELLED))
         owners = np.searchsorted(words.bounds, matches, "right") - 1
 
@@ -169,9 +177,6 @@ class _Reader:
         return flags
 
 
-_reader = lru_cache(maxsize=1)(_Reader)
-
-
 def _use(windows: np.ndarray) -> np.ndarray:
     """How strongly the match in the middle of each window of flags is used rather than mentioned."""
 
@@ -277,7 +282,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _lookalikes(terms: frozenset[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each word that would pass for a misspelled term, once per text that has it."""
-    reader = _reader(terms, frozenset())
+    reader = kept_in_worker(_Reader, terms, frozenset())
     for part in text_slices(batches):
         tokens = Words.of(part["text"])
         places = np.flatnonzero(reader.flags(tokens.distinct)[tokens.codes] & _MISSPELLED)
