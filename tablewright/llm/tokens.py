@@ -8,24 +8,24 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import string
+import struct
 import zlib
 from dataclasses import dataclass, field
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tablewright.llm.tasks import binaries, raw_bytes
+from tablewright.llm.tasks import binaries, kept_in_worker, raw_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
 
 MAX_REMEMBERED = 600_000
 MAX_REMEMBERED_BYTES = 48
-_FRAGMENTS_PER_CALL = 512
 
 _BYTES = np.arange(256)
 _BLANK = np.isin(_BYTES, list(b" \t\n\r"))
@@ -34,7 +34,12 @@ _LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
 # In UTF-8 no white space starts with a solid byte, and no combining mark with one below this.
 _SOLID = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 _FIRST_MARK_BYTE = 0xCC
-_PROBE = " It's 10 o'clock,  isn't\tit?\nΟΔΟΣ J\u030c\r\n\r\nOf the (a)  b.\n\n  c.com etc... \n"
+_PLAIN_LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïñòóôõöøùúûü"
+_PLAIN_WORD = re.compile(f" ?[{_PLAIN_LETTERS}]+")
+_PROBE = (
+    f" It's 10 o'clock,  isn't\tit? {_PLAIN_LETTERS}\nΟΔΟΣ J\u030c"
+    "\r\n\r\nOf the (a)  b.\n\n  c.com etc... \n"
+)
 
 
 def vocabulary_path(file_name: str, folder: str | None = None) -> Path:
@@ -65,7 +70,7 @@ class Vocabulary:
 
         No special token is added but ``end_id``, after every text. Texts must not be null.
         """
-        ids, bounds = _encoder(self).encode(texts)
+        ids, bounds = kept_in_worker(_Encoder, self).encode(texts)
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
@@ -75,24 +80,28 @@ class _Encoder:
     """A tokenizer with a bounded memory of the fragments that it has encoded."""
 
     def __init__(self, vocabulary: Vocabulary):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(zlib.decompress(vocabulary.definition))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
+        self._model, self._spelling = self._tokenizer.model, _spelling(self._tokenizer)
+
         # A shortcut is taken only if this tokenizer cannot tell. One that merges across white
         # space, or marks where a text starts, gets whole texts.
         expected = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        probe = pa.array([_PROBE])
-        self._cuts = np.array_equal(self._encode(probe, cut=True, fold=False)[0], expected)
-        self._folds = np.array_equal(self._encode(probe, cut=True, fold=True)[0], expected)
+        self._shortcuts: set[str] = set()
+        for shortcut in ("cut", "fold", "respell"):
+            self._shortcuts.add(shortcut)
+            if not np.array_equal(self.encode(pa.array([_PROBE]))[0], expected):
+                self._shortcuts.remove(shortcut)
+            self._known.clear()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return self._encode(texts, self._cuts, self._folds)
-
-    def _encode(self, texts: pa.Array, cut: bool, fold: bool) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = raw_bytes(texts)
-        cuts = _fragment_bounds(data, text_bounds) if cut else text_bounds
-        data = _with_small_initials(data) if fold else data
+        cuts = _fragment_bounds(data, text_bounds) if "cut" in self._shortcuts else text_bounds
+        data = _with_small_initials(data) if "fold" in self._shortcuts else data
         fragments = binaries(data, cuts).dictionary_encode()
         distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
         encoded = pa.array(self._ids_of(distinct), pa.large_binary())
@@ -105,23 +114,32 @@ class _Encoder:
         # Frequent fragments come early, so a full memory is kept until it stops matching the texts.
         if len(self._known) >= MAX_REMEMBERED and len(missing) > len(fragments) / 2:
             self._known = {text: ids for text, ids in zip(fragments, found) if ids is not None}
-        for first in range(0, len(missing), _FRAGMENTS_PER_CALL):
-            places = missing[first : first + _FRAGMENTS_PER_CALL]
-            texts = [fragments[at].decode() for at in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for at, encoding in zip(places, encodings):
-                found[at] = np.array(encoding.ids, ID_TYPE).tobytes()
-            if len(self._known) < MAX_REMEMBERED:
-                short = (at for at in places if len(fragments[at]) <= MAX_REMEMBERED_BYTES)
-                self._known.update((fragments[at], found[at]) for at in short)
+        for at in missing:
+            fragment = fragments[at]
+            ids = self._tokenize(fragment.decode())
+            found[at] = struct.pack(f"<{len(ids)}I", *ids)
+            if len(self._known) < MAX_REMEMBERED and len(fragment) <= MAX_REMEMBERED_BYTES:
+                self._known[fragment] = found[at]
         return found
 
+    def _tokenize(self, text: str) -> list[int]:
+        # A plain word needs neither normalising nor splitting, which take most of the time.
+        if "respell" in self._shortcuts and self._spelling and _PLAIN_WORD.fullmatch(text):
+            return [token.id for token in self._model.tokenize(text.translate(self._spelling))]
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the characters of a plain word reach the model; nothing if such a word may be special."""
+    added = tokenizer.get_added_tokens_decoder().values()
+    if not tokenizer.pre_tokenizer or any(_PLAIN_WORD.fullmatch(f"{t.content}a") for t in added):
+        return {}
+
+    def prepared(text: str) -> str:
+        return "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
-@lru_cache(maxsize=1)
-def _encoder(vocabulary: Vocabulary) -> _Encoder:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _Encoder(vocabulary)
+    letters = {ord(letter): prepared(letter) for letter in _PLAIN_LETTERS}
+    return letters | {ord(" "): prepared(" a").removesuffix(prepared("a"))}
 
 
 def _fragment_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
