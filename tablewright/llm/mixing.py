@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tablewright.cluster import materialized
-from tablewright.llm.documents import identity
+from tablewright.llm.documents import identity, join_texts
 from tablewright.llm.quotas import Pattern, Source, capped_targets, route
-from tablewright.llm.tasks import map_groups
+from tablewright.llm.tasks import map_groups, small_table
 from tablewright.sqltext import quote, unused_name
 
 WORD = r"[^\x20\x09-\x0D]+"
+TOLERATED_SHORTFALL = 0.005
 
 _DRAWS = (
     "identity struct<doc_id: long, content: long>, sources array<string>, size long, rows long, "
@@ -99,7 +100,7 @@ class Census:
         """Draw ``total`` words, by default as many as the corpus has, shared by ``weights``.
 
         No document is drawn more than ``max_epochs`` times, counting all of its sources together. A
-        stratum misses its share for a source by at most half a document, and usually by a few words.
+        stratum misses a share by less than one document, and usually by a few words.
         """
         total = sum(self.pattern_sizes.values()) if total is None else total
         targets = capped_targets(self.source_sizes, weights, total, max_epochs)
@@ -115,7 +116,7 @@ class Census:
             for pattern, size in self.pattern_sizes.items()
         ]
         schema = "sources array<string>, strata long, epochs array<struct<source string, n double>>"
-        plan = F.broadcast(self.docs.sparkSession.createDataFrame(plans, schema))
+        plan = F.broadcast(small_table(self.docs.sparkSession, plans, schema))
         seeded = self.members.withColumn("lot", F.xxhash64(F.lit(seed), "identity"))
         dealt = seeded.join(plan, "sources").withColumn("stratum", F.pmod("lot", "strata"))
         draws = map_groups(dealt, ["sources", "stratum"], partial(_draw, max_epochs), _DRAWS)
@@ -149,7 +150,7 @@ class Mix:
         key, uses = (unused_name(stem, docs.columns) for stem in ("identity", "drawn_for"))
         drawn = self.draws.where("size(drawn_for) > 0")
         drawn = drawn.selectExpr(f"identity AS {key}", f"drawn_for AS {uses}")
-        joined = docs.withColumn(key, _identity(self.census.sources)).join(drawn, key)
+        joined = join_texts(docs.withColumn(key, _identity(self.census.sources)), drawn, key)
         return joined.withColumn(uses, F.explode(uses)).drop(key, uses)
 
 
@@ -165,28 +166,27 @@ def _draw(max_epochs: int, stratum: pa.Table) -> pa.Table:
     uses = np.zeros(len(words), np.int64)
     drawn_for: list[list[Source]] = [[] for _ in words]
     for share in stratum["epochs"][0].as_py():
-        wanted = round(share["n"] * int(words.sum()))
-        for epoch in range(max_epochs):
-            offered = np.flatnonzero((uses == epoch) & (words > 0))
-            chosen = offered[_fill(words[offered], wanted)]
-            uses[chosen] += 1
-            wanted -= int(words[chosen].sum())
-            for member in chosen.tolist():
-                drawn_for[member].append(share["source"])
-            if len(chosen) < len(offered):
-                break
+        for member in _fill(words, uses, round(share["n"] * int(words.sum())), max_epochs):
+            drawn_for[member].append(share["source"])
     members = stratum.select(["identity", "sources", "size", "rows"])
     return members.append_column("drawn_for", pa.array(drawn_for, pa.list_(pa.string())))
 
 
-def _fill(sizes: np.ndarray, wanted: int) -> np.ndarray:
-    """Take each item that still fits, and then the smallest other one if that comes closer."""
-    chosen = np.zeros(len(sizes), bool)
-    for at, size in enumerate(sizes.tolist()):
-        if size <= wanted:
-            chosen[at] = True
-            wanted -= size
-    passed = np.flatnonzero(~chosen)
-    if len(passed) and sizes[passed].min() < 2 * wanted:
-        chosen[passed[sizes[passed].argmin()]] = True
-    return chosen
+def _fill(words: np.ndarray, uses: np.ndarray, quota: int, max_epochs: int) -> Iterator[int]:
+    """Take each document that still fits, then one more if that comes closer. Counts the uses."""
+    wanted = quota
+    for epoch in range(max_epochs):
+        offered = np.flatnonzero((uses == epoch) & (words > 0))
+        for member in offered.tolist():
+            if words[member] <= wanted:
+                wanted -= words[member]
+                uses[member] += 1
+                yield member
+        # Documents are repeated ahead of one that did not fit only if much is missing.
+        if (uses[offered] == epoch).any() and wanted <= TOLERATED_SHORTFALL * quota:
+            return
+    closer = np.flatnonzero((uses < max_epochs) & (words > wanted) & (words < 2 * wanted))
+    if len(closer):
+        member = closer[words[closer].argmin()]
+        uses[member] += 1
+        yield member

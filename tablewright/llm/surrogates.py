@@ -149,7 +149,11 @@ def _in_form_of_mention() -> Column:
         return F.when(model != F.lower(model), F.upper(letter)).otherwise(letter)
 
     word = F.array_join(F.zip_with(F.split(surrogate, ""), F.split(mention, ""), cased), "")
-    return F.when(F.col("kind").isin(*_NUMBERS), number).otherwise(word)
+    return (
+        F.when(F.col("kind").isin(*_NUMBERS), number)
+        .when(mention == F.upper(mention), F.upper(surrogate))
+        .otherwise(word)
+    )
 
 
 def _proposals(waiting: DataFrame, key: str, attempt: int) -> DataFrame:
