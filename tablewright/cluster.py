@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
+from copy import copy
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -73,6 +74,11 @@ def smallest_task_bytes(spark: SparkSession) -> int:
     return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(size)
 
 
+def answer_of(spark: SparkSession, command: str) -> str:
+    """The single text that a catalog command returns, without the cost of collecting rows."""
+    return spark.sql(command)._jdf.queryExecution().commandExecuted().rows().head().getString(0)
+
+
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side, and return their results in order.
 
@@ -91,14 +97,17 @@ class Folder:
     """A folder on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        path = spark._jvm.org.apache.hadoop.fs.Path(uri)
-        self._spark = spark
+        self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        path = self._path_of(uri)
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
         self.uri = self._path.toString()
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self._spark, f"{self.uri}/{name}")
+        child = copy(self)
+        child.uri = f"{self.uri}/{name}"
+        child._path = self._path_of(child.uri)
+        return child
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Folder:

@@ -72,20 +72,28 @@ class Batch:
     bucket_by: tuple[str, ...] = ()
 
     @classmethod
-    def prepare(cls, delta: DataFrame, stored: StructType, key: Names, rule: MergeRule) -> Batch:
+    def prepare(
+        cls,
+        delta: DataFrame,
+        stored: StructType,
+        key: Names,
+        rule: MergeRule,
+        buckets: int | None = None,
+        bucket_by: tuple[str, ...] = (),
+    ) -> Batch:
+        """Given its table's ``buckets``, the batch is distributed so that no stored row moves."""
         key, transient = names(key), names(rule.transient)
         offered = StructType([column for column in delta.schema if column.name not in transient])
         schema = evolve(stored, offered, key, rule.on_schema_change)
         unknown = [name for name in rule.updates if name in key or name not in schema.names]
         if unknown:
             raise ValueError(f"updates must name non-key columns of the table, not {unknown}")
-        rows = one_row_per_key(adopt_types(delta, schema), key, rule.order_by)
-        return cls(rows.drop(*transient), key, rule, schema)
-
-    def in_buckets(self, buckets: int, columns: tuple[str, ...]) -> Batch:
-        """The batch distributed like its table, so that no merge has to move a stored row."""
-        rows = self.rows.repartition(buckets, *quoted(columns))
-        return replace(self, rows=rows, bucket_by=() if columns == self.key else columns)
+        rows, by = adopt_types(delta, schema), quoted(bucket_by)
+        if buckets and bucket_by != key:
+            rows = one_row_per_key(rows.repartition(buckets, *by), bucket_by + key, rule.order_by)
+            return cls(rows.drop(*transient), key, rule, schema, bucket_by)
+        rows = one_row_per_key(rows, key, rule.order_by).drop(*transient)
+        return cls(rows.repartition(buckets, *by) if buckets else rows, key, rule, schema)
 
     def merged_into(self, target: DataFrame) -> DataFrame:
         """All rows after the merge. Both sides hold each key once, so the join has no skew."""

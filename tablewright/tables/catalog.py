@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from tablewright.cluster import Folder
+from tablewright.cluster import Folder, answer_of
 from tablewright.operators.schemas import type_sql
 from tablewright.sqltext import listed, literal, quote
 
@@ -135,8 +135,8 @@ class Catalog:
     def entry(self, name: str) -> Relation | None:
         if not self.exists(name):
             return None
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON")
-        entry = json.loads(described.collect()[0][0])
+        described = answer_of(self.spark, f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON")
+        entry = json.loads(described)
         properties = entry.get("table_properties", {})
         if entry["type"] == "VIEW":
             return Relation("view", has_deferred_rows=_OVERLAY_PROPERTY in properties)

@@ -122,13 +122,10 @@ class KeyedTable:
             return self._create(delta, rule)
         target = self._rows_of(stored)
         self._check_contract(delta, rule)
-        storage = self._storage(target, stored.storage.buckets)
-        batch = Batch.prepare(delta, target.schema, self.key, rule)
-        if stored.storage.buckets:
-            batch = batch.in_buckets(stored.storage.buckets, stored.storage.bucket_by)
-
+        buckets, bucket_by = stored.storage.buckets, stored.storage.bucket_by
+        batch = Batch.prepare(delta, target.schema, self.key, rule, buckets, bucket_by)
         with refusals_raised(self.name):
-            self._merge(batch, target, stored, storage)
+            self._merge(batch, target, stored, self._storage(target, buckets))
         return self
 
     def expire(self, as_of: datetime) -> KeyedTable:
