@@ -1,4 +1,4 @@
-"""Ready-made jobs over a folder that holds ``documents``, ``labels`` and ``embeddings`` as Parquet."""
+"""Ready-made jobs over a folder with Parquet ``documents``, ``labels`` and ``embeddings``."""
 
 from __future__ import annotations
 
@@ -114,7 +114,7 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 
 
 def standard_mix(docs: DataFrame) -> Mix:
-    """A mix as large as the corpus, whose sources take ``SOURCE_WEIGHTS`` in turn by their names."""
+    """A mix as large as the corpus, whose sources take ``SOURCE_WEIGHTS`` in turn by name."""
     census = Census.of(docs)
     return census.mix(dict(zip(census.source_sizes, cycle(SOURCE_WEIGHTS))))
 

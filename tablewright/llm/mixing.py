@@ -1,9 +1,10 @@
 """Mixing sources, which may overlap, to target weights.
 
-A :class:`Census` totals the documents by the set of sources that they belong to. A minimum-cost flow
-routes those totals to the sources' quotas, repeating as little as it can. Then each pattern is dealt
-into seeded strata of bounded size, however large it is, and each stratum draws its share in whole
-documents. The outcome depends on the rows and the seed, but not on their order or partitioning.
+A :class:`Census` totals the documents by the set of sources that they belong to. A minimum-cost
+flow routes those totals to the sources' quotas, repeating as little as it can. Then each pattern is
+dealt into seeded strata of bounded size, however large it is, and each stratum draws its share in
+whole documents. The outcome depends on the rows and the seed, but not on their order or
+partitioning.
 
 A document's size is its number of words between ASCII white space. Null and empty texts have size 0
 and are never drawn. Null is a source like any other, while a null or empty list of sources belongs
@@ -41,7 +42,7 @@ _DRAWS = (
 
 @dataclass(frozen=True)
 class Census:
-    """The sizes of a corpus, from one pass over its texts. Any number of mixes can be drawn from it.
+    """The sizes of a corpus, from one pass over its texts. Many mixes can be drawn from it.
 
     Attributes:
         sources: The sorted list of a document's sources, as an expression over ``docs``.
@@ -139,7 +140,7 @@ class Mix:
     draws: DataFrame
 
     def decisions(self) -> DataFrame:
-        """A row per input row: ``doc_id``, ``sources``, ``size``, ``drawn_for`` and words ``taken``."""
+        """Per input row: ``doc_id``, ``sources``, ``size``, ``drawn_for`` and words ``taken``."""
         each_row = self.draws.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
         taken = (F.col("size") * F.size("drawn_for")).alias("taken")
         return each_row.select("identity.doc_id", "sources", "size", "drawn_for", taken)

@@ -82,7 +82,7 @@ def map_groups(
 
 @lru_cache(maxsize=1)
 def kept_in_worker(build: Callable[..., T], *arguments: Hashable) -> T:
-    """An object that outlives the task. A worker keeps only one, so stages' memories never add up."""
+    """An object that outlives the task. A worker keeps just one, so stages' caches never add up."""
     return build(*arguments)
 
 

@@ -1,31 +1,28 @@
 """Scoring documents for toxicity, by a learned lexicon and the words around each match.
 
 :func:`fit_toxicity` learns from labelled documents which words and stems mark abuse. Scoring finds
-them through :mod:`~tablewright.llm.lexicon`, also when misspelled or disguised, and weighs each match
-by its window: up where it addresses someone, and down where it is quoted or talked about. A logistic
-model turns a document's totals into a probability. Scoring is one pass without a shuffle.
+them through :mod:`~tablewright.llm.lexicon`, also when misspelled or disguised, and weighs each
+match by its window: up where it addresses someone, and down where it is quoted or talked about. A
+logistic model turns a document's totals into a probability. Scoring is one pass without a shuffle.
 
-A score depends on the whole text and on nothing else, so repeated rows score alike and other columns
-may hold anything. Null and empty texts get the score of a text without matches.
+A score depends on the whole text and on nothing else, so repeated rows score alike and other
+columns may hold anything. Null and empty texts get the score of a text without matches.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.cluster import materialized
 from tablewright.llm.documents import doc_id, whole_text
-from tablewright.llm.lexicon import ANY_ENDING, Matcher, plain_words, readings
-from tablewright.llm.minhash import Profiles
+from tablewright.llm.lexicon import Matcher, readings
 from tablewright.llm.tasks import (
     Words,
     kept_in_worker,
@@ -34,11 +31,11 @@ from tablewright.llm.tasks import (
     slice_bounds,
     text_slices,
 )
+from tablewright.llm.toxic_terms import learn_terms
 
 THRESHOLD = 0.5
 WINDOW_WORDS = 6
 ADDRESSED_WEIGHT = 2.0
-STEM_LENGTHS = (4, 5, 6, 7)
 
 # Words that address the reader, in English, German, French and Spanish.
 ADDRESSING = frozenset(
@@ -53,15 +50,11 @@ OPENING_QUOTES = "\"'“„‘«「"
 CLOSING_QUOTES = "\"'”“’»」"
 
 # What is believed before any label is seen. After the bias come the weights of having exact matches
-# in use, misspelled ones in use and ones that are only mentioned, and then of how many matches are in
-# use and how dense they are.
+# in use, misspelled ones in use and ones that are only mentioned, and then of how many matches are
+# in use and how dense they are.
 PRIOR_WEIGHTS = (-4.0, 6.0, 3.5, 1.0, 1.0, 1.0)
 _PRIOR_PRECISION = 0.25
 
-_MAX_COUNTED_USES = 3
-_MIN_PRECISION = 0.6
-_FAMILY_SHINGLE_WORDS = 3
-_MIN_EVIDENCE = 10.0
 _MAX_REMEMBERED_TOKENS = 200_000
 _EXACT, _MISSPELLED, _ADDRESSES, _REPORTS, _OPENS, _CLOSES = (1 << bit for bit in range(6))
 
@@ -134,8 +127,9 @@ def fit_toxicity(
     Without examples the model is ``known_terms`` with the prior weights.
 
     Args:
-        max_examples: At most this many labelled documents, chosen by a hash of their id, are learned
-            from. It bounds the ids that are broadcast and the features that the fit gathers.
+        max_examples: At most this many labelled documents, chosen by a hash of their id, are
+            learned from. It bounds the ids that are broadcast and the features that the fit
+            gathers.
         max_terms: The most terms, and the most harmless words, that are learned.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -144,8 +138,10 @@ def fit_toxicity(
     examples = docs.select(doc_id(), whole_text()).join(F.broadcast(chosen), "doc_id")
     examples = materialized(examples.groupBy("text").agg(F.max("toxic").alias("toxic")))
 
-    terms = frozenset(map(str.lower, known_terms)) | _learn_terms(examples, max_terms)
-    lookalikes = map_batches(examples.where("NOT toxic"), partial(_lookalikes, terms), "word string")
+    terms = frozenset(map(str.lower, known_terms)) | learn_terms(examples, max_terms)
+    lookalikes = map_batches(
+        examples.where("NOT toxic"), partial(_lookalikes, terms), "word string"
+    )
     # A word that only one clean text has stays a match, which shows the fit how often chance errs.
     usual = lookalikes.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word")
     model = ToxicityModel(terms, frozenset(row.word for row in usual.limit(max_terms).collect()))
@@ -178,7 +174,7 @@ class _Reader:
 
 
 def _use(windows: np.ndarray) -> np.ndarray:
-    """How strongly the match in the middle of each window of flags is used rather than mentioned."""
+    """How strongly the match in the middle of each window of flags is used, not just mentioned."""
 
     def steps_to(flag: int, words: np.ndarray) -> np.ndarray:
         return np.where(words & flag, np.arange(words.shape[1]), np.inf).min(axis=1)
@@ -192,95 +188,9 @@ def _use(windows: np.ndarray) -> np.ndarray:
     return np.select([is_quoted, is_addressed, is_reported], [0.0, ADDRESSED_WEIGHT, 0.0], 1.0)
 
 
-def _learn_terms(examples: DataFrame, max_terms: int) -> frozenset[str]:
-    """The words and stems whose uses fall on toxic texts far more than chance would have it."""
-    total, toxic = examples.selectExpr("count(*)", "count_if(toxic)").first()
-    if not 0 < toxic < total:
-        return frozenset()
-    counts = map_batches(examples, _count_terms, "term string, toxic long, clean long, texts long")
-    totals = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
-
-    chance, precision = toxic / total, F.col("toxic") / (F.col("toxic") + F.col("clean"))
-    evidence = F.col("toxic") * (F.log(precision) - math.log(chance)) + F.coalesce(
-        F.col("clean") * (F.log(1 - precision) - math.log(1 - chance)), F.lit(0)
-    )
-    telling = totals.select("term", "toxic", "texts", evidence.alias("evidence"), "clean").where(
-        (F.col("texts") > 1)
-        & (precision >= chance + _MIN_PRECISION * (1 - chance))
-        & (F.col("evidence") >= _MIN_EVIDENCE)
-    )
-    best = telling.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()
-    terms = _without_needless_stems({row.term: row.evidence for row in best})
-    return terms - _incidental(terms, examples.where("toxic"))
-
-
-def _without_needless_stems(evidence: dict[str, float]) -> frozenset[str]:
-    """A stem stays only if it says more than each single word or longer stem that it covers."""
-    needless = {
-        stem
-        for term in evidence
-        for length in STEM_LENGTHS
-        if (stem := term[:length] + ANY_ENDING) != term and evidence.get(stem, 0) <= evidence[term]
-    }
-    return frozenset(evidence) - needless
-
-
-def _incidental(terms: frozenset[str], toxic: DataFrame) -> frozenset[str]:
-    """The terms that owe most of their evidence to near copies of one text, such as its rare words.
-
-    Near copies are recognized by their smallest shingle.
-    """
-
-    def with_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            tokens, profiles = Words.of(part["text"]), Profiles.of(part["text"], _FAMILY_SHINGLE_WORDS)
-            families = profiles.shingles[profiles.bounds[:-1]].view(np.int64).tolist()
-            matched = [terms.intersection(_forms(_main_word(token))) for token in tokens.distinct]
-            pairs = [
-                (term, family)
-                for family, codes in zip(families, np.split(tokens.codes, tokens.bounds[1:-1]))
-                for term in set().union(*map(matched.__getitem__, codes.tolist()))
-            ]
-            fields = pa.struct({"term": pa.string(), "family": pa.int64()})
-            yield pa.RecordBatch.from_struct_array(pa.array(pairs, fields))
-
-    uses = map_batches(toxic, with_families, "term string, family long")
-    families = uses.groupBy("term", "family").count()
-    shares = families.groupBy("term").agg(F.expr("max(count) / sum(count) AS share"))
-    return frozenset(row.term for row in shares.where("share > 0.5").collect())
-
-
-def _main_word(token: str) -> str:
-    return max(plain_words(token), key=len, default="")
-
-
-def _forms(word: str) -> list[str]:
-    return [word, *(word[:length] + ANY_ENDING for length in STEM_LENGTHS if length <= len(word))]
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word's and stem's uses in toxic and in clean texts, and its number of toxic texts."""
-    for part in text_slices(batches):
-        tokens, is_toxic = Words.of(part["text"]), part["toxic"].to_numpy(zero_copy_only=False)
-        words = pa.array(map(_main_word, tokens.distinct), pa.string())
-        owners, lengths = tokens.owners(), pc.utf8_length(words).to_numpy()
-        for stem_length in (None, *STEM_LENGTHS):
-            forms = pc.utf8_slice_codeunits(words, 0, stem_length).dictionary_encode()
-            counted = (lengths >= (stem_length or 1))[tokens.codes]
-            pairs = forms.indices.to_numpy().astype(np.int64)[tokens.codes] * len(part) + owners
-            pairs, uses = np.unique(pairs[counted], return_counts=True)
-            form, in_toxic = pairs // len(part), is_toxic[pairs % len(part)]
-            uses = np.minimum(uses, _MAX_COUNTED_USES)
-            sums = {"toxic": uses * in_toxic, "clean": uses * ~in_toxic, "texts": in_toxic}
-            used = np.flatnonzero(np.bincount(form))
-            ending = ANY_ENDING if stem_length else ""
-            yield pa.record_batch(
-                {"term": pc.binary_join_element_wise(forms.dictionary.take(used), ending, "")}
-                | {name: np.bincount(form, of)[used].astype(np.int64) for name, of in sums.items()}
-            )
-
-
-def _lookalikes(terms: frozenset[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _lookalikes(
+    terms: frozenset[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Each word that would pass for a misspelled term, once per text that has it."""
     reader = kept_in_worker(_Reader, terms, frozenset())
     for part in text_slices(batches):
