@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tablewright import KeyedTable, MergeRule, Warehouse
 from tablewright.cluster import Folder
-from tablewright.tables import ByPeriod, Deferral, Ttl
+from tablewright.tables import ByPeriod, Deferral, KeyRanges, Ttl
 from tablewright.tables.publishing import BASE, DEFERRED
 from tests.support import at, bag, check_each, frame
 
@@ -151,10 +151,13 @@ def test_a_new_application_finds_the_tables_and_steps_around_debris(spark, tmp_p
 
 @pytest.mark.parametrize("failing", range(2))
 def test_a_failed_rename_hides_no_live_row_from_any_reader(spark, tmp_path, monkeypatch, failing):
-    rows = [(1, date(2024, 1, 1)), (2, date(2024, 1, 31)), (3, date(2024, 2, 5))]
+    expired = [(1, date(2024, 1, 1)), (8, date(2024, 1, 2))]
+    alive = [(2, date(2024, 1, 31)), (9, date(2024, 2, 5))]
     warehouse = Warehouse.open(spark, f"expiring_{failing}", str(tmp_path))
-    table = KeyedTable(warehouse, "t", "id", ByPeriod("day"), ttl=Ttl("day", timedelta(days=30)))
-    table.write(frame(spark, DATED, *rows))
+    table = KeyedTable(
+        warehouse, "t", "id", KeyRanges("id", [5]), ttl=Ttl("day", timedelta(days=30))
+    )
+    table.write(frame(spark, DATED, *expired, *alive))
     moves, move_to = [], Folder.move_to
 
     def unreliable(folder, destination):
@@ -166,8 +169,8 @@ def test_a_failed_rename_hides_no_live_row_from_any_reader(spark, tmp_path, monk
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Folder, "move_to", unreliable)
         table.expire(at("2024-02-15"))
-    assert bag(table.read()) == bag(rows[1:]) <= bag(warehouse.sql("SELECT id, day FROM {{t}}"))
+    assert bag(table.read()) == bag(alive) <= bag(warehouse.sql("SELECT id, day FROM {{t}}"))
     reopened = Warehouse.open(spark, f"reopened_{failing}", str(tmp_path))
     assert (bag(reopened.sql("SELECT id, day FROM {{t}}")), reopened.names()) == (
-        bag(rows[1:]), ["t"]
+        bag(alive), ["t"]
     )
