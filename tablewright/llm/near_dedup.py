@@ -141,9 +141,12 @@ class _Verifier:
     def _links(self, teams: DataFrame) -> DataFrame:
         """Under each pivot, compare every node that ``asks`` with every node that ``answers``."""
         teams = materialized(teams)
+        # Few askers are cheap to repeat, so their answerers are spread over more, smaller cells.
+        most, asking = self.rule.block_texts, "sum(IF(asks, load, 0))"
+        width = f"least(greatest(2 * {asking}, {most} / 4), {most})"
         blocks = teams.groupBy("pivot").agg(
-            F.expr(f"ceil(sum(IF(asks, load, 0)) / {self.rule.block_texts}) AS rows"),
-            F.expr(f"ceil(sum(IF(answers, load, 0)) / {self.rule.block_texts}) AS columns"),
+            F.expr(f"ceil({asking} / {most}) AS rows"),
+            F.expr(f"ceil(sum(IF(answers, load, 0)) / {width}) AS columns"),
         )
         # An asker is in every cell of its row, and an answerer in every cell of its column.
         along_row = "(pmod(xxhash64(node), rows) AS row, at AS column, true AS asking)"
@@ -162,18 +165,25 @@ class _Verifier:
         """The seats that can still be linked within their bucket, under new pivots.
 
         If a share s of a node's mass is on shingles that another component has too, its *slack* is
-        1/s - 1. Two nodes' similarity is at most 1 / (1 + the sum of their slacks).
+        1/s - 1. Two nodes' similarity is at most 1 / (1 + the sum of their slacks). A partner has
+        no more mass on those shingles than each of them has in any node, which gives it a slack
+        too.
         """
         texts = join_texts(self.texts, crowd.select("node", "component").distinct(), "node")
         schema = "node long, component long, shingle long, mass double"
         uses = map_batches(materialized(texts), partial(_shingle_uses, self.rule), schema)
-        holders = uses.groupBy("shingle").agg(F.expr("min(component) < max(component) AS several"))
-        crossing = materialized(holders.where("several").select("shingle"))
-        slacks = lookup_join(uses, crossing, "shingle", "semi").groupBy("node")
-        slacks = slacks.agg(F.expr("1 / sum(mass) - 1 AS slack"))
+        holders = uses.groupBy("shingle").agg(
+            F.expr("min(component) < max(component) AS several"), F.max("mass").alias("most")
+        )
+        crossing = materialized(holders.where("several").drop("several"))
+        shared = lookup_join(uses, crossing, "shingle", "inner").groupBy("node")
+        slacks = shared.agg(
+            F.expr("1 / sum(mass) - 1 AS slack"), F.expr("1 / sum(most) - 1 AS partner_slack")
+        )
 
         allowed = 1 / self.rule.threshold - 1 + _TOLERANCE
-        crowd = materialized(crowd.join(slacks.where(F.col("slack") <= allowed), "node"))
+        slacks = slacks.where(F.expr("slack + greatest(partner_slack, 0)") <= allowed)
+        crowd = materialized(crowd.join(slacks, "node"))
         best = crowd.groupBy("bucket").agg(F.min(F.struct("slack", "node")).alias("best"))
         kept = lookup_join(crowd, best, "bucket").where(F.expr("slack + best.slack") <= allowed)
         return materialized(kept.selectExpr("bucket", "node", "load", "best.node AS pivot"))

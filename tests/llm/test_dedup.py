@@ -139,11 +139,17 @@ def test_near_duplicate_classes_equal_those_of_all_pairs(spark):
     check_each(lambda case: assert_classes_are_exact(spark, *cases[case]), cases)
 
 
-def test_work_grows_linearly_with_many_copies_and_with_a_common_template(spark, monkeypatch):
+def test_work_stays_linear_for_many_copies_near_misses_and_a_template(spark, monkeypatch):
     copies = [edited(words(150, 1), 1, at) for at in range(1000)]
     template = [
         " ".join([*words(80, 2), *(f"own{at}x{n}" for n in range(11))]) for at in range(1000)
     ]
+    misses = [
+        " ".join(
+            f"own{at}" if n % 33 == 4 + at % 24 else word for n, word in enumerate(words(99, 3))
+        )
+        for at in range(1000)
+    ]
     compared, map_batches = [], near_dedup.map_batches
 
     def counting(rows, function, schema):
@@ -152,8 +158,8 @@ def test_work_grows_linearly_with_many_copies_and_with_a_common_template(spark,
         return map_batches(rows, function, schema)
 
     monkeypatch.setattr(near_dedup, "map_batches", counting)
-    docs = texts(spark, copies + template)
+    docs = texts(spark, copies + template + misses)
     kept = drop_near_duplicates(docs, NearRule(block_texts=16))
-    assert sorted(row.doc_id for row in kept.collect()) == [0, *range(1000, 2000)]
+    assert sorted(row.doc_id for row in kept.collect()) == [0, *range(1000, 3000)]
     assert kept.columns == docs.columns
-    assert sum(compared) < 2 * len(copies + template)
+    assert sum(compared) < 2 * len(copies + template + misses)
