@@ -76,7 +76,6 @@ def _layout(rule: SnapshotRule) -> Versions:
 
 
 def _refuse_if_older(table: KeyedTable, rule: SnapshotRule, run_at: datetime) -> None:
-    """For a history that is in order, Parquet's statistics answer this without reading rows."""
     start, end, now = quote(rule.columns.valid_from), quote(rule.columns.valid_to), literal(run_at)
     if table.read().where(f"{start} > {now} OR {end} > {now} AND NOT {rule.is_open_sql}").count():
         raise OutOfOrder(f"{table.name} already records changes after {run_at}")
