@@ -6,6 +6,10 @@ texts are never read again. Entries and totals are written into a new folder tha
 commits, so a batch takes effect once or not at all, however often it is offered. A ledger has one
 writer at a time.
 
+To find what it holds, the ledger reads only the range of ids that a batch spans, so a batch of ids
+beyond all earlier ones reads no entry. Now and then a commit also stores each document's *balance*,
+the sum of its entries, and later ones start from there instead of from the first batch.
+
 A batch says all there is to say about each ``doc_id`` in it, so repeated rows all count, and an id
 that is both deleted and given stays as given. Rows without an id count but can never be changed. A
 null text has no tokens, texts of any length count whole, and null is a source and a language like
@@ -36,10 +40,14 @@ _COMMITTED = "batch-"
 
 
 class TokenLedger:
-    """The ledger in a folder, which may be new or hold the batches of earlier applications."""
+    """The ledger in a folder, which may be new or hold the batches of earlier applications.
+
+    Balances are stored with every ``balance_every``-th batch.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, balance_every: int = 32):
         self._spark, self._folder = spark, Folder(spark, folder)
+        self._balance_every = balance_every
 
     def batches(self) -> list[int]:
         """The ids of the committed batches, in order."""
@@ -76,31 +84,34 @@ class TokenLedger:
 
         counted = materialized(count_tokens(docs, vocabulary))
         changes = counted.withColumn("n_docs", F.lit(1))
+        balanced, recent = self._since_last_balances(done)
+        held = self._read("balances", _ENTRIES, balanced)
+        held = held.union(self._read("entries", _ENTRIES, recent))
         if done:
-            changes = changes.unionByName(self._retractions(counted, deleted, vocabulary.version))
+            changes = changes.unionByName(_retractions(held, counted, deleted, vocabulary.version))
 
         attempt = self._folder / f"attempt-{uuid.uuid4().hex}"
-        _net(changes, "doc_id", *GROUP).write.parquet((attempt / "entries").uri)
+        _write_by_document(changes, attempt / "entries")
         entries = self._spark.read.schema(_ENTRIES).parquet((attempt / "entries").uri)
         totals = _net(self.totals().unionByName(entries.drop("doc_id")), *GROUP)
         totals.write.parquet((attempt / "totals").uri)
-        attempt.move_to(self._folder / f"{_COMMITTED}{batch_id}")
+        if len(recent) + 1 >= self._balance_every:
+            _write_by_document(held.union(entries), attempt / "balances")
+        attempt.move_to(self._batch(batch_id))
         return True
 
-    def _retractions(
-        self, given: DataFrame, deleted: DataFrame | None, tokenizer: str
-    ) -> DataFrame:
-        """The earlier entries that a batch supersedes, with their signs turned."""
-        touched = given.select("doc_id", F.lit(False).alias("is_deleted"))
-        if deleted is not None:
-            touched = touched.union(materialized(deleted.select(doc_id(), F.lit(True))))
-        touched = touched.groupBy("doc_id").agg(F.bool_or("is_deleted").alias("is_deleted"))
-        earlier = lookup_join(self.entries(), touched, "doc_id", "inner")
-        superseded = earlier.where(F.col("is_deleted") | (F.col("tokenizer") == tokenizer))
-        return superseded.selectExpr("doc_id", *GROUP, "-n_docs AS n_docs", "-n_tokens AS n_tokens")
+    def _since_last_balances(self, done: list[int]) -> tuple[list[int], list[int]]:
+        """The last batch that has balances, if any does, and the batches after it."""
+        for at in reversed(range(len(done))):
+            if (self._batch(done[at]) / "balances").exists():
+                return [done[at]], done[at + 1 :]
+        return [], done
+
+    def _batch(self, batch_id: int) -> Folder:
+        return self._folder / f"{_COMMITTED}{batch_id}"
 
     def _read(self, part: str, schema: str, batches: list[int]) -> DataFrame:
-        paths = [f"{self._folder.uri}/{_COMMITTED}{batch}/{part}" for batch in batches]
+        paths = [(self._batch(batch) / part).uri for batch in batches]
         return self._spark.read.schema(schema).parquet(*paths)
 
 
@@ -118,6 +129,26 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return counted.withColumn("tokenizer", F.lit(vocabulary.version))
 
 
+def _retractions(
+    held: DataFrame, given: DataFrame, deleted: DataFrame | None, tokenizer: str
+) -> DataFrame:
+    """The entries that a batch supersedes, with their signs turned."""
+    touched = given.select("doc_id", F.lit(False).alias("is_deleted"))
+    if deleted is not None:
+        touched = touched.union(materialized(deleted.select(doc_id(), F.lit(True))))
+    lowest, highest = touched.selectExpr("min(doc_id)", "max(doc_id)").first()
+    spanned = held.where(F.col("doc_id").between(lowest, highest))
+    touched = touched.groupBy("doc_id").agg(F.bool_or("is_deleted").alias("is_deleted"))
+    earlier = lookup_join(spanned, touched, "doc_id", "inner")
+    superseded = earlier.where(F.col("is_deleted") | (F.col("tokenizer") == tokenizer))
+    return superseded.selectExpr("doc_id", *GROUP, "-n_docs AS n_docs", "-n_tokens AS n_tokens")
+
+
+def _write_by_document(signed: DataFrame, folder: Folder) -> None:
+    """Store net entries in the order of their ids, which lets Parquet skip the pages of others."""
+    _net(signed, "doc_id", *GROUP).sortWithinPartitions("doc_id").write.parquet(folder.uri)
+
+
 def _net(signed: DataFrame, *by: str) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("n_docs", "n_tokens"))
     return signed.groupBy(*by).agg(*sums).where("n_docs != 0 OR n_tokens != 0")

@@ -6,7 +6,7 @@ import pytest
 from tablewright.cluster import Folder
 from tablewright.llm.token_ledger import TokenLedger
 from tests.llm.corpus import documents, odd_rows
-from tests.support import bag, frame
+from tests.support import bag, frame, work_done
 
 
 @pytest.fixture
@@ -43,6 +43,34 @@ def test_totals_equal_a_recount_after_every_kind_of_change(spark, tmp_path, voca
     assert commit(11, [], newer, deleted=[14]) == recount(rows, old) + recount(rows, "newer")
 
 
+def test_a_batch_of_new_ids_moves_no_earlier_entry(spark, tmp_path, vocabulary, as_if_large):
+    rows = [(at, "Some words.", "en", "web") for at in range(3005)]
+    ledger = TokenLedger(spark, str(tmp_path))
+    ledger.commit(1, documents(spark, rows[:3000]), vocabulary)
+    with work_done(spark) as work:
+        ledger.commit(2, documents(spark, rows[3000:]), vocabulary)
+    assert work.shuffled < 50 and ledger.totals().first().n_docs == len(rows)
+
+
+def test_batches_after_stored_balances_need_no_earlier_entries(
+    spark, tmp_path, vocabulary, recount
+):
+    def commit(batch_id, ids):
+        rows = {at: (at, "word " * (at + batch_id), "en", f"source {batch_id}") for at in ids}
+        current.update(rows)
+        ledger.commit(batch_id, documents(spark, rows.values()), vocabulary)
+        assert bag(ledger.totals()) == recount(current.values(), vocabulary.version)
+
+    ledger, current = TokenLedger(spark, str(tmp_path), balance_every=2), {}
+    commit(1, [1, 2, 3])
+    commit(2, [2, 4])
+    # Made-up damage, which would fail any later batch that read these files.
+    for file in tmp_path.glob("batch-*/entries/*.parquet"):
+        file.write_bytes(b"unreadable")
+    commit(3, [1, 2, 5])
+    commit(4, [1, 4])
+
+
 def test_a_batch_counts_once_however_often_it_is_tried(
     spark, tmp_path, monkeypatch, vocabulary, recount
 ):
