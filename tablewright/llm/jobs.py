@@ -121,9 +121,16 @@ def standard_mix(docs: DataFrame) -> Mix:
 
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The packed pieces of ``docs``, each with a checksum in place of its ids."""
-    vocabulary = Vocabulary.load(VOCABULARY_FILE)
-    pieces = cut_into_pieces(docs, vocabulary, SEQUENCE_TOKENS, SEQUENCE_END_ID)
-    return pack(_with_checksum(pieces), SEQUENCE_TOKENS).pieces
+    return pack(_with_checksum(_pieces(docs)), SEQUENCE_TOKENS).pieces
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The packed sequences of ``docs`` with their token ids, as a trainer reads them."""
+    return pack(_pieces(docs), SEQUENCE_TOKENS).sequences()
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    return cut_into_pieces(docs, Vocabulary.load(VOCABULARY_FILE), SEQUENCE_TOKENS, SEQUENCE_END_ID)
 
 
 def _with_checksum(rows: DataFrame) -> DataFrame:
