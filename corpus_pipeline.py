@@ -9,6 +9,7 @@ texts count whole at any length, and no rows give no rows.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,8 +55,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents, storing each one's result before the next reads it."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Like :func:`run`, but write the sequences with their token ids into the new ``output``."""
+    jobs.training_sequences(_apply(STAGES[:-1], spark, sf_dir)).write.parquet(output)
+
+
+def _apply(stages: list[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialized(stage(spark, docs, sf_dir))
     return docs
 
@@ -63,9 +73,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack documents.")
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="a new folder for the training sequences")
+    parser.add_argument(
+        "--plan", action="store_true", help="write each piece's place and checksum, without ids"
+    )
     arguments = parser.parse_args()
-    run(start_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output)
+    spark = start_session("corpus-pipeline")
+    if arguments.plan:
+        run(spark, arguments.data_dir).write.parquet(arguments.output)
+    else:
+        write_sequences(spark, arguments.data_dir, arguments.output)
 
 
 if __name__ == "__main__":
