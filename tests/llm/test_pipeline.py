@@ -1,5 +1,6 @@
 """The corpus here is made up, with planted insults and copies."""
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -37,6 +38,19 @@ def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, folde
     assert bag(packed.where("piece = 0").select("doc_id")) == mixed
 
 
+def test_the_written_sequences_hold_the_ids_of_the_documents_that_stay(spark, folder, plain_ids):
+    rows = [(*row[:3], "one source") for row in CLEAN + TOXIC + COPIES]
+    pq.write_table(arrow_table(DOCUMENTS, rows), folder / "documents.parquet")
+    corpus_pipeline.write_sequences(spark, str(folder), str(folder / "sequences"))
+
+    written = []
+    for sequence in pq.read_table(folder / "sequences").to_pylist():
+        ids = np.frombuffer(sequence["ids"], "<u4")
+        assert len(ids) <= 2048
+        written += zip(sequence["doc_ids"], map(tuple, np.split(ids, sequence["offsets"][1:])))
+    assert bag(written) == bag((row[0], [*plain_ids(row[1]), 0]) for row in CLEAN)
+
+
 def test_no_documents_give_no_sequences(spark, folder):
     pq.write_table(arrow_table(DOCUMENTS, []), folder / "documents.parquet")
     assert corpus_pipeline.run(spark, str(folder)).isEmpty()
