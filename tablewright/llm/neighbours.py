@@ -2,9 +2,9 @@
 
 The estimator and its error bound are those of RaBitQ (Gao and Long, 2024). The index is a table of
 blocks of bounded size. A block keeps, for each of its vectors, the signs of its randomly rotated
-offset from the block's centre and two correction scalars. Each block of queries meets each block of
-the index in one task, which estimates all inner products from the codes and computes exact ones
-only where the error bound leaves a chance of being among the best.
+offset from the block's centre and two correction scalars. A task holds one large block of queries
+while a shard of the index streams past it. It estimates all inner products from the codes, and
+computes exact ones only where the error bound leaves a chance of beating a query's best so far.
 
 Every row is indexed and nothing is fitted. Vectors that are null, empty or zero, hold a null or
 non-finite component, or have no ``vec_id`` take no part. A vector is compared with those of its own
@@ -14,17 +14,19 @@ length, and never with one of its own id. Rows that share an id count as one, by
 from __future__ import annotations
 
 import io
-from collections.abc import Callable
-from dataclasses import dataclass, fields
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, fields, replace
 from functools import lru_cache, partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.cluster import materialized
-from tablewright.llm.tasks import LARGE_ROWS, map_groups
+from tablewright.cluster import materialized, shuffle_partitions
+from tablewright.llm.tasks import LARGE_ROWS, map_batches, map_groups
 
 # The most numbers that one step of a task holds in a matrix.
 _STEP_CELLS = 1 << 21
@@ -33,6 +35,9 @@ _ROUNDING = 1e-5
 _MAX_BLOCK_ROWS = 1 << 16
 _TRIED_PER_PLACE = 4
 _FOUND = "query_id long, vec_id long, score double"
+_TILE = ("length", "query_block", "shard")
+# The turn of a tile's queries, which come before all of its blocks of the index.
+_QUERIES_TURN = -1
 
 
 @dataclass(frozen=True)
@@ -59,7 +64,8 @@ class Quantizer:
         scales = np.divide(squares, absolute, out=np.zeros(len(ids)), where=absolute > 0)
         spreads = np.sqrt(np.maximum(bits * scales**2 - squares, 0) / (bits - 1))
         spreads += _ROUNDING * (np.sqrt(squares) + np.linalg.norm(centre))
-        return Block(ids, vectors, centre, np.packbits(rotated > 0, axis=1), scales, spreads)
+        codes = np.packbits(rotated > 0, axis=1)
+        return Block(ids, _compact(vectors), centre, codes, scales, spreads, _copy_numbers(vectors))
 
 
 @dataclass(frozen=True)
@@ -70,6 +76,7 @@ class Block:
         codes: The packed signs of each rotated offset from ``centre``.
         scales: What turns the product of a rotated query and those signs into an unbiased estimate.
         spreads: The standard deviation of that estimate, at most, for a query of norm 1.
+        copy_numbers: How many rows before each have the same vector, and so win a tie with it.
     """
 
     ids: np.ndarray
@@ -78,6 +85,13 @@ class Block:
     codes: np.ndarray
     scales: np.ndarray
     spreads: np.ndarray
+    copy_numbers: np.ndarray
+
+    def with_copies_up_to(self, places: int) -> Block:
+        """Without the rows that their own copies keep out of any list of so many places."""
+        rows = self.copy_numbers < places
+        per_row = (part.name for part in fields(self) if part.name != "centre")
+        return replace(self, **{name: getattr(self, name)[rows] for name in per_row})
 
     def to_bytes(self) -> bytes:
         return _to_bytes(*(getattr(self, part.name) for part in fields(self)))
@@ -112,7 +126,9 @@ class CodeIndex:
 
         return cls(_in_blocks(vectors, block_values, encode), quantizer, block_values)
 
-    def search(self, queries: DataFrame, k: int, confidence: float = 3.0) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int, confidence: float = 3.0, query_values: int = 1 << 22
+    ) -> DataFrame:
         """Each query's ``k`` nearest: ``query_id``, ``rank`` from 1, ``vec_id``, exact ``score``.
 
         Ties go to the smaller id. A query with fewer candidates gets them all.
@@ -121,14 +137,14 @@ class CodeIndex:
             queries: Rows with ``vec_id`` and ``embedding``.
             confidence: The error bound in standard deviations. At 3, about one true neighbour in
                 a thousand can be missed, and only among those that barely make the list.
+            query_values: About how many components of queries a task holds. The index is shuffled
+                once for every so many.
         """
-        asked = _in_blocks(queries, max(self.block_values // 8, 1), _to_bytes)
-        own, other = F.col("block"), F.col("partner")
-        stored = _with_partners(self.blocks, asked).select(*_tile(own, other, is_query=False))
-        asking = _with_partners(asked, self.blocks).select(*_tile(other, own, is_query=True))
-        search_tile = partial(_search_tile, self.quantizer, k, confidence)
-        tile = ["length", "index_block", "query_block"]
-        found = map_groups(stored.union(asking), tile, search_tile, _FOUND)
+        if k < 1:
+            raise ValueError(f"k must be positive, not {k}")
+        asked = _in_blocks(queries, query_values, lambda ids, of: _to_bytes(ids, _compact(of)))
+        search_tiles = partial(_search_tiles, self.quantizer, k, confidence)
+        found = map_batches(_tiles(self.blocks, asked), search_tiles, _FOUND)
 
         pairs = found.repartition("query_id").groupBy("query_id", "vec_id")
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -139,45 +155,126 @@ class CodeIndex:
 
 
 def shortlist(
-    block: Block, estimates: np.ndarray, queries: np.ndarray, k: int, confidence: float
+    block: Block,
+    estimates: np.ndarray,
+    queries: np.ndarray,
+    k: int,
+    confidence: float,
+    bars: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a query and a vector whose upper bound reaches the query's ``k`` best so far.
 
     ``queries`` have norm 1, and ``estimates`` are of their products with the offsets from the
-    centre. A few times ``k`` of the best estimates are scored exactly, to set a high bar.
+    centre. ``bars`` are the scores to reach. Without them, a few times ``k`` of the best estimates
+    are scored exactly, to set high ones.
     """
-    k, tried = min(k, len(block.ids)), min(_TRIED_PER_PLACE * k, len(block.ids))
-    best = np.argpartition(estimates, -tried, axis=1)[:, -tried:]
-    asking = np.repeat(np.arange(len(queries)), tried)
-    scores = _inner_products(queries, asking, block.vectors, best.ravel()).reshape(-1, tried)
-    bar = np.partition(scores, -k, axis=1)[:, -k] - queries @ block.centre
-    chosen = estimates + confidence * block.spreads >= bar[:, None]
-    chosen[asking, best.ravel()] = True
+    if bars is None:
+        places, tried = min(k, len(block.ids)), min(_TRIED_PER_PLACE * k, len(block.ids))
+        best = np.argpartition(estimates, -tried, axis=1)[:, -tried:]
+        asking = np.repeat(np.arange(len(queries)), tried)
+        scores = _inner_products(queries, asking, block.vectors, best.ravel()).reshape(-1, tried)
+        bars = np.partition(scores, -places, axis=1)[:, -places]
+    else:
+        best = np.empty((len(queries), 0), np.intp)
+    chosen = estimates + confidence * block.spreads >= (bars - queries @ block.centre)[:, None]
+    np.put_along_axis(chosen, best, True, axis=1)
     return np.nonzero(chosen)
 
 
-def _search_tile(quantizer: Quantizer, k: int, confidence: float, tile: pa.Table) -> pa.Table:
-    stored, asked = tile.sort_by("is_query")["content"].to_pylist()
-    block, (query_ids, queries) = Block.from_bytes(stored), _from_bytes(asked)
-    directions = queries / np.linalg.norm(queries, axis=1, keepdims=True)
-    rotated = quantizer.rotate(directions).astype(np.float32)
-    signs = np.unpackbits(block.codes, axis=1, count=rotated.shape[1]).astype(np.float32) * 2 - 1
-    # A query's own row, and further rows of an id, must not take the places of others.
-    places = k + 1 + len(block.ids) - len(np.unique(block.ids))
+class _Leaders:
+    """The best ``k`` distinct ids that each query of a block has met so far, best first."""
+
+    def __init__(self, quantizer: Quantizer, k: int, confidence: float, content: bytes):
+        self._k, self._confidence = k, confidence
+        self._query_ids, queries = _from_bytes(content)
+        self._queries = queries.astype(float)
+        self._norms = np.linalg.norm(self._queries, axis=1)
+        self._rotated = quantizer.rotate(self._queries / self._norms[:, None]).astype(np.float32)
+        self._ids = np.zeros((len(queries), k), np.int64)
+        self._scores = np.full(self._ids.shape, -np.inf)
+        self._is_taken = np.zeros(self._ids.shape, bool)
+
+    def meet(self, block: Block) -> None:
+        # A query's own row, and further rows of an id, must not take the places of others.
+        places = self._k + 1 + len(block.ids) - len(np.unique(block.ids))
+        block = block.with_copies_up_to(places)
+        bits = np.unpackbits(block.codes, axis=1, count=self._rotated.shape[1])
+        signs, step = bits.astype(np.float32) * 2 - 1, max(_STEP_CELLS // len(block.ids), 1)
+        for first in range(0, len(self._queries), step):
+            some = slice(first, first + step)
+            norms, estimates = self._norms[some], (self._rotated[some] @ signs.T) * block.scales
+            directions = self._queries[some] / norms[:, None]
+            bars = self._scores[some, -1] / norms if self._is_taken[some].all() else None
+            asking, offered = shortlist(
+                block, estimates, directions, places, self._confidence, bars
+            )
+            scores = _inner_products(self._queries[some], asking, block.vectors, offered)
+            self._admit(some, asking, block.ids[offered], scores)
+
+    def found(self) -> pa.RecordBatch:
+        taken = np.nonzero(self._is_taken)
+        columns = [self._query_ids[taken[0]], self._ids[taken], self._scores[taken]]
+        return pa.record_batch(columns, ["query_id", "vec_id", "score"])
+
+    def _admit(self, some: slice, asking: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Merge scored pairs into the lists of some queries, counting an id by its best score."""
+        new = (scores >= self._scores[some][asking, -1]) & (ids != self._query_ids[some][asking])
+        held = np.nonzero(self._is_taken[some])
+        asking = np.concatenate([held[0], asking[new]])
+        ids = np.concatenate([self._ids[some][held], ids[new]])
+        scores = np.concatenate([self._scores[some][held], scores[new]])
+
+        by_id = np.lexsort((-scores, ids, asking))
+        repeats = (np.diff(asking[by_id]) == 0) & (np.diff(ids[by_id]) == 0)
+        by_id = np.delete(by_id, 1 + np.flatnonzero(repeats))
+        # The sort is stable, so ties stay in the order of their ids.
+        ranked = by_id[np.lexsort((-scores[by_id], asking[by_id]))]
+        ranks = _places_in_runs(asking[ranked])
+        best = ranked[ranks < self._k]
+        seats = (some.start + asking[best], ranks[ranks < self._k])
+        self._ids[seats], self._scores[seats], self._is_taken[seats] = ids[best], scores[best], True
+
+
+def _tiles(index: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each block of queries followed by the blocks of one shard of the index, for every shard.
+
+    There are only as many shards as it takes to give all tasks work, so the rows that a query finds
+    do not grow with the index. The grid has a row per length of vector.
+    """
+    tasks = shuffle_partitions(index.sparkSession)
+    stored_counts = index.selectExpr("length", "blocks AS index_blocks").distinct()
+    asked_counts = asked.selectExpr("length", "blocks AS query_blocks").distinct()
+    shards = F.least("index_blocks", F.ceil(tasks / F.col("query_blocks")))
+    grid = F.broadcast(stored_counts.join(asked_counts, "length").withColumn("shards", shards))
+    stored = index.join(grid, "length").selectExpr(
+        "length",
+        "explode(sequence(0, query_blocks - 1)) AS query_block",
+        "block % shards AS shard",
+        "block AS turn",
+        "content",
+    )
+    asking = asked.join(grid, "length").selectExpr(
+        "length",
+        "block AS query_block",
+        "explode(sequence(0, shards - 1)) AS shard",
+        f"{_QUERIES_TURN} AS turn",
+        "content",
+    )
+    return stored.union(asking).repartition(*_TILE).sortWithinPartitions(*_TILE, "turn")
+
 
-    found, step = [], max(_STEP_CELLS // len(block.ids), 1)
-    for first in range(0, len(queries), step):
-        some = slice(first, first + step)
-        estimates = (rotated[some] @ signs.T) * block.scales
-        asking, offered = shortlist(block, estimates, directions[some], places, confidence)
-        scores = _inner_products(queries[some], asking, block.vectors, offered)
-        # Pairs come by query and rising id, and the sort is stable.
-        order = np.lexsort((-scores, asking))
-        best = order[np.arange(len(order)) - np.searchsorted(asking, asking) < places]
-        best = best[query_ids[some][asking[best]] != block.ids[offered[best]]]
-        columns = [query_ids[some][asking[best]], block.ids[offered[best]], scores[best]]
-        found.append(pa.table(columns, ["query_id", "vec_id", "score"]))
-    return pa.concat_tables(found)
+def _search_tiles(
+    quantizer: Quantizer, k: int, confidence: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+    for _, tile in groupby(rows, itemgetter(*_TILE)):
+        first = next(tile)
+        # Blocks are dealt by a hash, which can leave one without any query.
+        if first["turn"] == _QUERIES_TURN:
+            leaders = _Leaders(quantizer, k, confidence, first["content"])
+            for row in tile:
+                leaders.meet(Block.from_bytes(row["content"]))
+            yield leaders.found()
 
 
 def _inner_products(
@@ -218,21 +315,24 @@ def _in_blocks(
     return materialized(map_groups(dealt, ["length", "block"], to_block, schema), LARGE_ROWS)
 
 
-def _with_partners(blocks: DataFrame, others: DataFrame) -> DataFrame:
-    """Each block once for every block of the other side that has vectors of its length."""
-    counts = others.selectExpr("length", "blocks AS partners").distinct()
-    partner = F.explode(F.sequence(F.lit(0), F.col("partners") - 1))
-    return blocks.join(F.broadcast(counts), "length").withColumn("partner", partner)
+def _compact(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in single precision, if that changes none of their components."""
+    with np.errstate(over="ignore"):
+        single = vectors.astype(np.float32)
+    return single if np.array_equal(single, vectors) else vectors
 
 
-def _tile(index_block: Column, query_block: Column, is_query: bool) -> list[Column | str]:
-    return [
-        "length",
-        index_block.alias("index_block"),
-        query_block.alias("query_block"),
-        F.lit(is_query).alias("is_query"),
-        "content",
-    ]
+def _copy_numbers(vectors: np.ndarray) -> np.ndarray:
+    whole_rows = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
+    _, kinds = np.unique(whole_rows, return_inverse=True)
+    order, numbers = np.argsort(kinds, kind="stable"), np.empty(len(kinds), np.int32)
+    numbers[order] = _places_in_runs(kinds[order])
+    return numbers
+
+
+def _places_in_runs(values: np.ndarray) -> np.ndarray:
+    """For sorted values, how many equal ones come before each."""
+    return np.arange(len(values)) - np.searchsorted(values, values)
 
 
 @lru_cache(maxsize=4)

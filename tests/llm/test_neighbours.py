@@ -6,7 +6,7 @@ import pytest
 
 from tablewright.llm import jobs
 from tablewright.llm.neighbours import CodeIndex, Quantizer, shortlist
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, settings, work_done
 
 VECTORS = "vec_id bigint, embedding array<float>"
 
@@ -53,6 +53,32 @@ def test_recall_across_blocks_with_uneven_norms_and_a_vector_with_many_copies(sp
     assert recall(found.collect(), vectors, range(150), 10) > 0.99
 
 
+def test_many_blocks_stream_past_the_queries_without_adding_to_what_is_shuffled(spark):
+    vectors = np.random.default_rng(2).normal(size=(4000, 16))
+    table = frame(spark, VECTORS, *enumerate(vectors.tolist()))
+    index = CodeIndex.build(table, block_values=1600)
+    with settings(spark, {"spark.sql.shuffle.partitions": "4"}), work_done(spark) as work:
+        found = index.search(table.where("vec_id < 200"), 10, query_values=1600).collect()
+    assert recall(found, vectors, range(200), 10) > 0.99
+    # Each query gets a list from two shards, and not from each of the forty blocks.
+    assert index.blocks.count() == 40 and work.shuffled < 3 * len(found)
+
+
+def test_repeated_rows_may_leave_blocks_empty_and_an_id_counts_by_its_best_row(spark):
+    rows = [(1, [1, 0])] * 60 + [(2, [at, 1]) for at in range(9)] + [(3, [4, 4]), (4, [0, 1])]
+    table = frame(spark, VECTORS, *rows)
+    index = CodeIndex.build(table, block_values=4)
+    found = index.search(table.where("vec_id = 1"), 2, query_values=4)
+    assert_rows(found, (1, 1, 2, 8.0), (1, 2, 3, 4.0))
+
+
+def test_components_in_double_precision_are_scored_as_they_are(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1 + 1e-12, 0.0])]
+    table = frame(spark, "vec_id bigint, embedding array<double>", *rows)
+    nearest = CodeIndex.build(table).search(table.where("vec_id = 1"), 1).first()
+    assert (nearest.vec_id, nearest.score) == (3, 1 + 1e-12)
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [1, math.inf]]
     usable = [(1, [1, 0]), (2, [1, 5]), (3, [1, 0]), (3, [1, 0]), (4, [-2, 0]), (5, [1, 2, 3])]
