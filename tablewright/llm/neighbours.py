@@ -244,12 +244,13 @@ def _tiles(index: DataFrame, asked: DataFrame) -> DataFrame:
     tasks = shuffle_partitions(index.sparkSession)
     stored_counts = index.selectExpr("length", "blocks AS index_blocks").distinct()
     asked_counts = asked.selectExpr("length", "blocks AS query_blocks").distinct()
-    shards = F.least("index_blocks", F.ceil(tasks / F.col("query_blocks")))
+    shards = F.expr(f"least(index_blocks, greatest({tasks} DIV query_blocks, 1))")
     grid = F.broadcast(stored_counts.join(asked_counts, "length").withColumn("shards", shards))
     stored = index.join(grid, "length").selectExpr(
         "length",
         "explode(sequence(0, query_blocks - 1)) AS query_block",
         "block % shards AS shard",
+        "shards",
         "block AS turn",
         "content",
     )
@@ -257,10 +258,13 @@ def _tiles(index: DataFrame, asked: DataFrame) -> DataFrame:
         "length",
         "block AS query_block",
         "explode(sequence(0, shards - 1)) AS shard",
+        "shards",
         f"{_QUERIES_TURN} AS turn",
         "content",
     )
-    return stored.union(asking).repartition(*_TILE).sortWithinPartitions(*_TILE, "turn")
+    # With about one tile per task, a hash would give some tasks several and others none.
+    task = F.expr(f"int((length + query_block * shards + shard) % {tasks})")
+    return stored.union(asking).repartitionById(tasks, task).sortWithinPartitions(*_TILE, "turn")
 
 
 def _search_tiles(
