@@ -99,13 +99,15 @@ class Batch:
         """All rows after the merge. Both sides hold each key once, so the join has no skew."""
         return self._merged(self.paired_with(conform(target, self.schema), "full"))
 
-    def changes_to(self, target: DataFrame) -> DataFrame:
-        """The rows that the merge inserts or replaces, as they are afterwards.
-
-        ``target`` is read only if stored values can outlive a match.
-        """
+    @property
+    def reads_target(self) -> bool:
+        """Whether stored values can outlive a match, so that the changes depend on them."""
         has_all_columns = set(self.schema.names) <= set(self.rows.columns)
-        if has_all_columns and not self.rule.replace_if and not self.rule.updates:
+        return bool(not has_all_columns or self.rule.replace_if or self.rule.updates)
+
+    def changes_to(self, target: DataFrame) -> DataFrame:
+        """The rows that the merge inserts or replaces, as they are afterwards."""
+        if not self.reads_target:
             return conform(self.rows, self.schema)
         pairs = self.paired_with(conform(target, self.schema), "right")
         return self._merged(pairs.where(self._wins_sql), keys_are_incoming=True)

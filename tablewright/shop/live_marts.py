@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.cluster import in_parallel
+from tablewright.cluster import in_parallel, materialized
 from tablewright.operators.upsert import MergeRule, newer_wins, when_changed
 from tablewright.shop.data import ARRIVAL, PAYMENT_METHODS
 from tablewright.shop.models import STG_CUSTOMERS, STG_ORDERS, STG_PAYMENTS, Staging
@@ -126,7 +126,7 @@ def _total_payments(
 ) -> KeyedTable:
     """Keep each order's ``sums``, and the number of terms in each, since a sum of none is null."""
     payments = _track(mart, STG_PAYMENTS, delivered, run)
-    changes = _before_and_after(payments.read().where(f"written_in = {literal(run)}"), run)
+    changes = _before_and_after(payments.read_where(f"written_in = {literal(run)}"), run)
     terms = {f"{name}_terms": f"int({value} IS NOT NULL)" for name, value in sums.items()}
     totals = _state(mart, "order_totals", ["order_id"])
     return _adjust(totals, changes.where("order_id IS NOT NULL"), {**sums, **terms}, run)
@@ -177,10 +177,9 @@ def _before_and_after(tracked: DataFrame, run: Run, *kept: str) -> DataFrame:
 def _written(column: str, run: Run, one: KeyedTable, other: KeyedTable) -> DataFrame:
     """The column's values in the rows of two tracked tables whose values the run has changed."""
 
-    def changed(tracked: DataFrame) -> DataFrame:
-        after = f"struct({listed(tracked.schema['before'].dataType.names)})"
-        return tracked.where(
-            f"written_in = {literal(run)} AND NOT before <=> {after}"
-        ).select(column)
+    def changed(tracked: KeyedTable) -> DataFrame:
+        rows = tracked.read_where(f"written_in = {literal(run)}")
+        after = f"struct({listed(rows.schema['before'].dataType.names)})"
+        return rows.where(f"NOT before <=> {after}").select(column)
 
-    return changed(one.read()).union(changed(other.read()))
+    return materialized(changed(one).union(changed(other)))

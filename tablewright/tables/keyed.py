@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
@@ -93,9 +94,18 @@ class KeyedTable:
         on = names(on) or storage.bucket_by or self.key
         keys = wanted.select(*quoted(on)).distinct()
         if on == storage.bucket_by:
-            keys = keys.repartition(storage.buckets, *quoted(on))
+            return self._with_keys(keys.repartition(storage.buckets, *quoted(on)))
         return self.read().join(keys, list(on), "semi")
 
+    def read_where(self, condition: str) -> DataFrame:
+        """The stored rows that meet a condition which few do, such as being written lately.
+
+        Deferred batches are then laid over the bulk only for keys that have ever met it.
+        """
+        if not self.warehouse.describe(self.name).has_deferred_rows:
+            return self.read().where(condition)
+        return self.lookup(self._publisher.read_with_superseded().where(condition)).where(condition)
+
     def write(
         self, rows: DataFrame, rule: MergeRule | None = None, key_from: Names = ()
     ) -> KeyedTable:
@@ -167,6 +177,10 @@ class KeyedTable:
     def _publisher(self) -> Publisher:
         return self.warehouse.publisher(self.name)
 
+    def _with_keys(self, keys: DataFrame) -> DataFrame:
+        rows = self._publisher.read_narrowed(lambda part: part.join(keys, keys.columns, "semi"))
+        return _unlabelled(rows, self.warehouse.describe(self.name))
+
     def _create(
         self, rows: DataFrame, rule: MergeRule | None, key_from: tuple[str, ...] = ()
     ) -> KeyedTable:
@@ -249,7 +263,7 @@ class KeyedTable:
         keeps_files = storage == stored.storage and set(target.columns) <= set(batch.schema.names)
         keeps_shape = keeps_files and batch.schema.names == target.columns
         if keeps_shape and self.deferral:
-            self._defer(batch.changes_to(target), storage)
+            self._defer(batch, target, storage)
             return
         with cached(batch.rows):
             if keeps_files and self._is_partitioned_as(stored) and self._decides_partitions(batch):
@@ -289,10 +303,14 @@ class KeyedTable:
             rows = self._arranged(merged, storage, in_buckets=True)
             self._publisher.replace_partitions(rows, storage, partitions)
 
-    def _defer(self, changes: DataFrame, storage: Storage) -> None:
+    def _defer(self, batch: Batch, target: DataFrame, storage: Storage) -> None:
         """Write only the changed rows, and compact the waiting batches when there are enough."""
         publisher = self._publisher
-        waiting = publisher.add_deferred_batch(self.layout.label(changes), storage)
+        with cached(batch.rows) if batch.reads_target else nullcontext():
+            if batch.reads_target:
+                target = self._with_keys(batch.rows.select(*quoted(storage.bucket_by)))
+            changes = self.layout.label(batch.changes_to(target))
+            waiting = publisher.add_deferred_batch(changes, storage)
         if waiting < self.deferral.max_batches:
             return
         recent, bulk = (

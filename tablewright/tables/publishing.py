@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -58,6 +58,28 @@ class Publisher:
                 return self.catalog.spark.sql(self._overlay_query())
         return self.catalog.read(self.name)
 
+    def read_narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that ``narrow`` keeps. It must decide by key or bucket columns alone.
+
+        Deferred batches are narrowed before they are laid over the bulk, so that the rows of other
+        keys are scanned but never sorted or joined.
+        """
+        if not self._is_overlaid():
+            return narrow(self.read())
+        bulk, recent = (narrow(self.catalog.read(side)) for side in (self.base, self.deferred))
+        bulk, recent = (
+            rows.alias("old").join(recent.alias("new"), F.expr(self._superseded(side)), "anti")
+            for side, rows in ((self.base, bulk), (self.deferred, recent))
+        )
+        return bulk.union(recent.drop(_BATCH_COLUMN))
+
+    def read_with_superseded(self) -> DataFrame:
+        """The rows, and those that deferred batches stand in for. It takes no join."""
+        if not self._is_overlaid():
+            return self.read()
+        recent = self.catalog.read(self.deferred).drop(_BATCH_COLUMN)
+        return self.catalog.read(self.base).union(recent)
+
     def recover(self) -> Relation | None:
         """Finish or undo whatever a stopped run was doing, and describe the outcome."""
         self.finish_swaps()
@@ -138,6 +160,10 @@ class Publisher:
     def _batches(self) -> Publisher:
         return Publisher(self.catalog, self.deferred)
 
+    def _is_overlaid(self) -> bool:
+        relation = self.describe()
+        return relation is not None and relation.has_deferred_rows
+
     def _write_batch(self, rows: DataFrame, storage: Storage, after: set[str]) -> set[str]:
         """Write the side table of the batch that follows these folders, and return its own."""
         number = max((int(folder.rpartition("=")[2]) for folder in after), default=0) + 1
@@ -156,16 +182,20 @@ class Publisher:
 
     def _unsuperseded(self, side: str) -> str:
         """A query for the rows of the bulk or the batches whose key no later batch has."""
-        storage, columns = self.catalog.entry(self.base).storage, "*"
+        columns = f"* EXCEPT ({_BATCH_COLUMN})" if side == self.deferred else "*"
+        old, new = map(self.catalog.qualified, (side, self.deferred))
+        return f"SELECT {columns} FROM {old} old ANTI JOIN {new} new ON {self._superseded(side)}"
+
+    def _superseded(self, side: str) -> str:
+        """The condition that a ``new`` deferred row stands in for an ``old`` one of that side."""
+        storage = self.catalog.entry(self.base).storage
         # Only bucket columns may be equated, or Spark would not join within the buckets.
         rest = quoted(part for part in storage.key if part not in storage.bucket_by)
         terms = [matching(storage.bucket_by, "old", "new")]
         terms += [f"old.{part} BETWEEN new.{part} AND new.{part}" for part in rest]
         if side == self.deferred:
-            columns = f"* EXCEPT ({_BATCH_COLUMN})"
             terms.append(f"old.{_BATCH_COLUMN} < new.{_BATCH_COLUMN}")
-        old, new = map(self.catalog.qualified, (side, self.deferred))
-        return f"SELECT {columns} FROM {old} old LEFT ANTI JOIN {new} new ON {' AND '.join(terms)}"
+        return " AND ".join(terms)
 
     def _swap_in(self, side: str, kind: str = "table") -> None:
         former = self.catalog.entry(self.name)

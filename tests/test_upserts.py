@@ -18,6 +18,7 @@ from tablewright.tables import (
     ByPeriod,
     Deferral,
     Hashed,
+    KeyBuckets,
     KeyRanges,
     SizedRanges,
     Sizing,
@@ -121,6 +122,20 @@ def test_many_small_batches_write_little_and_leave_few_files(spark, warehouse):
     assert (table.read().count(), table.read().where("v = 'new'").count()) == (20_000, 90)
 
 
+def test_lookups_and_selections_see_only_the_latest_deferred_row_of_a_key(spark, warehouse):
+    columns, layout = "v string, id bigint, part int", KeyBuckets(bucket_by="id")
+    table = KeyedTable(warehouse, "t", ["id", "part"], layout, deferral=Deferral())
+    table.write(frame(spark, columns, ("a", 1, 1), ("a", 1, 2), ("a", 2, 1), ("b", 3, 1)))
+    table.upsert(frame(spark, columns, ("b", 1, 1), ("a", 3, 1), ("a", 4, 1)))
+    table.upsert(frame(spark, columns, ("c", 1, 1), ("c", 3, 1)))
+
+    found = table.lookup(frame(spark, "id bigint", (1,), (1,), (3,), (9,), (None,)))
+    assert_rows(found.select("v", "id", "part"), ("c", 1, 1), ("a", 1, 2), ("c", 3, 1))
+    by_value = table.lookup(frame(spark, "v string", ("a",)), "v")
+    for rows in (table.read_where("v = 'a'"), by_value):
+        assert_rows(rows.select("id", "part"), (1, 2), (2, 1), (4, 1))
+
+
 def test_deferred_rows_are_folded_in_once_they_rival_the_bulk(spark, warehouse):
     rows = spark.range(500).selectExpr("id", "md5(string(id)) AS v")
     table = KeyedTable(warehouse, "t", "id", deferral=Deferral(max_batches=2)).write(rows)
