@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import io
+import sys
 import threading
 import zipfile
 from collections.abc import Callable, Hashable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import partial
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from typing import TypeVar
@@ -37,6 +40,8 @@ T = TypeVar("T")
 
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
+_kept: dict[tuple, object] = {}
+_used_by_task: set[tuple] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -69,7 +74,7 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(partial(_tidily, function), schema)
 
 
 def map_groups(
@@ -80,10 +85,14 @@ def map_groups(
     return rows.groupBy(*by).applyInArrow(lambda group: function(group), schema)
 
 
-@lru_cache(maxsize=1)
 def kept_in_worker(build: Callable[..., T], *arguments: Hashable) -> T:
     """An object that outlives the task. A worker keeps just one, so stages' caches never add up."""
-    return build(*arguments)
+    key = (build, *arguments)
+    if key not in _kept:
+        _forget_kept()
+        _kept[key] = build(*arguments)
+    _used_by_task.add(key)
+    return _kept[key]
 
 
 def slice_bounds(texts: pa.Array) -> Iterator[slice]:
@@ -95,7 +104,7 @@ def slice_bounds(texts: pa.Array) -> Iterator[slice]:
         stop = min(max(int(np.searchsorted(ends, room, "right")), start + 1), start + SLICE_ROWS)
         yield slice(start, stop)
         start = stop
-    pa.default_memory_pool().release_unused()
+    _release_free_memory()
 
 
 def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,6 +167,34 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
+def _tidily(
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Run a task, and leave its worker holding nothing that only an earlier stage needed."""
+    _used_by_task.clear()
+    yield from function(batches)
+    if not _used_by_task:
+        _forget_kept()
+    _release_free_memory()
+
+
+def _forget_kept() -> None:
+    if _kept:
+        _kept.clear()
+        _used_by_task.clear()
+        # Caches refer to their owners, so only a full collection frees them.
+        gc.collect()
+        _release_free_memory()
+
+
+def _release_free_memory() -> None:
+    """Hand back what the allocators hold on to, as it counts against the executor's limit."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def _modules(package: Traversable, path: str) -> Iterator[tuple[str, Traversable]]:
     for entry in package.iterdir():
         if entry.is_dir():
