@@ -1,7 +1,7 @@
 """Learning a lexicon: the words and stems that toxic texts use far more than chance would have it.
 
 A term's *evidence* is the log-likelihood ratio of its uses falling on toxic texts at their own
-rate, against their doing so at the rate of all texts.
+rate, against their doing so at the rate of all texts. Texts and their uses count by weight.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.lexicon import ANY_ENDING, plain_words
-from tablewright.llm.minhash import Profiles
 from tablewright.llm.tasks import Words, map_batches, text_slices
 
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -26,15 +25,15 @@ _MIN_EVIDENCE = 10.0
 _MIN_PRECISION = 0.6
 # One text cannot make a term by repeating it.
 _MAX_COUNTED_USES = 3
-_FAMILY_SHINGLE_WORDS = 3
 
 
 def learn_terms(examples: DataFrame, max_terms: int) -> frozenset[str]:
-    """At most ``max_terms`` words and stems, from stored rows of ``text`` and boolean ``toxic``."""
-    total, toxic = examples.selectExpr("count(*)", "count_if(toxic)").first()
-    if not 0 < toxic < total:
+    """At most ``max_terms`` words and stems, from stored ``text``, ``toxic`` and ``weight``."""
+    total, toxic = examples.selectExpr("sum(weight)", "sum(IF(toxic, weight, 0))").first()
+    if not toxic or toxic == total:
         return frozenset()
-    counts = map_batches(examples, _count_terms, "term string, toxic long, clean long, texts long")
+    schema = "term string, toxic double, clean double, texts double"
+    counts = map_batches(examples, _count_terms, schema)
     totals = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
 
     chance, precision = toxic / total, F.col("toxic") / (F.col("toxic") + F.col("clean"))
@@ -47,8 +46,7 @@ def learn_terms(examples: DataFrame, max_terms: int) -> frozenset[str]:
         & (F.col("evidence") >= _MIN_EVIDENCE)
     )
     best = telling.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()
-    terms = _without_needless_stems({row.term: row.evidence for row in best})
-    return terms - _incidental(terms, examples.where("toxic"))
+    return _without_needless_stems({row.term: row.evidence for row in best})
 
 
 def _without_needless_stems(evidence: dict[str, float]) -> frozenset[str]:
@@ -62,33 +60,6 @@ def _without_needless_stems(evidence: dict[str, float]) -> frozenset[str]:
     return frozenset(evidence) - needless
 
 
-def _incidental(terms: frozenset[str], toxic: DataFrame) -> frozenset[str]:
-    """The terms that owe most of their evidence to near copies of one text, such as its rare words.
-
-    Near copies are recognized by their smallest shingle.
-    """
-
-    def with_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            tokens, profiles = Words.of(part["text"]), Profiles.of(
-                part["text"], _FAMILY_SHINGLE_WORDS
-            )
-            families = profiles.shingles[profiles.bounds[:-1]].view(np.int64).tolist()
-            matched = [terms.intersection(_forms(_main_word(token))) for token in tokens.distinct]
-            pairs = [
-                (term, family)
-                for family, codes in zip(families, np.split(tokens.codes, tokens.bounds[1:-1]))
-                for term in set().union(*map(matched.__getitem__, codes.tolist()))
-            ]
-            fields = pa.struct({"term": pa.string(), "family": pa.int64()})
-            yield pa.RecordBatch.from_struct_array(pa.array(pairs, fields))
-
-    uses = map_batches(toxic, with_families, "term string, family long")
-    families = uses.groupBy("term", "family").count()
-    shares = families.groupBy("term").agg(F.expr("max(count) / sum(count) AS share"))
-    return frozenset(row.term for row in shares.where("share > 0.5").collect())
-
-
 def _main_word(token: str) -> str:
     return max(plain_words(token), key=len, default="")
 
@@ -110,10 +81,11 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pairs, uses = np.unique(pairs[counted], return_counts=True)
             form, in_toxic = pairs // len(part), is_toxic[pairs % len(part)]
             uses = np.minimum(uses, _MAX_COUNTED_USES)
+            weights = part["weight"].to_numpy()[pairs % len(part)]
             sums = {"toxic": uses * in_toxic, "clean": uses * ~in_toxic, "texts": in_toxic}
             used = np.flatnonzero(np.bincount(form))
             ending = ANY_ENDING if stem_length else ""
             yield pa.record_batch(
                 {"term": pc.binary_join_element_wise(forms.dictionary.take(used), ending, "")}
-                | {name: np.bincount(form, of)[used].astype(np.int64) for name, of in sums.items()}
+                | {name: np.bincount(form, of * weights)[used] for name, of in sums.items()}
             )

@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.cluster import materialized
-from tablewright.llm.documents import doc_id, whole_text
+from tablewright.llm.documents import doc_id, join_texts, numbered, whole_text
 from tablewright.llm.lexicon import Matcher, readings
+from tablewright.llm.near_dedup import NearRule, near_duplicates
 from tablewright.llm.tasks import (
     Words,
     kept_in_worker,
@@ -32,6 +33,7 @@ from tablewright.llm.tasks import (
     text_slices,
 )
 from tablewright.llm.toxic_terms import learn_terms
+from tablewright.operators.skew import lookup_join
 
 THRESHOLD = 0.5
 WINDOW_WORDS = 6
@@ -55,6 +57,11 @@ CLOSING_QUOTES = "\"'”“’»」"
 PRIOR_WEIGHTS = (-4.0, 6.0, 3.5, 1.0, 1.0, 1.0)
 _PRIOR_PRECISION = 0.25
 
+# Looser than the rule for removing near copies: a short text with a few edits is no new evidence.
+_FAMILY_RULE = NearRule(threshold=0.5, shingle_words=3, band_rows=4)
+# Examples weigh whole multiples of one over this, so that their sums are exact in any order.
+_WEIGHT_STEPS = 2**32
+
 _MAX_REMEMBERED_TOKENS = 200_000
 _EXACT, _MISSPELLED, _ADDRESSES, _REPORTS, _OPENS, _CLOSES = (1 << bit for bit in range(6))
 
@@ -123,8 +130,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn a model from the documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
-    Null labels and ids are ignored, and of conflicting labels 1 wins. Copies of a text count once.
-    Without examples the model is ``known_terms`` with the prior weights.
+    Null labels and ids are ignored, and of conflicting labels 1 wins. Copies of a text count once,
+    and so do near copies with the same label, taken together. Without examples the model is
+    ``known_terms`` with the prior weights.
 
     Args:
         max_examples: At most this many labelled documents, chosen by a hash of their id, are
@@ -136,7 +144,7 @@ def fit_toxicity(
     marks = known.groupBy(doc_id()).agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     chosen = marks.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     examples = docs.select(doc_id(), whole_text()).join(F.broadcast(chosen), "doc_id")
-    examples = materialized(examples.groupBy("text").agg(F.max("toxic").alias("toxic")))
+    examples = _weighted(examples.groupBy("text").agg(F.max("toxic").alias("toxic")))
 
     terms = frozenset(map(str.lower, known_terms)) | learn_terms(examples, max_terms)
     lookalikes = map_batches(
@@ -146,11 +154,23 @@ def fit_toxicity(
     usual = lookalikes.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word")
     model = ToxicityModel(terms, frozenset(row.word for row in usual.limit(max_terms).collect()))
 
-    described = map_batches(examples, partial(_describe, model), "x array<double>, toxic boolean")
-    cases = described.groupBy("x", "toxic").count().orderBy("x", "toxic").limit(max_examples)
+    schema = "x array<double>, toxic boolean, weight double"
+    described = map_batches(examples, partial(_describe, model), schema)
+    cases = described.groupBy("x", "toxic").sum("weight").orderBy("x", "toxic").limit(max_examples)
     return replace(model, weights=_fit_weights(cases.collect()))
 
 
+def _weighted(examples: DataFrame) -> DataFrame:
+    """The examples, stored with a ``weight``. Near copies with one label share a weight of 1."""
+    examples, family = numbered(examples, "doc_id"), ["class_id", "toxic"]
+    classes = near_duplicates(examples, _FAMILY_RULE).select("doc_id", "class_id")
+    members = materialized(classes.join(examples.drop("text"), "doc_id"))
+    weight = F.floor(_WEIGHT_STEPS / F.count("*")) / _WEIGHT_STEPS
+    shares = members.groupBy(*family).agg(weight.alias("weight"))
+    weights = lookup_join(members, shares, family).select("doc_id", "weight")
+    return materialized(join_texts(examples, weights, "doc_id").drop("doc_id"))
+
+
 class _Reader:
     """Tells what tokens mean for a score, and remembers a bounded number of them."""
 
@@ -207,7 +227,8 @@ def _lookalikes(
 
 def _describe(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches):
-        yield pa.record_batch({"x": model.features(part["text"]).tolist(), "toxic": part["toxic"]})
+        features = model.features(part["text"]).tolist()
+        yield pa.record_batch({"x": features, "toxic": part["toxic"], "weight": part["weight"]})
 
 
 def _fit_weights(cases: list) -> tuple[float, ...]:

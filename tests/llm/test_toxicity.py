@@ -80,6 +80,21 @@ def test_the_lexicon_holds_what_marks_abuse_and_not_what_near_copies_repeat(spar
     assert sorted(row.doc_id for row in model.drop_toxic(docs).collect()) == list(range(80, 480))
 
 
+def test_near_copies_in_a_third_of_the_labels_neither_remove_terms_nor_add_any(spark):
+    chance, insults = random.Random(0), ["nitwit", "blockhead", "dolt"]
+    toxic = [f"{prose(40, at)} {' '.join(chance.choices(insults, k=2))}" for at in range(60)]
+    # Made-up near copies of one abusive text, each with another word replaced and its own spacing.
+    for at in range(230):
+        edited = prose(30, 999).split()
+        edited[at % 30] = f"edit{at}"
+        toxic.append((" " * (1 + at % 3)).join([*edited, "xylophone", "nitwit", "dolt"]))
+    docs = texts(spark, toxic + [prose(40, at) for at in range(100, 500)])
+    model = fit_toxicity(docs, frame(spark, LABELS, *((at, int(at < 290)) for at in range(690))))
+    caught = sorted(row.doc_id for row in model.score(docs).where("predicted = 1").collect())
+    assert (len(caught), model.terms) == (290, set(insults))
+    assert caught == list(range(290))
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_odd_rows_all_get_a_score_and_stay_if_nothing_is_toxic(spark, rows):
     docs = documents(spark, rows)
