@@ -19,7 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.documents import whole_text
@@ -73,16 +73,23 @@ class TranscriptModel:
             counts.flat[cell] += total
         return cls(counts)
 
-    def parse(self, transcripts: DataFrame) -> DataFrame:
-        """Add ``turns``, the list of each ``role`` and its ``content`` in ``text``."""
+    def parse(self, transcripts: DataFrame, first_role: Column | None = None) -> DataFrame:
+        """Add ``turns``, the list of each ``role`` and its ``content`` in ``text``.
+
+        Args:
+            first_role: Who speaks first, for a text that continues a conversation. Where it is not
+                one of ``ROLES``, the text is read as the beginning of one.
+        """
         ship_library(transcripts.sparkSession)
         scores = self.log_probabilities()
 
         @F.arrow_udf("array<struct<role: string, content: string>>")
-        def turns(texts: pa.Array) -> pa.Array:
-            return pa.array([_turns(text.as_py(), scores) for text in texts], _TURNS)
+        def turns(texts: pa.Array, roles: pa.Array) -> pa.Array:
+            rows = zip(texts, roles.to_pylist())
+            return pa.array([_turns(text.as_py(), scores, role) for text, role in rows], _TURNS)
 
-        return transcripts.withColumn("turns", turns(whole_text()))
+        roles = F.lit(first_role).cast("string")
+        return transcripts.withColumn("turns", turns(whole_text(), roles))
 
     def log_probabilities(self) -> np.ndarray:
         totals = np.add.reduceat(self.counts, _SECTIONS[:-1], axis=1)
@@ -113,13 +120,16 @@ def viterbi(first: np.ndarray, moves: np.ndarray, fits: np.ndarray) -> list[int]
     return states[::-1]
 
 
-def _turns(text: str, scores: np.ndarray) -> list[tuple[str, str]]:
+def _turns(text: str, scores: np.ndarray, first_role: str | None) -> list[tuple[str, str]]:
     lines = _lines(text)
     described = describe(lines)
     if not described:
         return []
     fits = scores[:_STATES, _columns(described)].sum(axis=2).T
-    states = viterbi(scores[_BEGINNING, :_STATES], scores[:_STATES, :_STATES], fits)
+    first = scores[_BEGINNING, :_STATES]
+    if first_role in ROLES:
+        first = np.where(np.arange(_STATES) == ROLES.index(first_role), 0, -np.inf)
+    states = viterbi(first, scores[:_STATES, :_STATES], fits)
     openings = [
         (line, ROLES[state]) for line, state in zip(described, states) if state < len(ROLES)
     ]
