@@ -116,7 +116,9 @@ class Batch:
         """A ``full`` or ``right`` join of ``stored`` rows with their key's ``incoming`` ones."""
         if not self.bucket_by:
             same_key = F.expr(matching(self.key, "stored", "incoming"))
-            return target.alias("stored").join(self.rows.alias("incoming"), same_key, how)
+            # The batch is distributed by key already, so broadcasting the table saves nothing.
+            stored = target.hint("merge").alias("stored")
+            return stored.join(self.rows.alias("incoming"), same_key, how)
         # Spark shuffles a join unless buckets are by all its columns, but groups within any
         # buckets.
         match = {f"_{at}": name for at, name in enumerate(quoted(names(self.bucket_by + self.key)))}

@@ -5,8 +5,9 @@ its values before that run. Taking back the old values and adding the new ones a
 per order, and those adjust totals per customer and day. So no order's payments and no customer's
 orders are ever gathered again, however many there are.
 
-Stored rows are only looked up within their buckets, and these tables write only what changes. Every
-step follows from stored rows and counts once per run, so a stopped run can be repeated.
+Stored rows are only looked up within their buckets and never broadcast, and these tables write only
+what changes. Every step follows from stored rows and counts once per run, so a stopped run can be
+repeated.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def update_customers_mart(
         F.expr("IF(sum(amount_terms) > 0, sum(amount), NULL) AS customer_lifetime_value"),
     )
     rows = names.lookup(affected).select(*STG_CUSTOMERS.columns).join(
-        activity, "customer_id", "left"
+        activity.hint("merge"), "customer_id", "left"
     )
     stamped = rows.selectExpr("*", f"{literal(loaded_at)} AS changed_at")
     return mart.upsert(stamped, when_changed(rows.columns))
@@ -82,7 +83,7 @@ def update_orders_mart(
     ]
     placed, paid = in_parallel(mart.warehouse.spark, steps)
     affected = _written("order_id", run, placed, paid)
-    rows = placed.lookup(affected).join(paid.lookup(affected), "order_id", "left")
+    rows = placed.lookup(affected).join(paid.lookup(affected).hint("merge"), "order_id", "left")
     amounts = (f"IF({name}_terms > 0, {name}, NULL) AS {name}" for name in sums)
     return mart.upsert(rows.selectExpr(*STG_ORDERS.columns, *amounts))
 
@@ -126,7 +127,7 @@ def _total_payments(
 ) -> KeyedTable:
     """Keep each order's ``sums``, and the number of terms in each, since a sum of none is null."""
     payments = _track(mart, STG_PAYMENTS, delivered, run)
-    changes = _before_and_after(payments.read_where(f"written_in = {literal(run)}"), run)
+    changes = _before_and_after(_written_in(payments, run), run)
     terms = {f"{name}_terms": f"int({value} IS NOT NULL)" for name, value in sums.items()}
     totals = _state(mart, "order_totals", ["order_id"])
     return _adjust(totals, changes.where("order_id IS NOT NULL"), {**sums, **terms}, run)
@@ -138,7 +139,10 @@ def _total_days(mart: KeyedTable, placed: KeyedTable, paid: KeyedTable, run: Run
     orders, totals = (
         _before_and_after(table.lookup(affected), run, "order_id") for table in (placed, paid)
     )
-    changes = orders.where("customer_id IS NOT NULL").join(totals, ["order_id", "sign"], "left")
+    # Only the bucket column may be equated, or Spark would not join within the buckets.
+    same_state = F.expr("order_id = paid_order_id AND sign * paid_sign > 0")
+    totals = totals.withColumnsRenamed({"order_id": "paid_order_id", "sign": "paid_sign"})
+    changes = orders.where("customer_id IS NOT NULL").join(totals.hint("merge"), same_state, "left")
     changes = changes.selectExpr("*", "coalesce(string(order_date), '') AS day")
     measures = {"orders": "1", "amount": "amount", "amount_terms": "amount_terms"}
     return _adjust(_state(mart, "days", ["customer_id", "day"]), changes, measures, run)
@@ -174,11 +178,17 @@ def _before_and_after(tracked: DataFrame, run: Run, *kept: str) -> DataFrame:
     return tracked.selectExpr(*kept, both).select(*kept, "sign", "state.*")
 
 
+def _written_in(tracked: KeyedTable, run: Run) -> DataFrame:
+    """The stored rows that this run wrote. As runs rise, no earlier one can have replaced them."""
+    since = tracked.read_where(f"written_in >= {literal(run)}", lasting=True)
+    return since.where(f"written_in = {literal(run)}")
+
+
 def _written(column: str, run: Run, one: KeyedTable, other: KeyedTable) -> DataFrame:
     """The column's values in the rows of two tracked tables whose values the run has changed."""
 
     def changed(tracked: KeyedTable) -> DataFrame:
-        rows = tracked.read_where(f"written_in = {literal(run)}")
+        rows = _written_in(tracked, run)
         after = f"struct({listed(rows.schema['before'].dataType.names)})"
         return rows.where(f"NOT before <=> {after}").select(column)
 

@@ -24,6 +24,8 @@ from tablewright.tables.warehouse import Warehouse
 
 # Buckets this many times their target size are worth a rewrite.
 OVERGROWN = 8
+# Keys that are read from no more than this per bucket fit a task's hash table.
+HASHED_KEY_BYTES = 8 * MB
 
 log = logging.getLogger(__name__)
 
@@ -97,13 +99,21 @@ class KeyedTable:
             return self._with_keys(keys.repartition(storage.buckets, *quoted(on)))
         return self.read().join(keys, list(on), "semi")
 
-    def read_where(self, condition: str) -> DataFrame:
+    def read_where(self, condition: str, *, lasting: bool = False) -> DataFrame:
         """The stored rows that meet a condition which few do, such as being written lately.
 
         Deferred batches are then laid over the bulk only for keys that have ever met it.
+
+        Args:
+            lasting: Declares that a row which meets it is only ever replaced by one that does too,
+                as with having been written since some run. Finding the rows then takes no join.
         """
-        if not self.warehouse.describe(self.name).has_deferred_rows:
+        stored = self.warehouse.describe(self.name)
+        if not stored.has_deferred_rows:
             return self.read().where(condition)
+        if lasting:
+            rows = self._publisher.read_narrowed(lambda part: part.where(condition))
+            return _unlabelled(rows, stored)
         return self.lookup(self._publisher.read_with_superseded().where(condition)).where(condition)
 
     def write(
@@ -178,8 +188,13 @@ class KeyedTable:
         return self.warehouse.publisher(self.name)
 
     def _with_keys(self, keys: DataFrame) -> DataFrame:
+        stored = self.warehouse.describe(self.name)
+        if input_bytes(keys) <= HASHED_KEY_BYTES * stored.storage.buckets:
+            # The keys are in their buckets already. Spark would broadcast them by their compressed
+            # size, and so gather many times that in one process.
+            keys = keys.hint("shuffle_hash")
         rows = self._publisher.read_narrowed(lambda part: part.join(keys, keys.columns, "semi"))
-        return _unlabelled(rows, self.warehouse.describe(self.name))
+        return _unlabelled(rows, stored)
 
     def _create(
         self, rows: DataFrame, rule: MergeRule | None, key_from: tuple[str, ...] = ()
@@ -308,6 +323,10 @@ class KeyedTable:
         publisher = self._publisher
         with cached(batch.rows) if batch.reads_target else nullcontext():
             if batch.reads_target:
+                # Counting fills the cache. Otherwise every mention of the batch below starts a job
+                # to fill it, and Spark records the whole plan anew as each of them advances.
+                if not batch.rows.count():
+                    return
                 target = self._with_keys(batch.rows.select(*quoted(storage.bucket_by)))
             changes = self.layout.label(batch.changes_to(target))
             waiting = publisher.add_deferred_batch(changes, storage)

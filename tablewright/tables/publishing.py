@@ -16,7 +16,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.sqltext import literal, matching, quote, quoted
+from tablewright.sqltext import listed, literal, matching, names, quote, quoted
 from tablewright.tables.catalog import Catalog, Relation, Storage, partition_homes
 
 # The endings of a name's side relations.
@@ -59,19 +59,24 @@ class Publisher:
         return self.catalog.read(self.name)
 
     def read_narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The rows that ``narrow`` keeps. It must decide by key or bucket columns alone.
+        """The rows that ``narrow`` keeps. With a row, it must keep all that replaced it.
 
         Deferred batches are narrowed before they are laid over the bulk, so that the rows of other
-        keys are scanned but never sorted or joined.
+        keys are scanned but never sorted or joined. The plan names each side once, because every
+        mention repeats the whole plan of whatever ``narrow`` reads.
         """
         if not self._is_overlaid():
             return narrow(self.read())
         bulk, recent = (narrow(self.catalog.read(side)) for side in (self.base, self.deferred))
-        bulk, recent = (
-            rows.alias("old").join(recent.alias("new"), F.expr(self._superseded(side)), "anti")
-            for side, rows in ((self.base, bulk), (self.deferred, recent))
-        )
-        return bulk.union(recent.drop(_BATCH_COLUMN))
+        # Spark sees that a union stays within buckets only if its sides name their columns afresh.
+        fresh = {name: f"_column_{at}" for at, name in enumerate(bulk.columns)}
+        sides = (bulk.selectExpr("*", "0"), recent)
+        old, new = (side.toDF(*fresh.values(), _BATCH_COLUMN) for side in sides)
+        storage = self.catalog.entry(self.base).storage
+        same_key = listed(fresh[name] for name in names(storage.bucket_by + storage.key))
+        age = f"row_number() OVER (PARTITION BY {same_key} ORDER BY {_BATCH_COLUMN} DESC) AS age"
+        latest = old.union(new).selectExpr("*", age).where("age = 1")
+        return latest.select(*fresh.values()).toDF(*fresh)
 
     def read_with_superseded(self) -> DataFrame:
         """The rows, and those that deferred batches stand in for. It takes no join."""

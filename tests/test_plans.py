@@ -6,12 +6,13 @@ import pytest
 
 from tablewright import KeyedTable, SnapshotRule, newer_wins, run_snapshot
 from tablewright.cluster import materialized
-from tablewright.jobs import checks, history, tables
+from tablewright.jobs import checks, history, incremental, tables
 from tablewright.operators.checks import Relationship
 from tablewright.plans.incremental import newer_than_stored
 from tablewright.shop.live_marts import update_customers_mart, update_orders_mart
 from tablewright.streaming import count_failures, keep_history
-from tablewright.tables import Deferral, Hashed, KeyRanges, Sizing
+from tablewright.tables import Deferral, Hashed, KeyBuckets, KeyRanges, Sizing
+from tablewright.tables.catalog import Catalog
 from tests.support import at, files_of, plan_of, settings, work_done
 
 
@@ -126,6 +127,35 @@ def test_a_small_load_of_the_live_marts_costs_what_it_changes(spark, warehouse,
     assert work.shuffled < 600 and work.written < 100
 
 
+def test_the_customers_mart_is_kept_by_small_plans_without_broadcasts(
+    spark, odd_shop_dir, monkeypatch
+):
+    def note_plan(catalog, name, rows, storage):
+        plans.append(plan_of(rows))
+        create_table(catalog, name, rows, storage)
+
+    plans, create_table = [], Catalog.create_table
+    monkeypatch.setattr(Catalog, "create_table", note_plan)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        incremental.incremental_mart_customers(spark, odd_shop_dir)
+    assert 0 < max(plan.count("FileScan") for plan in plans) <= 26
+    assert not any("Broadcast" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("key", ["id", "id, part"])
+def test_deferred_batches_are_laid_over_the_bulk_within_buckets(warehouse, rows, key):
+    table = KeyedTable(warehouse, "t", key, KeyBuckets(bucket_by="id"), deferral=Deferral())
+    for added in range(3):
+        batch = rows.selectExpr("id", "1 AS part", f"seq + {added} AS seq")
+        with work_done(rows.sparkSession) as work:
+            table.upsert(batch, newer_wins("seq"))
+        assert work.shuffled < 2 * 1000 + 20
+    plan = plan_of(table.lookup(rows))
+    assert plan.count("t__deferred[") == 1 and "Broadcast" not in plan
+    plan = plan_of(table.read_where("seq >= 8", lasting=True))
+    assert "Exchange" not in plan and "Join" not in plan
+
+
 def test_a_backfill_without_hot_keys_shuffles_and_sorts_once(spark, shop_dir):
     plan = plan_of(history.history_status_durations(spark, shop_dir))
     assert (plan.count("hashpartitioning(id"), plan.count("Sort [")) == (1, 1)

@@ -136,6 +136,19 @@ def test_lookups_and_selections_see_only_the_latest_deferred_row_of_a_key(spark,
         assert_rows(rows.select("id", "part"), (1, 2), (2, 1), (4, 1))
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [KeyBuckets(), KeyBuckets(bucket_by="ID"), Hashed("v", 3)],
+    ids=["buckets", "other_case", "hashed"],
+)
+def test_a_lasting_condition_finds_the_latest_row_of_each_key(spark, warehouse, layout):
+    table = KeyedTable(warehouse, "t", "id", layout, deferral=Deferral())
+    table.write(frame(spark, PAIRS, (1, "a"), (2, "a"), (3, "c"), (4, "c")))
+    table.upsert(frame(spark, PAIRS, (1, "b"), (2, "c"), (3, "d")))
+    table.upsert(frame(spark, PAIRS, (2, "e"), (5, "c")))
+    assert_rows(table.read_where("v >= 'c'", lasting=True), (2, "e"), (3, "d"), (4, "c"), (5, "c"))
+
+
 def test_deferred_rows_are_folded_in_once_they_rival_the_bulk(spark, warehouse):
     rows = spark.range(500).selectExpr("id", "md5(string(id)) AS v")
     table = KeyedTable(warehouse, "t", "id", deferral=Deferral(max_batches=2)).write(rows)
